@@ -3,6 +3,9 @@
 # The tool calls a domain {protein id}{separator}{number}.
 DOMAIN_SEPARATOR = "_merizo_"
 
+# The column that says which protein a line is about, in each of the tool's two outputs.
+NAME_COLUMNS = {"search": "query", "segment": "filename"}
+
 # The family reported for a hit on a library entry that has no label.
 UNLABELLED_FAMILY = "None"
 

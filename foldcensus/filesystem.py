@@ -9,7 +9,6 @@ import hashlib
 import os
 import re
 import time
-import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
@@ -26,6 +25,7 @@ _OBJECT_STORES = ("s3", "gcs", "abfs")
 _UNSTORABLE_STEPS = {"": "%", ".": "%2E", "..": "%2E%2E"}
 _LONGEST_STEP_BYTES = 255
 
+_LOCAL = LocalFileSystem()
 _connections: dict[str, tuple[FileSystem, str]] = {}
 
 
@@ -91,9 +91,10 @@ def dataset_of(folder_name: str) -> str:
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
-    scheme, authority, path = _URI.fullmatch(qualified(location)).groups("")
+    uri = _URI.fullmatch(location) or _URI.fullmatch(qualified(location))
+    scheme, authority, path = uri.groups("")
     if scheme == "file":
-        return LocalFileSystem(), path
+        return _LOCAL, path
     store = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
     if store not in _connections:
         _connections[store] = FileSystem.from_uri(store)
@@ -142,7 +143,7 @@ def replacing(location: str) -> Iterator[pa.NativeFile]:
     """Write a draft that takes the place of ``location`` only once it is complete."""
     system, path = _locate(location)
     parent = path.rpartition("/")[0]
-    draft = f"{parent}/.{uuid.uuid4().hex}.draft"
+    draft = f"{parent}/.{os.urandom(12).hex()}.draft"
     try:
         stream = system.open_output_stream(draft, compression=None)
     except FileNotFoundError:

@@ -4,27 +4,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _quoted(cell: Column) -> Column:
-    return F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+def _quoted(text: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
 
 
-def _unquoted(cell: Column) -> Column:
-    wrapped = cell.startswith('"') & cell.endswith('"') & (cell != '"')
+def unquoted(cell: Column) -> Column:
+    """A TSV cell's text. A cell wrapped in double quotes loses them, and doubled ones are halved."""
     inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
-    return F.when(wrapped, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
+    return F.when(cell.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def tsv_cells(line: Column) -> Column:
-    """Split a line at every tab, and take the quotes off each cell that is wrapped in them."""
-    return F.transform(F.split(line, "\t"), _unquoted)
-
-
-def tsv_line(cells: Column | str) -> Column:
-    """Join cells with tabs, quoting exactly those that hold a double quote."""
-    written = F.transform(
-        cells, lambda cell: F.when(cell.contains('"'), _quoted(cell)).otherwise(cell)
-    )
-    return F.array_join(written, "\t")
+def tsv_cell(text: Column) -> Column:
+    """Text as a TSV cell, which is quoted exactly if it holds a double quote."""
+    return F.when(text.contains('"'), _quoted(text)).otherwise(text)
 
 
 def _csv_cell(value: Column) -> Column:

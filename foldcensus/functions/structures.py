@@ -3,33 +3,29 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from foldcensus.functions.numbers import decimal_number
-
-# An atom line whose name, in characters 13-16, is the alpha carbon: one per residue. The group is
-# characters 23-66, which start with the residue number (4) and end with the confidence (6).
-_RESIDUE_LINE = r"\nATOM[^\n]{8}(?: CA |CA  |  CA)[^\n]{6}([^\n]{44})"
+# Fields of an atom line, as (first character, width).
+_ATOM_NAME = (13, 4)
+_RESIDUE_NUMBER = (23, 4)
+_PLDDT = (61, 6)
+_SHORTEST_ATOM_LINE = 66
 
 _RANGE = r"[0-9]{1,9}-[0-9]{1,9}"
 
 
-def is_whole(content: Column) -> Column:
-    """Whether a structure has its closing line, which a cut-off file lacks."""
-    return content.startswith("END") | content.contains("\nEND")
-
-
-def residue_records(content: Column) -> Column:
-    """An array with the text of every residue, for the two functions below."""
-    return F.regexp_extract_all(F.concat(F.lit("\n"), content), F.lit(_RESIDUE_LINE), 1)
+def is_residue(line: Column) -> Column:
+    """Whether a line is the complete record of an alpha carbon, of which a residue has one."""
+    is_alpha_carbon = F.trim(F.substring(line, *_ATOM_NAME)) == "CA"
+    return line.startswith("ATOM") & is_alpha_carbon & (F.length(line) >= _SHORTEST_ATOM_LINE)
 
 
-def residue_number(record: Column) -> Column:
+def residue_number(line: Column) -> Column:
     """A residue's position in its chain, or null if that is not a whole number."""
-    return F.substring(record, 1, 4).try_cast("int")
+    return F.substring(line, *_RESIDUE_NUMBER).try_cast("int")
 
 
-def residue_plddt(record: Column) -> Column:
-    """A residue's confidence, or null if that is not a finite number."""
-    return decimal_number(F.trim(F.substring(record, 39, 6)))
+def plddt_text(line: Column) -> Column:
+    """The text in the field for a residue's confidence."""
+    return F.trim(F.substring(line, *_PLDDT))
 
 
 def is_range_list(chopping: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.conventions import OUTPUT_SUFFIXES, PROTEIN, REPORT_HEADER
-from foldcensus.functions.delimited import tsv_line
+from foldcensus.functions.delimited import tsv_cell, unquoted
 
 
 def _object_key(kind: str) -> Column:
@@ -18,7 +18,9 @@ def tsv_files(lines: DataFrame, kind: str, key: Sequence[str] = PROTEIN) -> Data
 
     A protein's lines all come from one call, so a group is never larger than the row it came from.
     """
-    numbered = F.struct("line_no", tsv_line("cells").alias("text"))
+    header = F.array_join(F.transform("header", tsv_cell), "\t")
+    requoted = F.array_join(F.transform("cells", lambda cell: tsv_cell(unquoted(cell))), "\t")
+    numbered = F.struct("line_no", requoted.alias("text"))
     body = F.sort_array(F.collect_list(numbered))["text"]
     return (
         lines.groupBy(*key, "header")
@@ -27,7 +29,7 @@ def tsv_files(lines: DataFrame, kind: str, key: Sequence[str] = PROTEIN) -> Data
             "organism",
             _object_key(kind),
             F.size("body").cast("long").alias("n_lines"),
-            F.concat_ws("\n", tsv_line("header"), "body", F.lit("")).alias("content"),
+            F.concat_ws("\n", header, "body", F.lit("")).alias("content"),
         )
     )
 

@@ -7,12 +7,13 @@ whose worker was lost has no exit code.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldcensus.conventions import FAILURE_METRIC, INPUT_SUFFIX, PROTEIN
+from foldcensus.conventions import FAILURE_METRIC, INPUT_SUFFIX, NAME_COLUMNS, PROTEIN
+from foldcensus.functions.evaluation import once
 from foldcensus.functions.names import protein_of, without_suffix
 from foldcensus.functions.numbers import floor_to, sum_or_zero
 from foldcensus.operators.hits import rejected_hits
 from foldcensus.operators.joins import skew_join
-from foldcensus.sources.tsv import cell, ragged_lines, split_lines
+from foldcensus.sources.tsv import ragged_lines, split_lines, well_formed, with_cells
 
 LAST_ATTEMPT = 3
 
@@ -45,17 +46,16 @@ def searched_proteins(calls: DataFrame) -> DataFrame:
 
 def current_lines(calls: DataFrame, searched: DataFrame, kind: str) -> DataFrame:
     """Each searched protein's well-formed lines from its newest successful call."""
-    owner = protein_of(cell("query")) if kind == "search" else cell("filename")
-    lines = output_lines(calls, kind).where(~F.col("is_ragged")).withColumn("protein_id", owner)
-    return skew_join(lines, searched, [*PROTEIN, "call_id"])
+    lines = with_cells(well_formed(output_lines(calls, kind)), [NAME_COLUMNS[kind]])
+    owner = protein_of("query") if kind == "search" else F.col("filename")
+    return skew_join(lines.withColumn("protein_id", once(owner)), searched, [*PROTEIN, "call_id"])
 
 
 def quarantined_lines(calls: DataFrame) -> DataFrame:
     """The successful calls' lines that are ragged or hold an invalid hit, with the reason."""
     columns = ("call_id", "organism", "line_no", "line", "reject_reason")
     search = output_lines(calls, "search")
-    hit_columns = {name: cell(name) for name in ("query", "metadata")}
-    invalid = rejected_hits(search.where(~F.col("is_ragged")).withColumns(hit_columns))
+    invalid = rejected_hits(with_cells(well_formed(search), ["query", "metadata"]))
     in_search = ragged_lines(search).select(*columns).unionByName(invalid.select(*columns))
     in_segments = ragged_lines(output_lines(calls, "segment")).select(*columns)
     return in_search.withColumn("kind", F.lit("search")).unionByName(

@@ -27,7 +27,7 @@ def best_hits(hits: DataFrame) -> DataFrame:
         .agg(
             F.min(F.struct(*ranking)).alias("best"),
             F.count("*").alias("n_hits"),
-            F.count_distinct("cath_id").alias("n_families"),
+            F.size(F.collect_set("cath_id")).cast("long").alias("n_families"),
         )
         .select(*DOMAIN, "best.hit_id", "best.target_id", "best.cath_id", "n_hits", "n_families")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.conventions import INPUT_SUFFIX, OUTPUT_SUFFIXES
-from foldcensus.functions.names import bucket_root, without_prefix
+from foldcensus.functions.names import bucket_root
 from foldcensus.functions.numbers import sum_or_zero
 
 INPUT = "input"
@@ -17,18 +17,17 @@ OUTPUT_KINDS = tuple(OUTPUT_SUFFIXES)
 FAILING_VERDICTS = ("missing_segments", "inconsistent")
 
 
-def _classified(rows: DataFrame, is_input: Column) -> DataFrame:
-    """Turn rows with a ``key`` into objects; keys with other suffixes are left out."""
-    key, kind = F.col("key"), F.col("kind")
-    kind_of_key = F.when(is_input, F.when(key.endswith(INPUT_SUFFIX), INPUT))
-    suffix_length = F.when(kind == INPUT, len(INPUT_SUFFIX))
-    for name, suffix in OUTPUT_SUFFIXES.items():
-        kind_of_key = kind_of_key.when(key.endswith(suffix), name)
-        suffix_length = suffix_length.when(kind == name, len(suffix))
-    protein = F.left(key, F.length(key) - suffix_length)
+def _classified(rows: DataFrame, name: str, start: Column, is_input: Column) -> DataFrame:
+    """Turn rows into objects by the suffix of column ``name``; the id begins at ``start``."""
+    kind = F.when(is_input, F.when(F.endswith(name, F.lit(INPUT_SUFFIX)), INPUT))
+    for output_kind, suffix in OUTPUT_SUFFIXES.items():
+        kind = kind.when(F.endswith(name, F.lit(suffix)), output_kind)
+    suffixes = {INPUT: INPUT_SUFFIX, **OUTPUT_SUFFIXES}
+    lengths = F.map_from_arrays(F.lit(list(suffixes)), F.lit(list(map(len, suffixes.values()))))
+    protein = F.substr(F.left(name, F.length(name) - lengths[F.col("kind")]), start)
     return (
-        rows.withColumn("kind", kind_of_key)
-        .where(kind.isNotNull())
+        rows.withColumn("kind", kind)
+        .where("kind IS NOT NULL")
         .select("organism", protein.alias("id"), "kind", "size_bytes", "modified_at")
     )
 
@@ -46,17 +45,17 @@ def objects_in_buckets(listing: DataFrame, configs: DataFrame) -> DataFrame:
     roots = configs.select("organism", F.inline(sides))
     same_bucket = F.substring_index(path, "/", 3) == F.substring_index(root, "/", 3)
     placed = listing.join(roots, same_bucket & path.startswith(root))
-    return _classified(placed.withColumn("key", without_prefix(path, root)), F.col("is_input"))
+    return _classified(placed, "path", F.length(root) + 1, F.col("is_input"))
 
 
 def objects_in_folders(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """The objects in listings of the datasets' input and output folders."""
-    return _classified(inputs, F.lit(True)).unionByName(outputs_in_folders(outputs))
+    return _classified(inputs, "key", F.lit(1), F.lit(True)).unionByName(outputs_in_folders(outputs))
 
 
 def outputs_in_folders(outputs: DataFrame) -> DataFrame:
     """The objects in a listing of the datasets' output folders."""
-    return _classified(outputs, F.lit(False))
+    return _classified(outputs, "key", F.lit(1), F.lit(False))
 
 
 def _listed_state() -> Column:

@@ -50,6 +50,28 @@ def in_time_chunks(rows: DataFrame, chunk: timedelta, lead_in: timedelta) -> Dat
     return rows.withColumn("at", F.unix_micros("ts")).withColumn("chunk", F.explode(chunks))
 
 
+def rates_of_steps(steps: DataFrame, chunk: timedelta, length: timedelta, step: timedelta) -> DataFrame:
+    """Sum ``since, at, increase`` rows into the windows that end within their ``chunk``.
+
+    A row is the change between two consecutive samples, and counts in the windows that hold both.
+    All other columns identify the series.
+    """
+    if length % step:
+        raise ValueError("the length of a window must be a multiple of its step")
+    series = steps.drop("chunk", "since", "at", "increase").columns
+    first_end = floor_to(F.greatest("at", "chunk"), micros(step)) + micros(step)
+    last_end = F.least(F.col("since") + micros(length), F.col("chunk") + micros(chunk))
+    ends = F.sequence(first_end, last_end, F.lit(micros(step)))
+    seconds = (F.max("at") - F.min("since")) / 1e6
+    return (
+        steps.where(F.col("since").isNotNull() & (first_end <= last_end))
+        .withColumn("end", F.explode(ends))
+        .groupBy(*series, "chunk", "end")
+        .agg((F.count("*") + 1).alias("n_samples"), (F.sum("increase") / seconds).alias("rate"))
+        .select(*series, F.timestamp_micros("end").alias("window_end"), "n_samples", "rate")
+    )
+
+
 def windowed_rates(
     samples: DataFrame, length: timedelta = RATE_LENGTH, step: timedelta = RATE_STEP
 ) -> DataFrame:
@@ -57,20 +79,13 @@ def windowed_rates(
     chunk = length * _WINDOW_LENGTHS_PER_CHUNK
     in_order = Window.partitionBy(*SERIES, "chunk").orderBy("at")
     distinct = measured(samples).select(*SERIES, "ts", "value").distinct()
-    steps = in_time_chunks(distinct, chunk, length).withColumns(
-        {
-            "since": F.lag("at").over(in_order),
-            "increase": increase(F.lag("value").over(in_order), F.col("value")),
-        }
-    )
-    # A step counts in the windows that hold both of its samples and end within this chunk.
-    first_end = floor_to(F.greatest("at", "chunk"), micros(step)) + micros(step)
-    last_end = F.least(F.col("since") + micros(length), F.col("chunk") + micros(chunk))
-    seconds = (F.max("at") - F.min("since")) / 1e6
-    return (
-        steps.where(F.col("since").isNotNull() & (first_end <= last_end))
-        .withColumn("end", F.explode(F.sequence(first_end, last_end, F.lit(micros(step)).cast("long"))))
-        .groupBy(*SERIES, "chunk", "end")
-        .agg((F.count("*") + 1).alias("n_samples"), (F.sum("increase") / seconds).alias("rate"))
-        .select(*SERIES, F.timestamp_micros("end").alias("window_end"), "n_samples", "rate")
+    steps = in_time_chunks(distinct, chunk, length).select(
+        *SERIES,
+        "chunk",
+        "at",
+        "value",
+        F.lag("at").over(in_order).alias("since"),
+        F.lag("value").over(in_order).alias("previous"),
     )
+    steps = steps.withColumn("increase", increase(F.col("previous"), F.col("value")))
+    return rates_of_steps(steps.drop("previous", "value"), chunk, length, step)

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from foldcensus.conventions import DOMAIN, INPUT_SUFFIX, PROTEIN
 from foldcensus.functions.names import protein_of, without_suffix
-from foldcensus.functions.numbers import finite
-from foldcensus.functions.structures import is_whole, residue_number, residue_plddt, residue_records
+from foldcensus.functions.numbers import decimal_number, finite
+from foldcensus.functions.structures import is_residue, plddt_text, residue_number
 from foldcensus.operators.hits import with_ranges
 from foldcensus.operators.joins import skew_join
 
@@ -14,40 +14,36 @@ CONFIDENT_PLDDT = 70.0
 SUSPECT_DIFFERENCE = 5.0
 
 
-def _mean(values: Column) -> Column:
-    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda a, b: a + b), F.size(values))
-
-
 def confidence(files: DataFrame) -> DataFrame:
-    """Per file: its residues, their mean confidence, the confident share, and whether it is whole."""
-    scores = F.col("scores")
-    n_confident = F.size(F.filter(scores, lambda score: score >= CONFIDENT_PLDDT))
+    """Per file: its residues, their mean confidence, the confident share, and whether it is whole.
+
+    A file's lines are summed up in the task that read it, so one row per file is shuffled.
+    """
+    line, score = F.col("line"), F.col("score")
     return (
-        files.withColumn("residues", residue_records(F.col("content")))
-        .withColumn("scores", F.array_compact(F.transform("residues", residue_plddt)))
-        .select(
-            "path",
-            "organism",
-            F.size("residues").cast("long").alias("n_residues"),
-            F.size(scores).cast("long").alias("n_scored"),
-            _mean(scores).alias("mean_plddt"),
-            F.try_divide(n_confident, F.size(scores)).alias("confident_share"),
-            is_whole(F.col("content")).alias("is_whole"),
+        files.select("path", "organism", F.explode(F.split("content", "\n")).alias("line"))
+        .withColumn("field", F.when(is_residue(line), plddt_text(line)))
+        .withColumn("score", decimal_number(F.col("field")))
+        .groupBy("path", "organism")
+        .agg(
+            F.count("field").alias("n_residues"),
+            F.count(score).alias("n_scored"),
+            F.avg(score).alias("mean_plddt"),
+            F.avg((score >= CONFIDENT_PLDDT).cast("int")).alias("confident_share"),
+            F.bool_or(line.startswith("END")).alias("is_whole"),
         )
     )
 
 
-def _scored_residues(files: DataFrame) -> DataFrame:
+def _residues(files: DataFrame) -> DataFrame:
     """Shrink each file to an array of ``(number, plddt)``, so that no text is shuffled."""
-    residues = F.transform(
-        residue_records(F.col("content")),
-        lambda text: F.struct(residue_number(text).alias("number"), residue_plddt(text).alias("plddt")),
-    )
-    return files.select(
+    numbers = F.transform("lines", residue_number).alias("number")
+    scores = F.transform(F.transform("lines", plddt_text), decimal_number).alias("plddt")
+    return files.withColumn("lines", F.filter(F.split("content", "\n"), is_residue)).select(
         "path",
         "organism",
         without_suffix(F.substring_index("path", "/", -1), INPUT_SUFFIX).alias("protein_id"),
-        F.filter(residues, lambda residue: residue["plddt"].isNotNull()).alias("residues"),
+        F.arrays_zip(numbers, scores).alias("residues"),
     )
 
 
@@ -59,20 +55,23 @@ def domain_audit(hits: DataFrame, files: DataFrame) -> DataFrame:
         .withColumn("protein_id", protein_of("query"))
     )
 
-    def in_domain(residue: Column) -> Column:
-        return F.exists("ranges", lambda span: residue["number"].between(span["first"], span["last"]))
+    def counts(residue: Column) -> Column:
+        number = residue["number"]
+        is_inside = F.exists("ranges", lambda span: number.between(span["first"], span["last"]))
+        return is_inside & residue["plddt"].isNotNull()
 
+    total = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + score)
     difference = F.round(F.abs(F.col("measured_plddt") - F.col("reported_plddt")), 6)
     return (
-        with_ranges(skew_join(reported, _scored_residues(files), PROTEIN))
-        .withColumn("scores", F.filter("residues", in_domain)["plddt"])
+        with_ranges(skew_join(reported, _residues(files), PROTEIN))
+        .withColumn("scores", F.filter("residues", counts)["plddt"])
         .select(
             "path",
             "query",
             "chopping",
             "organism",
             F.size("scores").cast("long").alias("n_residues"),
-            _mean(F.col("scores")).alias("measured_plddt"),
+            F.try_divide(total, F.size("scores")).alias("measured_plddt"),
             "reported_plddt",
         )
         .withColumn("suspect", F.coalesce(difference > SUSPECT_DIFFERENCE, F.lit(False)))

@@ -56,7 +56,7 @@ def results_of(run: ToolRun) -> DataFrame:
 
 def publish_files_of(run: ToolRun, results: DataFrame, folders: Folders) -> None:
     """Write the per-protein files of every file that succeeded."""
-    publish_protein_files(run.lines("search"), run.lines("segment"), results, folders, FILE)
+    publish_protein_files(run.search_lines, run.segment_lines, results, folders, FILE)
 
 
 def _per_file(run: ToolRun, results: DataFrame) -> DataFrame:

@@ -13,7 +13,14 @@ from foldcensus.plans.folders import Folders
 from foldcensus.runtime import checkpoint, concurrently
 from foldcensus.sinks.reports import write_family_summaries
 from foldcensus.sinks.table import Table
-from foldcensus.sources.tsv import SEARCH_COLUMNS, ColumnTypes, ragged_lines, text, typed_rows
+from foldcensus.sources.tsv import (
+    SEARCH_COLUMNS,
+    ColumnTypes,
+    ragged_lines,
+    text,
+    typed_rows,
+    whole_rows,
+)
 
 DATASET_PARTITION = "dataset"
 
@@ -37,7 +44,7 @@ def store_parsed_lines(
     spark = lines.sparkSession
     rows, _ = concurrently(
         spark,
-        lambda: folders.table(spark, name).replace(typed_rows(lines, columns)),
+        lambda: folders.table(spark, name).replace(whole_rows(lines, columns)),
         lambda: folders.table(spark, f"{name}_ragged").replace(ragged_lines(lines)),
     )
     return rows
@@ -51,10 +58,19 @@ def store_labelled_hits(hits: DataFrame, folders: Folders, strict: bool = False)
     """
     spark, labelled = hits.sparkSession, labelled_hits(hits)
     is_valid = F.col("cath_id").isNotNull()
-    rejected = folders.table(spark, "rejected_hits").replace(labelled.where(~is_valid))
-    if strict and (n_rejected := rejected.count()):
-        raise RejectedHitsError(f"{n_rejected} hits were rejected; see {folders.tables}/rejected_hits")
-    valid = folders.table(spark, "labelled_hits").replace(labelled.where(is_valid).drop("reject_reason"))
+
+    def save_rejected() -> DataFrame:
+        rejected = folders.table(spark, "rejected_hits").replace(labelled.where(~is_valid))
+        if strict and (n_rejected := rejected.count()):
+            raise RejectedHitsError(f"{n_rejected} hits are in {folders.tables}/rejected_hits")
+        return rejected
+
+    def save_valid() -> DataFrame:
+        valid = labelled.where(is_valid).drop("reject_reason")
+        return folders.table(spark, "labelled_hits").replace(valid)
+
+    steps = (save_rejected, save_valid)
+    rejected, valid = [step() for step in steps] if strict else concurrently(spark, *steps)
     return valid.unionByName(rejected, allowMissingColumns=True)
 
 

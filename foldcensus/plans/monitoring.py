@@ -31,6 +31,9 @@ def store_dashboard(samples: DataFrame, folders: Folders) -> DataFrame:
     It is partitioned by ``panel`` and UTC ``day``. A point that is computed again replaces the
     stored one, and days without new points are not rewritten.
     """
-    points = materialize(dashboard(samples).withColumn("day", utc_day(F.col("ts"))))
+    points = dashboard(samples).withColumn("day", utc_day(F.col("ts")))
     table = folders.table(samples.sparkSession, "dashboard", ["panel", "day"])
+    if not table.version:
+        return table.replace(points)
+    points = materialize(points)
     return table.merge(points, points.drop("value"))

@@ -16,7 +16,7 @@ from foldcensus.plans.load import load_archives
 from foldcensus.runtime import concurrently
 from foldcensus.sinks.statistics import start_statistics
 from foldcensus.sources.tables import read_table
-from foldcensus.sources.tsv import SEGMENT_COLUMNS, typed_rows
+from foldcensus.sources.tsv import SEGMENT_COLUMNS, whole_rows
 from foldcensus.tool.command import STAND_IN, Tool
 from foldcensus.tool.runner import DEFAULT_PARTITIONS, ToolRun, run_tool
 
@@ -77,7 +77,7 @@ def run_tool_batches(
     """Run the tool in small batches and save its hits and segments as tables; one row per hit."""
     folders = Folders.of_run(spark, out)
     run = _run_on_all_files(spark, data_dir, folders, tool)
-    segments = typed_rows(run.lines("segment"), SEGMENT_COLUMNS)
+    segments = whole_rows(run.segment_lines, SEGMENT_COLUMNS)
     hits, _ = concurrently(
         spark,
         lambda: folders.table(spark, "tool_hits").replace(run.hits()),

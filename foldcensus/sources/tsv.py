@@ -4,12 +4,13 @@ Spark's CSV reader applies one header to all files and numbers no lines, so ever
 here with its own header, and cells are found by name.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldcensus.functions.delimited import tsv_cells
+from foldcensus.functions.delimited import unquoted
+from foldcensus.functions.evaluation import once
 from foldcensus.functions.numbers import decimal_number, whole_number
 from foldcensus.sources.files import read_files
 
@@ -39,18 +40,16 @@ SEGMENT_COLUMNS: ColumnTypes = {
 def split_lines(texts: DataFrame, column: str) -> DataFrame:
     """Replace a column of TSV text by one row per line below its header.
 
-    Adds ``header`` and ``cells`` (arrays), ``line``, ``line_no`` and ``is_ragged``, which marks a
-    line with more or fewer cells than its header. Empty lines are neither returned nor counted.
+    Adds ``header`` (the column names), ``line_no``, ``line`` and its ``cells`` as they are written.
+    Empty lines are neither returned nor counted.
     """
     kept = [name for name in texts.columns if name != column]
-    lines = F.col("lines")
     return (
         texts.select(*kept, F.array_remove(F.split(column, "\n"), "").alias("lines"))
-        .withColumn("header", tsv_cells(F.get(lines, 0)))
-        .select(*kept, "header", F.posexplode_outer(lines).alias("line_no", "line"))
-        .where(F.col("line_no") > 0)
-        .withColumn("cells", tsv_cells(F.col("line")))
-        .withColumn("is_ragged", F.size(F.split("line", "\t")) != F.size("header"))
+        .withColumn("header", F.transform(F.split(F.get("lines", 0), "\t"), unquoted))
+        .select(*kept, "header", F.posexplode_outer("lines").alias("line_no", "line"))
+        .where("line_no > 0")
+        .withColumn("cells", once(F.split("line", "\t")))
     )
 
 
@@ -59,28 +58,45 @@ def read_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     return split_lines(read_files(spark, folder, suffix).select("path", "content"), "content")
 
 
+def well_formed(lines: DataFrame) -> DataFrame:
+    """The lines that have as many cells as their header."""
+    return lines.where("size(cells) = size(header)")
+
+
+def ragged_lines(lines: DataFrame) -> DataFrame:
+    """The other lines, with a ``reject_reason``."""
+    ragged = lines.where("size(cells) != size(header)").drop("header", "cells")
+    return ragged.withColumn("reject_reason", F.lit("ragged"))
+
+
 def position_of(name: Column | str) -> Column:
-    """The index, from 0, of the first header cell called ``name``; -1 if there is none."""
-    return F.array_position("header", name).cast("int") - 1
+    """The index, from 0, of the first column called ``name``; -1 if there is none."""
+    return F.array_position("header", name) - 1
+
+
+def _cell_text(cell: Column) -> Column:
+    return F.nullif(unquoted(cell), F.lit(""))
 
 
-def cell(name: Column | str) -> Column:
-    """A line's cell under the header ``name``; null if it is empty or there is no such column."""
-    return F.nullif(F.get("cells", position_of(name)), F.lit(""))
+def with_cells(lines: DataFrame, names: Collection[str]) -> DataFrame:
+    """Add the text under each of these headers; null if it is empty or there is no such column."""
+    written = lines.withColumns({name: F.get("cells", position_of(name)) for name in names})
+    return written.withColumns({name: _cell_text(F.col(name)) for name in names})
 
 
 def typed_rows(lines: DataFrame, columns: ColumnTypes) -> DataFrame:
-    """Give the well-formed lines typed ``columns``; the rest stay text in ``other_columns``."""
-    other_names = F.array_except("header", F.lit(list(columns)))
+    """Turn the well-formed lines into rows with the typed ``columns``."""
     return (
-        lines.where(~F.col("is_ragged"))
-        .withColumns({name: convert(cell(name)) for name, convert in columns.items()})
-        .withColumn("other_columns", F.map_from_arrays(other_names, F.transform(other_names, cell)))
-        .drop("header", "cells", "line", "is_ragged")
+        with_cells(well_formed(lines), columns)
+        .withColumns({name: convert(F.col(name)) for name, convert in columns.items()})
+        .drop("header", "cells", "line")
     )
 
 
-def ragged_lines(lines: DataFrame) -> DataFrame:
-    """The lines that do not fit their header, with a ``reject_reason``."""
-    ragged = lines.where("is_ragged").drop("header", "cells", "is_ragged")
-    return ragged.withColumn("reject_reason", F.lit("ragged"))
+def whole_rows(lines: DataFrame, columns: ColumnTypes) -> DataFrame:
+    """:func:`typed_rows` with all remaining cells kept as text in the map ``other_columns``."""
+    names = F.array_except("header", F.lit(list(columns)))
+    written = F.transform("other_columns", lambda name: F.get("cells", position_of(name)))
+    others = F.map_from_arrays("other_columns", F.transform(written, _cell_text))
+    named = lines.withColumn("other_columns", names)
+    return typed_rows(named.withColumn("other_columns", others), columns)

@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from foldcensus.conventions import FAILURE_METRIC, MEMORY_GAUGES, MEMORY_RED_LINE, SERIES
 from foldcensus.functions.numbers import floor_to
 from foldcensus.operators import panels
-from foldcensus.operators.rates import RATE_LENGTH, RATE_STEP, increase, is_counter, measured, micros
+from foldcensus.operators.rates import (
+    RATE_LENGTH,
+    RATE_STEP,
+    increase,
+    is_counter,
+    measured,
+    micros,
+    rates_of_steps,
+)
 from foldcensus.plans.folders import Folders
 from foldcensus.runtime import checkpoint
 from foldcensus.streaming.job import (
@@ -28,6 +36,7 @@ from foldcensus.streaming.job import (
 LATENESS = timedelta(minutes=10)
 LONGEST_SILENCE = timedelta(seconds=60)
 
+_CHUNK = 2 * RATE_LENGTH
 _SERIES_WINDOW = (*SERIES, "window_end")
 
 
@@ -48,32 +57,34 @@ def _watermarked(samples: DataFrame) -> DataFrame:
     return on_time.withWatermark("ts", delay).unionByName(clock.where(F.col("ts").isNull()))
 
 
-def live_rates(
-    samples: DataFrame, length: timedelta = RATE_LENGTH, step: timedelta = RATE_STEP
-) -> DataFrame:
-    """The stream form of ``windowed_rates``, with the latest ``received_at`` of each window.
+def _open_chunks(samples: DataFrame) -> DataFrame:
+    """Gather each series' distinct samples in chunks of time, for :func:`_rates_of_chunks`.
 
-    A delayed sample may fall between two others, so an open window keeps its distinct samples,
-    one per scrape. The watermark removes the window once no sample can reach it any more.
+    A delayed sample may fall between two others, so the samples themselves are the state, one per
+    scrape. The ten windows that end within a chunk share one copy of them, which the watermark
+    removes once no sample can reach any of those windows.
     """
-    window = F.window("ts", f"{micros(length)} microseconds", f"{micros(step)} microseconds")
-    point = F.struct(F.unix_micros("ts").alias("at"), "value")
-    times, values, n = F.col("points.at"), F.col("points.value"), F.size("points")
-    steps = F.zip_with(F.slice(values, F.lit(1), n - 1), F.slice(values, F.lit(2), n - 1), increase)
-    seconds = (F.array_max(times) - F.array_min(times)) / 1e6
+    span, slide = (f"{micros(length)} microseconds" for length in (_CHUNK + RATE_LENGTH, _CHUNK))
+    points = F.sort_array(F.collect_set(F.struct(F.unix_micros("ts").alias("at"), "value")))
     return (
         _watermarked(measured(samples))
-        .groupBy(*SERIES, window)
-        .agg(F.sort_array(F.collect_set(point)).alias("points"), F.max("received_at").alias("received_at"))
-        .where(n >= 2)
-        .select(
-            *SERIES,
-            F.col("window.end").alias("window_end"),
-            n.cast("long").alias("n_samples"),
-            (F.aggregate(steps, F.lit(0.0), lambda a, b: a + b) / seconds).alias("rate"),
-            "received_at",
-        )
+        .groupBy(*SERIES, F.window("ts", span, slide))
+        .agg(points.alias("points"), F.max("received_at").alias("received_at"))
+    )
+
+
+def _rates_of_chunks(chunks: DataFrame) -> DataFrame:
+    """The rates in a batch of changed chunks, with each chunk's latest ``received_at``."""
+    point, previous = F.col("point"), F.get("points", F.col("position") - 1)
+    steps = chunks.select("*", F.posexplode("points").alias("position", "point")).select(
+        *SERIES,
+        "received_at",
+        (F.unix_micros("window.start") + micros(RATE_LENGTH)).alias("chunk"),
+        previous["at"].alias("since"),
+        point["at"].alias("at"),
+        increase(previous["value"], point["value"]).alias("increase"),
     )
+    return rates_of_steps(steps, _CHUNK, RATE_LENGTH, RATE_STEP)
 
 
 def counter_rates_job(samples: DataFrame, folders: Folders) -> StreamJob:
@@ -82,8 +93,12 @@ def counter_rates_job(samples: DataFrame, folders: Folders) -> StreamJob:
     rates = KeyedTable(folders.table(spark, "counter_rates"), _SERIES_WINDOW)
     late_counts = RunningTotals(folders.table(spark, "late_samples"), ["instance"])
     late = counters.where(~_is_on_time()).select("instance", F.lit(1).alias("n_late"))
+
+    def absorb(chunks: DataFrame, batch_id: int) -> None:
+        rates.upsert(_rates_of_chunks(chunks).drop("received_at"), batch_id)
+
     writers = [
-        each_batch(live_rates(counters).drop("received_at"), folders, "counter_rates", rates.upsert),
+        each_batch(_open_chunks(counters), folders, "counter_rates", absorb),
         each_batch(late, folders, "late_samples", late_counts.add),
     ]
     return StreamJob(writers, rates.read)
@@ -92,22 +107,23 @@ def counter_rates_job(samples: DataFrame, folders: Folders) -> StreamJob:
 def failure_rate_job(samples: DataFrame, folders: Folders) -> StreamJob:
     """Keep ``failure_panel`` current: the failure metric's rate, summed over all nodes.
 
-    Spark cannot feed one updating aggregation into another. The rates of the windows that may
+    Spark cannot feed one updating aggregation into another. The rates of the chunks that may
     still change are therefore kept in a table, and summed from there.
     """
     spark = samples.sparkSession
     panel = KeyedTable(folders.table(spark, "failure_panel"), ["window_end"])
     open_rates = folders.table(spark, "open_failure_rates")
 
-    def absorb(changed: DataFrame, batch_id: int) -> None:
-        rates = checkpoint(latest(open_rates.together_with(stamped(changed, batch_id)), _SERIES_WINDOW))
+    def absorb(chunks: DataFrame, batch_id: int) -> None:
+        changed = stamped(_rates_of_chunks(chunks), batch_id)
+        rates = checkpoint(latest(open_rates.together_with(changed), _SERIES_WINDOW))
         panel.upsert(panels.total_rate(rates), batch_id)
         clock = rates.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
-        is_open = F.unix_micros("window_end") > clock - micros(LATENESS)
+        is_open = F.unix_micros("window_end") > clock - micros(LATENESS + _CHUNK)
         open_rates.replace(rates.where(is_open), batch_id)
 
-    rates = live_rates(samples.where(F.col("metric") == FAILURE_METRIC))
-    return StreamJob([each_batch(rates, folders, "failure_panel", absorb)], panel.read)
+    chunks = _open_chunks(samples.where(F.col("metric") == FAILURE_METRIC))
+    return StreamJob([each_batch(chunks, folders, "failure_panel", absorb)], panel.read)
 
 
 def memory_usage_job(samples: DataFrame, folders: Folders) -> StreamJob:

@@ -5,7 +5,9 @@ import shlex
 import signal
 import subprocess
 import tempfile
+import threading
 from collections.abc import Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
 from importlib import resources
 from pathlib import Path
@@ -108,15 +110,22 @@ class Tool:
                 stderr=log,
                 start_new_session=True,
             )
+            alarm = threading.Timer(self.timeout_seconds, _kill_if_running, [process])
+            alarm.start()
             try:
-                process.wait(self.timeout_seconds)
-            except subprocess.TimeoutExpired:
-                log.write(b"\ntimed out")
+                process.wait()
             finally:
-                if process.poll() is None:
-                    os.killpg(process.pid, signal.SIGKILL)
+                alarm.cancel()
+                _kill_if_running(process)
             log.seek(max(log.seek(0, os.SEEK_END) - _LOG_TAIL_BYTES, 0))
-            return process.wait(), log.read().decode(errors="replace")
+            return process.returncode, log.read().decode(errors="replace")
+
+
+def _kill_if_running(process: subprocess.Popen) -> None:
+    """End a call together with the processes that it started."""
+    if process.returncode is None:
+        with suppress(ProcessLookupError):
+            os.killpg(process.pid, signal.SIGKILL)
 
 
 def _text_if_present(file: Path) -> str | None:

@@ -12,18 +12,26 @@ import socket
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcensus.conventions import DOMAIN_SEPARATOR, PROTEIN
+from foldcensus.conventions import DOMAIN_SEPARATOR, NAME_COLUMNS, PROTEIN
 from foldcensus.filesystem import Retry, read_bytes
+from foldcensus.functions.delimited import tsv_cell
 from foldcensus.operators.hits import valid_hits
 from foldcensus.runtime import map_rows, parallelism
 from foldcensus.sinks.table import Table
-from foldcensus.sources.tsv import SEARCH_COLUMNS, cell, position_of, split_lines, typed_rows
+from foldcensus.sources.tsv import (
+    SEARCH_COLUMNS,
+    position_of,
+    split_lines,
+    typed_rows,
+    well_formed,
+    with_cells,
+)
 from foldcensus.tool.command import STAGED_STEM, Tool
 
 FILE = (*PROTEIN, "path")
@@ -103,29 +111,38 @@ class ToolRun:
         """The outcomes of the files that were given up."""
         return self.outcomes().where(F.col("exit_code") != 0)
 
-    def lines(self, kind: str) -> DataFrame:
-        """The well-formed ``search`` or ``segment`` lines by file, under the protein's own name."""
-        name = "query" if kind == "search" else "filename"
-        staged = rf"\A{STAGED_STEM}([0-9]{{1,9}})(.*)"
-        file = F.get("inputs", F.regexp_extract(cell(name), staged, 1).try_cast("int"))
-        own_name = F.concat("protein_id", F.regexp_extract(cell(name), staged, 2))
-        before = F.slice("cells", F.lit(1), position_of(name))
-        after = F.slice("cells", position_of(name) + 2, F.size("cells"))
-        return (
-            split_lines(self.calls.select("inputs", f"{kind}_tsv"), f"{kind}_tsv")
-            .where(~F.col("is_ragged"))
-            .select("*", F.inline(F.array(file)))
-            .where(F.col("path").isNotNull())
-            .withColumn("cells", F.concat(before, F.array(own_name), after))
-            .drop("inputs")
-        )
+    @cached_property
+    def search_lines(self) -> DataFrame:
+        """The well-formed lines of the search output, by file and under the protein's own name."""
+        return self._lines("search")
+
+    @cached_property
+    def segment_lines(self) -> DataFrame:
+        """The same for the segment output."""
+        return self._lines("segment")
 
     def hits(self) -> DataFrame:
         """The valid hits by file, with their family and ``domain_no``."""
         number = F.substring_index("query", DOMAIN_SEPARATOR, -1).try_cast("int")
-        hits = valid_hits(typed_rows(self.lines("search"), SEARCH_COLUMNS))
+        hits = valid_hits(typed_rows(self.search_lines, SEARCH_COLUMNS))
         return hits.withColumn("domain_no", number)
 
+    def _lines(self, kind: str) -> DataFrame:
+        name, staged = NAME_COLUMNS[kind], rf"\A{STAGED_STEM}([0-9]{{1,9}})(.*)"
+        file = F.get("inputs", F.regexp_extract(name, staged, 1).try_cast("int"))
+        own_name = tsv_cell(F.concat("protein_id", F.regexp_extract(name, staged, 2)))
+        renamed = F.transform(
+            "cells", lambda cell, n: F.when(n == position_of(name), own_name).otherwise(cell)
+        )
+        lines = split_lines(self.calls.select("inputs", f"{kind}_tsv"), f"{kind}_tsv")
+        return (
+            with_cells(well_formed(lines), [name])
+            .select("*", F.inline(F.array(file)))
+            .where("path IS NOT NULL")
+            .withColumn("cells", renamed)
+            .drop("inputs", name)
+        )
+
 
 def run_tool(
     files: DataFrame,
