@@ -98,6 +98,22 @@ def failures_by_worker(calls: DataFrame) -> DataFrame:
     )
 
 
+def yield_by_attempt(calls: DataFrame) -> DataFrame:
+    """Per dataset and attempt: the files tried and finished, and the tool time per finished file."""
+    n_files = F.size("input_files")
+    micros = F.unix_micros("ended_at") - F.unix_micros("started_at")
+    return (
+        calls.groupBy("organism", "attempt")
+        .agg(
+            F.count("*").alias("n_calls"),
+            F.sum(n_files).alias("n_files_tried"),
+            sum_or_zero(F.when(_succeeded(), n_files)).alias("n_files_done"),
+            (F.sum(F.greatest(micros, F.lit(0))) / 1e6).alias("tool_seconds"),
+        )
+        .withColumn("seconds_per_file_done", F.try_divide("tool_seconds", "n_files_done"))
+    )
+
+
 def hourly_throughput(calls: DataFrame) -> DataFrame:
     """Per worker and UTC hour in which calls ended: files done, tool time, and time lost."""
     micros = F.unix_micros("ended_at") - F.unix_micros("started_at")

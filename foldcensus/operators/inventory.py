@@ -86,6 +86,27 @@ def census(outputs: DataFrame, datasets: DataFrame) -> DataFrame:
     )
 
 
+def partition_advice(
+    objects: DataFrame, configs: DataFrame, default_partitions: int, files_per_task: int
+) -> DataFrame:
+    """Per dataset: its inputs per configured partition, and the partitions that it needs."""
+    inputs = objects.where(F.col("kind") == INPUT)
+    sizes = inputs.groupBy("organism").agg(F.count_distinct("id").alias("n_inputs"))
+    needed = F.ceil(F.col("n_inputs") / files_per_task)
+    return (
+        configs.join(sizes, "organism", "left")
+        .fillna({"n_inputs": 0, "n_partitions": default_partitions})
+        .select(
+            "organism",
+            "n_inputs",
+            "n_partitions",
+            F.try_divide("n_inputs", "n_partitions").alias("files_per_partition"),
+            needed.alias("partitions_needed"),
+            (needed > F.col("n_partitions")).alias("is_too_coarse"),
+        )
+    )
+
+
 def presence(objects: DataFrame) -> DataFrame:
     """Per dataset and id: ``{kind}_at``, when its object of each kind last changed, or null.
 

@@ -4,8 +4,10 @@
 """
 
 import logging
+import math
 import uuid
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +20,15 @@ from foldcensus.operators.proteins import protein_results
 from foldcensus.operators.sampling import first_files
 from foldcensus.plans.folders import Folders
 from foldcensus.plans.publish import publish_protein_files, publish_summaries
-from foldcensus.runtime import checkpoint, concurrently
+from foldcensus.runtime import checkpoint, concurrently, parallelism
 from foldcensus.sinks.reports import write_run_metric
 from foldcensus.tool.command import Tool
-from foldcensus.tool.runner import DEFAULT_PARTITIONS, FILE, ToolRun, run_tool
+from foldcensus.tool.runner import DEFAULT_PARTITIONS, FILE, FILES_PER_TASK, ToolRun, run_tool
 
 CALL_LOG = "tool_calls"
 TRIAL_PARTITIONS = 12
+FILES_PER_WAVE = 100_000
+MAX_WAVES = 16
 
 _log = logging.getLogger(__name__)
 
@@ -59,11 +63,29 @@ def publish_files_of(run: ToolRun, results: DataFrame, folders: Folders) -> None
     publish_protein_files(run.search_lines, run.segment_lines, results, folders, FILE)
 
 
+def _waves(files: DataFrame, n_files: int) -> list[DataFrame]:
+    """Split a long run into parts that are each searched and published before the next starts.
+
+    A stop then loses one part's tool time. The parts are few, since each scans the input again.
+    """
+    fills_cluster = parallelism(files.sparkSession) * FILES_PER_TASK
+    n_waves = min(math.ceil(n_files / max(FILES_PER_WAVE, fills_cluster)), MAX_WAVES)
+    if n_waves <= 1:
+        return [files]
+    wave = F.pmod(F.xxhash64("path"), F.lit(n_waves))
+    return [files.where(wave == number) for number in range(n_waves)]
+
+
 def _per_file(run: ToolRun, results: DataFrame) -> DataFrame:
     joined = run.outcomes().join(results, list(FILE), "left").fillna({"n_hits": 0})
     return joined.select(*FILE, "status", "n_hits", "mean_plddt")
 
 
+def _combined(waves: list[tuple[ToolRun, DataFrame]]) -> tuple[ToolRun, DataFrame]:
+    calls = reduce(DataFrame.union, (run.calls for run, _ in waves))
+    return ToolRun(calls), reduce(DataFrame.union, (results for _, results in waves))
+
+
 def annotate(
     files: DataFrame,
     datasets: DataFrame,
@@ -83,13 +105,22 @@ def annotate(
         return _trial(files, folders, tool)
     spark = files.sparkSession
     write_run_metric(0, folders.metrics)
-    run = run_tool(files, tool, folders.table(spark, CALL_LOG), partitions)
-    results = results_of(run)
+    searched = []
+    for wave in _waves(files, files.count()):
+        if searched:
+            publish_files_of(*searched[-1], folders)
+        run = run_tool(wave, tool, folders.table(spark, CALL_LOG), partitions)
+        searched.append((run, results_of(run)))
+
+    run, results = _combined(searched)
     counted = (
         run.outcomes()
         .unionByName(datasets.select("organism"), allowMissingColumns=True)
         .groupBy("organism")
-        .agg(F.count("path").alias("n_files"), F.count_if(F.col("status") == "failed").alias("n_failed"))
+        .agg(
+            F.count("path").alias("n_files"),
+            F.count_if(F.col("status") == "failed").alias("n_failed"),
+        )
     )
 
     def record_failures() -> None:
@@ -99,7 +130,7 @@ def annotate(
     totals, *_ = concurrently(
         spark,
         lambda: publish_summaries(results, counted, folders),
-        lambda: publish_files_of(run, results, folders),
+        lambda: publish_files_of(*searched[-1], folders),
         record_failures,
     )
     return Annotation(totals, _per_file(run, results), folders)
@@ -136,14 +167,15 @@ def resume(
     unlisted = versions.join(outputs, list(PROTEIN), "left").where(~is_finished.eqNullSafe(True))
     pending = checkpoint(published.lacking(unlisted.select(*version), version))
 
-    to_run = files.join(broadcast_if_small(pending), list(FILE), "left_semi")
-    run = run_tool(to_run, tool, folders.table(spark, CALL_LOG), partitions)
-    results = results_of(run)
-    publish_files_of(run, results, folders)
-    is_ok = F.col("status") == "ok"
-    published.append(pending.join(run.outcomes().where(is_ok), list(FILE), "left_semi"))
+    is_ok, searched = F.col("status") == "ok", []
+    for wave in _waves(pending, pending.count()):
+        to_run = files.join(broadcast_if_small(wave), list(FILE), "left_semi")
+        run = run_tool(to_run, tool, folders.table(spark, CALL_LOG), partitions)
+        searched.append((run, results_of(run)))
+        publish_files_of(*searched[-1], folders)
+        published.append(wave.join(run.outcomes().where(is_ok), list(FILE), "left_semi"))
     return (
-        versions.join(_per_file(run, results), list(FILE), "left")
+        versions.join(_per_file(*_combined(searched)), list(FILE), "left")
         .fillna({"status": "skipped"})
         .select(*FILE, "status", F.when(is_ok, F.col("n_hits")).alias("n_hits"))
     )

@@ -27,17 +27,17 @@ def publish_protein_files(
     folders: Folders,
     key: Sequence[str] = PROTEIN,
 ) -> None:
-    """Write the segment file of each protein, and its search file and report if it has hits."""
-    columns = ("organism", "object_key", "content")
-    files = (
-        tsv_files(segment_lines, "segment", key)
-        .select(*columns)
-        .union(tsv_files(search_lines, "search", key).select(*columns))
-        .union(parsed_reports(results).select(*columns))
-    )
-    # Writing costs per file and not per byte, so the files are spread evenly first.
-    tasks = parallelism(results.sparkSession)
-    write_objects(files.repartition(tasks, "organism", "object_key"), folders.outputs)
+    """Write the segment file of each protein, and its search file and report if it has hits.
+
+    A segment file on its own says that a protein is finished and has no hits, so the segment
+    files are written only after all the others.
+    """
+    columns, tasks = ("organism", "object_key", "content"), parallelism(results.sparkSession)
+    search_files = tsv_files(search_lines, "search", key).select(*columns)
+    of_hits = search_files.union(parsed_reports(results).select(*columns))
+    for files in (of_hits, tsv_files(segment_lines, "segment", key)):
+        # Writing costs per file and not per byte, so the files are spread evenly first.
+        write_objects(files.repartition(tasks, "organism", "object_key"), folders.outputs)
 
 
 def publish_summaries(results: DataFrame, datasets: DataFrame, folders: Folders) -> DataFrame:

@@ -81,3 +81,8 @@ def failure_counts(spark: SparkSession, data_dir: str, out: str | None = None) -
 def worker_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each worker's finished files and the time lost to failed calls, hour by hour."""
     return calls.hourly_throughput(_calls(spark, data_dir))
+
+
+def retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many files each retry rescues and at what cost, to choose the number of retries."""
+    return calls.yield_by_attempt(_calls(spark, data_dir))

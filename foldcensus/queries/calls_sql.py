@@ -140,3 +140,12 @@ WORKER_THROUGHPUT = """
     FROM (SELECT *, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS seconds FROM tool_calls)
     WHERE exit_code IS NOT NULL AND seconds >= 0 GROUP BY ALL
 """
+
+RETRY_YIELD = """
+    SELECT organism, attempt, count(*) AS n_calls, sum(len(input_files))::BIGINT AS n_files_tried,
+           coalesce(sum(len(input_files)) FILTER (exit_code = 0), 0)::BIGINT AS n_files_done,
+           coalesce(sum(seconds) FILTER (seconds > 0), 0) AS tool_seconds,
+           tool_seconds / nullif(n_files_done, 0) AS seconds_per_file_done
+    FROM (SELECT *, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS seconds FROM tool_calls)
+    GROUP BY organism, attempt
+"""

@@ -44,6 +44,13 @@ def protein_family_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return proteins.protein_families(valid_hits(_hits(spark, data_dir)))
 
 
+def protein_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each protein with hits one record: its mean confidence and its family counts as JSON."""
+    results = proteins.protein_results(valid_hits(_hits(spark, data_dir)), "hit_id")
+    counts = F.to_json(F.map_from_entries("families"))
+    return results.withColumn("cath_counts", counts).drop("families")
+
+
 def dataset_plddt_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each dataset the mean and the spread of its proteins' confidence."""
     return proteins.dataset_stats(protein_mean_plddt(spark, data_dir))

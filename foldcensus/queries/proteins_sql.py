@@ -33,6 +33,15 @@ PROTEIN_FAMILY_COUNTS = f"""
     SELECT organism, protein_id, cath_id, count(*) AS count FROM {VALID_HITS} GROUP BY ALL
 """
 
+PROTEIN_ANNOTATIONS = f"""
+    SELECT organism, protein_id, n_hits, mean_plddt,
+           to_json(map_from_entries(list((cath_id, n) ORDER BY first_hit)))::VARCHAR AS cath_counts
+    FROM ({PROTEIN_MEAN_PLDDT}) JOIN (
+        SELECT organism, protein_id, cath_id, count(*) AS n, min(hit_id) AS first_hit
+        FROM {VALID_HITS} GROUP BY ALL
+    ) USING (organism, protein_id) GROUP BY ALL
+"""
+
 DATASET_PLDDT_STATS = f"""
     SELECT organism, count(*) AS n_proteins, count(p.mean_plddt) AS n_scored,
            avg(p.mean_plddt) AS mean_plddt, stddev_pop(p.mean_plddt) AS plddt_std

@@ -12,6 +12,7 @@ from foldcensus.runtime import checkpoint
 from foldcensus.sinks.reports import write_missing_reports
 from foldcensus.sources.tables import read_table
 from foldcensus.tool.command import STAND_IN, Tool
+from foldcensus.tool.runner import DEFAULT_PARTITIONS, FILES_PER_TASK
 
 
 def _configs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,3 +74,9 @@ def missing_outputs(spark: SparkSession, data_dir: str, out: str | None = None)
 def orphan_and_stale_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find published files not to be trusted: their input is gone or newer, or they are empty."""
     return inventory.untrusted_outputs(_objects(spark, data_dir))
+
+
+def partition_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check before a run that each dataset has enough partitions for 100 files or fewer in each."""
+    objects, configs = _objects(spark, data_dir), _configs(spark, data_dir)
+    return inventory.partition_advice(objects, configs, DEFAULT_PARTITIONS, FILES_PER_TASK)

@@ -64,3 +64,14 @@ VALIDATE_DATASET = f"""
         UNION ALL SELECT organism, 'no ' || kind FROM ({MISSING_OUTPUTS})
     ) USING (organism) GROUP BY organism
 """
+
+PARTITION_ADVICE = f"""
+    SELECT *, n_inputs / nullif(n_partitions, 0) AS files_per_partition,
+           (n_inputs + 99) // 100 AS partitions_needed,
+           partitions_needed > n_partitions AS is_too_coarse
+    FROM (
+        SELECT organism, count(*) FILTER (kind = 'input') AS n_inputs,
+               coalesce(n_partitions, 300) AS n_partitions
+        FROM dataset_configs LEFT JOIN {OBJECTS} USING (organism) GROUP BY ALL
+    )
+"""

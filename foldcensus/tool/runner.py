@@ -37,6 +37,7 @@ from foldcensus.tool.command import STAGED_STEM, Tool
 FILE = (*PROTEIN, "path")
 DEFAULT_PARTITIONS = 300
 FILES_PER_TASK = 100
+_FEW_TASKS = 12
 
 _CALL_SCHEMA = (
     "batch_key string, attempt int, is_last boolean, instance string, started_at timestamp, "
@@ -86,8 +87,12 @@ def _calls_of_partition(tool: Tool, files: Iterator[dict]) -> Iterator[dict]:
 
 
 def task_count(n_files: int, partitions: int, cores: int) -> int:
-    """Use up to ``partitions`` tasks, but once all cores have work, none of much under 100 files."""
-    return max(min(partitions, max(cores, math.ceil(n_files / FILES_PER_TASK)), n_files), 1)
+    """The number of tasks: ``partitions``, unless many tasks would then be nearly empty.
+
+    A dozen tasks, or one per core, are always worth having; more only for 100 files each.
+    """
+    worthwhile = max(_FEW_TASKS, cores, math.ceil(n_files / FILES_PER_TASK))
+    return max(min(partitions, worthwhile, n_files), 1)
 
 
 @dataclass(frozen=True)
