@@ -9,12 +9,14 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcensus.conventions import OUTPUT_SUFFIXES
 from foldcensus.filesystem import DATASET_PLACEHOLDER
 from foldcensus.operators.inputs import configured_inputs, listed_inputs
 from foldcensus.operators.inventory import objects_in_buckets, outputs_in_folders
 from foldcensus.plans.annotate import annotate, resume
 from foldcensus.plans.end_to_end import process_archives
 from foldcensus.plans.folders import Folders
+from foldcensus.plans.hit_tables import store_parsed_lines
 from foldcensus.plans.load import load_archives
 from foldcensus.plans.publish import summarize_reports
 from foldcensus.plans.validate import has_failed, validate, validate_folders
@@ -24,6 +26,7 @@ from foldcensus.session import session
 from foldcensus.sources.archives import list_archives
 from foldcensus.sources.files import list_files, named_datasets, stored_datasets
 from foldcensus.sources.tables import read_table
+from foldcensus.sources.tsv import read_lines
 from foldcensus.streaming.catalog import STREAM_JOBS
 from foldcensus.tool.command import Tool
 from foldcensus.tool.runner import DEFAULT_PARTITIONS
@@ -122,6 +125,14 @@ def _process(spark: SparkSession, arguments: Arguments) -> bool:
     return not has_failed(verdicts)
 
 
+def _parse(spark: SparkSession, arguments: Arguments) -> bool:
+    """Read a folder of the tool's TSV files into the tables parsed_hits and parsed_segments."""
+    for kind in ("search", "segment"):
+        lines = checkpoint(read_lines(spark, arguments.files, OUTPUT_SUFFIXES[kind]))
+        _show(store_parsed_lines(lines, kind, _folders(arguments)))
+    return True
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> bool:
     """Run one of the ready-made queries over a folder of tables."""
     query = all_queries()[arguments.name]
@@ -188,6 +199,10 @@ def _parser() -> argparse.ArgumentParser:
     mode.add_argument("--trial", action="store_true", help="100 files, into fresh folders")
     mode.add_argument("--resume", action="store_true", help="skip the finished inputs")
 
+    parse = command(_parse)
+    parse.add_argument("files", help="the folder that holds them, at any depth")
+    _add_folders(parse)
+
     query, follow = command(_query), command(_follow)
     for job, names in ((query, all_queries()), (follow, STREAM_JOBS)):
         job.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))

@@ -9,7 +9,7 @@ def _quoted(text: Column) -> Column:
 
 
 def unquoted(cell: Column) -> Column:
-    """A TSV cell's text. A cell wrapped in double quotes loses them, and doubled ones are halved."""
+    """A TSV cell's text. If double quotes wrap it, they go, and doubled ones become single."""
     inner = F.substr(cell, F.lit(2), F.length(cell) - 2)
     return F.when(cell.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 

@@ -36,7 +36,7 @@ def key_in_bucket(path: Column | str) -> Column:
 
 
 def is_hidden(key: Column) -> Column:
-    """Whether a step of the key is empty or starts with ``_`` or ``.``, as markers and drafts do."""
+    """Whether a step of the key is empty or starts with ``_`` or ``.``, like a marker or draft."""
     return key.rlike(r"(?:\A|/)(?:[_./]|\z)")
 
 

@@ -63,7 +63,7 @@ class ClassModel:
     def fit(cls, examples: DataFrame) -> "ClassModel":
         """Fit to the rows of ``examples`` whose split is ``train``."""
         training = examples.where(F.col("split") == "train").select("true_class", "embedding")
-        names = training.select("true_class").distinct().orderBy("true_class").limit(MAX_CLASSES + 1)
+        names = training.select("true_class").distinct().sort("true_class").limit(MAX_CLASSES + 1)
         classes = names.toArrow()[0].combine_chunks()
         if len(classes) > MAX_CLASSES:
             raise ValueError(f"more than {MAX_CLASSES} classes; are the families dotted codes?")
@@ -74,7 +74,8 @@ class ClassModel:
             return np.vstack([products, sums_by_label(vectors, labels.to_numpy(), len(classes))])
 
         totals = summed(training, measure, (DIMENSIONS + len(classes), DIMENSIONS + 1))
-        products, sums, counts = totals[:DIMENSIONS, :-1], totals[DIMENSIONS:, :-1], totals[DIMENSIONS:, -1]
+        products, by_class = totals[:DIMENSIONS, :-1], totals[DIMENSIONS:]
+        sums, counts = by_class[:, :-1], by_class[:, -1]
         means = sums / counts[:, None]
         within_classes = (products - sums.T @ means) / max(counts.sum(), 1)
         weights = np.linalg.solve(within_classes + _RIDGE * np.eye(DIMENSIONS), means.T).T
@@ -84,7 +85,8 @@ class ClassModel:
     def from_rows(cls, rows: DataFrame) -> "ClassModel":
         """The inverse of :meth:`to_rows`."""
         table = rows.toArrow().sort_by("name")
-        return cls(table["name"].combine_chunks(), as_matrix(table["weights"]), table["bias"].to_numpy())
+        classes = table["name"].combine_chunks()
+        return cls(classes, as_matrix(table["weights"]), table["bias"].to_numpy())
 
     def to_rows(self, spark: SparkSession) -> DataFrame:
         """The model as one ``name, bias, weights`` row per class."""

@@ -7,7 +7,7 @@ TEST_ONE_IN = 5
 
 
 def split_of(identity: str, label: str) -> Column:
-    """``unlabelled`` without a label; else ``test`` for every fifth id and ``train`` for the rest."""
+    """``unlabelled`` without a label, ``test`` for every fifth id, else ``train``."""
     return (
         F.when(F.col(label).isNull(), "unlabelled")
         .when(F.col(identity) % TEST_ONE_IN == 0, "test")

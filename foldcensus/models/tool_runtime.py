@@ -58,7 +58,7 @@ class RuntimeModel:
         bins = (
             examples.where(F.col("split") == "train")
             .groupBy(F.floor(F.log2("nres") * _BINS_PER_DOUBLING))
-            .agg(F.percentile_approx("nres", 0.5), F.percentile_approx("runtime_s", 0.5), F.count("*"))
+            .agg(*(F.percentile_approx(name, 0.5) for name in ("nres", "runtime_s")), F.count("*"))
             .collect()
         )
         if not bins:

@@ -99,7 +99,7 @@ def failures_by_worker(calls: DataFrame) -> DataFrame:
 
 
 def yield_by_attempt(calls: DataFrame) -> DataFrame:
-    """Per dataset and attempt: the files tried and finished, and the tool time per finished file."""
+    """Per dataset and attempt: files tried and finished, and the tool time per finished file."""
     n_files = F.size("input_files")
     micros = F.unix_micros("ended_at") - F.unix_micros("started_at")
     return (

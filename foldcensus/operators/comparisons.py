@@ -67,7 +67,7 @@ def _profile_matrix(summary: pa.Table, families: pa.Array) -> tuple[pa.Array, np
 
 
 def _compare_profiles(left: pa.Table, right: pa.Table) -> pa.Table:
-    families = pc.unique(pa.concat_tables([left.select(["cath_code"]), right.select(["cath_code"])])[0])
+    families = pc.unique(pa.chunked_array(left["cath_code"].chunks + right["cath_code"].chunks))
     names_a, counts_a = _profile_matrix(left, families)
     names_b, counts_b = _profile_matrix(right, families)
     has_a, has_b = np.sign(counts_a), np.sign(counts_b)

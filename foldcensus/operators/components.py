@@ -24,7 +24,7 @@ MAX_EDGES_IN_ONE_TASK = 1_000_000
 
 
 def smallest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
-    """For nodes ``0..n_nodes-1`` and edges ``a[i]-b[i]``: the smallest node each is connected to."""
+    """For nodes ``0..n_nodes-1`` and edges ``a[i]-b[i]``: the smallest node that each reaches."""
     root = np.arange(n_nodes)
     while len(a):
         np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
@@ -92,7 +92,7 @@ def connected_components(
 
 
 def with_groups(members: DataFrame, components: DataFrame, name: str) -> DataFrame:
-    """Add ``group_id``, the smallest ``name`` in the component of each ``node``, and ``group_size``."""
+    """Add the smallest ``name`` in each ``node``'s component, ``group_id``, and ``group_size``."""
     placed = checkpoint(
         skew_join(members, components, ["node"], "left").withColumn(
             "component", F.coalesce("component", "node")

@@ -12,6 +12,8 @@ from foldcensus.operators.hits import with_ranges
 from foldcensus.operators.joins import skew_join
 from foldcensus.runtime import checkpoint
 
+_ITERATIONS_PER_CHECKPOINT = 4
+
 
 def _highest_first(score: str) -> Column:
     return F.coalesce(-finite(score), F.lit(math.inf)).alias(score)
@@ -128,7 +130,9 @@ def shared_abundance(hits: DataFrame, iterations: int = 10) -> DataFrame:
         )
 
     estimate = reshare(members.withColumn("abundance", F.lit(1.0)))
-    for _ in range(iterations - 1):
-        current = checkpoint(estimate.select(*family, "abundance"))
+    for iteration in range(1, iterations):
+        current = estimate.select(*family, "abundance")
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            current = checkpoint(current)
         estimate = reshare(skew_join(members, current, family))
     return estimate

@@ -109,7 +109,8 @@ def label_drift(hits: DataFrame, library: DataFrame) -> DataFrame:
 def daily_reach_sketches(hits: DataFrame, log_registers: int = 14) -> DataFrame:
     """Per family and UTC day: ``n_hits`` and a HyperLogLog sketch of its ``proteins``.
 
-    A sketch takes at most ``2 ** log_registers`` bytes; at the default its error is below 1%.
+    A sketch has at most ``2 ** log_registers`` one-byte registers and a 40-byte header. At the
+    default its standard error is below 1%.
     """
     day = utc_day(F.col("written_at"))
     return hits.groupBy(F.col("cath_id").alias("cath_code"), day.alias("day")).agg(

@@ -50,7 +50,8 @@ def objects_in_buckets(listing: DataFrame, configs: DataFrame) -> DataFrame:
 
 def objects_in_folders(inputs: DataFrame, outputs: DataFrame) -> DataFrame:
     """The objects in listings of the datasets' input and output folders."""
-    return _classified(inputs, "key", F.lit(1), F.lit(True)).unionByName(outputs_in_folders(outputs))
+    input_objects = _classified(inputs, "key", F.lit(1), F.lit(True))
+    return input_objects.unionByName(outputs_in_folders(outputs))
 
 
 def outputs_in_folders(outputs: DataFrame) -> DataFrame:
@@ -125,14 +126,15 @@ def has(kind: str) -> Column:
     return F.col(f"{kind}_at").isNotNull()
 
 
+def _lacks(kind: str) -> Column:
+    return has(INPUT) & ~has(kind)
+
+
 def missing(present: DataFrame) -> DataFrame:
     """``organism, id, kind`` for every output that an input lacks."""
-    lacking = F.array(*(F.when(~has(kind), kind) for kind in OUTPUT_KINDS))
-    return (
-        present.where(has(INPUT))
-        .select("organism", "id", F.explode(lacking).alias("kind"))
-        .where(F.col("kind").isNotNull())
-    )
+    lacking = F.array(*(F.when(_lacks(kind), kind) for kind in OUTPUT_KINDS))
+    rows = present.select("organism", "id", F.explode(lacking).alias("kind"))
+    return rows.where(F.col("kind").isNotNull())
 
 
 def verdicts(present: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -154,7 +156,7 @@ def verdicts(present: DataFrame, datasets: DataFrame) -> DataFrame:
         .agg(
             F.count_if(has(INPUT)).alias("n_inputs"),
             *(F.count_if(has(kind)).alias(f"n_{kind}") for kind in OUTPUT_KINDS),
-            *(F.count_if(has(INPUT) & ~has(kind)).alias(f"missing_{kind}") for kind in OUTPUT_KINDS),
+            *(F.count_if(_lacks(kind)).alias(f"missing_{kind}") for kind in OUTPUT_KINDS),
         )
         .withColumn("verdict", verdict)
     )

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 TILE = ("left_tile", "right_tile")
 MAX_BROADCAST_KEYS = 500_000
+MAX_PUSHED_KEYS = 256
 
 
 def skew_join(
@@ -33,6 +34,19 @@ def broadcast_if_small(keys: DataFrame, limit: int = MAX_BROADCAST_KEYS) -> Data
     return F.broadcast(keys) if keys.count() <= limit else keys
 
 
+def matching(rows: DataFrame, wanted: DataFrame, scan_key: str) -> DataFrame:
+    """The ``rows`` that equal a stored ``wanted`` row in all of its columns.
+
+    If few are wanted, their ``scan_key`` values also become a filter, which lets a Parquet scan
+    skip most of the table.
+    """
+    values = wanted.select(scan_key).limit(MAX_PUSHED_KEYS + 1).toArrow()[0].to_pylist()
+    if len(values) > MAX_PUSHED_KEYS:
+        return rows.join(broadcast_if_small(wanted), wanted.columns, "left_semi")
+    candidates = rows.where(F.col(scan_key).isin(values))
+    return candidates.join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+
 def tiles(
     left: DataFrame,
     right: DataFrame,

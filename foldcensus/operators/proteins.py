@@ -20,7 +20,11 @@ PERCENTILES = (5, 25, 50, 75, 95)
 def _score_sums() -> list[Column]:
     score = finite("dom_plddt")
     coarse, fine = summable_parts(score)
-    return [F.count(score).alias("n_scored"), F.sum(coarse).alias("coarse"), F.sum(fine).alias("fine")]
+    return [
+        F.count(score).alias("n_scored"),
+        F.sum(coarse).alias("coarse"),
+        F.sum(fine).alias("fine"),
+    ]
 
 
 def protein_means(hits: DataFrame, key: Sequence[str] = PROTEIN) -> DataFrame:

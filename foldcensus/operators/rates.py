@@ -50,7 +50,9 @@ def in_time_chunks(rows: DataFrame, chunk: timedelta, lead_in: timedelta) -> Dat
     return rows.withColumn("at", F.unix_micros("ts")).withColumn("chunk", F.explode(chunks))
 
 
-def rates_of_steps(steps: DataFrame, chunk: timedelta, length: timedelta, step: timedelta) -> DataFrame:
+def rates_of_steps(
+    steps: DataFrame, chunk: timedelta, length: timedelta, step: timedelta
+) -> DataFrame:
     """Sum ``since, at, increase`` rows into the windows that end within their ``chunk``.
 
     A row is the change between two consecutive samples, and counts in the windows that hold both.

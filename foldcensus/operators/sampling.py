@@ -39,7 +39,9 @@ def spot_sample(
     )
 
 
-def exact_share_sample(rows: DataFrame, identity: str, seed: int = 0, one_in: int = 10) -> DataFrame:
+def exact_share_sample(
+    rows: DataFrame, identity: str, seed: int = 0, one_in: int = 10
+) -> DataFrame:
     """Draw exactly ``ceil(n / one_in)`` of each dataset's ``n`` rows, and add ``n_candidates``."""
     bucket = F.shiftright("_lot", 64 - _HASH_BUCKET_BITS)
     with_lots = rows.withColumn("_lot", _lot([identity], seed))

@@ -64,7 +64,8 @@ def coverage(segments: DataFrame, hits: DataFrame) -> DataFrame:
         .groupBy(*PROTEIN, "first")
         .agg(F.max("last").alias("last"))
     )
-    earlier = Window.partitionBy(*PROTEIN).orderBy("first").rowsBetween(Window.unboundedPreceding, -1)
+    by_start = Window.partitionBy(*PROTEIN).orderBy("first")
+    earlier = by_start.rowsBetween(Window.unboundedPreceding, -1)
     already_covered = F.greatest(F.max("last").over(earlier), F.col("first") - 1, F.lit(0))
     end = F.least(F.coalesce("last", F.lit(0)), "nres")
     return (

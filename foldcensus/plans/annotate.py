@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from foldcensus.conventions import PROTEIN
 from foldcensus.filesystem import DATASET_PLACEHOLDER, entries
 from foldcensus.operators.inventory import INPUT, has, presence
-from foldcensus.operators.joins import broadcast_if_small
+from foldcensus.operators.joins import matching
 from foldcensus.operators.proteins import protein_results
 from foldcensus.operators.sampling import first_files
 from foldcensus.plans.folders import Folders
@@ -169,7 +169,7 @@ def resume(
 
     is_ok, searched = F.col("status") == "ok", []
     for wave in _waves(pending, pending.count()):
-        to_run = files.join(broadcast_if_small(wave), list(FILE), "left_semi")
+        to_run = matching(files, wave, "path")
         run = run_tool(to_run, tool, folders.table(spark, CALL_LOG), partitions)
         searched.append((run, results_of(run)))
         publish_files_of(*searched[-1], folders)

@@ -18,7 +18,7 @@ from foldcensus.vectors.exact import MIN_SCORE, Library
 def store_matches(
     domains: DataFrame, library: Library, folders: Folders, k: int = 5, min_score: float = MIN_SCORE
 ) -> DataFrame:
-    """Save each domain's best matches as ``library_hits``, which every operator on hits can read."""
+    """Save each domain's best matches as ``library_hits``, in the form of the tool's own hits."""
     metadata = F.to_json(F.struct("cath"), {"ignoreNullFields": "false"})
     hits = library.search(spread(domains), k, min_score).withColumn("metadata", metadata)
     return folders.table(domains.sparkSession, "library_hits").replace(hits)

@@ -15,6 +15,7 @@ from foldcensus.sinks.reports import write_family_summaries
 from foldcensus.sinks.table import Table
 from foldcensus.sources.tsv import (
     SEARCH_COLUMNS,
+    SEGMENT_COLUMNS,
     ColumnTypes,
     ragged_lines,
     text,
@@ -24,6 +25,10 @@ from foldcensus.sources.tsv import (
 
 DATASET_PARTITION = "dataset"
 
+_PARSED_TABLES = {
+    "search": ("parsed_hits", SEARCH_COLUMNS),
+    "segment": ("parsed_segments", SEGMENT_COLUMNS),
+}
 _STORED_COLUMNS: ColumnTypes = {
     **SEARCH_COLUMNS,
     "chopping": text,
@@ -37,11 +42,12 @@ class RejectedHitsError(ValueError):
     """Strict labelling met hits whose metadata cannot be used."""
 
 
-def store_parsed_lines(
-    lines: DataFrame, columns: ColumnTypes, folders: Folders, name: str
-) -> DataFrame:
-    """Save TSV lines as the typed table ``name``, and the ragged ones as ``{name}_ragged``."""
-    spark = lines.sparkSession
+def store_parsed_lines(lines: DataFrame, kind: str, folders: Folders) -> DataFrame:
+    """Save ``search`` or ``segment`` lines as ``parsed_hits`` or ``parsed_segments``; return those.
+
+    Ragged lines go to a table of the same name that ends in ``_ragged``.
+    """
+    spark, (name, columns) = lines.sparkSession, _PARSED_TABLES[kind]
     rows, _ = concurrently(
         spark,
         lambda: folders.table(spark, name).replace(whole_rows(lines, columns)),

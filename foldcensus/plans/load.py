@@ -5,7 +5,7 @@ import gzip
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcensus.operators.joins import broadcast_if_small
+from foldcensus.operators.joins import broadcast_if_small, matching
 from foldcensus.plans.folders import Folders
 from foldcensus.runtime import checkpoint, materialize, parallelism
 from foldcensus.sinks.objects import write_objects
@@ -27,16 +27,17 @@ def load_archives(archives: DataFrame, folders: Folders) -> DataFrame:
         pending = checkpoint(ledger.lacking(archives.select(*ARCHIVE), ARCHIVE))
         if pending.isEmpty():
             return winning_members(ledger.read())
-        archives = archives.join(broadcast_if_small(pending), list(ARCHIVE), "left_semi")
+        archives = matching(archives, pending, "archive_id")
     if "path" in archives.columns:
         archives = archives.repartition(parallelism(spark), *ARCHIVE)
 
     members = materialize(read_members(archives))
-    records = members.drop("gzipped")
-    is_good = F.col("content_md5").isNotNull()
-    # Superseded members are usually few, so leaving those out spares the others a shuffle.
+    records, good = members.drop("gzipped"), members.where(F.col("content_md5").isNotNull())
     winners = winning_members(ledger.together_with(records))
-    superseded = checkpoint(records.where(is_good).join(winners, list(MEMBER), "left_anti").select(*MEMBER))
-    kept = members.where(is_good).join(broadcast_if_small(superseded), list(MEMBER), "left_anti")
-    write_objects(kept.withColumnRenamed("gzipped", "content"), folders.inputs, decode=gzip.decompress)
-    return winning_members(ledger.append(records))
+    # Superseded members are usually few, so leaving those out spares the others a shuffle.
+    superseded = checkpoint(good.select(*MEMBER).join(winners, list(MEMBER), "left_anti"))
+    kept = good.join(broadcast_if_small(superseded), list(MEMBER), "left_anti")
+    objects = kept.withColumnRenamed("gzipped", "content")
+    write_objects(objects, folders.inputs, decode=gzip.decompress)
+    ledger.append(records)
+    return winning_members(ledger.read())

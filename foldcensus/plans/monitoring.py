@@ -17,12 +17,12 @@ def load_scrapes(scrapes: DataFrame, folders: Folders) -> DataFrame:
     """
     spark = scrapes.sparkSession
     samples, rejects = folders.table(spark, "samples"), folders.table(spark, "rejected_lines")
-    loaded, _ = concurrently(
+    concurrently(
         spark,
         lambda: samples.append(scraped_samples(samples.lacking(scrapes, ["scrape_id"]))),
         lambda: rejects.append(rejected_lines(rejects.lacking(scrapes, ["scrape_id"]))),
     )
-    return loaded
+    return samples.read()
 
 
 def store_dashboard(samples: DataFrame, folders: Folders) -> DataFrame:

@@ -1,11 +1,13 @@
 """Publishing per-protein files, family summaries and confidence statistics."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.conventions import PROTEIN
+from foldcensus.functions.numbers import sum_or_zero
 from foldcensus.operators.artifacts import parsed_reports, tsv_files
 from foldcensus.operators.calls import current_lines, quarantined_lines, searched_proteins
 from foldcensus.operators.families import summary_of_results
@@ -46,17 +48,18 @@ def publish_summaries(results: DataFrame, datasets: DataFrame, folders: Folders)
     Returns ``datasets`` with ``n_proteins, n_hits, n_families, mean_plddt, plddt_std`` added.
     """
     summary = checkpoint(summary_of_results(results))
-    family_totals = summary.groupBy("organism").agg(
-        F.sum("count").alias("n_hits"), F.count("*").alias("n_families")
-    )
-    counts = ["n_proteins", "n_hits", "n_families"]
+    parts = (datasets, dataset_stats(results), summary)
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
     def update_statistics() -> DataFrame:
         totals = checkpoint(
-            datasets.join(dataset_stats(results), "organism", "left")
-            .join(family_totals, "organism", "left")
-            .fillna(0, counts)
-            .select(*datasets.columns, *counts, "mean_plddt", "plddt_std")
+            rows.groupBy("organism").agg(
+                *(F.max(name).alias(name) for name in datasets.drop("organism").columns),
+                sum_or_zero("n_proteins").alias("n_proteins"),
+                sum_or_zero("count").alias("n_hits"),
+                F.count("cath_code").alias("n_families"),
+                *(F.max(name).alias(name) for name in ("mean_plddt", "plddt_std")),
+            )
         )
         upsert_statistics(totals, folders.summaries)
         return totals
@@ -79,7 +82,8 @@ def publish_calls(calls: DataFrame, folders: Folders) -> DataFrame:
     searched = checkpoint(searched_proteins(calls))
     search_lines = current_lines(calls, searched, "search")
     segment_lines = current_lines(calls, searched, "segment")
-    results = checkpoint(protein_results(valid_hits(typed_rows(search_lines, SEARCH_COLUMNS)), "line_no"))
+    hits = valid_hits(typed_rows(search_lines, SEARCH_COLUMNS))
+    results = checkpoint(protein_results(hits, "line_no"))
     datasets = (
         searched.unionByName(calls.select("organism"), allowMissingColumns=True)
         .groupBy("organism")

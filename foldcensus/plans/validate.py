@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from foldcensus.conventions import PROTEIN
 from foldcensus.operators import inventory
 from foldcensus.operators.inputs import listed_inputs
-from foldcensus.operators.joins import broadcast_if_small
+from foldcensus.operators.joins import matching
 from foldcensus.operators.sampling import spot_sample
 from foldcensus.plans.folders import Folders
 from foldcensus.runtime import checkpoint, concurrently
@@ -23,7 +23,7 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Validation:
-    """One row per dataset in ``verdicts``, and one per file that was searched again in ``rechecks``."""
+    """``verdicts`` has a row per dataset, and ``rechecks`` one per file that was searched again."""
 
     verdicts: DataFrame
     rechecks: DataFrame
@@ -41,10 +41,10 @@ def recheck(
 
     A draw is ``ok`` if the tool again finds no hits. Its ``n_hits`` is null if the tool fails.
     """
-    with_output = present.where(inventory.has("search")).select("organism", F.col("id").alias("protein_id"))
+    with_output = present.where(inventory.has("search")).withColumnRenamed("id", "protein_id")
     candidates = files.select(*FILE).join(with_output, list(PROTEIN), "left_anti")
     draws = checkpoint(spot_sample(candidates, "path", seed))
-    drawn_files = files.join(broadcast_if_small(draws), list(FILE), "left_semi")
+    drawn_files = matching(files, draws.select(*FILE), "path")
     run = run_tool(drawn_files, tool, folders.table(files.sparkSession, "recheck_calls"))
     n_hits = F.when(F.col("status") == "ok", F.coalesce("count", F.lit(0)))
     return (
@@ -64,7 +64,7 @@ def recheck(
 def validate(
     objects: DataFrame, files: DataFrame, datasets: DataFrame, folders: Folders, tool: Tool
 ) -> Validation:
-    """Judge each dataset by its ``objects``, and write its three missing-id reports in any case.
+    """Give each dataset a verdict on its ``objects``, and write its missing-id reports in any case.
 
     Datasets that lack only the outputs of proteins without hits get a :func:`recheck` on their
     ``files``, which is saved in the ``rechecks`` table and does not change the verdict.
@@ -72,18 +72,19 @@ def validate(
     spark = objects.sparkSession
     present = checkpoint(inventory.presence(objects))
 
-    def judge() -> Validation:
+    def conclude() -> Validation:
         verdicts = checkpoint(inventory.verdicts(present, datasets))
         doubtful = verdicts.where(F.col("verdict") == "needs_recheck").select("organism")
-        their_files = files.join(broadcast_if_small(doubtful), "organism", "left_semi")
-        rechecks = folders.table(spark, "rechecks").replace(recheck(their_files, present, folders, tool))
+        their_files = matching(files, doubtful, "organism")
+        draws = recheck(their_files, present, folders, tool)
+        rechecks = folders.table(spark, "rechecks").replace(draws)
         if n_unconfirmed := rechecks.where(~F.col("ok")).count():
-            _log.warning("%d rechecked files failed, or have hits but no search file", n_unconfirmed)
+            _log.warning("%d rechecked files fail, or have hits but no search file", n_unconfirmed)
         return Validation(verdicts, rechecks)
 
     validation, _ = concurrently(
         spark,
-        judge,
+        conclude,
         lambda: write_missing_reports(inventory.missing(present), datasets, folders.reports),
     )
     return validation

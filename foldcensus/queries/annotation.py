@@ -23,7 +23,8 @@ from foldcensus.tool.runner import DEFAULT_PARTITIONS, ToolRun, run_tool
 
 def load_dataset_archives(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Unpack downloaded archives into each dataset's input folder; one row per stored file."""
-    objects = load_archives(read_table(spark, data_dir, "source_archives"), Folders.of_run(spark, out))
+    archives = read_table(spark, data_dir, "source_archives")
+    objects = load_archives(archives, Folders.of_run(spark, out))
     return objects.select("organism", "object_key", "archive_id", "n_bytes", "content_md5")
 
 
@@ -33,7 +34,7 @@ def annotate_dataset(
     """Search every configured dataset and publish its files, summary and statistics."""
     folders, configs = Folders.of_run(spark, out), read_table(spark, data_dir, "dataset_configs")
     start_statistics(read_table(spark, data_dir, "prior_stats"), folders.summaries)
-    partitions = configs.agg(F.sum(F.coalesce("n_partitions", F.lit(DEFAULT_PARTITIONS)))).first()[0]
+    [partitions] = configs.agg(F.sum(F.coalesce("n_partitions", F.lit(DEFAULT_PARTITIONS)))).first()
     files = configured_inputs(read_table(spark, data_dir, "structure_files"), configs)
     return annotate(files, configs, folders, tool, partitions or DEFAULT_PARTITIONS).totals
 

@@ -21,15 +21,15 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_search_output(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Read the successful calls' search files, whatever their columns, into a table of hits."""
-    lines, folders = calls.output_lines(_calls(spark, data_dir), "search"), Folders.of_run(spark, out)
-    hits = hit_tables.store_parsed_lines(lines, SEARCH_COLUMNS, folders, "parsed_hits")
+    lines = calls.output_lines(_calls(spark, data_dir), "search")
+    hits = hit_tables.store_parsed_lines(lines, "search", Folders.of_run(spark, out))
     return hits.select("call_id", "line_no", "organism", *SEARCH_COLUMNS)
 
 
 def parse_segment_output(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Read the successful calls' segmentation files into a table, keeping protein names as text."""
-    lines, folders = calls.output_lines(_calls(spark, data_dir), "segment"), Folders.of_run(spark, out)
-    segments = hit_tables.store_parsed_lines(lines, SEGMENT_COLUMNS, folders, "parsed_segments")
+    lines = calls.output_lines(_calls(spark, data_dir), "segment")
+    segments = hit_tables.store_parsed_lines(lines, "segment", Folders.of_run(spark, out))
     return segments.select("call_id", "line_no", "organism", *SEGMENT_COLUMNS)
 
 

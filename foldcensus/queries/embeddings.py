@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldcensus.plans import embedding_search
 from foldcensus.plans.folders import Folders
-from foldcensus.runtime import checkpoint, spread
+from foldcensus.runtime import checkpoint, for_many_passes, spread
 from foldcensus.sources.tables import read_table
 from foldcensus.vectors import neighbours
 from foldcensus.vectors.embeddings import usable, vector_frame
@@ -35,7 +35,8 @@ def library_search_top_k(
 ) -> DataFrame:
     """Match every domain to its closest library entries, and save the matches as hits."""
     domains, library = _domains(spark, data_dir), _library(spark, data_dir)
-    hits = embedding_search.store_matches(domains, library, Folders.of_run(spark, out), k, min_score)
+    folders = Folders.of_run(spark, out)
+    hits = embedding_search.store_matches(domains, library, folders, k, min_score)
     return hits.select("domain_id", "rank", "organism", "query", "target_id", "cath", "score")
 
 
@@ -56,7 +57,7 @@ def search_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_library_search(
     spark: SparkSession, data_dir: str, out: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Find nearly every domain's closest library entry through a saved index, and report the cost."""
+    """Find nearly every domain's closest library entry by a saved index, and report the cost."""
     folders, library = Folders.of_run(spark, out), read_table(spark, data_dir, "domain_library")
     index = LibraryIndex.of(library, folders.table(spark, "library_index"), seed)
     matches = checkpoint(index.search(_domains(spark, data_dir), seed=seed))
@@ -67,7 +68,8 @@ def approx_library_search(
 
 def novel_domain_clusters(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Group the domains that match nothing in the library into candidate new families."""
-    return neighbours.novel_clusters(spread(_domains(spark, data_dir)), _library(spark, data_dir), seed)
+    domains, library = _domains(spark, data_dir), _library(spark, data_dir)
+    return neighbours.novel_clusters(spread(domains), library, seed)
 
 
 def cross_dataset_best_matches(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
@@ -79,7 +81,7 @@ def cluster_domain_vectors(
     spark: SparkSession, data_dir: str, out: str | None = None, n_clusters: int = 32, seed: int = 0
 ) -> DataFrame:
     """Split all domains into regions of similar shape, and save the centres of the regions."""
-    domains = usable(_domains(spark, data_dir)).select("domain_id", "embedding")
+    domains = for_many_passes(usable(_domains(spark, data_dir)).select("domain_id", "embedding"))
     clustering = fit_clusters(domains, n_clusters, seed)
     numbers = np.arange(len(clustering.centres), dtype=np.int32)
     centres = vector_frame(spark, "centre", clustering.centres, cluster_no=numbers)

@@ -4,7 +4,7 @@ from foldcensus.queries.shared_sql import VALID_HITS, dataset_totals, finite
 
 
 def usable(table: str) -> str:
-    """The rows of a table that have a usable embedding, with it in double precision as ``vector``."""
+    """The rows of a table with a usable embedding, which is ``vector`` in double precision."""
     return f"""(
         SELECT * EXCLUDE (embedding), TRY_CAST(embedding AS DOUBLE[64]) AS vector FROM {table}
         WHERE len(embedding) = 64 AND len([x FOR x IN embedding IF isfinite(x)]) = 64

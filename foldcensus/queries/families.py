@@ -39,13 +39,13 @@ def family_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def library_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stored hits whose library entry has changed, to judge whether a rerun is needed."""
+    """Find stored hits whose library entry has changed, to decide whether a rerun is needed."""
     library = read_table(spark, data_dir, "domain_library")
     return families.label_drift(_classified(spark, data_dir), library)
 
 
 def approx_family_reach(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Estimate how many proteins carry each family, from saved daily sketches that can be merged."""
+    """Estimate how many proteins carry each family, from saved, mergeable daily sketches."""
     table = Folders.of_run(spark, out).table(spark, "daily_family_sketches")
     sketches = table.replace(families.daily_reach_sketches(_classified(spark, data_dir)))
     return families.reach_from_sketches(sketches)

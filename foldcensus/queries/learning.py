@@ -15,7 +15,7 @@ from foldcensus.vectors.embeddings import usable
 def learn_domain_class(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Learn structural classes from embeddings, and predict them also for domains without a hit.
 
-    The model is saved as ``class_model`` and its accuracy on held-out domains as ``class_accuracy``.
+    The model is saved as ``class_model``, and its accuracy on held-out rows as ``class_accuracy``.
     """
     folders = Folders.of_run(spark, out)
     hits = classified_hits(read_table(spark, data_dir, "search_hits"))

@@ -23,7 +23,7 @@ def monitor_dashboard(spark: SparkSession, data_dir: str, out: str | None = None
 
 
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every counter into per-second rates over a trailing five minutes, allowing for resets."""
+    """Turn every counter into per-second rates over the last five minutes, allowing for resets."""
     return rates.windowed_rates(_samples(spark, data_dir).where(rates.is_counter()))
 
 
@@ -58,5 +58,6 @@ def memory_pressure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def call_memory_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each tool call beside its worker's peak memory use, to tell killed batches from bad files."""
-    return memory.call_peaks(read_table(spark, data_dir, "tool_calls"), memory_usage(spark, data_dir))
+    """Set each tool call beside its worker's peak memory, to tell killed batches from bad files."""
+    calls = read_table(spark, data_dir, "tool_calls")
+    return memory.call_peaks(calls, memory_usage(spark, data_dir))

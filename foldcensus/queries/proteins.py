@@ -77,7 +77,7 @@ def write_parsed_reports(spark: SparkSession, data_dir: str, out: str | None = N
 def summarize_published_reports(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Publish the per-protein reports, then rebuild each dataset's totals from those files alone."""
+    """Publish the per-protein reports, then rebuild each dataset's totals from those alone."""
     folders = Folders.of_run(spark, out)
     _publish_reports(_hits(spark, data_dir), folders)
     totals = summarize_reports(stored_datasets(spark, folders.outputs), folders)

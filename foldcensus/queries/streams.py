@@ -71,11 +71,12 @@ def stream_failure_rate(spark: SparkSession, data_dir: str, out: str | None = No
 
 def stream_memory_usage(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Pair each node's two memory metrics as they arrive, and flag use above 80 percent."""
-    samples = read_table(spark, data_dir, "metric_samples").where(F.col("metric").isin(*MEMORY_GAUGES))
+    is_memory = F.col("metric").isin(*MEMORY_GAUGES)
+    samples = read_table(spark, data_dir, "metric_samples").where(is_memory)
     return replay_samples(samples, Folders.of_run(spark, out), metrics.memory_usage_job)
 
 
 def stream_scrape_gaps(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Detect from the metric feed when a node went silent and when it came back."""
-    samples = read_table(spark, data_dir, "metric_samples")
+    samples = read_table(spark, data_dir, "metric_samples").select("instance", "ts", "received_at")
     return replay_samples(samples, Folders.of_run(spark, out), metrics.scrape_gaps_job)

@@ -61,7 +61,8 @@ def output_manifest(spark: SparkSession, data_dir: str, out: str | None = None)
 
 def artifact_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each dataset's outputs and their storage by kind, zeros included."""
-    return inventory.census(inventory.manifest(_objects(spark, data_dir)), _configs(spark, data_dir))
+    outputs = inventory.manifest(_objects(spark, data_dir))
+    return inventory.census(outputs, _configs(spark, data_dir))
 
 
 def missing_outputs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

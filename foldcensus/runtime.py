@@ -67,6 +67,12 @@ def spread(stored: DataFrame) -> DataFrame:
     return stored.repartition(tasks) if stored.rdd.getNumPartitions() < tasks else stored
 
 
+def for_many_passes(scan: DataFrame) -> DataFrame:
+    """Spread and checkpoint a scan of at most one split per task; a larger one is read in place."""
+    tasks = parallelism(scan.sparkSession)
+    return checkpoint(scan.repartition(tasks)) if scan.rdd.getNumPartitions() <= tasks else scan
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     in_this_job = inheritable_thread_target(spark)

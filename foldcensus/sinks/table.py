@@ -59,11 +59,12 @@ class Table:
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return the table."""
-        return self._write(rows, [], batch_id)
+        self._write(rows, [], batch_id)
+        return self.read()
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add ``rows``, and return the table."""
-        return self._write(rows, self._state()["folders"], batch_id)
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add ``rows``."""
+        self._write(rows, self._state()["folders"], batch_id)
 
     def merge(self, rows: DataFrame, replaced: DataFrame) -> DataFrame:
         """Drop the stored rows that match a row of ``replaced``, add ``rows``, return the table.
@@ -78,7 +79,8 @@ class Table:
         touched = {tuple(map(str, values)) for values in named}
         stored = self._read([name for name in folders if _partition_of(name) in touched])
         merged = rows.unionByName(stored.join(replaced, replaced.columns, "left_anti"))
-        return self._write(merged, [name for name in folders if _partition_of(name) not in touched])
+        self._write(merged, [name for name in folders if _partition_of(name) not in touched])
+        return self.read()
 
     def unused_folders(self) -> list[str]:
         """The data folders that no current row lies in, for a retention policy to remove."""
@@ -96,7 +98,7 @@ class Table:
         reader = self._spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*(f"{self._data}/{name}" for name in folders)).select(*schema.names)
 
-    def _write(self, rows: DataFrame, kept: list[str], batch_id: int | None = None) -> DataFrame:
+    def _write(self, rows: DataFrame, kept: list[str], batch_id: int | None = None) -> None:
         state = self._state()
         written = [f"write={state['version'] + 1}-{uuid.uuid4().hex[:12]}"]
         if self._partition_by:
@@ -118,7 +120,6 @@ class Table:
                 "schema": rows.schema.jsonValue(),
             }
             write_bytes(self._pointer, json.dumps(state).encode())
-        return self.read()
 
 
 def _write_of(folder: str) -> str:

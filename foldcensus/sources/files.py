@@ -41,7 +41,8 @@ def stored_datasets(spark: SparkSession, folder: str) -> DataFrame:
     parent, _, last_step = qualified(folder).rpartition("/")
     if last_step != DATASET_PLACEHOLDER:
         raise ValueError(f"name the datasets, since {folder} does not end in {DATASET_PLACEHOLDER}")
-    return named_datasets(spark, (dataset_of(item.name) for item in entries(parent) if item.is_folder))
+    names = [entry.name for entry in entries(parent) if entry.is_folder]
+    return named_datasets(spark, map(dataset_of, names))
 
 
 def _walk(template: str, to_any_depth: bool, rows: Iterable[dict]) -> Iterator[dict]:

@@ -32,7 +32,7 @@ def annotation_job(
         results = results_of(run)
 
         def update_summaries() -> None:
-            counts = results.select("organism", F.inline("families")).withColumn("n_files", F.lit(1))
+            counts = results.select("organism", F.inline("families"), F.lit(1).alias("n_files"))
             summary = totals.add(counts.withColumnRenamed("cath_id", "cath_code"), batch_id)
             touched = run.outcomes().select("organism").distinct()
             changed = summary.drop(BATCH_NO).join(touched, "organism", "left_semi")

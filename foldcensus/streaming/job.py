@@ -5,20 +5,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
 from foldcensus.plans.folders import Folders
+from foldcensus.runtime import parallelism
 from foldcensus.sinks.table import Table
 
 BATCH_NO = "batch_no"
 _WRITES_PER_COMPACTION = 100
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# Starts one streaming query, given the keyword arguments of its trigger.
+Starter = Callable[..., StreamingQuery]
 
 
 @dataclass(frozen=True)
 class StreamJob:
     """The streaming queries of one job, and how to read the ``result`` that they keep current."""
 
-    writers: Sequence[DataStreamWriter]
+    writers: Sequence[Starter]
     result: Callable[[], DataFrame]
 
     def catch_up(self) -> DataFrame:
@@ -33,8 +38,8 @@ class StreamJob:
     def _run(self, **trigger) -> None:
         queries = []
         try:
-            for writer in self.writers:
-                queries.append(writer.trigger(**trigger).start())
+            for start in self.writers:
+                queries.append(start(**trigger))
             running = queries
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
@@ -45,16 +50,25 @@ class StreamJob:
 
 def each_batch(
     stream: DataFrame, folders: Folders, name: str, action: Callable[[DataFrame, int], object]
-) -> DataStreamWriter:
+) -> Starter:
     """A query that hands each batch's new or changed rows, and the batch's id, to ``action``.
 
     After a stop the last batch may be handed over again, so ``action`` must write by batch id.
     """
-    return (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{folders.tables}/checkpoints/{name}")
-        .foreachBatch(action)
-    )
+    spark = stream.sparkSession
+
+    def start(**trigger) -> StreamingQuery:
+        writer = stream.writeStream.outputMode("update").foreachBatch(action).trigger(**trigger)
+        # A query keeps the number of state partitions that it first starts with, and adaptive
+        # execution never adjusts it, so it is fitted to the cluster here.
+        configured = spark.conf.get(_PARTITIONS_SETTING)
+        spark.conf.set(_PARTITIONS_SETTING, parallelism(spark))
+        try:
+            return writer.start(checkpointLocation=f"{folders.tables}/checkpoints/{name}")
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, configured)
+
+    return start
 
 
 def latest(rows: DataFrame, keys: Sequence[str], newest_by: str = BATCH_NO) -> DataFrame:
@@ -84,9 +98,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Record one batch of rows."""
-        stored = self.table.append(stamped(rows, batch_id), batch_id)
+        self.table.append(stamped(rows, batch_id), batch_id)
         if self.table.version % self.writes_per_compaction == 0:
-            self.table.replace(latest(stored, self.keys, self.newest_by))
+            self.table.replace(latest(self.table.read(), self.keys, self.newest_by))
 
     def read(self) -> DataFrame:
         """The current row of every key."""

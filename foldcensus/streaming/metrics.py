@@ -25,6 +25,7 @@ from foldcensus.operators.rates import (
 from foldcensus.plans.folders import Folders
 from foldcensus.runtime import checkpoint
 from foldcensus.streaming.job import (
+    BATCH_NO,
     KeyedTable,
     RunningTotals,
     StreamJob,
@@ -117,17 +118,18 @@ def failure_rate_job(samples: DataFrame, folders: Folders) -> StreamJob:
     def absorb(chunks: DataFrame, batch_id: int) -> None:
         changed = stamped(_rates_of_chunks(chunks), batch_id)
         rates = checkpoint(latest(open_rates.together_with(changed), _SERIES_WINDOW))
-        panel.upsert(panels.total_rate(rates), batch_id)
-        clock = rates.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
-        is_open = F.unix_micros("window_end") > clock - micros(LATENESS + _CHUNK)
-        open_rates.replace(rates.where(is_open), batch_id)
+        clock, last_change = rates.agg(F.max(F.unix_micros("received_at")), F.max(BATCH_NO)).first()
+        if batch_id in (0, last_change):
+            panel.upsert(panels.total_rate(rates), batch_id)
+            is_open = F.unix_micros("window_end") > F.lit(clock) - micros(LATENESS + _CHUNK)
+            open_rates.replace(rates.where(is_open), batch_id)
 
     chunks = _open_chunks(samples.where(F.col("metric") == FAILURE_METRIC))
     return StreamJob([each_batch(chunks, folders, "failure_panel", absorb)], panel.read)
 
 
 def memory_usage_job(samples: DataFrame, folders: Folders) -> StreamJob:
-    """Add each reading to ``memory_usage`` once both its samples are there, with an ``alert`` flag."""
+    """Add each reading, with an ``alert`` flag, to ``memory_usage`` once both samples are there."""
     table = folders.table(samples.sparkSession, "memory_usage")
     usage = KeyedTable(table, ["instance", "label_text", "ts"])
     gauges = _watermarked(samples.where(F.col("metric").isin(*MEMORY_GAUGES)))
@@ -139,7 +141,8 @@ def memory_usage_job(samples: DataFrame, folders: Folders) -> StreamJob:
 def _gaps(spans: DataFrame) -> DataFrame:
     silence = F.unix_micros("back_at") - F.unix_micros("last_seen")
     long_ones = spans.where(silence > micros(LONGEST_SILENCE))
-    return long_ones.select("instance", "last_seen", "back_at", (silence / 1e6).alias("gap_seconds"))
+    gap_seconds = (silence / 1e6).alias("gap_seconds")
+    return long_ones.select("instance", "last_seen", "back_at", gap_seconds)
 
 
 def scrape_gaps_job(samples: DataFrame, folders: Folders) -> StreamJob:
@@ -150,7 +153,8 @@ def scrape_gaps_job(samples: DataFrame, folders: Folders) -> StreamJob:
     ``open_sightings``; the gaps before them are final and go to ``scrape_gaps``.
     """
     spark = samples.sparkSession
-    settled, still_open = folders.table(spark, "scrape_gaps"), folders.table(spark, "open_sightings")
+    settled = folders.table(spark, "scrape_gaps")
+    still_open = folders.table(spark, "open_sightings")
     node = Window.partitionBy("instance")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:

@@ -1,4 +1,4 @@
-"""Live family counts, statistics and per-protein results, from arriving hits, calls or embeddings."""
+"""Live family counts, statistics and protein results, from arriving hits, calls or embeddings."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +43,13 @@ def family_summary_job(hits: DataFrame, folders: Folders) -> StreamJob:
 
 
 def _statistics(moments: DataFrame) -> DataFrame:
-    mean, mean_square = (F.try_divide(name, "n_means") for name in ("sum_of_means", "sum_of_squares"))
+    mean = F.try_divide("sum_of_means", "n_means")
+    mean_square = F.try_divide("sum_of_squares", "n_means")
     variance = mean_square - mean * mean
     deviation = F.when(variance <= _VARIANCE_NOISE * mean_square, 0.0).otherwise(F.sqrt(variance))
-    return moments.select("organism", "n_proteins", mean.alias("mean_plddt"), deviation.alias("plddt_std"))
+    return moments.select(
+        "organism", "n_proteins", mean.alias("mean_plddt"), deviation.alias("plddt_std")
+    )
 
 
 def dataset_stats_job(hits: DataFrame, folders: Folders) -> StreamJob:

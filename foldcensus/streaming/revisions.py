@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 _BATCH_SUMS_KEPT_FOR = "10 minutes"
 
 
-def tracked_sums(stream: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+def tracked_sums(
+    stream: DataFrame, keys: Sequence[str], measures: Mapping[str, Column]
+) -> DataFrame:
     """Sum non-null ``measures`` per key, both for good (null ``batch_time``) and for this batch."""
     scopes = F.array(F.lit(None), F.current_timestamp())
     sums = [F.sum(value).alias(name) for name, value in measures.items()]
@@ -35,5 +37,6 @@ def revisions(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     names = [name for name in batch.columns if name not in (*keys, "batch_time")]
     is_lasting = F.col("batch_time").isNull()
     signs = F.when(is_lasting, F.lit([-1, 1])).otherwise(F.lit([-1]))
-    sums = [F.sum(F.when(is_lasting, F.col(name)).otherwise(-F.col(name))).alias(name) for name in names]
+    direction = F.when(is_lasting, 1).otherwise(-1)
+    sums = [F.sum(direction * F.col(name)).alias(name) for name in names]
     return batch.withColumn("sign", F.explode(signs)).groupBy(*keys, "sign").agg(*sums)

@@ -63,7 +63,8 @@ class Tool:
     @classmethod
     def from_command_line(cls, text: str, **settings) -> "Tool":
         """A tool from shell-quoted text. Without ``{files}``, ``SEARCH_ARGUMENTS`` are added."""
-        return cls(shlex.split(text if "{files}" in text else f"{text} {SEARCH_ARGUMENTS}"), **settings)
+        template = text if "{files}" in text else f"{text} {SEARCH_ARGUMENTS}"
+        return cls(shlex.split(template), **settings)
 
     @classmethod
     def stand_in(cls, **settings) -> "Tool":

@@ -28,8 +28,8 @@ from foldcensus.sources.tsv import (
     SEARCH_COLUMNS,
     position_of,
     split_lines,
-    typed_rows,
     well_formed,
+    whole_rows,
     with_cells,
 )
 from foldcensus.tool.command import STAGED_STEM, Tool
@@ -129,7 +129,7 @@ class ToolRun:
     def hits(self) -> DataFrame:
         """The valid hits by file, with their family and ``domain_no``."""
         number = F.substring_index("query", DOMAIN_SEPARATOR, -1).try_cast("int")
-        hits = valid_hits(typed_rows(self.search_lines, SEARCH_COLUMNS))
+        hits = valid_hits(whole_rows(self.search_lines, SEARCH_COLUMNS))
         return hits.withColumn("domain_no", number)
 
     def _lines(self, kind: str) -> DataFrame:

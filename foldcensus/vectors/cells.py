@@ -103,7 +103,7 @@ def probes_needed(
     recall: float,
     apart: str | None = None,
 ) -> int:
-    """How many cells a query must probe, judged by an exact search for a ``sample`` of queries.
+    """How many cells a query must probe, going by an exact search for a ``sample`` of queries.
 
     Of those whose best score reaches ``min_score``, the share ``recall`` must come within
     ``tolerance`` of it. Rows that are equal in the column ``apart`` do not match.
@@ -142,7 +142,8 @@ def compare_in_cells(
         return rows.groupBy("cell").agg(splits_for(F.count("*"), tile_side).alias(name))
 
     # One row per cell, so no more than MAX_CELLS and a landmark cell.
-    layout = checkpoint(splits(queries, "left_splits").join(splits(targets, "right_splits"), "cell"))
+    both_sides = splits(queries, "left_splits").join(splits(targets, "right_splits"), "cell")
+    layout = checkpoint(both_sides)
     sides = tiles(
         queries.join(F.broadcast(layout), "cell"),
         targets.join(F.broadcast(layout), "cell"),

@@ -74,8 +74,10 @@ def seed_sample(rows: DataFrame, n_rows: int, identity: str, size: int, seed: in
     return likely.orderBy(lot, identity).limit(size).toArrow()
 
 
-def summed(rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple) -> np.ndarray:
-    """Add up a fixed-size ``measure`` of every batch of ``rows``: within tasks, then across them."""
+def summed(
+    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Add up a fixed-size ``measure`` of each batch of ``rows``, within tasks and then across."""
 
     def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(map(measure, batches), np.zeros(shape)).ravel()

@@ -39,7 +39,7 @@ def shortlist(
     min_score: float,
     groups: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of the pairs that may be a query's best ``k``, judged in single precision.
+    """Row and column of the pairs that may be a query's best ``k``, going by single precision.
 
     With ``groups``, a query and a target of the same group are no pair.
     """
@@ -81,7 +81,11 @@ def _prepared(entries: pa.Table) -> tuple[pa.Table, np.ndarray]:
 
 
 def _matched(
-    domains: pa.Table, kept: list[str], library: tuple[pa.Table, np.ndarray], k: int, min_score: float
+    domains: pa.Table,
+    kept: list[str],
+    library: tuple[pa.Table, np.ndarray],
+    k: int,
+    min_score: float,
 ) -> pa.Table:
     """The ``kept`` columns of each domain beside its matches, or once beside nulls."""
     labels, targets = library
@@ -140,14 +144,15 @@ class Library:
 
         def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _matched(pa.table(batch), names, broadcast.value, k, min_score).to_batches()
+                matches = _matched(pa.table(batch), names, broadcast.value, k, min_score)
+                yield from matches.to_batches()
 
         def search_tile(some_domains: pa.Table, some_entries: pa.Table) -> pa.Table:
             return _matched(some_domains, names, _prepared(some_entries), k, min_score)
 
         if broadcast is not None:
             return domains.mapInArrow(search_batches, schema)
-        splits = splits_for(domains.count(), self._tile_side), splits_for(self._size, self._tile_side)
+        splits = tuple(splits_for(n, self._tile_side) for n in (domains.count(), self._size))
         sides = tiles(domains, self._entries, ("domain_id", "target_id"), splits)
         by_score = Window.partitionBy("domain_id").orderBy(F.desc_nulls_last("score"), "target_id")
         return (

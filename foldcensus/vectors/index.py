@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcensus.runtime import checkpoint
+from foldcensus.runtime import checkpoint, for_many_passes
 from foldcensus.sinks.table import Table
 from foldcensus.vectors.cells import (
     TUNING_QUERIES,
@@ -42,7 +42,7 @@ class LibraryIndex:
     def __init__(self, stored: DataFrame):
         centres = stored.where(F.col("centre").isNotNull()).select("cell", "centre").toArrow()
         self._centres = as_matrix(centres.sort_by("cell")["centre"])
-        self._entries = stored.where(F.col("centre").isNull()).select("cell", "target_id", "embedding")
+        self._entries = stored.where(F.col("centre").isNull()).drop("centre", "fingerprint")
         self.n_entries = self._entries.count()
 
     @classmethod
@@ -73,7 +73,7 @@ class LibraryIndex:
         About ``recall`` of the domains that have a real match get their best one. ``n_compared``
         is the number of entries that a domain was compared with.
         """
-        domains = usable(domains).select("domain_id", "embedding")
+        domains = for_many_passes(usable(domains).select("domain_id", "embedding"))
         if not self.n_entries:
             nothing = domains.sparkSession.createDataFrame([], _RESULT_SCHEMA)
             return domains.select("domain_id").unionByName(nothing, allowMissingColumns=True)
@@ -93,7 +93,8 @@ class LibraryIndex:
         )
 
     def _search_in_place(self, domains: DataFrame, n_probes: int) -> DataFrame:
-        entries = self._entries.toArrow().sort_by([("cell", "ascending"), ("target_id", "ascending")])
+        order = [("cell", "ascending"), ("target_id", "ascending")]
+        entries = self._entries.toArrow().sort_by(order)
         starts = np.searchsorted(entries["cell"].to_numpy(), np.arange(len(self._centres) + 1))
         shared = domains.sparkSession.sparkContext.broadcast(
             (self._centres, starts, entries["target_id"].combine_chunks(), unit_vectors(entries))
@@ -111,7 +112,8 @@ class LibraryIndex:
                     rows, columns, scores, _ = top_matches(queries[asking], members)
                     better = scores > best[asking[rows]]
                     improved = asking[rows[better]]
-                    best[improved], choice[improved] = scores[better], starts[cell] + columns[better]
+                    best[improved] = scores[better]
+                    choice[improved] = starts[cell] + columns[better]
                 yield pa.record_batch(
                     {
                         "domain_id": batch["domain_id"],

@@ -56,7 +56,7 @@ def starting_centres(sample: np.ndarray, n_centres: int, iterations: int) -> np.
 
 @dataclass(frozen=True)
 class Clustering:
-    """A domain belongs to the nearest of ``anchors``; ``centres`` are the means of those members."""
+    """A domain belongs to the nearest of ``anchors``; ``centres`` are the members' means."""
 
     anchors: np.ndarray
     centres: np.ndarray

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.operators.components import connected_components, smallest_reachable, with_groups
-from foldcensus.runtime import checkpoint
+from foldcensus.runtime import checkpoint, for_many_passes
 from foldcensus.vectors.cells import (
     TILE_SIDE,
     TUNING_QUERIES,
@@ -47,7 +47,8 @@ def _first_copies(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _counterparts_in_tile(queries: pa.Table, targets: pa.Table) -> pa.Table:
     targets = targets.sort_by("domain_id")
     groups = shared_codes(queries["organism"], targets["organism"])
-    rows, columns, scores, _ = top_matches(unit_vectors(queries), unit_vectors(targets), groups=groups)
+    vectors = unit_vectors(queries), unit_vectors(targets)
+    rows, columns, scores, _ = top_matches(*vectors, groups=groups)
     return pa.table(
         {
             "domain_id": queries["domain_id"].take(rows),
@@ -64,7 +65,7 @@ def closest_counterparts(
 
     About ``recall`` of the domains that have a close counterpart get it, or one all but as close.
     """
-    domains = usable(domains).select("domain_id", "organism", "embedding")
+    domains = for_many_passes(usable(domains).select("domain_id", "organism", "embedding"))
     located = _located(domains, domains.count(), COUNTERPART_SCORE, "organism", recall, seed)
     queries = located.withColumn("cell", F.explode("cells")).drop("cells")
     placed = located.withColumn("cell", F.col("cells")[0])
@@ -133,7 +134,8 @@ def linked_clusters(
 
 def novel_clusters(domains: DataFrame, library: Library, seed: int = 0) -> DataFrame:
     """:func:`linked_clusters` of the domains that match nothing in the library."""
-    candidates = domains.select("domain_id", "organism", "embedding", F.col("embedding").alias("kept"))
+    embedding = F.col("embedding")
+    candidates = domains.select("domain_id", "organism", embedding, embedding.alias("kept"))
     novel = library.best_matches(candidates).where(F.col("score").isNull())
     stored = checkpoint(novel.select("domain_id", "organism", F.col("kept").alias("embedding")))
     return linked_clusters(stored, seed=seed)

@@ -48,7 +48,10 @@ CHOPPINGS = [
 ]
 SCORES = [None, math.nan, math.inf, 0.0, 0.5, 0.7, 0.9]
 PLDDTS = [None, math.nan, -math.inf, 0.0, -3.0, 100.0, 140.0, 70.0, 69.9, 70.1, 33.33, 88.8]
-NUMBER_CELLS = ["", "nan", "inf", "1e999", "12", "-1.5e1", ".5", "7.", " 7", "1d", "0x1p3", '"80.5"']
+NUMBER_CELLS = [
+    *("12", "-1.5e1", ".5", "7.", '"80.5"'),
+    *("", "nan", "inf", "1e999", " 7", "1d", "0x1p3"),
+]
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -74,7 +77,8 @@ def _with_copies(random: Random, rows: list[tuple]) -> list[tuple]:
 
 
 def _query(random: Random, protein: str) -> str:
-    return protein + random.choice(["", "_merizo_1_merizo_2", *(f"_merizo_{n}" for n in (1, 2, 10))])
+    endings = ["", "_merizo_1_merizo_2", "_merizo_1", "_merizo_2", "_merizo_10"]
+    return protein + random.choice(endings)
 
 
 def _hits(random: Random) -> list[tuple]:
@@ -134,9 +138,9 @@ def _structure_text(random: Random) -> str:
 
 def _structure_files(random: Random) -> list[tuple]:
     names = [f"{name}.pdb" for name in (*PROTEINS, "other/p1", "x_merizo_1")] + ["p1.PDB", "p1.cif"]
-    paths = [(f"s3a://{bucket}/{name}", label) for label, bucket, *_ in CONFIGS[:5] for name in names]
+    paths = [(f"s3a://{config[1]}/{name}", config[0]) for config in CONFIGS[:5] for name in names]
     paths += [("s3a://stray/p1.pdb", "alpha"), ("local/p2.pdb", "unconfigured")]
-    return [(path, label, at(random.randrange(3)), _structure_text(random)) for path, label in paths]
+    return [(*place, at(random.randrange(3)), _structure_text(random)) for place in paths]
 
 
 def _bucket_objects(random: Random) -> list[tuple]:
@@ -171,7 +175,7 @@ def _tool_calls(random: Random) -> list[tuple]:
     rows = []
     for call_id in random.sample(range(500), 110):
         proteins = random.choices(PROTEINS, k=3)
-        named = [*proteins, "uninvited"]
+        files, named = [f"{name}.pdb" for name in proteins], [*proteins, "uninvited"]
         search = {
             "query": [_query(random, protein) for protein in named * 2],
             "target_id": ["t1", "", "NA", '"'],
@@ -192,7 +196,7 @@ def _tool_calls(random: Random) -> list[tuple]:
                 random.choice(["node1:9100", "node2:9100", "unmonitored"]),
                 at(start),
                 None if seconds is None else at(start + seconds),
-                random.choice([[f"{name}.pdb" for name in proteins]] * 6 + [[], [None, proteins[0]]]),
+                random.choice([files] * 6 + [[], [None, proteins[0]]]),
                 random.choice([0, 0, 0, 0, 1, 137, None]),
                 _tsv(random, search),
                 _tsv(random, segment),
@@ -241,7 +245,7 @@ def _metric_samples(random: Random) -> list[tuple]:
             for metric, label_texts in labels.items():
                 usual = values.get(metric, [seconds, seconds, seconds / 2, 0.0, -1.0] * 4)
                 rows += [
-                    (at(seconds), metric, instance, text, value, received + timedelta(seconds=extra))
+                    (at(seconds), metric, instance, text, value, received + timedelta(0, extra))
                     for text in label_texts
                     for value in random.sample([*usual, None, math.nan, math.inf], 1)
                     for extra in random.sample([0] * 9 + [300], 1)
@@ -266,7 +270,8 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "dataset_configs": CONFIGS,
         "prior_stats": [
             *[("alpha", 1.0, 2.0, 'two, "rows"'), ("alpha", None, None, ""), (None,) * 4],
-            *[("alpha ", 3.5, math.nan, " a\nb "), ("NA", 1e-7, math.inf, "#"), ("", 1.0, 1.0, "\\")],
+            *[("alpha ", 3.5, math.nan, " a\nb "), ("NA", 1e-7, math.inf, "#")],
+            ("", 1.0, 1.0, "\\"),
             ("unscored", 50.0, 5.0, "to be emptied"),
         ],
         "search_hits": _hits(random),

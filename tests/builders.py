@@ -3,8 +3,9 @@
 import gzip
 import io
 import tarfile
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldcensus.operators.inputs import bucket_inputs
 from foldcensus.sources.tables import SCHEMAS
+from foldcensus.tool.command import STAND_IN, Tool
 
 START = datetime(2025, 3, 1, 22, 40, tzinfo=UTC)
 
@@ -53,6 +55,16 @@ def input_files(spark: SparkSession, contents: Mapping[str, str], organism: str
     return bucket_inputs(spark.createDataFrame(rows, SCHEMAS["structure_files"]))
 
 
+def logging_tool(folder: Path) -> tuple[Tool, Callable[[], list[int]]]:
+    """The stand-in tool, and a function that tells how many files each call so far was given."""
+    log = folder / "calls.log"
+    log.touch()
+    n_fixed = len(STAND_IN.command) - 1
+    wrapper = ["sh", "-c", f'echo $(($# - {n_fixed})) >> "$0"; exec "$@"', str(log)]
+    tool = replace(STAND_IN, command=[*wrapper, *STAND_IN.command])
+    return tool, lambda: list(map(int, log.read_text().split()))
+
+
 def write_tree(root: Path, files: Mapping[str, str]) -> None:
     for name, text in files.items():
         (root / name).parent.mkdir(parents=True, exist_ok=True)

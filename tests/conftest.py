@@ -39,6 +39,11 @@ def awkward_tables(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(params=["awkward_tables", "sample_tables"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def folders(tmp_path) -> Folders:
     return Folders.under(str(tmp_path))

@@ -22,11 +22,11 @@ STATED = {name: query for name, query in all_queries().items() if statement_of(q
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("tables", ["awkward_tables", "sample_tables"])
-def test_query_equals_its_statement(spark, request, capsys, tables, name):
-    data_dir, query = request.getfixturevalue(tables), STATED[name]
-    result = query(spark, data_dir)
-    assert_same_rows(result, run_sql(data_dir, statement_of(query)))
+def test_query_equals_its_statement(spark, data_dir, capsys, name):
+    query = STATED[name]
+    result, expected = query(spark, data_dir), run_sql(data_dir, statement_of(query))
+    assert expected.num_rows
+    assert_same_rows(result, expected)
     result.explain()
     plan = capsys.readouterr().out
     assert not [operator for operator in UNWANTED_OPERATORS if operator in plan]
