@@ -17,7 +17,7 @@ from foldcensus.conventions import PROTEIN
 from foldcensus.functions.names import protein_of
 from foldcensus.functions.numbers import finite
 from foldcensus.operators.joins import skew_join
-from foldcensus.runtime import checkpoint
+from foldcensus.runtime import checkpoint, materialize
 
 STRONG_TM_SCORE = 0.7
 MAX_EDGES_IN_ONE_TASK = 1_000_000
@@ -83,11 +83,11 @@ def connected_components(
     Those smallest nodes have no row themselves. Once a count shows that few edges are left, one
     task finishes them, which saves the remaining shuffles.
     """
-    edges = checkpoint(_pointing_down(edges, *edges.columns))
+    edges = materialize(_pointing_down(edges, *edges.columns))
     while edges.count() > max_edges_in_one_task:
         if _is_settled(edges):
             return edges
-        edges = checkpoint(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges)))
     return edges.repartition(1).mapInArrow(_finish_in_task, edges.schema)
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from foldcensus.conventions import DOMAIN, PROTEIN
 from foldcensus.functions.names import protein_of
-from foldcensus.functions.numbers import finite, sum_or_zero
+from foldcensus.functions.numbers import finite
 from foldcensus.operators.hits import with_ranges
-from foldcensus.operators.joins import skew_join
+from foldcensus.operators.joins import MAX_BROADCAST_KEYS, skew_join
 from foldcensus.runtime import checkpoint
 
-_ITERATIONS_PER_CHECKPOINT = 4
+_FAMILY = ("organism", "cath_code")
 
 
 def _highest_first(score: str) -> Column:
@@ -101,38 +101,44 @@ def _candidate_sets(hits: DataFrame) -> DataFrame:
         .groupBy("organism", "candidates")
         .agg(F.count("*").alias("n_domains"))
         .withColumn("set_id", F.unhex(F.md5(F.to_json(F.struct("organism", "candidates")))))
-        .withColumn("is_sole", F.size("candidates") == 1)
+        .withColumn("n_sole_domains", F.expr("if(size(candidates) = 1, n_domains, 0)"))
         .withColumn("cath_code", F.explode("candidates"))
         .drop("candidates")
     )
 
 
-def shared_abundance(hits: DataFrame, iterations: int = 10) -> DataFrame:
+def _reshared(members: DataFrame) -> DataFrame:
+    """One iteration: share each set's domains among its members by their current ``abundance``."""
+    share = F.col("abundance") / F.sum("abundance").over(Window.partitionBy("set_id"))
+    return checkpoint(
+        members.withColumn("share", share)
+        .groupBy(*_FAMILY)
+        .agg(
+            F.sum("n_domains").alias("n_candidate_domains"),
+            F.sum("n_sole_domains").alias("n_sole_domains"),
+            F.sum(F.col("n_domains") * F.col("share")).alias("abundance"),
+        )
+    )
+
+
+def shared_abundance(
+    hits: DataFrame, iterations: int = 10, max_broadcast_families: int = MAX_BROADCAST_KEYS
+) -> DataFrame:
     """Estimate family abundance with each domain counted once, by expectation-maximisation.
 
     In each iteration a domain shares its weight of 1 among the families that its hits name, in
     proportion to their current abundance. Domains with equal candidates behave alike, so they are
-    merged beforehand and the iterations never touch the hits again.
+    merged beforehand and the iterations never touch the hits again. If the estimates are counted
+    to be few, they are broadcast and the candidate sets stay where they are.
     """
-    family = ["organism", "cath_code"]
-    members = checkpoint(_candidate_sets(hits))
-    share = F.col("abundance") / F.sum("abundance").over(Window.partitionBy("set_id"))
-
-    def reshare(weighted: DataFrame) -> DataFrame:
-        return (
-            weighted.withColumn("share", share)
-            .groupBy(*family)
-            .agg(
-                F.sum("n_domains").alias("n_candidate_domains"),
-                sum_or_zero(F.when(F.col("is_sole"), F.col("n_domains"))).alias("n_sole_domains"),
-                F.sum(F.col("n_domains") * F.col("share")).alias("abundance"),
-            )
-        )
-
-    estimate = reshare(members.withColumn("abundance", F.lit(1.0)))
-    for iteration in range(1, iterations):
-        current = estimate.select(*family, "abundance")
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
-            current = checkpoint(current)
-        estimate = reshare(skew_join(members, current, family))
-    return estimate
+    members = _candidate_sets(hits).repartition("set_id").sortWithinPartitions("set_id").persist()
+    try:
+        estimate = _reshared(members.withColumn("abundance", F.lit(1.0)))
+        is_small = estimate.count() <= max_broadcast_families
+        for _ in range(iterations - 1):
+            current = estimate.select(*_FAMILY, "abundance")
+            current = F.broadcast(current) if is_small else current
+            estimate = _reshared(skew_join(members, current, _FAMILY))
+        return estimate
+    finally:
+        members.unpersist()

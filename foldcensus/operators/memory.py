@@ -12,7 +12,7 @@ from foldcensus.operators.joins import skew_join
 from foldcensus.operators.rates import in_time_chunks, micros
 
 _NODE = ("instance", "label_text")
-_PAUSES_PER_CHUNK = 60
+_PAUSES_PER_CHUNK = 20
 
 # Time cells of 2**bits microseconds: an instant, about a minute, an hour, three days, seven months.
 _CELL_BITS = (0, 26, 32, 38, 44, 63)

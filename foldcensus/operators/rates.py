@@ -15,7 +15,7 @@ from foldcensus.functions.numbers import finite, floor_to
 
 RATE_LENGTH = timedelta(minutes=5)
 RATE_STEP = timedelta(minutes=1)
-_WINDOW_LENGTHS_PER_CHUNK = 12
+_WINDOW_LENGTHS_PER_CHUNK = 6
 
 
 def micros(duration: timedelta) -> int:

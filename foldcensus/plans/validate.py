@@ -92,6 +92,10 @@ def validate(
 
 def validate_folders(datasets: DataFrame, folders: Folders, tool: Tool) -> Validation:
     """:func:`validate` what the input and output folders hold now."""
-    inputs = checkpoint(list_files(datasets, folders.inputs))
-    objects = inventory.objects_in_folders(inputs, list_files(datasets, folders.outputs))
+    inputs, outputs = concurrently(
+        datasets.sparkSession,
+        lambda: list_files(datasets, folders.inputs),
+        lambda: list_files(datasets, folders.outputs),
+    )
+    objects = inventory.objects_in_folders(inputs, outputs)
     return validate(objects, listed_inputs(inputs), datasets, folders, tool)

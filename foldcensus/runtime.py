@@ -47,7 +47,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but as Parquet, so that later reads can skip wide columns."""
+    """Like :func:`checkpoint`, but as Parquet.
+
+    Later reads can then skip wide columns, and joins are planned by the rows' real size, whereas a
+    checkpoint inherits the estimate of the plan that made it.
+    """
     folder = fresh_folder(rows.sparkSession, "rows")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -21,7 +21,7 @@ from foldcensus.filesystem import (
     read_bytes,
 )
 from foldcensus.functions.names import is_hidden
-from foldcensus.runtime import map_rows, parallelism
+from foldcensus.runtime import map_rows, materialize, parallelism
 
 _WALK_SCHEMA = (
     "organism string, path string, key string, is_folder boolean, size_bytes bigint, "
@@ -70,6 +70,9 @@ def list_files(datasets: DataFrame, folder: str) -> DataFrame:
 
     Returns ``organism, path, key, size_bytes, modified_at``, where ``key`` is relative to the
     folder. Datasets, and then their sub-folders, are spread over tasks.
+
+    The listing is stored, so it stays the same while files land, and Spark does not take it to be
+    as small as the list of datasets and broadcast it.
     """
     template, tasks = qualified(folder), parallelism(datasets.sparkSession)
     rows = datasets.select("organism", F.lit("").alias("key"), F.lit(True).alias("is_folder"))
@@ -78,7 +81,7 @@ def list_files(datasets: DataFrame, folder: str) -> DataFrame:
         rows = map_rows(rows.repartition(tasks, "organism", "key"), walk, _WALK_SCHEMA, 4096)
     modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
     files = rows.where(~F.col("is_folder"))
-    return files.select("organism", "path", "key", "size_bytes", modified_at)
+    return materialize(files.select("organism", "path", "key", "size_bytes", modified_at))
 
 
 def with_content(listing: DataFrame, retry: Retry = Retry()) -> DataFrame:

@@ -22,8 +22,9 @@ from foldcensus.operators.joins import broadcast_if_small, skew_join
 from foldcensus.operators.rates import windowed_rates
 from foldcensus.queries import families_sql, monitoring, proteins, validation
 from foldcensus.queries.shared_sql import HITS
+from foldcensus.sources.files import list_files, named_datasets
 from foldcensus.sources.tables import SCHEMAS, read_table
-from tests.builders import at, components, rows_of, settings
+from tests.builders import at, components, rows_of, settings, write_tree
 from tests.comparison import assert_same_rows, run_sql
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -61,6 +62,14 @@ def test_keys_are_broadcast_only_up_to_the_limit(spark, plan_of):
             assert ("Broadcast" in plan_of(joined)) == is_broadcast
 
 
+def test_a_listing_is_joined_by_its_real_size(spark, tmp_path, plan_of):
+    write_tree(tmp_path, {f"{n}.pdb": "" for n in range(2000)})
+    listing = list_files(named_datasets(spark, ["a"]), str(tmp_path))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        joined = spark.range(10**6).selectExpr("string(id) AS key").join(listing, "key", "left")
+        assert "Broadcast" not in plan_of(joined)
+
+
 def test_scans_read_only_what_is_needed(spark, sample_tables, plan_of):
     stats = plan_of(proteins.dataset_plddt_stats(spark, sample_tables), "formatted")
     assert "struct<organism:string,query:string,dom_plddt:double,metadata:string>" in stats
@@ -93,6 +102,13 @@ def test_small_tiles_and_strips_change_nothing(spark, awkward_tables):
         assert_same_rows(result, run_sql(awkward_tables, statement))
 
 
+def test_abundance_without_broadcast(spark, awkward_tables):
+    hits = classified_hits(read_table(spark, awkward_tables, "search_hits"))
+    with settings(spark, NO_BROADCAST):
+        abundance = domains.shared_abundance(hits, max_broadcast_families=0)
+    assert_same_rows(abundance, run_sql(awkward_tables, families_sql.RESOLVE_AMBIGUOUS_FAMILIES))
+
+
 @given(st.lists(st.tuples(st.integers(0, 29), st.integers(0, 29))))
 def test_components_within_a_task(edges):
     a, b = np.array(edges, int).reshape(-1, 2).T
