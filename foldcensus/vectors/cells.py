@@ -24,6 +24,7 @@ TILE_SIDE = 8192
 TUNING_QUERIES = 1000
 _SEEDS_PER_CELL = 24
 _MIN_PROBES = 3
+_TELLING_QUERIES = 100
 
 
 def fit_cells(targets: DataFrame, n_targets: int, identity: str, seed: int) -> np.ndarray:
@@ -120,9 +121,11 @@ def probes_needed(
         .toArrow()[1]
         .to_numpy()
     )
-    if not len(needed):
-        return _MIN_PROBES
-    return max(int(np.quantile(needed, recall, method="higher")), _MIN_PROBES)
+    # If few of a full sample have a match, they say little about the others, so probe widely.
+    is_uncertain = sample.num_rows == TUNING_QUERIES and len(needed) < _TELLING_QUERIES
+    at_least = max(_MIN_PROBES, 3 * math.isqrt(len(centres)) if is_uncertain else 0)
+    measured = np.quantile(needed, recall, method="higher") if len(needed) else 0
+    return max(int(measured), at_least)
 
 
 def compare_in_cells(
