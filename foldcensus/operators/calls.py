@@ -11,9 +11,16 @@ from foldcensus.conventions import FAILURE_METRIC, INPUT_SUFFIX, NAME_COLUMNS, P
 from foldcensus.functions.evaluation import once
 from foldcensus.functions.names import protein_of, without_suffix
 from foldcensus.functions.numbers import floor_to, sum_or_zero
-from foldcensus.operators.hits import rejected_hits
+from foldcensus.operators.hits import labelled_hits
 from foldcensus.operators.joins import skew_join
-from foldcensus.sources.tsv import ragged_lines, split_lines, well_formed, with_cells
+from foldcensus.sources.tsv import (
+    RAGGED,
+    is_ragged,
+    ragged_lines,
+    split_lines,
+    well_formed,
+    with_cells,
+)
 
 LAST_ATTEMPT = 3
 
@@ -53,11 +60,12 @@ def current_lines(calls: DataFrame, searched: DataFrame, kind: str) -> DataFrame
 
 def quarantined_lines(calls: DataFrame) -> DataFrame:
     """The successful calls' lines that are ragged or hold an invalid hit, with the reason."""
-    columns = ("call_id", "organism", "line_no", "line", "reject_reason")
-    search = output_lines(calls, "search")
-    invalid = rejected_hits(with_cells(well_formed(search), ["query", "metadata"]))
-    in_search = ragged_lines(search).select(*columns).unionByName(invalid.select(*columns))
-    in_segments = ragged_lines(output_lines(calls, "segment")).select(*columns)
+    hits = labelled_hits(with_cells(output_lines(calls, "search"), ["query", "metadata"]))
+    reason = F.when(is_ragged(), RAGGED).otherwise(F.col("reject_reason"))
+    in_search = hits.where(is_ragged() | F.col("cath_id").isNull()).select(
+        "call_id", "organism", "line_no", "line", reason.alias("reject_reason")
+    )
+    in_segments = ragged_lines(output_lines(calls, "segment"))
     return in_search.withColumn("kind", F.lit("search")).unionByName(
         in_segments.withColumn("kind", F.lit("segment"))
     )

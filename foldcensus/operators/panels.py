@@ -1,6 +1,6 @@
 """The five monitoring panels: failures, CPU, network, memory and disk."""
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,95 +15,96 @@ from foldcensus.conventions import (
 from foldcensus.functions.names import has_label, label_value
 from foldcensus.operators.rates import measured, windowed_rates
 
+_METRICS = {
+    "failures": (FAILURE_METRIC,),
+    "cpu": (CPU_METRIC,),
+    "network": NETWORK_METRICS,
+    "memory": MEMORY_GAUGES,
+    "disk": DISK_GAUGES,
+}
+
+
+def _panel(panels: Sequence[str]) -> Column:
+    """Which of ``panels`` a row's metric feeds."""
+    return F.coalesce(*(F.when(F.col("metric").isin(*_METRICS[name]), name) for name in panels))
+
+
+def _feeding(samples: DataFrame, panels: Sequence[str]) -> DataFrame:
+    return samples.where(F.col("metric").isin([m for name in panels for m in _METRICS[name]]))
+
+
+def _rate_points(samples: DataFrame, *panels: str) -> DataFrame:
+    """``panel, instance, window_end, n_series, value`` of counter panels, from a single scan."""
+    panel, is_idle = F.col("panel"), has_label(F.col("label_text"), "mode", "idle")
+    counters = _feeding(samples, panels).where((F.col("metric") != CPU_METRIC) | is_idle)
+    rates = windowed_rates(counters).withColumn("panel", _panel(panels))
+    if "network" in panels:
+        rates = (
+            rates.groupBy("panel", "instance", "label_text", "window_end")
+            .agg(F.count("*").alias("n_directions"), F.sum("rate").alias("rate"))
+            .where((panel != "network") | (F.col("n_directions") == len(NETWORK_METRICS)))
+        )
+    instance = F.when(panel == "failures", "").otherwise(F.col("instance")).alias("instance")
+    value = F.when(panel == "cpu", 100 - 100 * F.avg("rate")).otherwise(F.sum("rate"))
+    return rates.groupBy("panel", instance, "window_end").agg(
+        F.count("*").alias("n_series"), value.alias("value")
+    )
 
-def _of(samples: DataFrame, *metrics: str) -> DataFrame:
-    return samples.where(F.col("metric").isin(*metrics))
 
+def _gauge_points(samples: DataFrame, *panels: str) -> DataFrame:
+    """``panel, instance, label_text, ts, pct`` of gauge panels, from a single scan.
 
-def total_rate(rates: DataFrame) -> DataFrame:
-    """Per window: the number of series that have a rate, and the sum of those rates."""
-    return rates.groupBy("window_end").agg(
-        F.count("*").alias("n_series"), F.sum("rate").alias("rate")
+    One aggregation pairs the two gauges of equal labels and instant, and also removes repeats.
+    """
+    value, labels = F.col("value"), F.col("label_text")
+    is_free = F.col("metric").isin(MEMORY_GAUGES[0], DISK_GAUGES[0])
+    is_ignored = has_label(labels, "fstype", "tmpfs") | has_label(labels, "mountpoint", "/boot")
+    return (
+        measured(_feeding(samples, panels))
+        .where(~(F.col("metric").isin(*DISK_GAUGES) & is_ignored))
+        .groupBy(_panel(panels).alias("panel"), "instance", "label_text", "ts")
+        .agg(
+            F.max(F.when(is_free, value)).alias("free"),
+            F.max(F.when(~is_free, value)).alias("capacity"),
+        )
+        .where("free IS NOT NULL AND capacity IS NOT NULL")
+        .withColumn("pct", 100 * (1 - F.try_divide("free", "capacity")))
+        .drop("free", "capacity")
     )
 
 
 def failures(samples: DataFrame) -> DataFrame:
     """Files given up per second, across the whole cluster."""
-    return total_rate(windowed_rates(_of(samples, FAILURE_METRIC)))
+    return _rate_points(samples, "failures").selectExpr("window_end", "n_series", "value AS rate")
 
 
 def cpu(samples: DataFrame) -> DataFrame:
     """Each node's CPU use in percent: the time that its cores did not spend idle."""
-    idle = _of(samples, CPU_METRIC).where(has_label(F.col("label_text"), "mode", "idle"))
-    return (
-        windowed_rates(idle)
-        .groupBy("instance", "window_end")
-        .agg(F.count("*").alias("n_cpus"), (100 - 100 * F.avg("rate")).alias("pct"))
-    )
+    points = _rate_points(samples, "cpu")
+    return points.selectExpr("instance", "window_end", "n_series AS n_cpus", "value AS pct")
 
 
 def network(samples: DataFrame) -> DataFrame:
     """Each node's bytes received plus sent per second, over the devices that report both."""
-    return (
-        windowed_rates(_of(samples, *NETWORK_METRICS))
-        .groupBy("instance", "label_text", "window_end")
-        .agg(F.count("*").alias("n_directions"), F.sum("rate").alias("rate"))
-        .where(F.col("n_directions") == len(NETWORK_METRICS))
-        .groupBy("instance", "window_end")
-        .agg(F.count("*").alias("n_devices"), F.sum("rate").alias("bytes_per_s"))
-    )
-
-
-def _used_share(samples: DataFrame, gauges: tuple[str, str]) -> DataFrame:
-    """Pair two gauges of the same labels and instant; one aggregation also removes repeats."""
-    free, capacity = (F.max(F.when(F.col("metric") == name, F.col("value"))) for name in gauges)
-    pct = 100 * (1 - F.try_divide("free", "capacity"))
-    return (
-        measured(_of(samples, *gauges))
-        .groupBy("instance", "label_text", "ts")
-        .agg(free.alias("free"), capacity.alias("capacity"))
-        .where(F.col("free").isNotNull() & F.col("capacity").isNotNull())
-        .select("instance", "label_text", "ts", pct.alias("pct"))
-    )
+    points = _rate_points(samples, "network").drop("panel")
+    return points.withColumnsRenamed({"n_series": "n_devices", "value": "bytes_per_s"})
 
 
 def memory(samples: DataFrame) -> DataFrame:
     """Each node's memory in use, in percent; null where its total is 0. Works on a stream too."""
-    return _used_share(samples, MEMORY_GAUGES)
+    return _gauge_points(samples, "memory").drop("panel")
 
 
 def disk(samples: DataFrame) -> DataFrame:
     """How full each file system is, in percent, leaving out memory-backed and boot ones."""
-    labels = F.col("label_text")
-    ignored = has_label(labels, "fstype", "tmpfs") | has_label(labels, "mountpoint", "/boot")
-    mountpoint = label_value(labels, "mountpoint").alias("mountpoint")
-    readings = _used_share(samples, DISK_GAUGES).where(~ignored)
-    return readings.select("instance", "label_text", "ts", mountpoint, "pct")
-
-
-def _points(panel: str, rows: DataFrame, time: str, value: str) -> DataFrame:
-    def or_empty(name: str) -> Column:
-        return F.col(name) if name in rows.columns else F.lit("").alias(name)
-
-    return rows.select(
-        F.lit(panel).alias("panel"),
-        or_empty("instance"),
-        or_empty("label_text"),
-        F.col(time).alias("ts"),
-        F.col(value).alias("value"),
-    )
+    mountpoint = label_value(F.col("label_text"), "mountpoint").alias("mountpoint")
+    return _gauge_points(samples, "disk").select("instance", "label_text", "ts", mountpoint, "pct")
 
 
 def dashboard(samples: DataFrame) -> DataFrame:
-    """All five panels as ``panel, instance, label_text, ts, value``.
-
-    The panels read different metrics, and each pushes its own filter down to the scan.
-    """
-    panels = [
-        _points("failures", failures(samples), "window_end", "rate"),
-        _points("cpu", cpu(samples), "window_end", "pct"),
-        _points("network", network(samples), "window_end", "bytes_per_s"),
-        _points("memory", memory(samples), "ts", "pct"),
-        _points("disk", disk(samples), "ts", "pct"),
-    ]
-    return reduce(DataFrame.unionByName, panels)
+    """All five panels as ``panel, instance, label_text, ts, value``, from two scans."""
+    gauges = _gauge_points(samples, "memory", "disk").withColumnRenamed("pct", "value")
+    counters = _rate_points(samples, "failures", "cpu", "network")
+    return gauges.unionByName(
+        counters.selectExpr("panel", "instance", "'' AS label_text", "window_end AS ts", "value")
+    )

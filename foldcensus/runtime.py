@@ -5,7 +5,9 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
+from pathlib import PurePosixPath
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -20,6 +22,10 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def _path_of(location: str) -> PurePosixPath:
+    return PurePosixPath(urlparse(location).path or "/")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder below ``spark.checkpoint.dir``.
 
@@ -27,11 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
     the setting gets a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not configured and not _is_local(spark):
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured and not (current and _path_of(current).parent == _path_of(configured)):
+        context.setCheckpointDir(configured)
+    elif current is None:
+        if not _is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="foldcensus-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="foldcensus-"))
     return context.getCheckpointDir()
 
 

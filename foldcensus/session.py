@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 # Applied only where the cluster's own configuration is silent.
-_SQL_DEFAULTS = {
+SQL_DEFAULTS = {
     # Rows hold whole files, so the usual 4,096 rows per batch can take gigabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # Streams keep one entry per protein, which is more than the heap should hold.
@@ -17,7 +17,7 @@ _SQL_DEFAULTS = {
 def session(name: str = "foldcensus") -> SparkSession:
     """Get or start the session. Master, memory and storage come from ``spark-submit``."""
     spark = SparkSession.builder.appName(name).getOrCreate()
-    for key, value in _SQL_DEFAULTS.items():
+    for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -14,6 +14,8 @@ from foldcensus.functions.evaluation import once
 from foldcensus.functions.numbers import decimal_number, whole_number
 from foldcensus.sources.files import read_files
 
+RAGGED = "ragged"
+
 ColumnTypes = Mapping[str, Callable[[Column], Column]]
 
 
@@ -58,15 +60,20 @@ def read_lines(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
     return split_lines(read_files(spark, folder, suffix).select("path", "content"), "content")
 
 
+def is_ragged() -> Column:
+    """Whether a line has more or fewer cells than its header."""
+    return F.size("cells") != F.size("header")
+
+
 def well_formed(lines: DataFrame) -> DataFrame:
-    """The lines that have as many cells as their header."""
-    return lines.where("size(cells) = size(header)")
+    """The lines that are not ragged."""
+    return lines.where(~is_ragged())
 
 
 def ragged_lines(lines: DataFrame) -> DataFrame:
-    """The other lines, with a ``reject_reason``."""
-    ragged = lines.where("size(cells) != size(header)").drop("header", "cells")
-    return ragged.withColumn("reject_reason", F.lit("ragged"))
+    """The ragged lines, with a ``reject_reason``."""
+    ragged = lines.where(is_ragged()).drop("header", "cells")
+    return ragged.withColumn("reject_reason", F.lit(RAGGED))
 
 
 def position_of(name: Column | str) -> Column:

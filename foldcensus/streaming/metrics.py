@@ -120,7 +120,8 @@ def failure_rate_job(samples: DataFrame, folders: Folders) -> StreamJob:
         rates = checkpoint(latest(open_rates.together_with(changed), _SERIES_WINDOW))
         clock, last_change = rates.agg(F.max(F.unix_micros("received_at")), F.max(BATCH_NO)).first()
         if batch_id in (0, last_change):
-            panel.upsert(panels.total_rate(rates), batch_id)
+            totals = F.count("*").alias("n_series"), F.sum("rate").alias("rate")
+            panel.upsert(rates.groupBy("window_end").agg(*totals), batch_id)
             is_open = F.unix_micros("window_end") > F.lit(clock) - micros(LATENESS + _CHUNK)
             open_rates.replace(rates.where(is_open), batch_id)
 

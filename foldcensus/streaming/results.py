@@ -22,13 +22,13 @@ _VARIANCE_NOISE = 1e-13
 
 
 def family_summary_job(hits: DataFrame, folders: Folders) -> StreamJob:
-    """Keep ``family_summary`` current; invalid hits go to ``rejected_hits``.
+    """Keep ``family_summary`` current; invalid hits go to ``live_rejected_hits``.
 
     No hit is ever too late, since the state is only one count per dataset and family.
     """
     spark, family = hits.sparkSession, ("organism", "cath_code")
     summary = KeyedTable(folders.table(spark, "family_summary"), family)
-    rejects = folders.table(spark, "rejected_hits")
+    rejects = folders.table(spark, "live_rejected_hits")
     counts = (
         valid_hits(hits)
         .withColumnRenamed("cath_id", "cath_code")
@@ -37,7 +37,7 @@ def family_summary_job(hits: DataFrame, folders: Folders) -> StreamJob:
     )
     writers = [
         each_batch(counts, folders, "family_summary", summary.upsert),
-        each_batch(rejected_hits(hits), folders, "rejected_hits", rejects.append),
+        each_batch(rejected_hits(hits), folders, "live_rejected_hits", rejects.append),
     ]
     return StreamJob(writers, summary.read)
 
@@ -86,11 +86,11 @@ def dataset_stats_job(hits: DataFrame, folders: Folders) -> StreamJob:
 def protein_results_job(calls: DataFrame, folders: Folders) -> StreamJob:
     """Keep ``protein_results`` current; a protein's highest ``call_id`` wins whenever it arrives.
 
-    Ragged lines and invalid hits go to ``quarantined_lines``.
+    Ragged lines and invalid hits go to ``live_quarantined_lines``.
     """
     spark = calls.sparkSession
     results = KeyedTable(folders.table(spark, "protein_results"), PROTEIN, newest_by="call_id")
-    quarantine = folders.table(spark, "quarantined_lines")
+    quarantine = folders.table(spark, "live_quarantined_lines")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         searched = searched_proteins(batch)
@@ -106,10 +106,10 @@ def protein_results_job(calls: DataFrame, folders: Folders) -> StreamJob:
 
 
 def library_search_job(domains: DataFrame, library: Library, folders: Folders) -> StreamJob:
-    """Append each arriving domain to ``domain_matches``, or else to ``unusable_embeddings``."""
+    """Append each arriving domain to ``domain_matches`` or to ``live_unusable_embeddings``."""
     spark = domains.sparkSession
     matches = folders.table(spark, "domain_matches")
-    rejects = folders.table(spark, "unusable_embeddings")
+    rejects = folders.table(spark, "live_unusable_embeddings")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         searchable = spread(batch.select("domain_id", "organism", "embedding"))

@@ -2,11 +2,12 @@
 
 import math
 from collections.abc import Callable
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldcensus.filesystem import exists
+from foldcensus.filesystem import entries, exists
 from foldcensus.plans.folders import Folders
 from foldcensus.runtime import parallelism
 from foldcensus.sources.tables import SCHEMAS
@@ -14,6 +15,7 @@ from foldcensus.streaming.job import StreamJob
 
 _BATCH_BYTES_PER_TASK = 256 << 20
 _SLICE_ROWS_PER_TASK = 2_000_000
+_SLICE_PREFIX = "until_"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,6 +26,12 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return bounded.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
+def _delivered_until(inbox: str) -> int | None:
+    """The last ``received_at``, in microseconds, up to which the inbox is complete."""
+    complete = (item.name for item in entries(inbox) if exists(f"{inbox}/{item.name}/_SUCCESS"))
+    return max((int(name.removeprefix(_SLICE_PREFIX)) for name in complete), default=None)
+
+
 def replay_samples(
     samples: DataFrame,
     folders: Folders,
@@ -33,22 +41,30 @@ def replay_samples(
     """Feed stored samples to a job in the order in which they were received; return its result.
 
     A table's files have no order, but a job that forgets old state needs one. The samples are
-    therefore delivered to an inbox in consecutive slices of ``received_at``, one batch each. A
-    restart delivers no slice twice.
+    therefore delivered to the job's inbox in consecutive slices of ``received_at``, one batch
+    each. A later run goes on after the last slice that was delivered.
     """
-    spark, inbox = samples.sparkSession, f"{folders.tables}/inbox"
-    received = F.unix_micros("received_at")
-    n_rows, first, last = samples.agg(F.count("*"), F.min(received), F.max(received)).first()
-    n_slices = max(min_slices, math.ceil(n_rows / (_SLICE_ROWS_PER_TASK * parallelism(spark))))
-    first, last = first or 0, last or 0
-    length = (last - first) // n_slices + 1
+    spark, inbox = samples.sparkSession, f"{folders.tables}/inboxes/{build_job.__name__}"
+    received = F.col("received_at")
 
-    arrivals = spark.readStream.schema(samples.schema).parquet(f"{inbox}/slice-*")
+    def instant(micros: int) -> Column:
+        return F.timestamp_micros(F.lit(micros))
+
+    if (delivered := _delivered_until(inbox)) is not None:
+        samples = samples.where(received > instant(delivered))
+    extent = F.unix_micros(F.min(received)), F.unix_micros(F.max(received))
+    n_rows, first, last = samples.agg(F.count("*"), *extent).first()
+    arrivals = spark.readStream.schema(samples.schema).parquet(f"{inbox}/{_SLICE_PREFIX}*")
     job = build_job(arrivals, folders)
-    for number in range(n_slices):
-        start, end = (F.timestamp_micros(F.lit(first + n * length)) for n in (number, number + 1))
-        if not exists(f"{inbox}/slice-{number}/_SUCCESS"):
-            due = samples.where((F.col("received_at") >= start) & (F.col("received_at") < end))
-            due.write.parquet(f"{inbox}/slice-{number}", mode="append")
+    if not n_rows:
+        # An empty batch gives a job that has never run its tables.
+        samples.write.parquet(f"{inbox}/{_SLICE_PREFIX}{delivered or 0}", mode="append")
+        return job.catch_up()
+
+    n_slices = max(min_slices, math.ceil(n_rows / (_SLICE_ROWS_PER_TASK * parallelism(spark))))
+    bounds = {first - 1 + (last - first + 1) * n // n_slices for n in range(n_slices + 1)}
+    for after, until in pairwise(sorted(bounds)):
+        due = samples.where((received > instant(after)) & (received <= instant(until)))
+        due.write.parquet(f"{inbox}/{_SLICE_PREFIX}{until}", mode="append")
         result = job.catch_up()
     return result

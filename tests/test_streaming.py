@@ -1,6 +1,8 @@
 """Streams end with the batch result, however their input is split and wherever they stop."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,11 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from foldcensus.queries import streams, streams_sql
+from foldcensus.queries import streams_sql
+from foldcensus.session import SQL_DEFAULTS
 from foldcensus.sinks.statistics import read_statistics
 from foldcensus.sinks.table import Table
+from foldcensus.sources.tables import read_table
 from foldcensus.streaming.catalog import STREAM_JOBS
-from tests.builders import logging_tool, read_tree, rows_of
+from foldcensus.streaming.metrics import scrape_gaps_job
+from foldcensus.streaming.sources import replay_samples
+from tests.builders import at, logging_tool, read_tree, rows_of, settings
 from tests.comparison import assert_same_rows, run_sql
 
 N_DELIVERIES = 4
@@ -59,9 +65,9 @@ def run_with_a_stop(spark, awkward_tables, folders, tmp_path, monkeypatch):
     ("job", "table", "statement", "quarantine"),
     [
         ("progress", "bucket_objects", "STREAM_OUTPUT_COMPLETENESS", None),
-        ("library_search", "domain_vectors", "STREAM_LIBRARY_SEARCH", "unusable_embeddings"),
-        ("protein_results", "tool_calls", "STREAM_MERGE_TOOL_RESULTS", "quarantined_lines"),
-        ("family_summary", "search_hits", "STREAM_FAMILY_SUMMARY", "rejected_hits"),
+        ("library_search", "domain_vectors", "STREAM_LIBRARY_SEARCH", "live_unusable_embeddings"),
+        ("protein_results", "tool_calls", "STREAM_MERGE_TOOL_RESULTS", "live_quarantined_lines"),
+        ("family_summary", "search_hits", "STREAM_FAMILY_SUMMARY", "live_rejected_hits"),
         ("failure_rate", "metric_samples", "STREAM_FAILURE_RATE", None),
         ("scrape_gaps", "metric_samples", "STREAM_SCRAPE_GAPS", None),
     ],
@@ -126,7 +132,30 @@ def test_a_replayed_batch_starts_no_tool(spark, awkward_tables, folders, tmp_pat
     assert f"\nALA,{count}\n" in read_tree(tmp_path / "summaries")["alpha_cath_summary.csv"]
 
 
-def test_a_replay_can_be_run_again(spark, awkward_tables, tmp_path):
-    for _ in range(2):
-        gaps = streams.stream_scrape_gaps(spark, awkward_tables, str(tmp_path))
-        assert_same_rows(gaps, run_sql(awkward_tables, streams_sql.STREAM_SCRAPE_GAPS))
+def test_a_replay_goes_on_where_it_stopped(spark, awkward_tables, folders):
+    samples = read_table(spark, awkward_tables, "metric_samples")
+    early = samples.where(F.col("received_at") < at(2000))
+    for stored in (samples.limit(0), early, samples, samples):
+        gaps = replay_samples(stored, folders, scrape_gaps_job, min_slices=3)
+    assert_same_rows(gaps, run_sql(awkward_tables, streams_sql.STREAM_SCRAPE_GAPS))
+    assert spark.read.parquet(f"{folders.tables}/inboxes/*/*").count() == samples.count()
+
+
+def test_a_followed_job_takes_files_as_they_land(spark, awkward_tables, folders, tmp_path):
+    hits = pq.read_table(Path(awkward_tables, "search_hits.parquet"))
+    (tmp_path / "search_hits.parquet").mkdir()
+    with settings(spark, SQL_DEFAULTS), ThreadPoolExecutor() as pool:
+        job = STREAM_JOBS["dataset_stats"](spark, str(tmp_path), folders)
+        following = pool.submit(job.follow, "100 milliseconds")
+        while not (spark.streams.active or following.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for number, part in enumerate((hits[:400], hits[400:])):
+                pq.write_table(part, tmp_path / "draft")
+                (tmp_path / "draft").rename(tmp_path / f"search_hits.parquet/{number}.parquet")
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        following.result()
+    assert_same_rows(job.result(), run_sql(awkward_tables, streams_sql.STREAM_DATASET_STATS))
