@@ -94,7 +94,7 @@ def _annotate(spark: SparkSession, arguments: Arguments) -> bool:
         outputs = outputs_in_folders(list_files(datasets, folders.outputs))
         resumed = resume(files, outputs, folders, tool, arguments.partitions)
         _show(resumed.groupBy("organism", "status").count())
-        _show(summarize_reports(datasets, folders))
+        _show(summarize_reports(datasets, folders, files))
         return True
     annotation = annotate(files, datasets, folders, tool, arguments.partitions, arguments.trial)
     _show(annotation.totals)

@@ -56,7 +56,7 @@ def coverage(segments: DataFrame, hits: DataFrame) -> DataFrame:
     """Per segmented protein: how many of its residues lie in a matched domain.
 
     Ranges are swept in order of their start instead of being expanded into positions. Only the
-    longest range per start is kept, so a protein has no more of them than it has residues.
+    longest range per start is kept, so a protein with very many hits is still a short list.
     """
     spans = (
         with_ranges(_keyed(hits))

@@ -18,7 +18,7 @@ from foldcensus.runtime import checkpoint, concurrently, parallelism
 from foldcensus.sinks.objects import write_objects
 from foldcensus.sinks.reports import write_family_summaries
 from foldcensus.sinks.statistics import upsert_statistics
-from foldcensus.sources.reports import read_reports
+from foldcensus.sources.reports import list_reports, read_reports
 from foldcensus.sources.tsv import SEARCH_COLUMNS, typed_rows
 
 
@@ -98,6 +98,15 @@ def publish_calls(calls: DataFrame, folders: Folders) -> DataFrame:
     return totals
 
 
-def summarize_reports(datasets: DataFrame, folders: Folders) -> DataFrame:
-    """:func:`publish_summaries` from the published per-protein reports alone."""
-    return publish_summaries(checkpoint(read_reports(datasets, folders.outputs)), datasets, folders)
+def summarize_reports(
+    datasets: DataFrame, folders: Folders, files: DataFrame | None = None
+) -> DataFrame:
+    """:func:`publish_summaries` from the published per-protein reports, without searching again.
+
+    Given the input ``files``, a report is left out if its input is gone or has changed since.
+    """
+    reports = list_reports(datasets, folders.outputs)
+    if files is not None:
+        inputs = files.select(*PROTEIN, F.col("modified_at").alias("input_at"))
+        reports = reports.join(inputs, list(PROTEIN)).where("modified_at >= input_at")
+    return publish_summaries(checkpoint(read_reports(reports)), datasets, folders)

@@ -15,6 +15,7 @@ from foldcensus.plans.folders import Folders
 from foldcensus.plans.load import load_archives
 from foldcensus.runtime import concurrently
 from foldcensus.sinks.statistics import start_statistics
+from foldcensus.sources.archives import MEMBER, read_members
 from foldcensus.sources.tables import read_table
 from foldcensus.sources.tsv import SEGMENT_COLUMNS, whole_rows
 from foldcensus.tool.command import STAND_IN, Tool
@@ -28,6 +29,13 @@ def load_dataset_archives(spark: SparkSession, data_dir: str, out: str | None =
     return objects.select("organism", "object_key", "archive_id", "n_bytes", "content_md5")
 
 
+def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the damaged archives and members without loading any, to know what to fetch again."""
+    members = read_members(read_table(spark, data_dir, "source_archives"))
+    rejects = members.where(F.col("reject_reason").isNotNull())
+    return rejects.select(*MEMBER, "member_name", "reject_reason")
+
+
 def annotate_dataset(
     spark: SparkSession, data_dir: str, out: str | None = None, tool: Tool = STAND_IN
 ) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from foldcensus.filesystem import entries, exists, qualified, read_bytes, write_bytes
+from foldcensus.operators.joins import skew_join
 
 
 class Table:
@@ -55,7 +56,7 @@ class Table:
         """Those of ``rows`` whose keys are not in the table."""
         if not self.version:
             return rows
-        return rows.join(self.read().select(*keys).distinct(), list(keys), "left_anti")
+        return skew_join(rows, self.read().select(*keys).distinct(), keys, "left_anti")
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return the table."""

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldcensus.conventions import OUTPUT_SUFFIXES, REPORT_HEADER
+from foldcensus.conventions import OUTPUT_SUFFIXES, PROTEIN, REPORT_HEADER
 from foldcensus.functions.names import without_suffix
 from foldcensus.functions.numbers import decimal_number
 from foldcensus.sources.files import list_files, with_content
@@ -18,18 +18,22 @@ def _family_count(entry: Column) -> Column:
     return F.struct(family.alias("cath_id"), count.cast("long").alias("count"))
 
 
-def read_reports(datasets: DataFrame, folder: str) -> DataFrame:
-    """Read each dataset's ``.parsed`` files as ``organism, protein_id, mean_plddt, families``.
+def list_reports(datasets: DataFrame, folder: str) -> DataFrame:
+    """The listing of each dataset's ``.parsed`` files, with the ``protein_id`` of each."""
+    key, suffix = F.col("key"), OUTPUT_SUFFIXES["parsed"]
+    reports = list_files(datasets, folder).where(key.endswith(suffix))
+    return reports.withColumn("protein_id", without_suffix(key, suffix))
+
+
+def read_reports(listing: DataFrame) -> DataFrame:
+    """Read listed reports as ``organism, protein_id, mean_plddt, families``.
 
     Both forms of the first line end in a space and the mean, and ``nan`` there becomes null.
     """
-    suffix = OUTPUT_SUFFIXES["parsed"]
-    listing = list_files(datasets, folder).where(F.col("key").endswith(suffix))
     halves = F.split(F.col("content").cast("string"), f"\n{REPORT_HEADER}\n", 2)
     entries = F.regexp_extract_all(F.get(halves, 1), F.lit(_FAMILY_ENTRY), 1)
-    return with_content(listing.select("organism", "path", "key")).select(
-        "organism",
-        without_suffix(F.col("key"), suffix).alias("protein_id"),
+    return with_content(listing.select(*PROTEIN, "path")).select(
+        *PROTEIN,
         decimal_number(F.substring_index(F.get(halves, 0), " ", -1)).alias("mean_plddt"),
         F.transform(entries, _family_count).alias("families"),
     )

@@ -14,14 +14,17 @@ from foldcensus.sources.tables import SCHEMAS
 from foldcensus.streaming.job import StreamJob
 
 _BATCH_BYTES_PER_TASK = 256 << 20
+# Structures go to the tool, which takes seconds per file, so their batches are much smaller.
+_TOOL_BYTES_PER_TASK = 16 << 20
 _SLICE_ROWS_PER_TASK = 2_000_000
 _SLICE_PREFIX = "until_"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the files of ``{data_dir}/{name}.parquet`` in batches of bounded size, oldest first."""
+    per_task = _TOOL_BYTES_PER_TASK if name == "structure_files" else _BATCH_BYTES_PER_TASK
     reader = spark.readStream.schema(SCHEMAS[name])
-    bounded = reader.option("maxBytesPerTrigger", _BATCH_BYTES_PER_TASK * parallelism(spark))
+    bounded = reader.option("maxBytesPerTrigger", per_task * parallelism(spark))
     # Written as a pattern, because a stream takes a plain path only if it is a folder.
     return bounded.parquet(f"{data_dir}/{{{name}.parquet}}")
 

@@ -105,7 +105,7 @@ class Tool:
             process = subprocess.Popen(
                 arguments,
                 cwd=folder,
-                env={**os.environ, **self.environment},
+                env={**os.environ, "OMP_NUM_THREADS": str(self.threads), **self.environment},
                 stdin=subprocess.DEVNULL,
                 stdout=log,
                 stderr=log,

@@ -20,7 +20,7 @@ from foldcensus.vectors.embeddings import row_slices, seed_sample, unit_vectors
 from foldcensus.vectors.kmeans import starting_centres
 
 MAX_CELLS = 16_384
-TILE_SIDE = 8192
+TILE_SIDE = 32_768
 TUNING_QUERIES = 1000
 _SEEDS_PER_CELL = 24
 _MIN_PROBES = 3

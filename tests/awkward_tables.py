@@ -294,6 +294,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "source_archives": [
             (1, "alpha", "a.tar", at(0), tar([("p1.pdb.gz", gz(structure(("ALA", 80))))])),
             (2, "", "b.tar", at(0), None),
+            (3, "alpha", "c.tar", at(0), tar([("p1.pdb.gz", b"not gzip")])),
         ],
     }
     for name, rows in tables.items():

@@ -12,7 +12,9 @@ from tests.awkward_tables import write_awkward_tables
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = (
-        SparkSession.builder.master("local[4]")
+        # A failed task gets a second attempt, as on a cluster.
+        SparkSession.builder.master("local[4,2]")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")

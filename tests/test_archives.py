@@ -12,7 +12,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from foldcensus.plans import load
-from foldcensus.queries.annotation import load_annotate_validate, load_dataset_archives
+from foldcensus.queries.annotation import (
+    archive_rejects,
+    load_annotate_validate,
+    load_dataset_archives,
+)
 from foldcensus.sources.tables import SCHEMAS
 from tests.builders import START, gz, read_tree, rows_of, tar
 
@@ -106,6 +110,13 @@ def test_loading_equals_unpacking_one_by_one(spark, sample_tables, tmp_path):
     assert read_tree(tmp_path / "inputs") == stored
 
 
+def test_rejects_can_be_listed_before_loading(spark, awkward_tables):
+    assert rows_of(archive_rejects(spark, awkward_tables)) == [
+        ("", 2, "b.tar", None, None, "no_content"),
+        ("alpha", 3, "c.tar", 0, "p1.pdb.gz", "bad_gzip"),
+    ]
+
+
 def expected_totals(texts: list[str]) -> tuple:
     whole = [text for text in texts if "\nEND" in "\n" + text]
     hits = [[line for line in text.split("\n") if line[:4] == "ATOM"][49::50] for text in whole]

@@ -160,6 +160,16 @@ def test_from_tar_files_to_a_verdict_on_the_command_line(run_command, tmp_path):
     assert summary == "cath_code,count\nALA,3\nGLY,1\nNEW,1\nVAL,2"
 
 
+def test_a_resume_does_not_count_reports_of_changed_or_removed_inputs(run_command, tmp_path):
+    old_report = "#x Results. mean plddt: 1.0\ncath_id,count\nOLD,1"
+    write_tree(tmp_path / "outputs/coli", {"changed.parsed": old_report, "gone.parsed": old_report})
+    os.utime(tmp_path / "outputs/coli/changed.parsed", (0, 0))
+    inputs = {"changed.pdb": structure(), "new.pdb": structure(("NEW", 50))}
+    write_tree(tmp_path / "inputs/coli", inputs)
+    assert run_command("annotate --tool stand-in --resume") == 0
+    assert (tmp_path / "summaries/coli_cath_summary.csv").read_text() == "cath_code,count\nNEW,1"
+
+
 def test_a_trial_takes_100_files_and_leaves_the_real_folders_alone(run_command, tmp_path):
     write_tree(tmp_path / "inputs/coli", {f"{n:03}.pdb": structure() for n in range(105)})
     assert run_command("annotate --tool stand-in --trial") == 0

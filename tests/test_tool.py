@@ -3,6 +3,7 @@
 import sys
 import time
 from collections import defaultdict
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -83,6 +84,19 @@ def test_a_file_that_succeeds_on_a_retry_is_kept_without_failed_output(spark, fo
     assert script.read_text() == ""
 
 
+def test_a_task_that_dies_is_run_again_and_counted_once(spark, folders, tmp_path):
+    # On its third call the tool kills the Python worker that started it.
+    script = 'echo >> "$0"; if [ "$(wc -l < "$0")" -eq 3 ]; then kill -9 $PPID; fi; exec "$@"'
+    command = ["sh", "-c", script, str(tmp_path / "calls.log"), *STAND_IN.command]
+    files = input_files(spark, {f"p{n}": structure(("ALA", n)) for n in range(4)})
+    tool = replace(STAND_IN, command=command, batch_size=1)
+    run = run_tool(files, tool, folders.table(spark, "calls"), partitions=1)
+
+    assert (tmp_path / "calls.log").read_text() == "\n" * (3 + 4)
+    assert rows_of(run.outcomes(), "status", "n_calls") == [("ok", 1)] * 4
+    assert rows_of(run.hits(), "dom_plddt") == [(0,), (1,), (2,), (3,)]
+
+
 def test_a_missing_program_fails_the_job_and_not_the_files(spark, folders):
     tool, log = Tool(["/no/such/program", "{files}"]), folders.table(spark, "calls")
     with pytest.raises(PythonException, match="/no/such/program"):
