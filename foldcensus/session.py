@@ -16,7 +16,9 @@ SQL_DEFAULTS = {
 
 def session(name: str = "foldcensus") -> SparkSession:
     """Get or start the session. Master, memory and storage come from ``spark-submit``."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
+    builder = SparkSession.builder.appName(name)
+    # A stream cuts lineage in every batch, so Spark should drop checkpoints that are out of use.
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
     for key, value in SQL_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

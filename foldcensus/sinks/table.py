@@ -7,7 +7,7 @@ it. Nothing is ever deleted, and a table takes one writer at a time.
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,8 +45,7 @@ class Table:
 
     def read_newest(self) -> DataFrame:
         """The rows of the most recent write."""
-        folders = self._state()["folders"]
-        return self._read([name for name in folders if _write_of(name) == _write_of(folders[-1])])
+        return self._read(self._older_and_newest(1)[1])
 
     def together_with(self, rows: DataFrame) -> DataFrame:
         """``rows`` plus the current rows, if the table exists."""
@@ -83,6 +82,11 @@ class Table:
         self._write(merged, [name for name in folders if _partition_of(name) not in touched])
         return self.read()
 
+    def compact(self, n_writes: int, shrink: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the last ``n_writes`` by one, with what ``shrink`` leaves of their rows."""
+        older, newest = self._older_and_newest(n_writes)
+        self._write(shrink(self._read(newest)), older)
+
     def unused_folders(self) -> list[str]:
         """The data folders that no current row lies in, for a retention policy to remove."""
         used = set(map(_write_of, self._state()["folders"]))
@@ -94,6 +98,12 @@ class Table:
             return {"version": 0, "batch_id": -1, "folders": []}
         return json.loads(read_bytes(self._pointer))
 
+    def _older_and_newest(self, n_writes: int) -> tuple[list[str], list[str]]:
+        folders = self._state()["folders"]
+        newest = list(dict.fromkeys(map(_write_of, folders)))[-n_writes:]
+        n_older = sum(_write_of(name) not in newest for name in folders)
+        return folders[:n_older], folders[n_older:]
+
     def _read(self, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(json.loads(read_bytes(self._pointer))["schema"])
         reader = self._spark.read.schema(schema).option("basePath", self._data)

@@ -87,8 +87,8 @@ def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
 class KeyedTable:
     """A table with one current row per key, for keys too many to rewrite on every batch.
 
-    An upsert only appends, and a read takes each key's newest row. Superseded rows are compacted
-    away from time to time.
+    An upsert only appends, and a read takes each key's newest row. From time to time the recent
+    writes are merged into one, so no row is rewritten more than once however long a stream runs.
     """
 
     table: Table
@@ -99,12 +99,15 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Record one batch of rows."""
         self.table.append(stamped(rows, batch_id), batch_id)
-        if self.table.version % self.writes_per_compaction == 0:
-            self.table.replace(latest(self.table.read(), self.keys, self.newest_by))
+        if (batch_id + 1) % self.writes_per_compaction == 0:
+            self.table.compact(self.writes_per_compaction, self._current)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return latest(self.table.read(), self.keys, self.newest_by).drop(BATCH_NO)
+        return self._current(self.table.read()).drop(BATCH_NO)
+
+    def _current(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.keys, self.newest_by)
 
 
 @dataclass(frozen=True)

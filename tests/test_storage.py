@@ -117,7 +117,8 @@ def test_compaction_keeps_each_keys_newest_row(spark, tmp_path):
     for batch_id in range(4):
         keyed.upsert(spark.range(4 - batch_id).withColumn("value", F.lit(batch_id)), batch_id)
     assert rows_of(keyed.read()) == [(0, 3), (1, 2), (2, 1), (3, 0)]
-    assert keyed.table.read().count() == 4
+    # Batches 0 and 1 were merged into four rows, and batches 2 and 3 into two.
+    assert (keyed.table.read().count(), keyed.table.read_newest().count()) == (4 + 2, 2)
     assert keyed.table.holds(3)
 
 
