@@ -5,6 +5,7 @@ samples lie inside: their increases added up, over the time from the first to th
 that drops has been reset, and its increase is then the new value. Nothing is extrapolated.
 """
 
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,11 +14,21 @@ from pyspark.sql import functions as F
 from foldcensus.conventions import FAILURE_METRIC, SERIES
 from foldcensus.functions.numbers import finite, floor_to
 
-RATE_LENGTH = timedelta(minutes=5)
-RATE_STEP = timedelta(minutes=1)
 _WINDOW_LENGTHS_PER_CHUNK = 6
 
 
+@dataclass(frozen=True)
+class RateWindows:
+    """Windows of this ``length``, one of which ends at every multiple of ``step``."""
+
+    length: timedelta = timedelta(minutes=5)
+    step: timedelta = timedelta(minutes=1)
+
+    def __post_init__(self) -> None:
+        if not timedelta(0) < self.step <= self.length or self.length % self.step:
+            raise ValueError("the length of a window must be a positive multiple of its step")
+
+
 def micros(duration: timedelta) -> int:
     """A duration in microseconds."""
     return duration // timedelta(microseconds=1)
@@ -50,20 +61,17 @@ def in_time_chunks(rows: DataFrame, chunk: timedelta, lead_in: timedelta) -> Dat
     return rows.withColumn("at", F.unix_micros("ts")).withColumn("chunk", F.explode(chunks))
 
 
-def rates_of_steps(
-    steps: DataFrame, chunk: timedelta, length: timedelta, step: timedelta
-) -> DataFrame:
+def rates_of_steps(steps: DataFrame, chunk: timedelta, windows: RateWindows) -> DataFrame:
     """Sum ``since, at, increase`` rows into the windows that end within their ``chunk``.
 
     A row is the change between two consecutive samples, and counts in the windows that hold both.
     All other columns identify the series.
     """
-    if length % step:
-        raise ValueError("the length of a window must be a multiple of its step")
     series = steps.drop("chunk", "since", "at", "increase").columns
-    first_end = floor_to(F.greatest("at", "chunk"), micros(step)) + micros(step)
-    last_end = F.least(F.col("since") + micros(length), F.col("chunk") + micros(chunk))
-    ends = F.sequence(first_end, last_end, F.lit(micros(step)))
+    length, step = micros(windows.length), micros(windows.step)
+    first_end = floor_to(F.greatest("at", "chunk"), step) + step
+    last_end = F.least(F.col("since") + length, F.col("chunk") + micros(chunk))
+    ends = F.sequence(first_end, last_end, F.lit(step))
     seconds = (F.max("at") - F.min("since")) / 1e6
     return (
         steps.where(F.col("since").isNotNull() & (first_end <= last_end))
@@ -74,14 +82,12 @@ def rates_of_steps(
     )
 
 
-def windowed_rates(
-    samples: DataFrame, length: timedelta = RATE_LENGTH, step: timedelta = RATE_STEP
-) -> DataFrame:
+def windowed_rates(samples: DataFrame, windows: RateWindows = RateWindows()) -> DataFrame:
     """``n_samples`` and ``rate`` per series and ``window_end``. Repeated samples count once."""
-    chunk = length * _WINDOW_LENGTHS_PER_CHUNK
+    chunk = windows.length * _WINDOW_LENGTHS_PER_CHUNK
     in_order = Window.partitionBy(*SERIES, "chunk").orderBy("at")
     distinct = measured(samples).select(*SERIES, "ts", "value").distinct()
-    steps = in_time_chunks(distinct, chunk, length).select(
+    steps = in_time_chunks(distinct, chunk, windows.length).select(
         *SERIES,
         "chunk",
         "at",
@@ -90,4 +96,4 @@ def windowed_rates(
         F.lag("value").over(in_order).alias("previous"),
     )
     steps = steps.withColumn("increase", increase(F.col("previous"), F.col("value")))
-    return rates_of_steps(steps.drop("previous", "value"), chunk, length, step)
+    return rates_of_steps(steps.drop("previous", "value"), chunk, windows)

@@ -19,9 +19,14 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tool_calls")
 
 
+def _calls_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row holds many lines of search output, so even a small table is worth spreading."""
+    return spread(_calls(spark, data_dir))
+
+
 def parse_search_output(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Read the successful calls' search files, whatever their columns, into a table of hits."""
-    lines = calls.output_lines(_calls(spark, data_dir), "search")
+    lines = calls.output_lines(_calls_to_parse(spark, data_dir), "search")
     hits = hit_tables.store_parsed_lines(lines, "search", Folders.of_run(spark, out))
     return hits.select("call_id", "line_no", "organism", *SEARCH_COLUMNS)
 
@@ -35,8 +40,8 @@ def parse_segment_output(spark: SparkSession, data_dir: str, out: str | None = N
 
 def split_protein_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Split batch output into one search and one segment file per protein, and store them."""
-    log = _calls(spark, data_dir)
-    searched = calls.searched_proteins(log)
+    log = _calls_to_parse(spark, data_dir)
+    searched = calls.searched_proteins(_calls(spark, data_dir))
     search, segment = (
         tsv_files(calls.current_lines(log, searched, kind), kind) for kind in ("search", "segment")
     )
@@ -49,7 +54,7 @@ def publish_tool_results(spark: SparkSession, data_dir: str, out: str | None = N
     """Turn recorded batch output into per-protein files, family summaries and statistics."""
     folders = Folders.of_run(spark, out)
     start_statistics(read_table(spark, data_dir, "prior_stats"), folders.summaries)
-    return publish_calls(_calls(spark, data_dir), folders)
+    return publish_calls(_calls_to_parse(spark, data_dir), folders)
 
 
 def merge_rerun_hits(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldcensus.operators import memory, panels, rates
 from foldcensus.plans.folders import Folders
 from foldcensus.plans.monitoring import load_scrapes, store_dashboard
+from foldcensus.runtime import spread
 from foldcensus.sources.tables import read_table
 
 
@@ -14,7 +15,8 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_metric_scrapes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Parse raw metric pages into the table of samples, setting aside what cannot be read."""
-    return load_scrapes(read_table(spark, data_dir, "metric_scrapes"), Folders.of_run(spark, out))
+    scrapes = spread(read_table(spark, data_dir, "metric_scrapes"))
+    return load_scrapes(scrapes, Folders.of_run(spark, out))
 
 
 def monitor_dashboard(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Live monitoring from a stream of samples that arrives in order of ``received_at``.
 
-A sample that is received more than ten minutes after its ``ts`` is ignored. That is decided from
+A sample that is received more than ``lateness`` after its ``ts`` is ignored. That is decided from
 the sample alone, so results do not depend on how the stream is cut into batches. Points are
 written as soon as they are known, and corrected if a delayed sample changes them.
 """
@@ -14,8 +14,7 @@ from foldcensus.conventions import FAILURE_METRIC, MEMORY_GAUGES, MEMORY_RED_LIN
 from foldcensus.functions.numbers import floor_to
 from foldcensus.operators import panels
 from foldcensus.operators.rates import (
-    RATE_LENGTH,
-    RATE_STEP,
+    RateWindows,
     increase,
     is_counter,
     measured,
@@ -37,75 +36,86 @@ from foldcensus.streaming.job import (
 LATENESS = timedelta(minutes=10)
 LONGEST_SILENCE = timedelta(seconds=60)
 
-_CHUNK = 2 * RATE_LENGTH
+_WINDOW_LENGTHS_PER_CHUNK = 2
 _SERIES_WINDOW = (*SERIES, "window_end")
 
 
-def _is_on_time() -> Column:
-    return F.unix_micros("received_at") - F.unix_micros("ts") <= micros(LATENESS)
+def _is_on_time(lateness: timedelta) -> Column:
+    return F.unix_micros("received_at") - F.unix_micros("ts") <= micros(lateness)
 
 
-def _watermarked(samples: DataFrame) -> DataFrame:
+def _watermarked(samples: DataFrame, lateness: timedelta) -> DataFrame:
     """The samples that are on time, with a watermark that drops none of them.
 
     A node whose clock runs ahead would push a watermark on ``ts`` past the other nodes' samples.
     Spark follows the slowest of several watermarks, so a second one on the time of arrival, from
     a branch that adds no rows, holds it back.
     """
-    delay = f"{int(LATENESS.total_seconds()) + 1} seconds"
-    on_time = samples.where(_is_on_time())
+    delay = f"{int(lateness.total_seconds()) + 1} seconds"
+    on_time = samples.where(_is_on_time(lateness))
     clock = on_time.withColumn("ts", F.col("received_at")).withWatermark("ts", delay)
     return on_time.withWatermark("ts", delay).unionByName(clock.where(F.col("ts").isNull()))
 
 
-def _open_chunks(samples: DataFrame) -> DataFrame:
+def _open_chunks(samples: DataFrame, windows: RateWindows, lateness: timedelta) -> DataFrame:
     """Gather each series' distinct samples in chunks of time, for :func:`_rates_of_chunks`.
 
     A delayed sample may fall between two others, so the samples themselves are the state, one per
-    scrape. The ten windows that end within a chunk share one copy of them, which the watermark
-    removes once no sample can reach any of those windows.
+    scrape. The windows that end within a chunk share one copy of them, which the watermark removes
+    once no sample can reach any of those windows.
     """
-    span, slide = (f"{micros(length)} microseconds" for length in (_CHUNK + RATE_LENGTH, _CHUNK))
+    chunk = windows.length * _WINDOW_LENGTHS_PER_CHUNK
+    span, slide = (f"{micros(time)} microseconds" for time in (chunk + windows.length, chunk))
     points = F.sort_array(F.collect_set(F.struct(F.unix_micros("ts").alias("at"), "value")))
     return (
-        _watermarked(measured(samples))
+        _watermarked(measured(samples), lateness)
         .groupBy(*SERIES, F.window("ts", span, slide))
         .agg(points.alias("points"), F.max("received_at").alias("received_at"))
     )
 
 
-def _rates_of_chunks(chunks: DataFrame) -> DataFrame:
+def _rates_of_chunks(chunks: DataFrame, windows: RateWindows) -> DataFrame:
     """The rates in a batch of changed chunks, with each chunk's latest ``received_at``."""
     point, previous = F.col("point"), F.get("points", F.col("position") - 1)
     steps = chunks.select("*", F.posexplode("points").alias("position", "point")).select(
         *SERIES,
         "received_at",
-        (F.unix_micros("window.start") + micros(RATE_LENGTH)).alias("chunk"),
+        (F.unix_micros("window.start") + micros(windows.length)).alias("chunk"),
         previous["at"].alias("since"),
         point["at"].alias("at"),
         increase(previous["value"], point["value"]).alias("increase"),
     )
-    return rates_of_steps(steps, _CHUNK, RATE_LENGTH, RATE_STEP)
+    return rates_of_steps(steps, windows.length * _WINDOW_LENGTHS_PER_CHUNK, windows)
 
 
-def counter_rates_job(samples: DataFrame, folders: Folders) -> StreamJob:
+def counter_rates_job(
+    samples: DataFrame,
+    folders: Folders,
+    windows: RateWindows = RateWindows(),
+    lateness: timedelta = LATENESS,
+) -> StreamJob:
     """Keep ``counter_rates`` current, and count each node's ignored samples in ``late_samples``."""
     spark, counters = samples.sparkSession, samples.where(is_counter())
     rates = KeyedTable(folders.table(spark, "counter_rates"), _SERIES_WINDOW)
     late_counts = RunningTotals(folders.table(spark, "late_samples"), ["instance"])
-    late = counters.where(~_is_on_time()).select("instance", F.lit(1).alias("n_late"))
+    late = counters.where(~_is_on_time(lateness)).select("instance", F.lit(1).alias("n_late"))
 
     def absorb(chunks: DataFrame, batch_id: int) -> None:
-        rates.upsert(_rates_of_chunks(chunks).drop("received_at"), batch_id)
+        rates.upsert(_rates_of_chunks(chunks, windows).drop("received_at"), batch_id)
 
     writers = [
-        each_batch(_open_chunks(counters), folders, "counter_rates", absorb),
+        each_batch(_open_chunks(counters, windows, lateness), folders, "counter_rates", absorb),
         each_batch(late, folders, "late_samples", late_counts.add),
     ]
     return StreamJob(writers, rates.read)
 
 
-def failure_rate_job(samples: DataFrame, folders: Folders) -> StreamJob:
+def failure_rate_job(
+    samples: DataFrame,
+    folders: Folders,
+    windows: RateWindows = RateWindows(),
+    lateness: timedelta = LATENESS,
+) -> StreamJob:
     """Keep ``failure_panel`` current: the failure metric's rate, summed over all nodes.
 
     Spark cannot feed one updating aggregation into another. The rates of the chunks that may
@@ -114,26 +124,29 @@ def failure_rate_job(samples: DataFrame, folders: Folders) -> StreamJob:
     spark = samples.sparkSession
     panel = KeyedTable(folders.table(spark, "failure_panel"), ["window_end"])
     open_rates = folders.table(spark, "open_failure_rates")
+    open_for = micros(lateness + windows.length * _WINDOW_LENGTHS_PER_CHUNK)
 
     def absorb(chunks: DataFrame, batch_id: int) -> None:
-        changed = stamped(_rates_of_chunks(chunks), batch_id)
+        changed = stamped(_rates_of_chunks(chunks, windows), batch_id)
         rates = checkpoint(latest(open_rates.together_with(changed), _SERIES_WINDOW))
         clock, last_change = rates.agg(F.max(F.unix_micros("received_at")), F.max(BATCH_NO)).first()
-        if batch_id in (0, last_change):
+        if last_change == batch_id or not open_rates.version:
             totals = F.count("*").alias("n_series"), F.sum("rate").alias("rate")
             panel.upsert(rates.groupBy("window_end").agg(*totals), batch_id)
-            is_open = F.unix_micros("window_end") > F.lit(clock) - micros(LATENESS + _CHUNK)
+            is_open = F.unix_micros("window_end") > F.lit(clock) - open_for
             open_rates.replace(rates.where(is_open), batch_id)
 
-    chunks = _open_chunks(samples.where(F.col("metric") == FAILURE_METRIC))
+    chunks = _open_chunks(samples.where(F.col("metric") == FAILURE_METRIC), windows, lateness)
     return StreamJob([each_batch(chunks, folders, "failure_panel", absorb)], panel.read)
 
 
-def memory_usage_job(samples: DataFrame, folders: Folders) -> StreamJob:
+def memory_usage_job(
+    samples: DataFrame, folders: Folders, lateness: timedelta = LATENESS
+) -> StreamJob:
     """Add each reading, with an ``alert`` flag, to ``memory_usage`` once both samples are there."""
     table = folders.table(samples.sparkSession, "memory_usage")
     usage = KeyedTable(table, ["instance", "label_text", "ts"])
-    gauges = _watermarked(samples.where(F.col("metric").isin(*MEMORY_GAUGES)))
+    gauges = _watermarked(samples.where(F.col("metric").isin(*MEMORY_GAUGES)), lateness)
     alert = F.coalesce(F.col("pct") > MEMORY_RED_LINE, F.lit(False))
     readings = panels.memory(gauges).withColumn("alert", alert)
     return StreamJob([each_batch(readings, folders, "memory_usage", usage.upsert)], usage.read)
@@ -146,7 +159,9 @@ def _gaps(spans: DataFrame) -> DataFrame:
     return long_ones.select("instance", "last_seen", "back_at", gap_seconds)
 
 
-def scrape_gaps_job(samples: DataFrame, folders: Folders) -> StreamJob:
+def scrape_gaps_job(
+    samples: DataFrame, folders: Folders, lateness: timedelta = LATENESS
+) -> StreamJob:
     """Find when each node was silent for more than a minute, and when it came back.
 
     No such gap fits within a minute, so a node's samples shrink to its first and last sighting per
@@ -159,7 +174,7 @@ def scrape_gaps_job(samples: DataFrame, folders: Folders) -> StreamJob:
     node = Window.partitionBy("instance")
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
-        horizon = F.max(F.unix_micros("received_at")).over(node) - micros(LATENESS)
+        horizon = F.max(F.unix_micros("received_at")).over(node) - micros(lateness)
         spans = checkpoint(
             still_open.together_with(batch)
             .groupBy("instance", "minute")
@@ -174,7 +189,7 @@ def scrape_gaps_job(samples: DataFrame, folders: Folders) -> StreamJob:
         settled.append(_gaps(spans.where("is_final")), batch_id)
         still_open.replace(spans.where(~F.col("is_final")).drop("is_final"), batch_id)
 
-    sightings = samples.where(_is_on_time()).select(
+    sightings = samples.where(_is_on_time(lateness)).select(
         "instance",
         floor_to(F.unix_micros("ts"), micros(LONGEST_SILENCE)).alias("minute"),
         F.col("ts").alias("first_seen"),

@@ -19,7 +19,7 @@ from foldcensus.operators.components import (
 from foldcensus.operators.families import summary_of_hits
 from foldcensus.operators.hits import classified_hits
 from foldcensus.operators.joins import broadcast_if_small, skew_join
-from foldcensus.operators.rates import windowed_rates
+from foldcensus.operators.rates import RateWindows, windowed_rates
 from foldcensus.queries import families_sql, monitoring, proteins, validation
 from foldcensus.queries.shared_sql import HITS
 from foldcensus.sources.files import list_files, named_datasets
@@ -86,7 +86,7 @@ def test_rates_over_tumbling_windows(spark):
     points = [(0, 10.0), (15, 25.0), (30, 5.0), (45, 20.0), (300, 30.0), (3000, 40.0)]
     rows = [(at(seconds), "x_total", "node", "", value, at(0)) for seconds, value in points]
     samples = spark.createDataFrame(rows, SCHEMAS["metric_samples"])
-    rates = windowed_rates(samples, step=timedelta(minutes=5))
+    rates = windowed_rates(samples, RateWindows(step=timedelta(minutes=5)))
     assert rows_of(rates.select(F.unix_seconds("window_end"), "n_samples", "rate")) == [
         (at(300).timestamp(), 4, 35 / 45)
     ]

@@ -3,6 +3,7 @@
 import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,13 +11,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from foldcensus.operators.rates import RateWindows, is_counter, windowed_rates
 from foldcensus.queries import streams_sql
 from foldcensus.session import SQL_DEFAULTS
 from foldcensus.sinks.statistics import read_statistics
 from foldcensus.sinks.table import Table
 from foldcensus.sources.tables import read_table
 from foldcensus.streaming.catalog import STREAM_JOBS
-from foldcensus.streaming.metrics import scrape_gaps_job
+from foldcensus.streaming.metrics import counter_rates_job, scrape_gaps_job
 from foldcensus.streaming.sources import replay_samples
 from tests.builders import at, logging_tool, read_tree, rows_of, settings
 from tests.comparison import assert_same_rows, run_sql
@@ -108,6 +110,17 @@ def test_rates_forget_closed_windows_and_count_late_samples(
     assert oldest.first()[0] >= facts["clock"] - 602
 
 
+def test_other_windows_and_a_longer_wait_give_the_batch_rates(spark, awkward_tables, folders):
+    windows = RateWindows(length=timedelta(seconds=90), step=timedelta(seconds=30))
+    counters = read_table(spark, awkward_tables, "metric_samples").where(is_counter())
+
+    def patient_job(samples, folders):
+        return counter_rates_job(samples, folders, windows, lateness=timedelta(minutes=30))
+
+    rates = replay_samples(counters, folders, patient_job, min_slices=4)
+    assert_same_rows(rates, windowed_rates(counters, windows))
+
+
 def test_memory_usage_forgets_old_samples(spark, awkward_tables, folders, run_with_a_stop):
     usage = run_with_a_stop("memory_usage", "metric_samples")
     assert_same_rows(usage, run_sql(awkward_tables, streams_sql.STREAM_MEMORY_USAGE))
