@@ -1,4 +1,8 @@
-"""The family of each domain, and how domains combine within proteins."""
+"""The family of each domain, and how domains combine within proteins.
+
+No list here holds hits. It holds either distinct families, which the library's labels bound, or
+the domains of one chain, which are the result itself.
+"""
 
 import math
 

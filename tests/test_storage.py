@@ -44,8 +44,12 @@ def test_a_stopped_write_leaves_the_old_file_and_no_draft(tmp_path):
     assert read_tree(tmp_path) == {"new/file.gz": "old"}
 
 
-def test_a_remote_store_is_addressed_by_literal_keys(tmp_path, monkeypatch):
+@pytest.mark.parametrize("is_object_store", [False, True])
+def test_a_remote_store_is_addressed_by_literal_keys(tmp_path, monkeypatch, is_object_store):
     store = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
+    if is_object_store:
+        monkeypatch.setattr(filesystem, "_OBJECT_STORES", (store.type_name,))
+        store.create_dir("bucket/sub")
     monkeypatch.setitem(filesystem._connections, "s3://bucket/", (store, "bucket"))
     filesystem.write_bytes("s3a://bucket/sub/a b+%20?#.txt", b"text")
     assert read_tree(tmp_path) == {"bucket/sub/a b+%20?#.txt": "text"}
