@@ -48,11 +48,19 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.astype(np.float64).reshape(-1, DIMENSIONS)
 
 
+def raw_vectors(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The usable embeddings of ``rows``, as they are stored."""
+    return as_matrix(rows["embedding"])
+
+
+def to_unit_length(vectors: np.ndarray) -> np.ndarray:
+    """Each row scaled to length 1."""
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def unit_vectors(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     """The usable embeddings of ``rows``, scaled to length 1."""
-    matrix = as_matrix(rows["embedding"])
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix
+    return to_unit_length(raw_vectors(rows))
 
 
 def vector_frame(spark: SparkSession, column: str, matrix: np.ndarray, **others) -> DataFrame:

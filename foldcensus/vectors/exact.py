@@ -10,7 +10,13 @@ from pyspark.sql.types import StructType
 
 from foldcensus.conventions import UNLABELLED_FAMILY
 from foldcensus.operators.joins import compare_tiles, splits_for, tiles
-from foldcensus.vectors.embeddings import DIMENSIONS, row_slices, unit_vectors, usable
+from foldcensus.vectors.embeddings import (
+    DIMENSIONS,
+    raw_vectors,
+    row_slices,
+    to_unit_length,
+    usable,
+)
 
 MIN_SCORE = 0.7
 MAX_BROADCAST_ENTRIES = 200_000
@@ -23,13 +29,16 @@ _MATCH_COLUMNS = "rank int, target_id string, cath string, score double"
 def exact_cosines(
     queries: np.ndarray, targets: np.ndarray, rows: np.ndarray, columns: np.ndarray
 ) -> np.ndarray:
-    """The cosines of chosen pairs. Unlike in a matrix product, equal pairs give equal bits."""
-    return np.concatenate(
-        [
-            (queries[rows[part]] * targets[columns[part]]).sum(axis=1)
-            for part in row_slices(len(rows), 16 * DIMENSIONS)
-        ]
-    )
+    """The cosines of chosen pairs, in a form that keeps ties.
+
+    A matrix product, or scaling the vectors first, would let rounding decide between equal scores.
+    """
+    products = [
+        (queries[rows[part]] * targets[columns[part]]).sum(axis=1)
+        for part in row_slices(len(rows), 16 * DIMENSIONS)
+    ]
+    query_squares, target_squares = ((side**2).sum(axis=1) for side in (queries, targets))
+    return np.concatenate(products) / np.sqrt(query_squares[rows] * target_squares[columns])
 
 
 def shortlist(
@@ -44,9 +53,9 @@ def shortlist(
     With ``groups``, a query and a target of the same group are no pair.
     """
     found = [np.empty(0, np.int64)]
-    rough_targets = targets.astype(np.float32).T
+    rough_targets = to_unit_length(targets).astype(np.float32).T
     for part in row_slices(len(queries), len(targets)):
-        scores = queries[part].astype(np.float32) @ rough_targets
+        scores = to_unit_length(queries[part]).astype(np.float32) @ rough_targets
         if groups is not None:
             scores[np.equal.outer(groups[0][part], groups[1])] = -np.inf
         bar = np.full(len(scores), min_score, np.float32)
@@ -65,7 +74,7 @@ def top_matches(
     min_score: float = -2.0,
     groups: tuple[np.ndarray, np.ndarray] | None = None,
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column, score and rank of each unit query's best targets; earlier targets win ties."""
+    """Row, column, score and rank of each query's best targets; earlier targets win ties."""
     rows, columns = shortlist(queries, targets, k, min_score, groups)
     scores = exact_cosines(queries, targets, rows, columns)
     order = np.lexsort((-scores, rows))
@@ -77,7 +86,7 @@ def top_matches(
 
 def _prepared(entries: pa.Table) -> tuple[pa.Table, np.ndarray]:
     ordered = entries.sort_by("target_id")
-    return ordered.select(["target_id", "cath"]), unit_vectors(ordered)
+    return ordered.select(["target_id", "cath"]), raw_vectors(ordered)
 
 
 def _matched(
@@ -89,7 +98,7 @@ def _matched(
 ) -> pa.Table:
     """The ``kept`` columns of each domain beside its matches, or once beside nulls."""
     labels, targets = library
-    rows, columns, scores, ranks = top_matches(unit_vectors(domains), targets, k, min_score)
+    rows, columns, scores, ranks = top_matches(raw_vectors(domains), targets, k, min_score)
     unmatched = np.setdiff1d(np.arange(domains.num_rows), rows)
     found = labels.take(columns).combine_chunks()
     result = domains.select(kept).take(np.concatenate([rows, unmatched]))

@@ -17,7 +17,7 @@ from foldcensus.vectors.cells import (
     probes_needed,
     with_cells,
 )
-from foldcensus.vectors.embeddings import as_matrix, seed_sample, unit_vectors, usable, vector_frame
+from foldcensus.vectors.embeddings import as_matrix, raw_vectors, seed_sample, usable, vector_frame
 from foldcensus.vectors.exact import MAX_BROADCAST_ENTRIES, MIN_SCORE, top_matches
 
 _RESULT_SCHEMA = "domain_id bigint, target_id string, score double, n_compared bigint"
@@ -25,7 +25,7 @@ _RESULT_SCHEMA = "domain_id bigint, target_id string, score double, n_compared b
 
 def _search_tile(domains: pa.Table, entries: pa.Table) -> pa.Table:
     entries = entries.sort_by("target_id")
-    rows, columns, scores, _ = top_matches(unit_vectors(domains), unit_vectors(entries))
+    rows, columns, scores, _ = top_matches(raw_vectors(domains), raw_vectors(entries))
     return pa.table(
         {
             "domain_id": domains["domain_id"].take(rows),
@@ -97,13 +97,13 @@ class LibraryIndex:
         entries = self._entries.toArrow().sort_by(order)
         starts = np.searchsorted(entries["cell"].to_numpy(), np.arange(len(self._centres) + 1))
         shared = domains.sparkSession.sparkContext.broadcast(
-            (self._centres, starts, entries["target_id"].combine_chunks(), unit_vectors(entries))
+            (self._centres, starts, entries["target_id"].combine_chunks(), raw_vectors(entries))
         )
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             centres, starts, target_ids, targets = shared.value
             for batch in batches:
-                queries = unit_vectors(batch)
+                queries = raw_vectors(batch)
                 cells = nearest_cells(queries, centres, n_probes)
                 best, choice = np.full(len(queries), -np.inf), np.full(len(queries), -1)
                 for cell in np.unique(cells):

@@ -19,7 +19,7 @@ from foldcensus.vectors.cells import (
     shared_codes,
     with_cells,
 )
-from foldcensus.vectors.embeddings import row_slices, seed_sample, unit_vectors, usable
+from foldcensus.vectors.embeddings import raw_vectors, row_slices, seed_sample, unit_vectors, usable
 from foldcensus.vectors.exact import Library, top_matches
 
 COUNTERPART_SCORE = 0.8
@@ -47,7 +47,7 @@ def _first_copies(placed: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _counterparts_in_tile(queries: pa.Table, targets: pa.Table) -> pa.Table:
     targets = targets.sort_by("domain_id")
     groups = shared_codes(queries["organism"], targets["organism"])
-    vectors = unit_vectors(queries), unit_vectors(targets)
+    vectors = raw_vectors(queries), raw_vectors(targets)
     rows, columns, scores, _ = top_matches(*vectors, groups=groups)
     return pa.table(
         {

@@ -61,6 +61,18 @@ def test_a_library_too_large_to_broadcast_gives_the_same_matches(spark, awkward_
     assert_same_rows(large.best_matches(domains), small.best_matches(domains))
 
 
+def test_different_entries_with_equal_cosines_go_by_their_id(spark):
+    # The domain is constant on each half, so shuffling an entry within the halves keeps its score.
+    random = np.random.default_rng(2)
+    halves = random.integers(20, 40, (2, 32)) / 32
+    vectors = [random.permuted(halves, axis=1).ravel() for _ in range(40)]
+    entries = as_domains(spark, vectors).selectExpr(
+        "format_string('t%02d', domain_id) AS target_id", "organism AS cath", "embedding"
+    )
+    matches = Library(entries).search(as_domains(spark, [np.repeat([0.75, 1.25], 32)]))
+    assert rows_of(matches, "rank", "target_id") == [(n + 1, f"t{n:02}") for n in range(5)]
+
+
 def test_an_empty_library_matches_nothing(spark, awkward_tables, folders):
     domains = read_table(spark, awkward_tables, "domain_vectors")
     entries = read_table(spark, awkward_tables, "domain_library").limit(0)
