@@ -17,7 +17,7 @@ from foldcensus.conventions import PROTEIN
 from foldcensus.functions.names import protein_of
 from foldcensus.functions.numbers import finite
 from foldcensus.operators.joins import skew_join
-from foldcensus.runtime import checkpoint, materialize
+from foldcensus.runtime import checkpoint, materialize, parallelism
 
 STRONG_TM_SCORE = 0.7
 MAX_EDGES_IN_ONE_TASK = 1_000_000
@@ -35,13 +35,29 @@ def smallest_reachable(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray
     return root
 
 
-def _finish_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if parts := list(batches):
-        ends = pa.concat_arrays([part[name] for name in ("node", "component") for part in parts])
-        nodes = pc.unique(ends).sort()
-        roots = smallest_reachable(*np.split(pc.index_in(ends, nodes).to_numpy(), 2), len(nodes))
-        labels = pa.record_batch({"node": nodes, "component": nodes.take(roots)})
-        yield labels.filter(pa.array(roots != np.arange(len(nodes))))
+def _stars(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Edges from each node straight to the smallest node that these edges connect it to."""
+    ends = pa.concat_arrays([part[name] for name in ("node", "component") for part in parts])
+    nodes = pc.unique(ends).sort()
+    roots = smallest_reachable(*np.split(pc.index_in(ends, nodes).to_numpy(), 2), len(nodes))
+    labels = pa.record_batch({"node": nodes, "component": nodes.take(roots)})
+    return labels.filter(pa.array(roots != np.arange(len(nodes))))
+
+
+def _contracted(edges: DataFrame, edges_at_once: int) -> DataFrame:
+    """Replace the edges of each partition, about ``edges_at_once`` at a time, by their stars."""
+
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) > edges_at_once:
+                yield _stars(held)
+                held = []
+        if held:
+            yield _stars(held)
+
+    return edges.mapInArrow(contract, edges.schema)
 
 
 def _pointing_down(edges: DataFrame, a: str, b: str) -> DataFrame:
@@ -80,15 +96,18 @@ def connected_components(
 ) -> DataFrame:
     """For a two-column edge list: each ``node`` with its ``component``, the smallest node in it.
 
-    Those smallest nodes have no row themselves. Once a count shows that few edges are left, one
-    task finishes them, which saves the remaining shuffles.
+    Those smallest nodes have no row themselves. Tasks first contract ranges of neighbouring
+    nodes on their own, which settles most of a dense graph. Once a count shows that few edges are
+    left, one task joins them up, which saves the remaining shuffles.
     """
     edges = materialize(_pointing_down(edges, *edges.columns))
+    in_ranges = edges.repartitionByRange(parallelism(edges.sparkSession), "node", "component")
+    edges = materialize(_contracted(in_ranges, MAX_EDGES_IN_ONE_TASK))
     while edges.count() > max_edges_in_one_task:
         if _is_settled(edges):
             return edges
         edges = materialize(_small_star(_large_star(edges)))
-    return edges.repartition(1).mapInArrow(_finish_in_task, edges.schema)
+    return _contracted(edges.repartition(1), max_edges_in_one_task)
 
 
 def with_groups(members: DataFrame, components: DataFrame, name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from foldcensus.filesystem import entries, exists, qualified, read_bytes, write_bytes
+from foldcensus.filesystem import Retry, entries, exists, qualified, read_bytes, write_bytes
 from foldcensus.operators.joins import skew_join
 
 
@@ -45,7 +45,7 @@ class Table:
 
     def read_newest(self) -> DataFrame:
         """The rows of the most recent write."""
-        return self._read(self._older_and_newest(1)[1])
+        return self._read(self._newest_folders(1))
 
     def together_with(self, rows: DataFrame) -> DataFrame:
         """``rows`` plus the current rows, if the table exists."""
@@ -59,12 +59,12 @@ class Table:
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
         """Make ``rows`` the whole table, and return the table."""
-        self._write(rows, [], batch_id)
+        self._write(rows, self._state()["folders"], batch_id)
         return self.read()
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add ``rows``."""
-        self._write(rows, self._state()["folders"], batch_id)
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
+        """Add ``rows``, and return their stored copy."""
+        return self._read(self._write(rows, [], batch_id))
 
     def merge(self, rows: DataFrame, replaced: DataFrame) -> DataFrame:
         """Drop the stored rows that match a row of ``replaced``, add ``rows``, return the table.
@@ -77,15 +77,15 @@ class Table:
             return self.replace(rows)
         named = replaced.select(*self._partition_by).distinct().collect()
         touched = {tuple(map(str, values)) for values in named}
-        stored = self._read([name for name in folders if _partition_of(name) in touched])
-        merged = rows.unionByName(stored.join(replaced, replaced.columns, "left_anti"))
-        self._write(merged, [name for name in folders if _partition_of(name) not in touched])
+        rewritten = [name for name in folders if _partition_of(name) in touched]
+        kept = self._read(rewritten).join(replaced, replaced.columns, "left_anti")
+        self._write(rows.unionByName(kept), rewritten)
         return self.read()
 
     def compact(self, n_writes: int, shrink: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the last ``n_writes`` by one, with what ``shrink`` leaves of their rows."""
-        older, newest = self._older_and_newest(n_writes)
-        self._write(shrink(self._read(newest)), older)
+        newest = self._newest_folders(n_writes)
+        self._write(shrink(self._read(newest)), newest)
 
     def unused_folders(self) -> list[str]:
         """The data folders that no current row lies in, for a retention policy to remove."""
@@ -98,20 +98,19 @@ class Table:
             return {"version": 0, "batch_id": -1, "folders": []}
         return json.loads(read_bytes(self._pointer))
 
-    def _older_and_newest(self, n_writes: int) -> tuple[list[str], list[str]]:
+    def _newest_folders(self, n_writes: int) -> list[str]:
         folders = self._state()["folders"]
         newest = list(dict.fromkeys(map(_write_of, folders)))[-n_writes:]
-        n_older = sum(_write_of(name) not in newest for name in folders)
-        return folders[:n_older], folders[n_older:]
+        return [name for name in folders if _write_of(name) in newest]
 
     def _read(self, folders: list[str]) -> DataFrame:
         schema = StructType.fromJson(json.loads(read_bytes(self._pointer))["schema"])
         reader = self._spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*(f"{self._data}/{name}" for name in folders)).select(*schema.names)
 
-    def _write(self, rows: DataFrame, kept: list[str], batch_id: int | None = None) -> None:
-        state = self._state()
-        written = [f"write={state['version'] + 1}-{uuid.uuid4().hex[:12]}"]
+    def _write(self, rows: DataFrame, dropped: list[str], batch_id: int | None = None) -> list[str]:
+        """Put ``rows`` in the place of the ``dropped`` folders, and return their own folders."""
+        written = [f"write={self.version + 1}-{uuid.uuid4().hex[:12]}"]
         if self._partition_by:
             rows = rows.hint("rebalance", *self._partition_by)
         # A replayed batch is still computed, because a stream saves its state while that happens.
@@ -123,14 +122,16 @@ class Table:
                 for entry in entries(f"{self._data}/{name}")
                 if entry.is_folder and "=" in entry.name
             ]
+        state, superseded = self._state(), set(dropped)
         if batch_id is None or batch_id > state["batch_id"]:
             state = {
                 "version": state["version"] + 1,
                 "batch_id": state["batch_id"] if batch_id is None else batch_id,
-                "folders": kept + written,
+                "folders": [name for name in state["folders"] if name not in superseded] + written,
                 "schema": rows.schema.jsonValue(),
             }
-            write_bytes(self._pointer, json.dumps(state).encode())
+            Retry().call(write_bytes, self._pointer, json.dumps(state).encode())
+        return written
 
 
 def _write_of(folder: str) -> str:

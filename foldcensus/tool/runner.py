@@ -162,9 +162,10 @@ def run_tool(
     that runs them. They are spread by number, since the tool's cost is per file and not per byte.
     A ``batch_id`` that the log already holds is not run again.
     """
-    if batch_id is None or not log.holds(batch_id):
-        tasks = task_count(files.count(), partitions, parallelism(files.sparkSession))
-        content = [F.col("content").cast("binary")] if "content" in files.columns else []
-        spread = files.select(*FILE, *content).repartition(tasks, "path")
-        log.append(map_rows(spread, partial(_calls_of_partition, tool), _CALL_SCHEMA), batch_id)
-    return ToolRun(log.read_newest())
+    if batch_id is not None and log.holds(batch_id):
+        return ToolRun(log.read_newest())
+    tasks = task_count(files.count(), partitions, parallelism(files.sparkSession))
+    content = [F.col("content").cast("binary")] if "content" in files.columns else []
+    spread = files.select(*FILE, *content).repartition(tasks, "path")
+    calls = map_rows(spread, partial(_calls_of_partition, tool), _CALL_SCHEMA)
+    return ToolRun(log.append(calls, batch_id))

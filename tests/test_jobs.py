@@ -179,6 +179,15 @@ def test_a_trial_takes_100_files_and_leaves_the_real_folders_alone(run_command,
     assert run_command("annotate --tool false --retries 1 --trial") == 1
 
 
+def test_one_dataset_of_the_tables_from_the_command_line(run_command, awkward_tables, tmp_path):
+    options = f"alpha --data {awkward_tables} --tool stand-in"
+    assert run_command(f"process {options}") == 0
+    assert run_command(f"annotate {options}") == 0
+    assert run_command(f"validate {options}") == 1
+    assert os.listdir(tmp_path / "outputs") == ["alpha"]
+    assert len(read_tree(tmp_path / "reports")) == 3
+
+
 def test_a_query_from_the_command_line(spark, run_command, sample_tables, tmp_path):
     assert run_command(f"query family_summary --data {sample_tables} --save {tmp_path}/rows") == 0
     assert spark.read.parquet(f"{tmp_path}/rows").columns == ["organism", "cath_code", "count"]
