@@ -23,14 +23,21 @@ from foldcensus.tool.runner import DEFAULT_PARTITIONS, ToolRun, run_tool
 
 
 def load_dataset_archives(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Unpack downloaded archives into each dataset's input folder; one row per stored file."""
+    """Extract the gzipped structures in downloaded tars, so that they can be annotated.
+
+    Returns one row per stored file, with its size, its checksum and the archive that it came from.
+    Where names clash the newest archive wins. Damaged downloads are recorded and passed over.
+    """
     archives = read_table(spark, data_dir, "source_archives")
     objects = load_archives(archives, Folders.of_run(spark, out))
     return objects.select("organism", "object_key", "archive_id", "n_bytes", "content_md5")
 
 
 def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the damaged archives and members without loading any, to know what to fetch again."""
+    """Find the downloads and members that are damaged, without loading anything.
+
+    Each row gives a reason, so that the right archives can be fetched again.
+    """
     members = read_members(read_table(spark, data_dir, "source_archives"))
     rejects = members.where(F.col("reject_reason").isNotNull())
     return rejects.select(*MEMBER, "member_name", "reject_reason")
@@ -39,7 +46,11 @@ def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def annotate_dataset(
     spark: SparkSession, data_dir: str, out: str | None = None, tool: Tool = STAND_IN
 ) -> DataFrame:
-    """Search every configured dataset and publish its files, summary and statistics."""
+    """The main job: search all configured datasets and publish everything that is found.
+
+    Writes each protein's files, each dataset's family summary, the shared statistics and the
+    failure metric. Returns one row of totals per configured dataset, even one without files.
+    """
     folders, configs = Folders.of_run(spark, out), read_table(spark, data_dir, "dataset_configs")
     start_statistics(read_table(spark, data_dir, "prior_stats"), folders.summaries)
     [partitions] = configs.agg(F.sum(F.coalesce("n_partitions", F.lit(DEFAULT_PARTITIONS)))).first()
@@ -50,7 +61,11 @@ def annotate_dataset(
 def annotate_dataset_trial(
     spark: SparkSession, data_dir: str, out: str | None = None, tool: Tool = STAND_IN
 ) -> DataFrame:
-    """Try the whole annotation on the first 100 files, in folders of its own; one row per file."""
+    """Rehearse the main job on the 100 files with the smallest paths.
+
+    A wrong tool or library shows up in minutes, and no real output is touched. Returns each file's
+    status, number of hits and mean confidence.
+    """
     files = bucket_inputs(read_table(spark, data_dir, "structure_files"))
     annotation = annotate(files, files, Folders.of_run(spark, out), tool, trial=True)
     return annotation.files.select("path", "organism", "status", "n_hits", "mean_plddt")
@@ -59,7 +74,10 @@ def annotate_dataset_trial(
 def resume_annotation(
     spark: SparkSession, data_dir: str, out: str | None = None, tool: Tool = STAND_IN
 ) -> DataFrame:
-    """Continue a stopped run, searching only unfinished or changed inputs; one row per input."""
+    """Pick up an interrupted run without spending tool time on work that is already published.
+
+    Returns every input as ``skipped``, ``ok`` (with its number of hits) or ``failed``.
+    """
     configs = read_table(spark, data_dir, "dataset_configs")
     files = configured_inputs(read_table(spark, data_dir, "structure_files"), configs)
     objects = objects_in_buckets(read_table(spark, data_dir, "bucket_objects"), configs)
@@ -70,7 +88,11 @@ def resume_annotation(
 def load_annotate_validate(
     spark: SparkSession, data_dir: str, out: str | None = None, tool: Tool = STAND_IN
 ) -> DataFrame:
-    """Take datasets from their archives to published reports and a completeness verdict."""
+    """Extract, annotate and check new datasets in one go.
+
+    Returns one row per dataset, with its totals and a verdict that is based on the files as
+    written.
+    """
     archives = read_table(spark, data_dir, "source_archives")
     return process_archives(archives, Folders.of_run(spark, out), tool)
 
@@ -83,7 +105,10 @@ def _run_on_all_files(spark: SparkSession, data_dir: str, folders: Folders, tool
 def run_tool_batches(
     spark: SparkSession, data_dir: str, out: str | None = None, tool: Tool = STAND_IN
 ) -> DataFrame:
-    """Run the tool in small batches and save its hits and segments as tables; one row per hit."""
+    """Search all structures and keep the tool's output as tables, publishing no files.
+
+    Returns one row per hit. Use it to try a tool, or to analyse hits without per-protein reports.
+    """
     folders = Folders.of_run(spark, out)
     run = _run_on_all_files(spark, data_dir, folders, tool)
     segments = whole_rows(run.segment_lines, SEGMENT_COLUMNS)
@@ -99,7 +124,11 @@ def run_tool_batches(
 def isolate_tool_failures(
     spark: SparkSession, data_dir: str, out: str | None = None, tool: Tool = STAND_IN
 ) -> DataFrame:
-    """Run the tool, retrying the files of a failed batch alone; one outcome per file."""
+    """Search all structures and tell, for each, whether the tool could handle it.
+
+    A row names the file's batch and how many calls it was part of. Files that fail even on their
+    own are also saved, with their exit code and the end of the tool's log.
+    """
     folders = Folders.of_run(spark, out)
     run = _run_on_all_files(spark, data_dir, folders, tool)
     folders.table(spark, "failed_files").replace(run.failures())

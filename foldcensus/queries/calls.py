@@ -25,21 +25,32 @@ def _calls_to_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_search_output(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Read the successful calls' search files, whatever their columns, into a table of hits."""
+    """Turn the search text of successful calls into typed hit rows.
+
+    Cells are found by header name, because versions of the tool order their columns differently.
+    Unknown columns are saved as text, and lines that do not fit their header are saved apart.
+    """
     lines = calls.output_lines(_calls_to_parse(spark, data_dir), "search")
     hits = hit_tables.store_parsed_lines(lines, "search", Folders.of_run(spark, out))
     return hits.select("call_id", "line_no", "organism", *SEARCH_COLUMNS)
 
 
 def parse_segment_output(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Read the successful calls' segmentation files into a table, keeping protein names as text."""
+    """Turn the segmentation text of successful calls into typed rows.
+
+    Works like :func:`parse_search_output`. An id such as ``007`` or ``NA`` is never converted.
+    """
     lines = calls.output_lines(_calls(spark, data_dir), "segment")
     segments = hit_tables.store_parsed_lines(lines, "segment", Folders.of_run(spark, out))
     return segments.select("call_id", "line_no", "organism", *SEGMENT_COLUMNS)
 
 
 def split_protein_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Split batch output into one search and one segment file per protein, and store them."""
+    """Publish each protein's own share of the search and segment output of its batch.
+
+    Researchers fetch results by protein id, not by batch. Only a protein's newest successful call
+    counts. Returns each file's name and text.
+    """
     log = _calls_to_parse(spark, data_dir)
     searched = calls.searched_proteins(_calls(spark, data_dir))
     search, segment = (
@@ -51,14 +62,21 @@ def split_protein_files(spark: SparkSession, data_dir: str, out: str | None = No
 
 
 def publish_tool_results(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Turn recorded batch output into per-protein files, family summaries and statistics."""
+    """Publish a run from its call log, without starting the tool again.
+
+    Writes the same files as a full annotation, and returns one row of totals per dataset.
+    """
     folders = Folders.of_run(spark, out)
     start_statistics(read_table(spark, data_dir, "prior_stats"), folders.summaries)
     return publish_calls(_calls_to_parse(spark, data_dir), folders)
 
 
 def merge_rerun_hits(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Merge a new run into the stored hits, replacing those of every protein searched again."""
+    """Update the stored hit table with a run that covered only some proteins.
+
+    A protein that was searched again keeps none of its old hits, even if it has no new ones.
+    Returns the whole table; only new rows have a ``call_id``.
+    """
     hits = read_table(spark, data_dir, "search_hits")
     table = hit_tables.start_hit_table(hits, Folders.of_run(spark, out))
     merged = hit_tables.merge_rerun(table, _calls(spark, data_dir))
@@ -66,28 +84,44 @@ def merge_rerun_hits(spark: SparkSession, data_dir: str, out: str | None = None)
 
 
 def refresh_family_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Bring the family summaries up to date after a partial rerun, and show what changed."""
+    """Rewrite the family summaries for a run that covered only some proteins.
+
+    Returns each family's count before and after, with the hits that went and came, so that the
+    effect of the rerun can be checked.
+    """
     hits = read_table(spark, data_dir, "search_hits")
     return hit_tables.refresh_summaries(hits, _calls(spark, data_dir), Folders.of_run(spark, out))
 
 
 def file_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell which files succeeded, which used up their retries, and which a stop left unfinished."""
+    """Sum up the call log by file: ``ok``, ``failed`` after all retries, or ``unfinished``.
+
+    Unfinished files are worth submitting again, while failed ones need a look first.
+    """
     return calls.outcomes_by_file(_calls(spark, data_dir))
 
 
 def failure_counts(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Count the files that each worker gave up, and publish the count as its metric file."""
+    """Publish, as one metric file per worker, how many files that worker gave up.
+
+    Also returns its batches and failed batches. A worker that stands out is likely the problem.
+    """
     counts = checkpoint(calls.failures_by_worker(_calls(spark, data_dir)))
     write_worker_metrics(counts, Folders.of_run(spark, out).metrics)
     return counts
 
 
 def worker_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each worker's finished files and the time lost to failed calls, hour by hour."""
+    """Measure per worker and hour the files completed and the seconds spent on calls that failed.
+
+    Slow or unhealthy workers show as few files or much wasted time.
+    """
     return calls.hourly_throughput(_calls(spark, data_dir))
 
 
 def retry_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how many files each retry rescues and at what cost, to choose the number of retries."""
+    """Measure how many files each attempt completes, and at what cost in tool time.
+
+    A late attempt that rescues next to nothing is a reason to lower the number of retries.
+    """
     return calls.yield_by_attempt(_calls(spark, data_dir))

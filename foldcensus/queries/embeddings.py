@@ -33,7 +33,11 @@ def library_search_top_k(
     k: int = 5,
     min_score: float = MIN_SCORE,
 ) -> DataFrame:
-    """Match every domain to its closest library entries, and save the matches as hits."""
+    """Find the ``k`` library entries most like each domain, by exact cosine of their embeddings.
+
+    Matches below ``min_score`` are left out. They are saved in the form of hits, so the reports can
+    be built from them.
+    """
     domains, library = _domains(spark, data_dir), _library(spark, data_dir)
     folders = Folders.of_run(spark, out)
     hits = embedding_search.store_matches(domains, library, folders, k, min_score)
@@ -41,7 +45,10 @@ def library_search_top_k(
 
 
 def search_and_summarize(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Annotate datasets from embeddings alone, and publish their summaries and statistics."""
+    """Produce family summaries and statistics with the embedding search in place of the tool.
+
+    Each domain's best match counts as its one hit. Returns one row of totals per dataset.
+    """
     domains, library = _domains(spark, data_dir), _library(spark, data_dir)
     totals = embedding_search.annotate_embeddings(domains, library, Folders.of_run(spark, out))
     counts = ("n_domains", "n_hits", "n_proteins", "n_families")
@@ -49,7 +56,10 @@ def search_and_summarize(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def search_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often the embedding search gives a domain the family that the tool gave it."""
+    """Tally per dataset where the embedding search and the tool agree, differ or stand alone.
+
+    It tells how far the cheap search can be trusted in place of the costly one.
+    """
     hits = read_table(spark, data_dir, "search_hits")
     return embedding_search.agreement(_domains(spark, data_dir), _library(spark, data_dir), hits)
 
@@ -57,7 +67,11 @@ def search_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_library_search(
     spark: SparkSession, data_dir: str, out: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Find nearly every domain's closest library entry by a saved index, and report the cost."""
+    """Propose each domain's best library entry after looking at a small part of the library.
+
+    The index is saved and reused while the library stays the same. The share of pairs that were
+    compared is saved as ``search_effort``.
+    """
     folders, library = Folders.of_run(spark, out), read_table(spark, data_dir, "domain_library")
     index = LibraryIndex.of(library, folders.table(spark, "library_index"), seed)
     matches = checkpoint(index.search(_domains(spark, data_dir), seed=seed))
@@ -67,20 +81,31 @@ def approx_library_search(
 
 
 def novel_domain_clusters(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Group the domains that match nothing in the library into candidate new families."""
+    """Look for folds that the library lacks, by clustering the domains that match none of it.
+
+    A large cluster, above all one that spans datasets, is a candidate for a new family.
+    """
     domains, library = _domains(spark, data_dir), _library(spark, data_dir)
     return neighbours.novel_clusters(spread(domains), library, seed)
 
 
 def cross_dataset_best_matches(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Find each domain's closest counterpart in any other dataset."""
+    """Propose for each domain the most similar domain of another dataset.
+
+    Such pairs hint at related proteins across organisms. The search is approximate, but every score
+    is the true cosine of its pair.
+    """
     return neighbours.closest_counterparts(_domains(spark, data_dir), seed=seed)
 
 
 def cluster_domain_vectors(
     spark: SparkSession, data_dir: str, out: str | None = None, n_clusters: int = 32, seed: int = 0
 ) -> DataFrame:
-    """Split all domains into regions of similar shape, and save the centres of the regions."""
+    """Partition the embeddings by k-means, as a coarse map for browsing them.
+
+    Returns each domain's cluster and its distance from the centre. The centres are saved as
+    ``cluster_centres``.
+    """
     domains = for_many_passes(usable(_domains(spark, data_dir)).select("domain_id", "embedding"))
     clustering = fit_clusters(domains, n_clusters, seed)
     numbers = np.arange(len(clustering.centres), dtype=np.int32)

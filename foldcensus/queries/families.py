@@ -15,7 +15,10 @@ def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def family_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Count each family's hits in each dataset, and publish one summary file per dataset."""
+    """Publish ``{organism}_cath_summary.csv``, the number of valid hits in each family.
+
+    A configured dataset without hits gets a file with only the header. Returns the files' rows.
+    """
     hits = valid_hits(read_table(spark, data_dir, "search_hits"))
     summary = checkpoint(families.summary_of_hits(hits))
     datasets = read_table(spark, data_dir, "dataset_configs")
@@ -24,58 +27,93 @@ def family_summary(spark: SparkSession, data_dir: str, out: str | None = None) -
 
 
 def top_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten most frequent families of each dataset."""
+    """Rank each dataset's families by hits and keep the first ten.
+
+    The cumulative share tells how far a few folds dominate the dataset.
+    """
     return families.most_frequent(families.summary_of_hits(_classified(spark, data_dir)))
 
 
 def family_hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll family counts up the levels of the code: class, architecture, topology, superfamily."""
+    """Count hits and proteins under every prefix of the family code, such as ``3`` and ``3.40``.
+
+    The four levels are class, architecture, topology and superfamily, from coarse to fine.
+    """
     return families.hierarchy_rollup(_classified(spark, data_dir))
 
 
 def family_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe how widespread each family is and how confidently it is predicted."""
+    """Give each family one row: its reach over proteins and datasets, and its usual confidence.
+
+    ``is_core`` marks the families that every dataset has.
+    """
     return families.family_profiles(_classified(spark, data_dir))
 
 
 def library_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stored hits whose library entry has changed, to decide whether a rerun is needed."""
+    """Compare the families recorded in hits with the library as it is today.
+
+    Rows are entries that were ``dropped``, ``unlabelled`` or ``relabelled``, with the hits and
+    proteins affected. Many of those are a reason to search again.
+    """
     library = read_table(spark, data_dir, "domain_library")
     return families.label_drift(_classified(spark, data_dir), library)
 
 
 def approx_family_reach(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Estimate how many proteins carry each family, from saved, mergeable daily sketches."""
+    """Estimate each family's distinct proteins from sketches that are saved per day.
+
+    Sketches of later days can be added without reading the old hits again.
+    """
     table = Folders.of_run(spark, out).table(spark, "daily_family_sketches")
     sketches = table.replace(families.daily_reach_sketches(_classified(spark, data_dir)))
     return families.reach_from_sketches(sketches)
 
 
 def family_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which families are over- or under-represented in a dataset, against all the others."""
+    """Compare each family's share of a dataset's proteins with its share everywhere else.
+
+    A ``fold`` above 1 means that the family is typical of the dataset, and 0 that it is absent.
+    """
     return comparisons.enrichment(_classified(spark, data_dir))
 
 
 def organism_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare every two datasets by their repertoires of families."""
+    """Score how alike each pair of datasets is in its families.
+
+    ``jaccard`` looks only at which families occur, and ``cosine`` also at how often.
+    """
     return comparisons.similarity(families.summary_of_hits(_classified(spark, data_dir)))
 
 
 def best_hit_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each domain the family of its best hit, and show where its hits disagree."""
+    """Reduce each domain's hits to the one with the best scores.
+
+    ``n_families`` above 1 warns that its other hits name another family.
+    """
     return domains.best_hits(_classified(spark, data_dir))
 
 
 def domain_architectures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each dataset's proteins by their sequence of families along the chain."""
+    """Spell each protein as its families in chain order, and count the spellings.
+
+    This shows which multi-domain arrangements recur within a dataset.
+    """
     return domains.architectures(_classified(spark, data_dir))
 
 
 def family_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count how often two families occur on different domains of the same protein."""
+    """Find the families that lie side by side in proteins.
+
+    A pair counts once per protein, and only on two different domains, since rival hits on one
+    domain are alternatives and not neighbours.
+    """
     return domains.cooccurrence(_classified(spark, data_dir))
 
 
 def resolve_ambiguous_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate family abundance with each domain counted once, sharing out the ambiguous ones."""
+    """Count domains, not hits, per family, splitting a domain between the families it may be.
+
+    The split follows how common those families are in the dataset, refined over ten iterations.
+    """
     return domains.shared_abundance(_classified(spark, data_dir))

@@ -13,7 +13,7 @@ from foldcensus.vectors.embeddings import usable
 
 
 def learn_domain_class(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Learn structural classes from embeddings, and predict them also for domains without a hit.
+    """Train a classifier on matched domains, to give those without a hit a structural class too.
 
     The model is saved as ``class_model``, and its accuracy on held-out rows as ``class_accuracy``.
     """
@@ -28,9 +28,9 @@ def learn_domain_class(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def learn_tool_runtime(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Predict the tool's run time from a protein's length, to size batches before a run.
+    """Fit the tool's seconds per protein to chain length, so that a run's cost can be planned.
 
-    The model is saved as ``runtime_model`` and its error on held-out rows as ``runtime_errors``.
+    The model is saved as ``runtime_model``, and its error on held-out rows as ``runtime_errors``.
     """
     folders = Folders.of_run(spark, out)
     examples = checkpoint(runtime_examples(read_table(spark, data_dir, "segment_rows")))
@@ -42,7 +42,11 @@ def learn_tool_runtime(spark: SparkSession, data_dir: str, out: str | None = Non
 
 
 def project_domain_vectors(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Map all embeddings to two dimensions, so that datasets can be compared in one picture."""
+    """Place every domain on the first two principal components of all embeddings.
+
+    All datasets share the axes, so they can be plotted together. The axes are saved as
+    ``projection``.
+    """
     domains = usable(read_table(spark, data_dir, "domain_vectors"))
     projection = Projection.fit(domains)
     Folders.of_run(spark, out).table(spark, "projection").replace(projection.to_rows(spark))

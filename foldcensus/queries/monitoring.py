@@ -14,52 +14,79 @@ def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_metric_scrapes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Parse raw metric pages into the table of samples, setting aside what cannot be read."""
+    """Add the samples on newly scraped metric pages to a table, and return that table.
+
+    Malformed lines and scrapes without a body are saved apart, and no page is loaded twice.
+    """
     scrapes = spread(read_table(spark, data_dir, "metric_scrapes"))
     return load_scrapes(scrapes, Folders.of_run(spark, out))
 
 
 def monitor_dashboard(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Compute the failure, CPU, memory, disk and network panels into one stored table."""
+    """Store the points of all five panels in the one table that a dashboard reads.
+
+    It is partitioned by panel and day, and running this again corrects points in place.
+    """
     return store_dashboard(_samples(spark, data_dir), Folders.of_run(spark, out)).drop("day")
 
 
 def counter_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn every counter into per-second rates over the last five minutes, allowing for resets."""
+    """Give every counter series its increase per second, each minute, over the last five.
+
+    A counter that falls is taken to have been restarted.
+    """
     return rates.windowed_rates(_samples(spark, data_dir).where(rates.is_counter()))
 
 
 def failure_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart how fast files are being given up across the whole cluster."""
+    """Add up over all nodes the files given up per second.
+
+    A rise that starts at one moment points to the tool or the cluster, not to the files.
+    """
     return panels.failures(_samples(spark, data_dir))
 
 
 def cpu_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart each node's CPU use from its idle-time counters."""
+    """Give each node's busy share of CPU time, each minute, averaged over its cores.
+
+    Low use during a run suggests more tool threads or tasks per node.
+    """
     return panels.cpu(_samples(spark, data_dir))
 
 
 def memory_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart the share of memory in use on each node."""
+    """Give each node's memory in use, in percent, at every scrape that has both gauges."""
     return panels.memory(_samples(spark, data_dir))
 
 
 def disk_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart how full each real file system is on each node."""
+    """Give each file system's used space, in percent, at every scrape that has both gauges.
+
+    Memory-backed file systems and ``/boot`` are left out, as they hold no data of a run.
+    """
     return panels.disk(_samples(spark, data_dir))
 
 
 def network_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chart each node's network traffic, received plus sent."""
+    """Give each node's bytes per second, in and out together, each minute.
+
+    A device counts only while it reports both directions.
+    """
     return panels.network(_samples(spark, data_dir))
 
 
 def memory_pressure_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of time in which a node's memory use stayed above 80 percent."""
+    """Merge consecutive memory readings above 80 percent into episodes.
+
+    Each has its start, end and peak, which tells a brief spike from lasting pressure.
+    """
     return memory.pressure_episodes(memory_usage(spark, data_dir))
 
 
 def call_memory_peaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each tool call beside its worker's peak memory, to tell killed batches from bad files."""
+    """Attach to each tool call the highest memory use on its worker while it ran.
+
+    Failures at high peaks call for smaller batches; those at low peaks are bad files.
+    """
     calls = read_table(spark, data_dir, "tool_calls")
     return memory.call_peaks(calls, memory_usage(spark, data_dir))

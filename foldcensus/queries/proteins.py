@@ -29,35 +29,51 @@ def _segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_hits(
     spark: SparkSession, data_dir: str, out: str | None = None, strict: bool = False
 ) -> DataFrame:
-    """Give every hit its protein and family, and set aside those with unusable metadata."""
+    """Read each hit's protein from its name and its family from its JSON metadata.
+
+    Returns every row, with a ``reject_reason`` in place of the family where there is none to be
+    had. Good and rejected rows are saved apart; with ``strict``, any rejected row is an error.
+    """
     labelled = store_labelled_hits(_hits(spark, data_dir), Folders.of_run(spark, out), strict)
     return labelled.select("hit_id", "organism", "protein_id", "cath_id", "reject_reason")
 
 
 def protein_mean_plddt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each protein with hits its mean prediction confidence."""
+    """Average the confidence of each protein's valid hits.
+
+    A hit without a finite confidence counts in ``n_hits`` but not in ``n_scored`` or the mean.
+    """
     return proteins.protein_means(valid_hits(_hits(spark, data_dir)))
 
 
 def protein_family_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each protein's hits by domain family."""
+    """Tally each protein's valid hits, with one row per family that it has."""
     return proteins.protein_families(valid_hits(_hits(spark, data_dir)))
 
 
 def protein_annotations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each protein with hits one record: its mean confidence and its family counts as JSON."""
+    """Give each protein with hits a single record, for loading into a catalogue.
+
+    ``cath_counts`` is a JSON object of its families, in order of first appearance.
+    """
     results = proteins.protein_results(valid_hits(_hits(spark, data_dir)), "hit_id")
     counts = F.to_json(F.map_from_entries("families"))
     return results.withColumn("cath_counts", counts).drop("families")
 
 
 def dataset_plddt_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each dataset the mean and the spread of its proteins' confidence."""
+    """Tell how well each dataset is predicted, as the mean and deviation of its proteins' means.
+
+    Averaging per protein first keeps proteins with many domains from dominating.
+    """
     return proteins.dataset_stats(protein_mean_plddt(spark, data_dir))
 
 
 def upsert_organism_stats(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Merge fresh statistics into the shared statistics file, keeping all else that it holds."""
+    """Write :func:`dataset_plddt_stats` into ``plDDT_means.csv``, and return the file's rows.
+
+    Datasets without hits here, and notes that people have added, stay as they are.
+    """
     folder = Folders.of_run(spark, out).summaries
     start_statistics(read_table(spark, data_dir, "prior_stats"), folder)
     return upsert_statistics(dataset_plddt_stats(spark, data_dir), folder)
@@ -70,14 +86,21 @@ def _publish_reports(hits: DataFrame, folders: Folders) -> DataFrame:
 
 
 def write_parsed_reports(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Publish one small text report per protein, with its mean confidence and family counts."""
+    """Publish ``{id}.parsed`` for each protein with valid hits.
+
+    Its first line gives the mean confidence, and a small CSV of family counts follows. Returns the
+    text of every report.
+    """
     return _publish_reports(_hits(spark, data_dir), Folders.of_run(spark, out)).drop("content")
 
 
 def summarize_published_reports(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Publish the per-protein reports, then rebuild each dataset's totals from those alone."""
+    """Publish the ``.parsed`` reports, then derive summaries and statistics from the files.
+
+    This is how totals are recovered when the reports come from several partial runs.
+    """
     folders = Folders.of_run(spark, out)
     _publish_reports(_hits(spark, data_dir), folders)
     totals = summarize_reports(stored_datasets(spark, folders.outputs), folders)
@@ -85,19 +108,29 @@ def summarize_published_reports(
 
 
 def plddt_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the distribution of per-protein confidence behind each dataset's mean."""
+    """Count each dataset's proteins in ten bins of mean confidence.
+
+    A mean and a deviation hide whether a dataset has two peaks or a long tail.
+    """
     return proteins.confidence_histogram(protein_mean_plddt(spark, data_dir))
 
 
 def approx_plddt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the tails of per-protein confidence in each dataset."""
+    """Estimate five percentiles, from the 5th to the 95th, of each dataset's protein means.
+
+    A sketch of fixed size stands in for sorting a dataset.
+    """
     return proteins.confidence_quantiles(protein_mean_plddt(spark, data_dir))
 
 
 def estimate_stats_from_sample(
     spark: SparkSession, data_dir: str, out: str | None = None, seed: int = 0
 ) -> DataFrame:
-    """Estimate each dataset's mean confidence from a saved sample of a tenth of its proteins."""
+    """Average the confidence of a random tenth of each dataset's proteins.
+
+    Beside the full mean, it shows how much a cheaper, partial run would tell. The drawn proteins
+    are saved as ``sampled_proteins``.
+    """
     means = checkpoint(proteins.scored(protein_mean_plddt(spark, data_dir)))
     table = Folders.of_run(spark, out).table(spark, "sampled_proteins")
     sample = table.replace(exact_share_sample(means, "protein_id", seed))
@@ -107,20 +140,34 @@ def estimate_stats_from_sample(
 
 
 def proteins_without_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the segmented proteins that have no hits, and so no report, with the reason."""
+    """Explain why a protein that went through the tool has no report.
+
+    Either it has ``no_domains``, or its domains found ``no_match``; otherwise it is ``unknown``.
+    """
     return segments.unmatched_proteins(_segments(spark, data_dir), _hits(spark, data_dir))
 
 
 def reconcile_hits_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that the tool's two outputs agree, and measure how much of each dataset matched."""
+    """Cross-check segments against hits, with one row of counts per dataset.
+
+    It shows how many proteins and domains matched. Hits without a segment row, or more matched
+    domains than were cut, point to outputs of different runs.
+    """
     return segments.reconciliation(_segments(spark, data_dir), _hits(spark, data_dir))
 
 
 def residue_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of each protein's chain lies in a matched domain."""
+    """Give each segmented protein the share of its residues that some hit accounts for.
+
+    Low coverage marks proteins of which the library explains little.
+    """
     return segments.coverage(_segments(spark, data_dir), _hits(spark, data_dir))
 
 
 def protein_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each dataset's proteins that strong hits on the same library entries connect."""
+    """Find sets of related proteins within each dataset.
+
+    Two proteins are related if both match one library entry with a TM-score of 0.7 or more, and so
+    on transitively. A group is named after its smallest protein id.
+    """
     return linked_proteins(_hits(spark, data_dir))

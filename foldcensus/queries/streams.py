@@ -16,7 +16,10 @@ from foldcensus.vectors.exact import Library
 def stream_annotate_files(
     spark: SparkSession, data_dir: str, out: str | None = None, tool: Tool = STAND_IN
 ) -> DataFrame:
-    """Annotate structure files as they land, keeping each dataset's family summary current."""
+    """Search and publish structures in the order that they arrive, instead of in one run.
+
+    Returns the hits and files per dataset and family so far.
+    """
     arriving = stream_table(spark, data_dir, "structure_files")
     return files.annotation_job(arriving, Folders.of_run(spark, out), tool).catch_up()
 
@@ -24,7 +27,10 @@ def stream_annotate_files(
 def stream_output_completeness(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Track from object notifications how many inputs still wait for which outputs."""
+    """Follow a run by its new objects, counting inputs by which outputs they have so far.
+
+    Returns one row per dataset: fully reported, segment only, partly done or still waiting.
+    """
     arriving = stream_table(spark, data_dir, "bucket_objects")
     configs = read_table(spark, data_dir, "dataset_configs")
     return files.progress_job(arriving, configs, Folders.of_run(spark, out)).catch_up()
@@ -33,50 +39,74 @@ def stream_output_completeness(
 def stream_merge_tool_results(
     spark: SparkSession, data_dir: str, out: str | None = None
 ) -> DataFrame:
-    """Keep per-protein results current as tool calls finish, newer calls replacing older ones."""
+    """Maintain one result row per protein from the growing call log.
+
+    The highest ``call_id`` wins, in whatever order the calls arrive.
+    """
     arriving = stream_table(spark, data_dir, "tool_calls")
     return results.protein_results_job(arriving, Folders.of_run(spark, out)).catch_up()
 
 
 def stream_family_summary(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep each dataset's family counts current while hits stream in."""
+    """Maintain the hits per dataset and family, so that a long run can be watched.
+
+    Each row also has the time of its newest hit.
+    """
     arriving = stream_table(spark, data_dir, "search_hits")
     return results.family_summary_job(arriving, Folders.of_run(spark, out)).catch_up()
 
 
 def stream_dataset_stats(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep each dataset's confidence statistics current while hits stream in."""
+    """Maintain ``plDDT_means.csv`` while hits arrive.
+
+    A hit that comes late corrects its protein's mean, and does not count as another protein.
+    """
     arriving = stream_table(spark, data_dir, "search_hits")
     return results.dataset_stats_job(arriving, Folders.of_run(spark, out)).catch_up()
 
 
 def stream_library_search(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Assign a family to each domain embedding as it arrives, against the fixed library."""
+    """Match each new embedding against the library, and append the outcome to a table.
+
+    A domain without a match is kept, with nulls.
+    """
     arriving = stream_table(spark, data_dir, "domain_vectors")
     library = Library(read_table(spark, data_dir, "domain_library"))
     return results.library_search_job(arriving, library, Folders.of_run(spark, out)).catch_up()
 
 
 def stream_counter_rates(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Keep the five-minute rates of every counter current while samples arrive."""
+    """Maintain the rates of all counters from the live feed.
+
+    Samples more than ten minutes late are counted and otherwise ignored.
+    """
     samples = read_table(spark, data_dir, "metric_samples").where(is_counter())
     return replay_samples(samples, Folders.of_run(spark, out), metrics.counter_rates_job)
 
 
 def stream_failure_rate(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Feed the failure panel live, summing the failure metric's rate over all nodes."""
+    """Maintain the cluster-wide rate of files given up from the live feed.
+
+    The newest windows are written at once and corrected as delayed samples come in.
+    """
     samples = read_table(spark, data_dir, "metric_samples").where(F.col("metric") == FAILURE_METRIC)
     return replay_samples(samples, Folders.of_run(spark, out), metrics.failure_rate_job)
 
 
 def stream_memory_usage(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Pair each node's two memory metrics as they arrive, and flag use above 80 percent."""
+    """Compute memory use from the live feed, with an ``alert`` above 80 percent.
+
+    The two gauges of a reading may arrive in either order and in different batches.
+    """
     is_memory = F.col("metric").isin(*MEMORY_GAUGES)
     samples = read_table(spark, data_dir, "metric_samples").where(is_memory)
     return replay_samples(samples, Folders.of_run(spark, out), metrics.memory_usage_job)
 
 
 def stream_scrape_gaps(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Detect from the metric feed when a node went silent and when it came back."""
+    """Report each stretch of more than a minute in which a node sent no sample.
+
+    Such a gap usually means a restart or a hung node.
+    """
     samples = read_table(spark, data_dir, "metric_samples").select("instance", "ts", "received_at")
     return replay_samples(samples, Folders.of_run(spark, out), metrics.scrape_gaps_job)

@@ -22,7 +22,11 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_structure_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Mirror the files into a folder tree and scan it into a table, with a checksum per file."""
+    """Copy the structures to a folder tree, and load that tree into a table again.
+
+    Each row has the line count and checksum of the file as it was read, which shows that names and
+    bytes survive the storage. Paths with a hidden step are left out.
+    """
     folders, path, scheme = Folders.of_run(spark, out), F.col("path"), F.lit(BUCKET_SCHEME)
     objects = _files(spark, data_dir).select(
         F.when(path.startswith(scheme), _BUCKETS).otherwise(_OTHER).alias("organism"),
@@ -44,11 +48,19 @@ def scan_structure_files(spark: SparkSession, data_dir: str, out: str | None = N
 
 
 def structure_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check inputs before the costly search: length, confidence, and whether each file is whole."""
+    """Profile each structure from its own text, without the tool.
+
+    Returns its residues, their mean confidence, the share at 70 or more, and whether the file has
+    its closing line. Cut-off or poor models can so be spotted before they cost tool time.
+    """
     return structures.confidence(structure_rows(_files(spark, data_dir)))
 
 
 def audit_domain_plddt(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute each matched domain's confidence from its file, to find hits that no longer fit."""
+    """Compare the confidence that hits report with what the structure file says today.
+
+    A domain is ``suspect`` if the two differ by more than 5, which suggests that the file was
+    replaced after the search.
+    """
     hits = read_table(spark, data_dir, "search_hits")
     return structures.domain_audit(hits, structure_rows(_files(spark, data_dir)))

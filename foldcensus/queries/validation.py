@@ -32,7 +32,12 @@ def _files(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_dataset(
     spark: SparkSession, data_dir: str, out: str | None = None, tool: Tool = STAND_IN
 ) -> DataFrame:
-    """Check that every input has its outputs, write the missing-id reports and give a verdict."""
+    """Decide for each dataset whether its run is complete.
+
+    Returns counts of inputs, outputs and missing outputs, and a verdict: ``complete``,
+    ``needs_recheck``, ``inconsistent`` or ``missing_segments``. The missing ids are always
+    published.
+    """
     objects, files = _objects(spark, data_dir), _files(spark, data_dir)
     folders = Folders.of_run(spark, out)
     return validate(objects, files, _configs(spark, data_dir), folders, tool).verdicts
@@ -41,43 +46,65 @@ def validate_dataset(
 def recheck_missing_hits(
     spark: SparkSession, data_dir: str, out: str | None = None, tool: Tool = STAND_IN
 ) -> DataFrame:
-    """Search a sample of the inputs without search output again: do they really have no hits?"""
+    """Test whether absent search files mean "no hits" or lost results.
+
+    Up to eight such inputs per dataset go through the tool again. A row is ``ok`` only if the tool
+    succeeds and again finds nothing.
+    """
     present = inventory.presence(_objects(spark, data_dir).where(F.col("kind") == "search"))
     return recheck(_files(spark, data_dir), present, Folders.of_run(spark, out), tool)
 
 
 def spot_sample_inputs(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Draw a small repeatable sample of each dataset's inputs, for spot checks."""
+    """Pick a tenth of each dataset's inputs, eight at most, for a person to inspect.
+
+    Every input is equally likely, and the same ``seed`` picks the same ones.
+    """
     inputs = _objects(spark, data_dir).where(F.col("kind") == inventory.INPUT)
     draws = spot_sample(inputs.select("organism", "id").distinct(), "id", seed)
     return draws.select("organism", "draw_no", "id", F.col("n_candidates").alias("n_inputs"))
 
 
 def output_manifest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Turn the raw listing into a saved manifest of each dataset's outputs, by id and kind."""
+    """Save a table of which output files exist, by dataset, protein and kind.
+
+    Other tools can then look up a file's size and age without parsing paths.
+    """
     table = Folders.of_run(spark, out).table(spark, "manifest")
     return table.replace(inventory.manifest(_objects(spark, data_dir)))
 
 
 def artifact_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each dataset's outputs and their storage by kind, zeros included."""
+    """Add up the number, the empty ones and the bytes of each kind of output.
+
+    Every dataset has a row for all three kinds, so a kind that is wholly absent is easy to see.
+    """
     outputs = inventory.manifest(_objects(spark, data_dir))
     return inventory.census(outputs, _configs(spark, data_dir))
 
 
 def missing_outputs(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """List every output that an input lacks, and publish the ids per dataset and kind."""
+    """Name each protein and kind of output that should exist and does not.
+
+    The ids are also published as one CSV per dataset and kind, to be submitted again.
+    """
     missing = checkpoint(inventory.missing(inventory.presence(_objects(spark, data_dir))))
     write_missing_reports(missing, _configs(spark, data_dir), Folders.of_run(spark, out).reports)
     return missing
 
 
 def orphan_and_stale_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find published files not to be trusted: their input is gone or newer, or they are empty."""
+    """Flag the outputs that would mislead a reader: ``orphan``, ``stale`` or ``empty``.
+
+    They are only listed, and it is up to the owner to remove or redo them.
+    """
     return inventory.untrusted_outputs(_objects(spark, data_dir))
 
 
 def partition_advice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check before a run that each dataset has enough partitions for 100 files or fewer in each."""
+    """Check each dataset's configured partitions against its number of inputs.
+
+    With more than 100 files in a task, a lost executor costs much tool time.
+    """
     objects, configs = _objects(spark, data_dir), _configs(spark, data_dir)
     return inventory.partition_advice(objects, configs, DEFAULT_PARTITIONS, FILES_PER_TASK)
