@@ -92,7 +92,9 @@ def _annotate(spark: SparkSession, arguments: Arguments) -> bool:
         files = listed_inputs(list_files(datasets, folders.inputs))
     if arguments.resume:
         outputs = outputs_in_folders(list_files(datasets, folders.outputs))
-        resumed = resume(files, outputs, folders, tool, arguments.partitions)
+        resumed = resume(
+            files, outputs, folders, tool, arguments.partitions, objects_are_current=True
+        )
         _show(resumed.groupBy("organism", "status").count())
         _show(summarize_reports(datasets, folders, files))
         return True

@@ -86,6 +86,11 @@ def _combined(waves: list[tuple[ToolRun, DataFrame]]) -> tuple[ToolRun, DataFram
     return ToolRun(calls), reduce(DataFrame.union, (results for _, results in waves))
 
 
+def _record_failures(run: ToolRun, folders: Folders) -> None:
+    failed = folders.table(run.calls.sparkSession, "failed_files").replace(run.failures())
+    write_run_metric(failed.count(), folders.metrics)
+
+
 def annotate(
     files: DataFrame,
     datasets: DataFrame,
@@ -109,6 +114,7 @@ def annotate(
     for wave in _waves(files, files.count()):
         if searched:
             publish_files_of(*searched[-1], folders)
+            _record_failures(_combined(searched)[0], folders)
         run = run_tool(wave, tool, folders.table(spark, CALL_LOG), partitions)
         searched.append((run, results_of(run)))
 
@@ -122,16 +128,12 @@ def annotate(
             F.count_if(F.col("status") == "failed").alias("n_failed"),
         )
     )
-
-    def record_failures() -> None:
-        failed = folders.table(spark, "failed_files").replace(run.failures())
-        write_run_metric(failed.count(), folders.metrics)
-
+    # The last wave is published beside the summaries, as no tool time is left to protect.
     totals, *_ = concurrently(
         spark,
         lambda: publish_summaries(results, counted, folders),
         lambda: publish_files_of(*searched[-1], folders),
-        record_failures,
+        lambda: _record_failures(run, folders),
     )
     return Annotation(totals, _per_file(run, results), folders)
 
@@ -151,12 +153,15 @@ def resume(
     folders: Folders,
     tool: Tool,
     partitions: int = DEFAULT_PARTITIONS,
+    objects_are_current: bool = False,
 ) -> DataFrame:
     """Search and publish only the ``files``, with ``modified_at``, that are not finished yet.
 
     A file is finished if ``objects`` hold a segment file that is no older than it and both or
-    neither of its other outputs, or if an earlier resume published this version of it. Returns
-    each file with its ``status`` (``skipped``, ``ok`` or ``failed``) and, if ``ok``, ``n_hits``.
+    neither of its other outputs. A stored listing lags behind, so unless ``objects_are_current``
+    a file is also finished if an earlier resume published this version of it.
+
+    Returns each file's ``status`` (``skipped``, ``ok`` or ``failed``) and, if ``ok``, ``n_hits``.
     """
     spark = files.sparkSession
     version = [*FILE, "modified_at"]
@@ -165,7 +170,8 @@ def resume(
     outputs = presence(objects.where(F.col("kind") != INPUT)).withColumnRenamed("id", "protein_id")
     is_finished = (F.col("segment_at") >= F.col("modified_at")) & (has("search") == has("parsed"))
     unlisted = versions.join(outputs, list(PROTEIN), "left").where(~is_finished.eqNullSafe(True))
-    pending = checkpoint(published.lacking(unlisted.select(*version), version))
+    unlisted = unlisted.select(*version)
+    pending = checkpoint(unlisted if objects_are_current else published.lacking(unlisted, version))
 
     is_ok, searched = F.col("status") == "ok", []
     for wave in _waves(pending, pending.count()):

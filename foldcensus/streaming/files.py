@@ -9,7 +9,7 @@ from foldcensus.plans.annotate import publish_files_of, results_of
 from foldcensus.plans.folders import Folders
 from foldcensus.runtime import concurrently
 from foldcensus.sinks.reports import write_family_summaries
-from foldcensus.streaming.job import BATCH_NO, RunningTotals, StreamJob, each_batch
+from foldcensus.streaming.job import BATCH_NO, RunningTotals, StreamJob, append_batch, each_batch
 from foldcensus.streaming.revisions import revisions, tracked_sums
 from foldcensus.tool.command import Tool
 from foldcensus.tool.runner import DEFAULT_PARTITIONS, run_tool
@@ -41,7 +41,7 @@ def annotation_job(
         concurrently(
             spark,
             lambda: publish_files_of(run, results, folders),
-            lambda: given_up.append(run.failures(), batch_id),
+            lambda: append_batch(given_up, run.failures(), batch_id),
             update_summaries,
         )
 

@@ -83,12 +83,27 @@ def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn(BATCH_NO, F.lit(batch_id).cast("long"))
 
 
+def append_batch(
+    table: Table,
+    rows: DataFrame,
+    batch_id: int,
+    shrink: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    writes_per_compaction: int = _WRITES_PER_COMPACTION,
+) -> None:
+    """Append a batch once, and now and then merge the recent writes into one.
+
+    That keeps the files few, and rewrites no row more than once however long a stream runs.
+    """
+    table.append(rows, batch_id)
+    if (batch_id + 1) % writes_per_compaction == 0:
+        table.compact(writes_per_compaction, shrink)
+
+
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key, for keys too many to rewrite on every batch.
 
-    An upsert only appends, and a read takes each key's newest row. From time to time the recent
-    writes are merged into one, so no row is rewritten more than once however long a stream runs.
+    An upsert only appends, and a read takes each key's newest row.
     """
 
     table: Table
@@ -98,9 +113,8 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Record one batch of rows."""
-        self.table.append(stamped(rows, batch_id), batch_id)
-        if (batch_id + 1) % self.writes_per_compaction == 0:
-            self.table.compact(self.writes_per_compaction, self._current)
+        rows = stamped(rows, batch_id)
+        append_batch(self.table, rows, batch_id, self._current, self.writes_per_compaction)
 
     def read(self) -> DataFrame:
         """The current row of every key."""

@@ -28,6 +28,7 @@ from foldcensus.streaming.job import (
     KeyedTable,
     RunningTotals,
     StreamJob,
+    append_batch,
     each_batch,
     latest,
     stamped,
@@ -186,7 +187,7 @@ def scrape_gaps_job(
             .withColumn("back_at", F.lead("first_seen").over(node.orderBy("minute")))
             .withColumn("is_final", F.coalesce(F.unix_micros("back_at") <= horizon, F.lit(False)))
         )
-        settled.append(_gaps(spans.where("is_final")), batch_id)
+        append_batch(settled, _gaps(spans.where("is_final")), batch_id)
         still_open.replace(spans.where(~F.col("is_final")).drop("is_final"), batch_id)
 
     sightings = samples.where(_is_on_time(lateness)).select(

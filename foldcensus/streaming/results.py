@@ -1,5 +1,7 @@
 """Live family counts, statistics and protein results, from arriving hits, calls or embeddings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,14 @@ from foldcensus.plans.folders import Folders
 from foldcensus.runtime import concurrently, spread
 from foldcensus.sinks.statistics import upsert_statistics
 from foldcensus.sources.tsv import SEARCH_COLUMNS, typed_rows
-from foldcensus.streaming.job import BATCH_NO, KeyedTable, RunningTotals, StreamJob, each_batch
+from foldcensus.streaming.job import (
+    BATCH_NO,
+    KeyedTable,
+    RunningTotals,
+    StreamJob,
+    append_batch,
+    each_batch,
+)
 from foldcensus.streaming.revisions import revisions, tracked_sums
 from foldcensus.vectors.embeddings import unusable
 from foldcensus.vectors.exact import Library
@@ -37,7 +46,7 @@ def family_summary_job(hits: DataFrame, folders: Folders) -> StreamJob:
     )
     writers = [
         each_batch(counts, folders, "family_summary", summary.upsert),
-        each_batch(rejected_hits(hits), folders, "live_rejected_hits", rejects.append),
+        each_batch(rejected_hits(hits), folders, "rejected_hits", partial(append_batch, rejects)),
     ]
     return StreamJob(writers, summary.read)
 
@@ -99,7 +108,7 @@ def protein_results_job(calls: DataFrame, folders: Folders) -> StreamJob:
         concurrently(
             spark,
             lambda: results.upsert(rows.fillna({"n_hits": 0}), batch_id),
-            lambda: quarantine.append(quarantined_lines(batch), batch_id),
+            lambda: append_batch(quarantine, quarantined_lines(batch), batch_id),
         )
 
     return StreamJob([each_batch(calls, folders, "protein_results", absorb)], results.read)
@@ -115,8 +124,8 @@ def library_search_job(domains: DataFrame, library: Library, folders: Folders) -
         searchable = spread(batch.select("domain_id", "organism", "embedding"))
         concurrently(
             spark,
-            lambda: matches.append(library.best_matches(searchable), batch_id),
-            lambda: rejects.append(unusable(batch), batch_id),
+            lambda: append_batch(matches, library.best_matches(searchable), batch_id),
+            lambda: append_batch(rejects, unusable(batch), batch_id),
         )
 
     return StreamJob([each_batch(domains, folders, "domain_matches", absorb)], matches.read)

@@ -170,6 +170,15 @@ def test_a_resume_does_not_count_reports_of_changed_or_removed_inputs(run_comman
     assert (tmp_path / "summaries/coli_cath_summary.csv").read_text() == "cath_code,count\nNEW,1"
 
 
+def test_a_resume_restores_an_output_that_was_lost(run_command, tmp_path):
+    write_tree(tmp_path / "inputs/coli", {"p.pdb": structure(("ALA", 50))})
+    report = tmp_path / "outputs/coli/p.parsed"
+    for _ in range(2):
+        report.unlink(missing_ok=True)
+        assert run_command("annotate --tool stand-in --resume") == 0
+        assert report.exists()
+
+
 def test_a_trial_takes_100_files_and_leaves_the_real_folders_alone(run_command, tmp_path):
     write_tree(tmp_path / "inputs/coli", {f"{n:03}.pdb": structure() for n in range(105)})
     assert run_command("annotate --tool stand-in --trial") == 0

@@ -32,11 +32,12 @@ def run_with_a_stop(spark, awkward_tables, folders, tmp_path, monkeypatch):
     """Deliver a table in parts, and stop the job once between a write and the batch's commit."""
     write, stops = Table._write, []
 
-    def write_then_stop(table, rows, kept, batch_id=None):
-        write(table, rows, kept, batch_id)
+    def write_then_stop(table, rows, dropped, batch_id=None):
+        written = write(table, rows, dropped, batch_id)
         if batch_id == STOPPED_BATCH and not stops:
             stops.append(table)
             raise OSError("stopped by the test")
+        return written
 
     def run(job_name: str, table_name: str, **options):
         data = tmp_path / "data"
