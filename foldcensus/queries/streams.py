@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from foldcensus.conventions import FAILURE_METRIC, MEMORY_GAUGES
 from foldcensus.operators.rates import is_counter
 from foldcensus.plans.folders import Folders
+from foldcensus.runtime import spread
 from foldcensus.sources.tables import read_table
 from foldcensus.streaming import files, metrics, results
 from foldcensus.streaming.sources import replay_samples, stream_table
@@ -80,7 +81,7 @@ def stream_counter_rates(spark: SparkSession, data_dir: str, out: str | None = N
 
     Samples more than ten minutes late are counted and otherwise ignored.
     """
-    samples = read_table(spark, data_dir, "metric_samples").where(is_counter())
+    samples = spread(read_table(spark, data_dir, "metric_samples").where(is_counter()))
     return replay_samples(samples, Folders.of_run(spark, out), metrics.counter_rates_job)
 
 

@@ -22,8 +22,10 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
-def _path_of(location: str) -> PurePosixPath:
-    return PurePosixPath(urlparse(location).path or "/")
+def _lies_in(location: str, folder: str) -> bool:
+    """Whether a full URI is a direct child of ``folder``, which may be a relative path."""
+    path, wanted = (PurePosixPath(urlparse(text).path or "/") for text in (location, folder))
+    return str(path.parent).endswith(str(wanted))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,7 +36,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
-    if configured and not (current and _path_of(current).parent == _path_of(configured)):
+    if configured and not (current and _lies_in(current, configured)):
         context.setCheckpointDir(configured)
     elif current is None:
         if not _is_local(spark):

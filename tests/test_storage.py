@@ -98,6 +98,23 @@ def test_a_cluster_must_name_its_shared_folder():
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+@pytest.mark.parametrize(
+    ("configured", "current", "is_kept"),
+    [
+        ("s3a://scratch", "s3a://scratch/app", True),
+        ("/shared/", "hdfs://names/shared/app", True),
+        ("/shared", "file:/tmp/elsewhere/app", False),
+        ("/shared", None, False),
+    ],
+)
+def test_the_configured_shared_folder_is_the_one_in_use(configured, current, is_kept):
+    chosen = []
+    context = SimpleNamespace(getCheckpointDir=lambda: current, setCheckpointDir=chosen.append)
+    conf = {runtime.CHECKPOINT_SETTING: configured}
+    runtime.shared_folder(SimpleNamespace(sparkContext=context, conf=conf))
+    assert chosen == ([] if is_kept else [configured])
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     before = table.replace(spark.range(3))
