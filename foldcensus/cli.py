@@ -90,6 +90,9 @@ def _annotate(spark: SparkSession, arguments: Arguments) -> bool:
     else:
         datasets = _datasets(spark, arguments, folders.inputs)
         files = listed_inputs(list_files(datasets, folders.inputs))
+    if files.isEmpty():
+        # Most likely a mistyped name, and going on would blank the dataset's published totals.
+        raise SystemExit("there are no structure files to annotate")
     if arguments.resume:
         outputs = outputs_in_folders(list_files(datasets, folders.outputs))
         resumed = resume(

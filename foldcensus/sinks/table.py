@@ -88,10 +88,15 @@ class Table:
         self._write(shrink(self._read(newest)), newest)
 
     def unused_folders(self) -> list[str]:
-        """The data folders that no current row lies in, for a retention policy to remove."""
-        used = set(map(_write_of, self._state()["folders"]))
+        """The data folders that no current row lies in, for a retention policy to remove.
+
+        The folder of a write that may still be under way is not among them.
+        """
         stored = sorted(entry.name for entry in entries(self._data) if entry.is_folder)
-        return [f"{self._data}/{name}" for name in stored if name not in used]
+        state = self._state()
+        used, under_way = set(map(_write_of, state["folders"])), f"write={state['version'] + 1}-"
+        unused = (name for name in stored if name not in used and not name.startswith(under_way))
+        return [f"{self._data}/{name}" for name in unused]
 
     def _state(self) -> dict:
         if not exists(self._pointer):

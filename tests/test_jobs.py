@@ -211,7 +211,12 @@ def test_tsv_files_from_the_command_line(spark, run_command, folders, tmp_path):
 
 
 @pytest.mark.parametrize(
-    "text", ["annotate a b --tool stand-in --outputs /shared", "query annotate_dataset --data x"]
+    "text",
+    [
+        "annotate a b --tool stand-in --outputs /shared",
+        "annotate mistyped --tool stand-in",
+        "query annotate_dataset --data x",
+    ],
 )
 def test_risky_commands_are_refused(run_command, text):
     with pytest.raises(SystemExit):

@@ -121,6 +121,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     with pytest.raises(PySparkException, match="stopped"):
         table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('stopped')) AS id"))
     assert table.read().count() == 3
+    assert not table.unused_folders()
     assert table.replace(table.read().where("id > 0")).count() == 2
     assert before.count() == 3
     assert len(table.unused_folders()) == 2
