@@ -131,10 +131,15 @@ def open_stream(location: str, buffer_bytes: int | None = None) -> pa.NativeFile
     return system.open_input_stream(path, compression=None, buffer_size=buffer_bytes)
 
 
+def open_file(location: str) -> pa.NativeFile:
+    """Open a file for reads at any offset."""
+    system, path = _locate(location)
+    return system.open_input_file(path)
+
+
 def read_bytes(location: str) -> bytes:
     """Read a whole file."""
-    system, path = _locate(location)
-    with system.open_input_file(path) as file:
+    with open_file(location) as file:
         return file.read()
 
 

@@ -1,5 +1,6 @@
 """Shared scratch space, lineage cuts and task helpers."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
@@ -75,6 +76,11 @@ def parallelism(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(spark: SparkSession, amount: float, per_task: float) -> int:
+    """Enough tasks to occupy the cluster and to give none more than about ``per_task``."""
+    return max(parallelism(spark), math.ceil(amount / per_task))
+
+
 def spread(stored: DataFrame) -> DataFrame:
     """Repartition a scan or checkpoint before costly work, only if it would leave cores idle."""
     tasks = parallelism(stored.sparkSession)
