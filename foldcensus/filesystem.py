@@ -1,15 +1,15 @@
 """Access to single files by name, which Spark's own readers and writers do not offer.
 
-A location is a URI (``s3a://``, ``hdfs://``, ``gs://``, ``file:``) or the path of a mounted
-folder. It is taken literally: nothing is percent-decoded or expanded as a pattern. Credentials
-come from the environment.
+A location is a URI (``s3a://``, ``hdfs://``, ``gs://``, ``file:``), or a path on the session's
+default file system. It is taken literally: nothing is percent-decoded or expanded as a pattern.
 """
 
-import hashlib
+import getpass
 import os
+import posixpath
 import re
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from typing import Any, NamedTuple
@@ -18,15 +18,16 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 
+from foldcensus.keys import key_of, second_name, stored_step
+from foldcensus.stores import DEFAULT_STORE_SETTING, Stores
+
 DATASET_PLACEHOLDER = "{organism}"
 
 _URI = re.compile(r"([a-zA-Z][a-zA-Z0-9+.-]*):(?://([^/]*))?(/.*)?", re.DOTALL)
-_OBJECT_STORES = ("s3", "gcs", "abfs")
-_UNSTORABLE_STEPS = {"": "%", ".": "%2E", "..": "%2E%2E"}
-_LONGEST_STEP_BYTES = 255
+_OBJECT_STORES = ("s3:", "s3a:", "gs:", "abfs:", "abfss:")
 
 _LOCAL = LocalFileSystem()
-_connections: dict[str, tuple[FileSystem, str]] = {}
+_STORES = Stores()
 
 
 @dataclass(frozen=True)
@@ -59,35 +60,31 @@ class Entry(NamedTuple):
 def qualified(location: str | os.PathLike) -> str:
     """Return a URI that means the same to Spark and to every task."""
     text = os.fspath(location)
-    return text.rstrip("/") if _URI.fullmatch(text) else f"file:{os.path.abspath(text)}"
-
-
-def _storable(step: str) -> str:
-    step = _UNSTORABLE_STEPS.get(step, step).replace("\0", "%00")
-    encoded = step.encode()
-    if len(encoded) <= _LONGEST_STEP_BYTES:
-        return step
-    return f"{hashlib.md5(encoded).hexdigest()}-{step[-40:]}"
+    if _URI.fullmatch(text):
+        return text.rstrip("/")
+    default = _STORES.settings().get(DEFAULT_STORE_SETTING, "file:")
+    if default.startswith("file:"):
+        return f"file:{os.path.abspath(text)}"
+    scheme, authority, _ = _URI.fullmatch(default).groups("")
+    path = text if text.startswith("/") else f"/user/{getpass.getuser()}/{text}"
+    return f"{scheme}://{authority}{posixpath.normpath(path)}"
 
 
 def child(folder: str, key: str) -> str:
-    """Return the location of ``key`` below ``folder``.
-
-    Keys come from data. A step that would leave the folder, or that no file system can hold, is
-    escaped; every other key is used exactly as it is.
-    """
-    return "/".join([folder, *map(_storable, key.split("/"))])
+    """Return the location of ``key`` below ``folder``; see :mod:`foldcensus.keys`."""
+    any_length = folder.startswith(_OBJECT_STORES)
+    return "/".join([folder, *(stored_step(step, any_length) for step in key.split("/"))])
 
 
 def dataset_folder(template: str, organism: str) -> str:
-    """Put a dataset's label, as a single path step, in place of ``{organism}``."""
-    step = _storable(organism.replace("%", "%25").replace("/", "%2F"))
+    """Put a dataset's label, as a single step of a key, in place of ``{organism}``."""
+    step = stored_step(organism.replace("%", "%25").replace("/", "%2F"))
     return template.replace(DATASET_PLACEHOLDER, step)
 
 
-def dataset_of(folder_name: str) -> str:
-    """The label for which :func:`dataset_folder` gives this path step."""
-    return "" if folder_name == _UNSTORABLE_STEPS[""] else unquote(folder_name)
+def dataset_of(path: str) -> str:
+    """The label for which :func:`dataset_folder` gives this relative path."""
+    return unquote(key_of(path))
 
 
 def _locate(location: str) -> tuple[FileSystem, str]:
@@ -95,10 +92,7 @@ def _locate(location: str) -> tuple[FileSystem, str]:
     scheme, authority, path = uri.groups("")
     if scheme == "file":
         return _LOCAL, path
-    store = f"{'s3' if scheme == 's3a' else scheme}://{authority}/"
-    if store not in _connections:
-        _connections[store] = FileSystem.from_uri(store)
-    system, root = _connections[store]
+    system, root = _STORES.connect(scheme, authority)
     return system, root.rstrip("/") + path
 
 
@@ -125,6 +119,12 @@ def entries(folder: str) -> Iterator[Entry]:
                     yield Entry(item.name, item.is_dir(), status.st_size, micros)
 
 
+def remove_folder(location: str) -> None:
+    """Remove a folder that this process made itself."""
+    system, path = _locate(location)
+    system.delete_dir(path)
+
+
 def open_stream(location: str, buffer_bytes: int | None = None) -> pa.NativeFile:
     """Open a file for sequential reading of its bytes as stored."""
     system, path = _locate(location)
@@ -164,12 +164,37 @@ def replacing(location: str) -> Iterator[pa.NativeFile]:
         raise
 
 
-def write_bytes(location: str, data: bytes) -> None:
-    """Store a whole file; a reader sees either its old or its new content."""
-    system, path = _locate(location)
-    if system.type_name in _OBJECT_STORES:
+def _write_pieces(location: str, pieces: Iterable[bytes]) -> None:
+    if location.startswith(_OBJECT_STORES):
+        system, path = _locate(location)
         writer = system.open_output_stream(path, compression=None)
     else:
         writer = replacing(location)
     with writer as stream:
-        stream.write(data)
+        stream.writelines(pieces)
+
+
+def write_bytes(location: str, data: bytes) -> None:
+    """Store a whole file; a reader sees either its old or its new content."""
+    _write_pieces(location, [data])
+
+
+def _around_clashes(folder: str, key: str) -> str:
+    """The location of ``key`` if a file has the name of one of its folders, or the reverse."""
+    location, steps = folder, key.split("/")
+    for depth, step in enumerate(steps, 1):
+        system, path = _locate(child(location, step))
+        obstacle = FileType.Directory if depth == len(steps) else FileType.File
+        is_taken = system.get_file_info(path).type == obstacle
+        location = f"{location}/{second_name(step)}" if is_taken else child(location, step)
+    return location
+
+
+def write_key(folder: str, key: str, content: Callable[[], Iterable[bytes]]) -> None:
+    """Store the pieces of ``content()`` so that a listing of ``folder`` shows exactly ``key``."""
+    try:
+        _write_pieces(child(folder, key), content())
+    except OSError:
+        if folder.startswith(_OBJECT_STORES):
+            raise
+        _write_pieces(_around_clashes(folder, key), content())

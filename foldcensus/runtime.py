@@ -1,9 +1,11 @@
 """Shared scratch space, lineage cuts and task helpers."""
 
+import atexit
 import math
+import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from itertools import batched
 from pathlib import PurePosixPath
@@ -57,14 +59,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet.
 
     Later reads can then skip wide columns, and joins are planned by the rows' real size, whereas a
-    checkpoint inherits the estimate of the plan that made it.
+    checkpoint inherits the estimate of the plan that made it. On a mounted file system the copy is
+    removed when this process ends.
     """
     folder = fresh_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=list(partition_by))
+    if folder.startswith("file:"):
+        atexit.register(shutil.rmtree, folder.removeprefix("file:"), ignore_errors=True)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,7 +1,8 @@
 """Files with exact names, written by the executors."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import batched, groupby
 from operator import itemgetter
 
@@ -9,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcensus.filesystem import Retry, child, dataset_folder, qualified, replacing, write_bytes
+from foldcensus.filesystem import Retry, child, dataset_folder, qualified, replacing, write_key
 from foldcensus.runtime import map_rows
 
 UPLOAD_THREADS = 8
@@ -30,7 +31,7 @@ def write_objects(
     objects: DataFrame,
     folder: str,
     retry: Retry = Retry(),
-    decode: Callable[[bytes], bytes] = bytes,
+    decode: Callable[[bytes], Iterable[bytes]] = lambda content: [content],
 ) -> None:
     """Store each ``organism, object_key, content`` row as a file, replacing any that exists.
 
@@ -42,8 +43,8 @@ def write_objects(
 
     def write_share(rows: list[dict]) -> None:
         for row in rows:
-            location = child(dataset_folder(template, row["organism"]), row["object_key"])
-            retry.call(write_bytes, location, decode(row["content"]))
+            place = dataset_folder(template, row["organism"])
+            retry.call(write_key, place, row["object_key"], partial(decode, row["content"]))
 
     def write(batches: Iterator[pa.RecordBatch]) -> None:
         with ThreadPoolExecutor(threads) as pool:

@@ -5,7 +5,7 @@ names. An empty input must not escape validation, so tasks do the listing and re
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,11 @@ from foldcensus.filesystem import (
     read_bytes,
 )
 from foldcensus.functions.names import is_hidden
-from foldcensus.runtime import map_rows, materialize, parallelism
+from foldcensus.keys import CONTINUED, key_of
+from foldcensus.runtime import map_rows, materialize, tasks_for
 
+_FOLDERS_PER_TASK = 100
+_FILES_PER_TASK = 5000
 _WALK_SCHEMA = (
     "organism string, path string, key string, is_folder boolean, size_bytes bigint, "
     "modified_micros bigint"
@@ -36,63 +39,63 @@ def named_datasets(spark: SparkSession, organisms: Iterable[str]) -> DataFrame:
     )
 
 
+def _dataset_paths(parent: str, prefix: str = "") -> Iterator[str]:
+    for entry in entries(f"{parent}/{prefix}"):
+        if entry.is_folder and entry.name.startswith(CONTINUED):
+            yield from _dataset_paths(parent, f"{prefix}{entry.name}/")
+        elif entry.is_folder:
+            yield prefix + entry.name
+
+
 def stored_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """The datasets that have a folder, where ``folder`` ends in ``/{organism}``."""
     parent, _, last_step = qualified(folder).rpartition("/")
     if last_step != DATASET_PLACEHOLDER:
         raise ValueError(f"name the datasets, since {folder} does not end in {DATASET_PLACEHOLDER}")
-    names = [entry.name for entry in entries(parent) if entry.is_folder]
-    return named_datasets(spark, map(dataset_of, names))
-
-
-def _walk(template: str, to_any_depth: bool, rows: Iterable[dict]) -> Iterator[dict]:
-    """Replace every folder row by rows for its children."""
-    for row in rows:
-        if not row["is_folder"]:
-            yield row
-            continue
-        root = dataset_folder(template, row["organism"])
-        prefix = f"{row['key']}/" if row["key"] else ""
-        children = (
-            {
-                "organism": row["organism"],
-                "path": f"{root}/{prefix}{entry.name}",
-                "key": prefix + entry.name,
-                **entry._asdict(),
-            }
-            for entry in entries(f"{root}/{prefix}")
-        )
-        yield from _walk(template, True, children) if to_any_depth else children
+    return named_datasets(spark, map(dataset_of, _dataset_paths(parent)))
+
+
+def _children(template: str, folders: Iterable[dict]) -> Iterator[dict]:
+    for folder in folders:
+        root = dataset_folder(template, folder["organism"])
+        parent = folder.get("path", root)
+        for entry in entries(f"{parent}/"):
+            path = f"{parent}/{entry.name}"
+            yield {**folder, "path": path, "key": key_of(path[len(root) + 1 :]), **entry._asdict()}
 
 
 def list_files(datasets: DataFrame, folder: str) -> DataFrame:
     """List each dataset's folder at any depth; ``{organism}`` in ``folder`` stands for its label.
 
     Returns ``organism, path, key, size_bytes, modified_at``, where ``key`` is relative to the
-    folder. Datasets, and then their sub-folders, are spread over tasks.
+    folder. The folders of each depth are spread over tasks anew.
 
     The listing is stored, so it stays the same while files land, and Spark does not take it to be
     as small as the list of datasets and broadcast it.
     """
-    template, tasks = qualified(folder), parallelism(datasets.sparkSession)
-    rows = datasets.select("organism", F.lit("").alias("key"), F.lit(True).alias("is_folder"))
-    for to_any_depth in (False, True):
-        walk = partial(_walk, template, to_any_depth)
-        rows = map_rows(rows.repartition(tasks, "organism", "key"), walk, _WALK_SCHEMA, 4096)
+    list_children, levels = partial(_children, qualified(folder)), []
+    folders, n_folders = datasets.select("organism"), datasets.count()
+    while n_folders or not levels:
+        tasks = min(tasks_for(datasets.sparkSession, n_folders, _FOLDERS_PER_TASK), n_folders or 1)
+        found = map_rows(folders.repartition(tasks), list_children, _WALK_SCHEMA, 4096)
+        levels.append(materialize(found))
+        folders = levels[-1].where("is_folder").select("organism", "path")
+        n_folders = folders.count()
     modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
-    files = rows.where(~F.col("is_folder"))
-    return materialize(files.select("organism", "path", "key", "size_bytes", modified_at))
+    files = reduce(DataFrame.union, levels).where(~F.col("is_folder"))
+    return files.select("organism", "path", "key", "size_bytes", modified_at)
 
 
 def with_content(listing: DataFrame, retry: Retry = Retry()) -> DataFrame:
-    """Add ``content``, the bytes of the file at each row's ``path``."""
+    """Add ``content``, the bytes of the file at each ``path`` of a stored listing."""
 
     def read(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
             yield {**row, "content": retry.call(read_bytes, row["path"])}
 
     schema = StructType([*listing.schema.fields, StructField("content", BinaryType())])
-    return map_rows(listing.repartition(parallelism(listing.sparkSession), "path"), read, schema)
+    tasks = tasks_for(listing.sparkSession, listing.count(), _FILES_PER_TASK)
+    return map_rows(listing.repartition(tasks, "path"), read, schema)
 
 
 def read_files(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:

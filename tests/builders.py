@@ -9,7 +9,11 @@ from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from foldcensus.operators.inputs import bucket_inputs
 from foldcensus.sources.tables import SCHEMAS
@@ -55,6 +59,20 @@ def input_files(spark: SparkSession, contents: Mapping[str, str], organism: str
     return bucket_inputs(spark.createDataFrame(rows, SCHEMAS["structure_files"]))
 
 
+def hit(hit_id: int, query: str, family: str = "X", **others) -> dict:
+    required = {"hit_id": hit_id, "organism": "a", "query": query, "written_at": START}
+    return {**required, "metadata": f'{{"cath": "{family}"}}', **others}
+
+
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """Write input tables; the columns that a row lacks are null."""
+    folder.mkdir(exist_ok=True)
+    for name, rows in tables.items():
+        schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def logging_tool(folder: Path) -> tuple[Tool, Callable[[], list[int]]]:
     """The stand-in tool, and a function that tells how many files each call so far was given."""
     log = folder / "calls.log"
