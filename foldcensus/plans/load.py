@@ -1,15 +1,13 @@
 """Loading archives into the datasets' input folders."""
 
-import gzip
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.operators.joins import broadcast_if_small, matching
 from foldcensus.plans.folders import Folders
-from foldcensus.runtime import checkpoint, materialize, parallelism
+from foldcensus.runtime import checkpoint, materialize
 from foldcensus.sinks.objects import write_objects
-from foldcensus.sources.archives import ARCHIVE, MEMBER, read_members, winning_members
+from foldcensus.sources.archives import ARCHIVE, MEMBER, gunzipped, read_members, winning_members
 
 LEDGER = "archive_members"
 
@@ -28,8 +26,6 @@ def load_archives(archives: DataFrame, folders: Folders) -> DataFrame:
         if pending.isEmpty():
             return winning_members(ledger.read())
         archives = matching(archives, pending, "archive_id")
-    if "path" in archives.columns:
-        archives = archives.repartition(parallelism(spark), *ARCHIVE)
 
     members = materialize(read_members(archives))
     records, good = members.drop("gzipped"), members.where(F.col("content_md5").isNotNull())
@@ -38,6 +34,6 @@ def load_archives(archives: DataFrame, folders: Folders) -> DataFrame:
     superseded = checkpoint(good.select(*MEMBER).join(winners, list(MEMBER), "left_anti"))
     kept = good.join(broadcast_if_small(superseded), list(MEMBER), "left_anti")
     objects = kept.withColumnRenamed("gzipped", "content")
-    write_objects(objects, folders.inputs, decode=gzip.decompress)
+    write_objects(objects, folders.inputs, decode=gunzipped)
     ledger.append(records)
     return winning_members(ledger.read())

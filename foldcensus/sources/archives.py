@@ -6,6 +6,7 @@ import io
 import tarfile
 import zlib
 from collections.abc import Iterator
+from contextlib import suppress
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
@@ -13,14 +14,17 @@ from pyspark.sql import functions as F
 
 from foldcensus.conventions import INPUT_SUFFIX
 from foldcensus.filesystem import open_stream
-from foldcensus.runtime import map_rows, parallelism
+from foldcensus.functions.numbers import sum_or_zero
+from foldcensus.runtime import map_rows, tasks_for
 from foldcensus.sources.files import list_files
 
 ARCHIVE = ("organism", "archive_id", "archive_name")
 MEMBER = (*ARCHIVE, "member_no")
+BYTES_PER_TASK = 256 << 20
 
 _MEMBER_SUFFIX = f"{INPUT_SUFFIX}.gz"
 _READ_AHEAD_BYTES = 8 << 20
+_PIECE_BYTES = 256 << 10
 _MEMBER_SCHEMA = (
     "organism string, archive_id bigint, archive_name string, member_no bigint, "
     "member_name string, object_key string, n_bytes bigint, content_md5 string, "
@@ -49,6 +53,7 @@ def list_archives(datasets: DataFrame, folder: str) -> DataFrame:
         F.unix_micros("modified_at").alias("archive_id"),
         F.col("key").alias("archive_name"),
         "path",
+        "size_bytes",
     )
 
 
@@ -96,33 +101,55 @@ def _split(archives: Iterator[dict]) -> Iterator[dict]:
             yield from (identity | member for member in _members(stream))
 
 
+def gunzipped(gzipped: bytes) -> Iterator[bytes]:
+    """Decompress a member in pieces, so that none has to fit in memory at its full size."""
+    with gzip.open(io.BytesIO(gzipped)) as stream:
+        while piece := stream.read(_PIECE_BYTES):
+            yield piece
+
+
 def _measure(gzipped: bytes) -> dict:
-    try:
-        data = gzip.decompress(gzipped) if gzipped else None
-    except (gzip.BadGzipFile, EOFError, zlib.error):
-        data = None
-    if data is None:
-        return {"reject_reason": "bad_gzip", "gzipped": None}
-    return {"n_bytes": len(data), "content_md5": hashlib.md5(data).hexdigest()}
+    checksum, n_bytes = hashlib.md5(), 0
+    with suppress(gzip.BadGzipFile, EOFError, zlib.error):
+        for piece in gunzipped(gzipped):
+            checksum.update(piece)
+            n_bytes += len(piece)
+        if gzipped:
+            return {"n_bytes": n_bytes, "content_md5": checksum.hexdigest()}
+    return {"reject_reason": "bad_gzip", "gzipped": None}
 
 
 def _verify(rows: Iterator[dict]) -> Iterator[dict]:
     for row in rows:
-        yield row if row["gzipped"] is None else row | _measure(row["gzipped"])
+        yield row if row.get("gzipped") is None else row | _measure(row["gzipped"])
+
+
+def _read_in_place(archives: DataFrame) -> DataFrame:
+    return map_rows(archives, lambda rows: _verify(_split(rows)), _MEMBER_SCHEMA)
 
 
-def read_members(archives: DataFrame) -> DataFrame:
-    """Split archives, given by ``content`` or by ``path``, into checked structure members.
+def read_members(archives: DataFrame, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+    """Split archives, given by ``content`` or by ``path, size_bytes``, into checked members.
 
     There is one row per ``.pdb.gz`` member, still compressed, and one row without ``member_no``
     per archive. Either may carry a ``reject_reason``; damage never stops the other rows.
 
-    A tar can only be read front to back, so one task streams each. Its members are then shuffled,
-    which spreads the decompression of a single huge archive over the whole cluster.
+    A tar can only be read front to back, so one task streams each and checks its members. Only the
+    members of a file above ``bytes_per_task`` are shuffled, to spread their decompression.
     """
-    members = map_rows(archives, _split, _MEMBER_SCHEMA)
-    tasks = parallelism(archives.sparkSession)
-    return map_rows(members.repartition(tasks, *MEMBER), _verify, _MEMBER_SCHEMA)
+    if "path" not in archives.columns:
+        return _read_in_place(archives)
+    size, spark = F.col("size_bytes"), archives.sparkSession
+    is_large = size > bytes_per_task
+    small_bytes, large_bytes, n_large = archives.agg(
+        sum_or_zero(F.when(~is_large, size)), F.sum(F.when(is_large, size)), F.count_if(is_large)
+    ).first()
+    small = archives.where(~is_large).repartition(tasks_for(spark, small_bytes, bytes_per_task))
+    if not n_large:
+        return _read_in_place(small)
+    members = map_rows(archives.where(is_large).repartition(n_large), _split, _MEMBER_SCHEMA)
+    spread = members.repartition(tasks_for(spark, large_bytes, bytes_per_task), *MEMBER)
+    return _read_in_place(small).union(map_rows(spread, _verify, _MEMBER_SCHEMA))
 
 
 def winning_members(members: DataFrame) -> DataFrame:

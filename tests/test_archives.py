@@ -17,6 +17,8 @@ from foldcensus.queries.annotation import (
     load_annotate_validate,
     load_dataset_archives,
 )
+from foldcensus.sources.archives import gunzipped, list_archives, read_members
+from foldcensus.sources.files import named_datasets
 from foldcensus.sources.tables import SCHEMAS
 from tests.builders import START, gz, read_tree, rows_of, tar
 
@@ -110,6 +112,23 @@ def test_loading_equals_unpacking_one_by_one(spark, sample_tables, tmp_path):
     assert read_tree(tmp_path / "inputs") == stored
 
 
+def test_only_the_members_of_large_archives_are_shuffled(spark, tmp_path, capsys):
+    contents = {n: tar((f"{n}-{i}.pdb.gz", gz(str(i))) for i in range(n)) for n in (1, 40)}
+    in_place = read_members(archives(spark, contents))
+    in_place.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    for number, content in contents.items():
+        (tmp_path / f"{number}.tar").write_bytes(content)
+    spread = read_members(list_archives(named_datasets(spark, ["a"]), str(tmp_path)), 20_000)
+    assert rows_of(spread.drop("archive_id")) == rows_of(in_place.drop("archive_id"))
+
+
+def test_a_member_is_decompressed_in_pieces():
+    sizes = [len(piece) for piece in gunzipped(gz(bytes(20 << 20)))]
+    assert sum(sizes) == 20 << 20
+    assert max(sizes) <= 1 << 20
+
+
 def test_rejects_can_be_listed_before_loading(spark, awkward_tables):
     assert rows_of(archive_rejects(spark, awkward_tables)) == [
         ("", 2, "b.tar", None, None, "no_content"),
