@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.conventions import PROTEIN
+from foldcensus.functions.moments import exact_statistics, moment_terms
 from foldcensus.functions.numbers import finite, summable_parts
 
 BIN_WIDTH = 10
@@ -60,12 +61,24 @@ def protein_results(hits: DataFrame, order: str, key: Sequence[str] = PROTEIN) -
 
 
 def dataset_stats(proteins: DataFrame) -> DataFrame:
-    """Per dataset: ``n_proteins``, ``n_scored``, and the mean and population deviation of means."""
-    return proteins.groupBy("organism").agg(
+    """Per dataset: ``n_proteins``, ``n_scored``, and the mean and population deviation of means.
+
+    For means in the range of confidence scores, no digit depends on the order of the rows.
+    """
+    score, (mean, deviation) = F.col("mean_plddt"), exact_statistics()
+    sums = proteins.groupBy("organism").agg(
         F.count("*").alias("n_proteins"),
-        F.count("mean_plddt").alias("n_scored"),
-        F.avg("mean_plddt").alias("mean_plddt"),
-        F.stddev_pop(proteins["mean_plddt"]).alias("plddt_std"),
+        F.count(score).alias("n_scored"),
+        F.avg(score).alias("rounded_mean"),
+        F.stddev_pop(score).alias("rounded_deviation"),
+        *(F.sum(term).alias(name) for name, term in moment_terms(score).items()),
+    )
+    return sums.select(
+        "organism",
+        "n_proteins",
+        "n_scored",
+        F.coalesce(mean, "rounded_mean").alias("mean_plddt"),
+        F.coalesce(deviation, "rounded_deviation").alias("plddt_std"),
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldcensus.conventions import STATISTICS_FILE, STATISTICS_HEADER
-from foldcensus.filesystem import Retry, exists, qualified
+from foldcensus.filesystem import Retry, child, exists, qualified
 from foldcensus.functions.delimited import csv_line
 from foldcensus.runtime import checkpoint
 from foldcensus.sinks.objects import write_line_files
@@ -32,12 +32,12 @@ def _title(name: str) -> str:
     return '"' + title.replace('"', '""') + '"' if needs_quotes else title
 
 
-def _read_cells(spark: SparkSession, folder: str) -> DataFrame:
+def _read_cells(spark: SparkSession, folder: str, file_name: str = STATISTICS_FILE) -> DataFrame:
     """A snapshot of the file, with every cell as text and the rows numbered."""
-    location = f"{qualified(folder)}/{STATISTICS_FILE}"
+    location = child(qualified(folder), file_name)
     if not exists(location):
         columns = [F.lit(None).cast("string").alias(name) for name in _TITLES]
-        return spark.range(0).select(*columns, F.col("id").alias(_ROW_NO))
+        return spark.range(1).select(*columns, F.col("id").alias(_ROW_NO)).limit(0)
     # With another null marker, a bare empty cell is still null, but a quoted one is empty text.
     cells = spark.read.csv(
         location, header=True, multiLine=True, escape='"', nullValue="\0", mode="FAILFAST"
@@ -53,10 +53,10 @@ def _typed(cells: DataFrame) -> DataFrame:
     return cells.drop(_ROW_NO).withColumns(numbers)
 
 
-def _write_cells(cells: DataFrame, folder: str) -> None:
+def _write_cells(cells: DataFrame, folder: str, file_name: str = STATISTICS_FILE) -> None:
     """Replace the file. Numbered rows keep their order, and new rows follow by label."""
     names = [name for name in cells.columns if name != _ROW_NO]
-    key = F.lit(STATISTICS_FILE).alias("object_key")
+    key = F.lit(file_name).alias("object_key")
     lines = cells.select(
         key,
         F.struct(F.col(_ROW_NO).isNull(), _ROW_NO, "organism").alias("position"),
@@ -66,11 +66,6 @@ def _write_cells(cells: DataFrame, folder: str) -> None:
     write_line_files(lines, file, folder, ",".join(map(_title, names)))
 
 
-def _printed(value: str) -> Column:
-    """Twelve significant digits; those beyond depend on the order in which tasks finish."""
-    return F.format_string("%.11e", value).try_cast("double").cast("string")
-
-
 def read_statistics(spark: SparkSession, folder: str, retry: Retry = _READ_RETRY) -> DataFrame:
     """Read the file as ``organism, mean_plddt, plddt_std`` and any further columns.
 
@@ -85,14 +80,16 @@ def start_statistics(rows: DataFrame, folder: str) -> None:
         _write_cells(rows.withColumn(_ROW_NO, F.monotonically_increasing_id()), folder)
 
 
-def upsert_statistics(updates: DataFrame, folder: str, retry: Retry = _READ_RETRY) -> DataFrame:
+def upsert_statistics(
+    updates: DataFrame, folder: str, retry: Retry = _READ_RETRY, file_name: str = STATISTICS_FILE
+) -> DataFrame:
     """Merge one ``organism, mean_plddt, plddt_std`` row per dataset into the file.
 
     Every row of a known dataset takes both values, even null ones; an unknown dataset is added.
     A stop leaves the old or the new file whole. Returns the rows of the new file.
     """
-    current = retry.call(_read_cells, updates.sparkSession, folder)
-    values = F.first(F.struct(*(_printed(name).alias(name) for name in _VALUES)))
+    current = retry.call(_read_cells, updates.sparkSession, folder, file_name)
+    values = F.first(F.struct(*(F.col(name).cast("string").alias(name) for name in _VALUES)))
     ambiguous = F.raise_error(F.concat(F.lit("more than one update for "), "organism"))
     fresh = updates.groupBy("organism").agg(
         F.when(F.count("*") == 1, values).otherwise(ambiguous).alias("_update")
@@ -105,5 +102,5 @@ def upsert_statistics(updates: DataFrame, folder: str, retry: Retry = _READ_RETR
         )
         .select(*map(_named, current.columns))
     )
-    _write_cells(merged, folder)
+    _write_cells(merged, folder, file_name)
     return _typed(merged)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.conventions import PROTEIN
+from foldcensus.functions.moments import exact_statistics, moment_terms
 from foldcensus.functions.numbers import finite
 from foldcensus.operators.calls import current_lines, quarantined_lines, searched_proteins
 from foldcensus.operators.hits import rejected_hits, valid_hits
@@ -26,9 +27,6 @@ from foldcensus.streaming.revisions import revisions, tracked_sums
 from foldcensus.vectors.embeddings import unusable
 from foldcensus.vectors.exact import Library
 
-# A variance this small beside the mean square is what is left of adding and taking away means.
-_VARIANCE_NOISE = 1e-13
-
 
 def family_summary_job(hits: DataFrame, folders: Folders) -> StreamJob:
     """Keep ``family_summary`` current; invalid hits go to ``live_rejected_hits``.
@@ -52,12 +50,14 @@ def family_summary_job(hits: DataFrame, folders: Folders) -> StreamJob:
 
 
 def _statistics(moments: DataFrame) -> DataFrame:
-    mean = F.try_divide("sum_of_means", "n_means")
-    mean_square = F.try_divide("sum_of_squares", "n_means")
-    variance = mean_square - mean * mean
-    deviation = F.when(variance <= _VARIANCE_NOISE * mean_square, 0.0).otherwise(F.sqrt(variance))
+    mean, deviation = exact_statistics()
+    rounded_mean = F.try_divide("sum_of_means", "n_means")
+    rounded_variance = F.try_divide("sum_of_squares", "n_means") - rounded_mean * rounded_mean
     return moments.select(
-        "organism", "n_proteins", mean.alias("mean_plddt"), deviation.alias("plddt_std")
+        "organism",
+        "n_proteins",
+        F.coalesce(mean, rounded_mean).alias("mean_plddt"),
+        F.coalesce(deviation, F.sqrt(F.abs(rounded_variance))).alias("plddt_std"),
     )
 
 
@@ -82,6 +82,7 @@ def dataset_stats_job(hits: DataFrame, folders: Folders) -> StreamJob:
             F.when(mean.isNotNull(), sign).alias("n_means"),
             (sign * mean).alias("sum_of_means"),
             (sign * mean * mean).alias("sum_of_squares"),
+            *(term.alias(name) for name, term in moment_terms(mean, sign).items()),
         )
         changed = moments.add(changes, batch_id).where(F.col(BATCH_NO) == batch_id)
         if not changed.isEmpty():

@@ -59,7 +59,7 @@ def test_published_files_have_their_exact_text(spark, one_call, folders, tmp_pat
         "coli_cath_summary.csv": (
             "cath_code,count\n1.10.8.10,1\n2.60.40.10,2\n3.40.50.300,3\nNone,1"
         ),
-        "plDDT_means.csv": "organism,mean plddt,plddt std\ncoli,75.0,12.2474487139\n",
+        "plDDT_means.csv": "organism,mean plddt,plddt std\ncoli,75.0,12.24744871391589\n",
     }
     quarantined = folders.table(spark, "quarantined_lines").read()
     assert rows_of(quarantined, "line_no", "reject_reason") == [(8, "bad_json"), (9, "ragged")]
@@ -100,7 +100,7 @@ def test_no_report_is_written_outside_its_dataset_folder(spark, awkward_tables,
     files = read_tree(tmp_path / "outputs/alpha")
     expected = rows_of(reports.where("organism = 'alpha'"), "header", "body")
     assert sorted(files.values()) == sorted(map("\n".join, expected))
-    assert "%2E%2E/up.parsed" in files
+    assert "%=../up.parsed" in files
 
 
 def test_each_worker_gets_its_own_metric_file(spark, awkward_tables, tmp_path):
