@@ -6,6 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def latest(rows: DataFrame, keys: Sequence[str], newest_by: str) -> DataFrame:
+    """For each key, the row with the greatest ``newest_by``."""
+    values = F.struct(*(name for name in rows.columns if name not in keys))
+    newest = rows.groupBy(*keys).agg(F.max_by(values, newest_by).alias("row"))
+    return newest.select(*keys, "row.*").select(*rows.columns)
+
+
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column, weight: Column
 ) -> DataFrame:

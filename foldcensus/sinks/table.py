@@ -2,7 +2,7 @@
 
 Spark's overwrite mode deletes the old rows before the new ones exist, and a repeated append
 doubles them. Here every write goes to a new folder and counts only once ``current.json`` names
-it. Nothing is ever deleted, and a table takes one writer at a time.
+it. A table takes one writer at a time.
 """
 
 import json
@@ -13,8 +13,19 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from foldcensus.filesystem import Retry, entries, exists, qualified, read_bytes, write_bytes
+from foldcensus.filesystem import (
+    Retry,
+    entries,
+    exists,
+    qualified,
+    read_bytes,
+    remove_folder,
+    write_bytes,
+)
 from foldcensus.operators.joins import skew_join
+from foldcensus.operators.ranking import latest
+
+BATCH_NO = "batch_no"
 
 
 class Table:
@@ -29,6 +40,13 @@ class Table:
         self._data = f"{qualified(location)}/_data"
         self._pointer = f"{qualified(location)}/current.json"
         self._partition_by = list(partition_by)
+        self._key: dict | None = None
+        self._own_writes: set[str] = set()
+        self._retired_writes: set[str] = set()
+
+    def declare_key(self, keys: Sequence[str], newest_by: str) -> None:
+        """Record with later writes that only each key's row of greatest ``newest_by`` counts."""
+        self._key = {"keys": list(keys), "newest_by": newest_by}
 
     @property
     def version(self) -> int:
@@ -41,7 +59,9 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not disturb the returned DataFrame."""
-        return self._read(self._state()["folders"])
+        state = self._state()
+        rows = self._read(state["folders"])
+        return latest(rows, **state["key"]).drop(BATCH_NO) if state.get("key") else rows
 
     def read_newest(self) -> DataFrame:
         """The rows of the most recent write."""
@@ -98,6 +118,16 @@ class Table:
         unused = (name for name in stored if name not in used and not name.startswith(under_way))
         return [f"{self._data}/{name}" for name in unused]
 
+    def reclaim(self) -> None:
+        """Remove the folders that this object wrote and that were unused at its previous call.
+
+        Readers so have the time between two calls to finish with superseded rows.
+        """
+        while self._retired_writes:
+            remove_folder(f"{self._data}/{self._retired_writes.pop()}")
+        self._retired_writes = self._own_writes - set(map(_write_of, self._state()["folders"]))
+        self._own_writes -= self._retired_writes
+
     def _state(self) -> dict:
         if not exists(self._pointer):
             return {"version": 0, "batch_id": -1, "folders": []}
@@ -120,6 +150,7 @@ class Table:
             rows = rows.hint("rebalance", *self._partition_by)
         # A replayed batch is still computed, because a stream saves its state while that happens.
         rows.write.parquet(f"{self._data}/{written[0]}", partitionBy=self._partition_by)
+        self._own_writes.update(written)
         for _ in self._partition_by:
             written = [
                 f"{name}/{entry.name}"
@@ -134,6 +165,7 @@ class Table:
                 "batch_id": state["batch_id"] if batch_id is None else batch_id,
                 "folders": [name for name in state["folders"] if name not in superseded] + written,
                 "schema": rows.schema.jsonValue(),
+                "key": self._key,
             }
             Retry().call(write_bytes, self._pointer, json.dumps(state).encode())
         return written

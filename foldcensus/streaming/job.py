@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from foldcensus.operators.ranking import latest
 from foldcensus.plans.folders import Folders
 from foldcensus.runtime import parallelism
-from foldcensus.sinks.table import Table
+from foldcensus.sinks.table import BATCH_NO, Table
 
-BATCH_NO = "batch_no"
 _WRITES_PER_COMPACTION = 100
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -71,13 +71,6 @@ def each_batch(
     return start
 
 
-def latest(rows: DataFrame, keys: Sequence[str], newest_by: str = BATCH_NO) -> DataFrame:
-    """For each key, the row with the greatest ``newest_by``."""
-    values = F.struct(*(name for name in rows.columns if name not in keys))
-    newest = rows.groupBy(*keys).agg(F.max_by(values, newest_by).alias("row"))
-    return newest.select(*keys, "row.*").select(*rows.columns)
-
-
 def stamped(rows: DataFrame, batch_id: int) -> DataFrame:
     """Add the number of the batch that the rows come from."""
     return rows.withColumn(BATCH_NO, F.lit(batch_id).cast("long"))
@@ -97,13 +90,21 @@ def append_batch(
     table.append(rows, batch_id)
     if (batch_id + 1) % writes_per_compaction == 0:
         table.compact(writes_per_compaction, shrink)
+        table.reclaim()
+
+
+def replace_batch(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
+    """Replace a small table once per batch, without letting its old copies pile up."""
+    current = table.replace(rows, batch_id)
+    table.reclaim()
+    return current
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table with one current row per key, for keys too many to rewrite on every batch.
 
-    An upsert only appends, and a read takes each key's newest row.
+    An upsert only appends, and every reader of the table gets each key's newest row.
     """
 
     table: Table
@@ -111,6 +112,9 @@ class KeyedTable:
     newest_by: str = BATCH_NO
     writes_per_compaction: int = _WRITES_PER_COMPACTION
 
+    def __post_init__(self) -> None:
+        self.table.declare_key(self.keys, self.newest_by)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Record one batch of rows."""
         rows = stamped(rows, batch_id)
@@ -118,7 +122,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._current(self.table.read()).drop(BATCH_NO)
+        return self.table.read()
 
     def _current(self, rows: DataFrame) -> DataFrame:
         return latest(rows, self.keys, self.newest_by)
@@ -136,7 +140,7 @@ class RunningTotals:
         sums = [F.sum(name).alias(name) for name in changes.columns if name not in self.keys]
         rows = self.table.together_with(stamped(changes, batch_id))
         totals = rows.groupBy(*self.keys).agg(*sums, F.max(BATCH_NO).alias(BATCH_NO))
-        return self.table.replace(totals, batch_id)
+        return replace_batch(self.table, totals, batch_id)
 
     def read(self) -> DataFrame:
         """The current totals."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from foldcensus.conventions import FAILURE_METRIC, MEMORY_GAUGES, MEMORY_RED_LINE, SERIES
 from foldcensus.functions.numbers import floor_to
 from foldcensus.operators import panels
+from foldcensus.operators.ranking import latest
 from foldcensus.operators.rates import (
     RateWindows,
     increase,
@@ -30,7 +31,7 @@ from foldcensus.streaming.job import (
     StreamJob,
     append_batch,
     each_batch,
-    latest,
+    replace_batch,
     stamped,
 )
 
@@ -129,13 +130,13 @@ def failure_rate_job(
 
     def absorb(chunks: DataFrame, batch_id: int) -> None:
         changed = stamped(_rates_of_chunks(chunks, windows), batch_id)
-        rates = checkpoint(latest(open_rates.together_with(changed), _SERIES_WINDOW))
+        rates = checkpoint(latest(open_rates.together_with(changed), _SERIES_WINDOW, BATCH_NO))
         clock, last_change = rates.agg(F.max(F.unix_micros("received_at")), F.max(BATCH_NO)).first()
         if last_change == batch_id or not open_rates.version:
             totals = F.count("*").alias("n_series"), F.sum("rate").alias("rate")
             panel.upsert(rates.groupBy("window_end").agg(*totals), batch_id)
             is_open = F.unix_micros("window_end") > F.lit(clock) - open_for
-            open_rates.replace(rates.where(is_open), batch_id)
+            replace_batch(open_rates, rates.where(is_open), batch_id)
 
     chunks = _open_chunks(samples.where(F.col("metric") == FAILURE_METRIC), windows, lateness)
     return StreamJob([each_batch(chunks, folders, "failure_panel", absorb)], panel.read)
@@ -147,9 +148,9 @@ def memory_usage_job(
     """Add each reading, with an ``alert`` flag, to ``memory_usage`` once both samples are there."""
     table = folders.table(samples.sparkSession, "memory_usage")
     usage = KeyedTable(table, ["instance", "label_text", "ts"])
-    gauges = _watermarked(samples.where(F.col("metric").isin(*MEMORY_GAUGES)), lateness)
+    gauges = _watermarked(measured(samples).where(F.col("metric").isin(*MEMORY_GAUGES)), lateness)
     alert = F.coalesce(F.col("pct") > MEMORY_RED_LINE, F.lit(False))
-    readings = panels.memory(gauges).withColumn("alert", alert)
+    readings = panels.memory(gauges.dropDuplicates([*SERIES, "ts"])).withColumn("alert", alert)
     return StreamJob([each_batch(readings, folders, "memory_usage", usage.upsert)], usage.read)
 
 
@@ -188,7 +189,7 @@ def scrape_gaps_job(
             .withColumn("is_final", F.coalesce(F.unix_micros("back_at") <= horizon, F.lit(False)))
         )
         append_batch(settled, _gaps(spans.where("is_final")), batch_id)
-        still_open.replace(spans.where(~F.col("is_final")).drop("is_final"), batch_id)
+        replace_batch(still_open, spans.where(~F.col("is_final")).drop("is_final"), batch_id)
 
     sightings = samples.where(_is_on_time(lateness)).select(
         "instance",

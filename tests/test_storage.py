@@ -9,7 +9,8 @@ from pyarrow.fs import LocalFileSystem, SubTreeFileSystem
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from foldcensus import filesystem, runtime
+from foldcensus import filesystem, runtime, stores
+from foldcensus.keys import key_of
 from foldcensus.plans import hit_tables
 from foldcensus.plans.monitoring import load_scrapes, store_dashboard
 from foldcensus.queries import calls_sql, monitoring_sql
@@ -17,7 +18,7 @@ from foldcensus.sinks.objects import in_blocks, write_line_files
 from foldcensus.sinks.table import Table
 from foldcensus.sources.files import read_files
 from foldcensus.sources.tables import read_table
-from foldcensus.streaming.job import KeyedTable
+from foldcensus.streaming.job import KeyedTable, RunningTotals
 from tests.builders import read_tree, rows_of, settings, write_tree
 from tests.comparison import assert_same_rows, run_sql
 
@@ -29,6 +30,53 @@ def test_no_key_leaves_its_folder(key):
     assert all(step not in ("", ".", "..") and len(step.encode()) <= 255 for step in steps)
 
 
+@given(st.lists(st.sampled_from(["/", ".", "%", "%+", "%=", "%00", "\0", "a", "😀" * 70])))
+def test_every_key_comes_back_unchanged(parts):
+    key = "".join(parts)
+    path = filesystem.child("root", key).removeprefix("root/")
+    assert key_of(path) == key
+    assert all(len(step.encode()) <= 255 for step in path.split("/"))
+
+
+def test_an_object_store_takes_long_names_as_they_are():
+    assert filesystem.child("s3a://bucket", "y" * 264) == "s3a://bucket/" + "y" * 264
+
+
+@pytest.mark.parametrize("keys", [("p", "p/q", "p/q/r"), ("p/q/r", "p/q", "p")])
+def test_a_file_and_a_folder_can_share_a_name(tmp_path, keys):
+    for key in keys * 2:
+        filesystem.write_key(str(tmp_path), key, lambda: [key.encode()])
+    stored = sorted((key_of(path), text) for path, text in read_tree(tmp_path).items())
+    assert stored == [(key, key) for key in sorted(keys)]
+
+
+def test_the_sessions_store_settings_reach_the_tasks(spark):
+    def look(rows):
+        options = stores.s3_options(filesystem._STORES.settings(), "own")
+        yield {"found": repr([options, filesystem.qualified("/data/census/")])}
+
+    # The credentials are made up for the test.
+    configured = {
+        "fs.s3a.endpoint": "store.example:9000",
+        "fs.s3a.path.style.access": "true",
+        "fs.s3a.connection.ssl.enabled": "false",
+        "fs.s3a.access.key": "general",
+        "fs.s3a.bucket.own.access.key": "particular",
+        "fs.s3a.secret.key": "made-up",
+        "fs.defaultFS": "hdfs://names.example",
+    }
+    with settings(spark, configured):
+        in_task = runtime.map_rows(spark.range(1, numPartitions=1), look, "found string")
+    expected = {
+        "endpoint_override": "store.example:9000",
+        "access_key": "particular",
+        "secret_key": "made-up",
+        "scheme": "http",
+        "force_virtual_addressing": False,
+    }
+    assert in_task.first().found == repr([expected, "hdfs://names.example/data/census"])
+
+
 @given(st.text("./%2Fa\0é ", max_size=12))
 def test_a_dataset_is_recognised_by_its_folder(organism):
     name = filesystem.dataset_folder("{organism}", organism)
@@ -48,9 +96,11 @@ def test_a_stopped_write_leaves_the_old_file_and_no_draft(tmp_path):
 def test_a_remote_store_is_addressed_by_literal_keys(tmp_path, monkeypatch, is_object_store):
     store = SubTreeFileSystem(str(tmp_path), LocalFileSystem())
     if is_object_store:
-        monkeypatch.setattr(filesystem, "_OBJECT_STORES", (store.type_name,))
         store.create_dir("bucket/sub")
-    monkeypatch.setitem(filesystem._connections, "s3://bucket/", (store, "bucket"))
+    else:
+        monkeypatch.setattr(filesystem, "_OBJECT_STORES", ())
+    monkeypatch.setattr(stores, "S3FileSystem", lambda **options: store)
+    monkeypatch.setattr(filesystem, "_STORES", stores.Stores({}))
     filesystem.write_bytes("s3a://bucket/sub/a b+%20?#.txt", b"text")
     assert read_tree(tmp_path) == {"bucket/sub/a b+%20?#.txt": "text"}
     listed = [entry[:3] for entry in filesystem.entries("s3a://bucket/sub/")]
@@ -139,11 +189,24 @@ def test_compaction_keeps_each_keys_newest_row(spark, tmp_path):
     for batch_id in range(4):
         keyed.upsert(spark.range(4 - batch_id).withColumn("value", F.lit(batch_id)), batch_id)
     assert rows_of(keyed.read()) == [(0, 3), (1, 2), (2, 1), (3, 0)]
+    assert rows_of(Table(spark, str(tmp_path)).read()) == rows_of(keyed.read())
+    stored = spark.read.parquet(*keyed.read().inputFiles())
     # Batches 0 and 1 were merged into four rows, and batches 2 and 3 into two.
-    assert (keyed.table.read().count(), keyed.table.read_newest().count()) == (4 + 2, 2)
+    assert (stored.count(), keyed.table.read_newest().count()) == (4 + 2, 2)
     assert keyed.table.holds(3)
 
 
+def test_a_stream_reclaims_its_own_old_totals_and_no_others(spark, tmp_path):
+    one = spark.range(1).withColumn("count", F.lit(1))
+    RunningTotals(Table(spark, str(tmp_path)), ["id"]).add(one, 0)
+    totals = RunningTotals(Table(spark, str(tmp_path)), ["id"])
+    for batch_id in range(1, 6):
+        totals.add(one, batch_id)
+    assert rows_of(totals.read()) == [(0, 6)]
+    left = sorted(path.name.partition("-")[0] for path in (tmp_path / "_data").iterdir())
+    assert left == ["write=1", "write=5", "write=6"]
+
+
 def test_a_merge_rewrites_only_the_partitions_it_names(spark, tmp_path):
     table, schema = Table(spark, str(tmp_path), ["part"]), "part string, key int, value int"
     stored = [("007", 1, 1), ("a b", 1, 1), ("a b", 2, 2), ("gone", 1, 1)]
