@@ -29,8 +29,10 @@ def _succeeded() -> Column:
     return F.col("exit_code") == 0
 
 
-def _gave_up() -> Column:
-    return ~_succeeded() & (F.col("attempt") >= LAST_ATTEMPT)
+def _gave_up(calls: DataFrame) -> Column:
+    """This library's own logs mark the last attempt, because their number is a setting."""
+    is_last = F.col("is_last") if "is_last" in calls.columns else F.col("attempt") >= LAST_ATTEMPT
+    return ~_succeeded() & is_last
 
 
 def output_lines(calls: DataFrame, kind: str) -> DataFrame:
@@ -53,19 +55,29 @@ def searched_proteins(calls: DataFrame) -> DataFrame:
 
 def current_lines(calls: DataFrame, searched: DataFrame, kind: str) -> DataFrame:
     """Each searched protein's well-formed lines from its newest successful call."""
-    lines = with_cells(well_formed(output_lines(calls, kind)), [NAME_COLUMNS[kind]])
+    return newest_lines(output_lines(calls, kind), searched, kind)
+
+
+def newest_lines(lines: DataFrame, searched: DataFrame, kind: str) -> DataFrame:
+    """:func:`current_lines`, from :func:`output_lines` that are already split."""
+    lines = with_cells(well_formed(lines), [NAME_COLUMNS[kind]])
     owner = protein_of("query") if kind == "search" else F.col("filename")
     return skew_join(lines.withColumn("protein_id", once(owner)), searched, [*PROTEIN, "call_id"])
 
 
 def quarantined_lines(calls: DataFrame) -> DataFrame:
     """The successful calls' lines that are ragged or hold an invalid hit, with the reason."""
-    hits = labelled_hits(with_cells(output_lines(calls, "search"), ["query", "metadata"]))
+    return rejected_lines(output_lines(calls, "search"), output_lines(calls, "segment"))
+
+
+def rejected_lines(search_lines: DataFrame, segment_lines: DataFrame) -> DataFrame:
+    """:func:`quarantined_lines`, from :func:`output_lines` that are already split."""
+    hits = labelled_hits(with_cells(search_lines, ["query", "metadata"]))
     reason = F.when(is_ragged(), RAGGED).otherwise(F.col("reject_reason"))
     in_search = hits.where(is_ragged() | F.col("cath_id").isNull()).select(
         "call_id", "organism", "line_no", "line", reason.alias("reject_reason")
     )
-    in_segments = ragged_lines(output_lines(calls, "segment"))
+    in_segments = ragged_lines(segment_lines)
     return in_search.withColumn("kind", F.lit("search")).unionByName(
         in_segments.withColumn("kind", F.lit("segment"))
     )
@@ -75,7 +87,7 @@ def outcomes_by_file(calls: DataFrame) -> DataFrame:
     """Per file: its calls and retries, and whether it is ``ok``, ``failed`` or ``unfinished``."""
     status = (
         F.when(F.bool_or(_succeeded()), "ok")
-        .when(F.bool_or(_gave_up()), "failed")
+        .when(F.bool_or(_gave_up(calls)), "failed")
         .otherwise("unfinished")
     )
     return (
@@ -95,7 +107,7 @@ def failures_by_worker(calls: DataFrame) -> DataFrame:
     """Per worker: its batches, its failed batches, and the distinct files that it gave up."""
     is_batch = F.col("attempt") == 0
     return (
-        calls.withColumn("given_up", F.explode_outer(F.when(_gave_up(), F.col("input_files"))))
+        calls.withColumn("given_up", F.explode_outer(F.when(_gave_up(calls), F.col("input_files"))))
         .groupBy("instance")
         .agg(
             F.count_if(is_batch).alias("n_batches"),
@@ -106,6 +118,19 @@ def failures_by_worker(calls: DataFrame) -> DataFrame:
     )
 
 
+def effort_by_dataset(calls: DataFrame) -> DataFrame:
+    """Per dataset of one run: its files, batches and calls, and how many failed or were retried."""
+    is_batch, n_files = F.col("attempt") == 0, F.size("input_files")
+    return calls.groupBy("organism").agg(
+        sum_or_zero(F.when(is_batch, n_files)).alias("n_files"),
+        sum_or_zero(F.when(_gave_up(calls), n_files)).alias("n_failed"),
+        F.count_if(is_batch).alias("n_batches"),
+        F.count_if(is_batch & ~_succeeded()).alias("n_failed_batches"),
+        sum_or_zero(F.when(is_batch & ~_succeeded(), n_files)).alias("n_retried"),
+        F.count("*").alias("n_calls"),
+    )
+
+
 def yield_by_attempt(calls: DataFrame) -> DataFrame:
     """Per dataset and attempt: files tried and finished, and the tool time per finished file."""
     n_files = F.size("input_files")

@@ -9,18 +9,37 @@ from pyspark.sql import functions as F
 from foldcensus.conventions import PROTEIN
 from foldcensus.functions.numbers import sum_or_zero
 from foldcensus.operators.artifacts import parsed_reports, tsv_files
-from foldcensus.operators.calls import current_lines, quarantined_lines, searched_proteins
+from foldcensus.operators.calls import newest_lines, output_lines, rejected_lines, searched_proteins
 from foldcensus.operators.families import summary_of_results
 from foldcensus.operators.hits import valid_hits
 from foldcensus.operators.proteins import dataset_stats, protein_results
 from foldcensus.plans.folders import Folders
-from foldcensus.runtime import checkpoint, concurrently, parallelism
+from foldcensus.runtime import checkpoint, concurrently, materialize, tasks_for
 from foldcensus.sinks.objects import write_objects
 from foldcensus.sinks.reports import write_family_summaries
 from foldcensus.sinks.statistics import upsert_statistics
 from foldcensus.sources.reports import list_reports, read_reports
 from foldcensus.sources.tsv import SEARCH_COLUMNS, typed_rows
 
+_PROTEINS_PER_TASK = 5000
+
+
+def protein_files(
+    search_lines: DataFrame, segment_lines: DataFrame, results: DataFrame, key: Sequence[str]
+) -> list[DataFrame]:
+    """The search files and reports of the proteins with hits, and then all segment files.
+
+    A segment file on its own says that a protein is finished and has no hits, so the segment
+    files must be written only after all the others.
+    """
+    columns = ("organism", "object_key", "content")
+    search_files = tsv_files(search_lines, "search", key).select(*columns)
+    of_hits = search_files.union(parsed_reports(results).select(*columns))
+    # Writing costs per file and not per byte, so the files are spread by their number.
+    tasks = tasks_for(results.sparkSession, results.count(), _PROTEINS_PER_TASK)
+    both = (of_hits, tsv_files(segment_lines, "segment", key))
+    return [files.repartition(tasks, "organism", "object_key") for files in both]
+
 
 def publish_protein_files(
     search_lines: DataFrame,
@@ -29,17 +48,9 @@ def publish_protein_files(
     folders: Folders,
     key: Sequence[str] = PROTEIN,
 ) -> None:
-    """Write the segment file of each protein, and its search file and report if it has hits.
-
-    A segment file on its own says that a protein is finished and has no hits, so the segment
-    files are written only after all the others.
-    """
-    columns, tasks = ("organism", "object_key", "content"), parallelism(results.sparkSession)
-    search_files = tsv_files(search_lines, "search", key).select(*columns)
-    of_hits = search_files.union(parsed_reports(results).select(*columns))
-    for files in (of_hits, tsv_files(segment_lines, "segment", key)):
-        # Writing costs per file and not per byte, so the files are spread evenly first.
-        write_objects(files.repartition(tasks, "organism", "object_key"), folders.outputs)
+    """Write the segment file of each protein, and its search file and report if it has hits."""
+    for files in protein_files(search_lines, segment_lines, results, key):
+        write_objects(files, folders.outputs)
 
 
 def publish_summaries(results: DataFrame, datasets: DataFrame, folders: Folders) -> DataFrame:
@@ -79,9 +90,15 @@ def publish_calls(calls: DataFrame, folders: Folders) -> DataFrame:
     :func:`publish_summaries`, with each dataset's number of searched proteins.
     """
     spark = calls.sparkSession
-    searched = checkpoint(searched_proteins(calls))
-    search_lines = current_lines(calls, searched, "search")
-    segment_lines = current_lines(calls, searched, "segment")
+    searched, all_search_lines = concurrently(
+        spark,
+        lambda: checkpoint(searched_proteins(calls)),
+        lambda: materialize(output_lines(calls, "search")),
+    )
+    all_segment_lines = output_lines(calls, "segment")
+    search_lines = newest_lines(all_search_lines, searched, "search")
+    segment_lines = newest_lines(all_segment_lines, searched, "segment")
+    rejects = rejected_lines(all_search_lines, all_segment_lines)
     hits = valid_hits(typed_rows(search_lines, SEARCH_COLUMNS))
     results = checkpoint(protein_results(hits, "line_no"))
     datasets = (
@@ -93,7 +110,7 @@ def publish_calls(calls: DataFrame, folders: Folders) -> DataFrame:
         spark,
         lambda: publish_summaries(results, datasets, folders),
         lambda: publish_protein_files(search_lines, segment_lines, results, folders),
-        lambda: folders.table(spark, "quarantined_lines").replace(quarantined_lines(calls)),
+        lambda: folders.table(spark, "quarantined_lines").replace(rejects),
     )
     return totals
 
