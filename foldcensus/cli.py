@@ -9,11 +9,12 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldcensus.conventions import OUTPUT_SUFFIXES
+from foldcensus.conventions import BUCKET_SCHEME, OUTPUT_SUFFIXES
 from foldcensus.filesystem import DATASET_PLACEHOLDER
 from foldcensus.operators.inputs import configured_inputs, listed_inputs
 from foldcensus.operators.inventory import objects_in_buckets, outputs_in_folders
 from foldcensus.plans.annotate import annotate, resume
+from foldcensus.plans.configured import SETTINGS_SCHEMA, run_datasets, stored_inputs
 from foldcensus.plans.end_to_end import process_archives
 from foldcensus.plans.folders import Folders
 from foldcensus.plans.hit_tables import store_parsed_lines
@@ -29,7 +30,6 @@ from foldcensus.sources.tables import read_table
 from foldcensus.sources.tsv import read_lines
 from foldcensus.streaming.catalog import STREAM_JOBS
 from foldcensus.tool.command import Tool
-from foldcensus.tool.runner import DEFAULT_PARTITIONS
 
 STAND_IN_NAME = "stand-in"
 _ROWS_SHOWN = 50
@@ -130,6 +130,17 @@ def _process(spark: SparkSession, arguments: Arguments) -> bool:
     return not has_failed(verdicts)
 
 
+def _run(spark: SparkSession, arguments: Arguments) -> bool:
+    """Annotate datasets that each have their own buckets, file names and partitions."""
+    settings = spark.read.json(arguments.settings, SETTINGS_SCHEMA, multiLine=True, mode="FAILFAST")
+    files = stored_inputs(settings, arguments.store)
+    if files.isEmpty():
+        raise SystemExit("there are no structure files to annotate")
+    outputs = run_datasets(files, settings, arguments.store, _folders(arguments), _tool(arguments))
+    _show(outputs.groupBy("organism", "kind").count())
+    return True
+
+
 def _parse(spark: SparkSession, arguments: Arguments) -> bool:
     """Read a folder of the tool's TSV files into the tables parsed_hits and parsed_segments."""
     for kind in ("search", "segment"):
@@ -199,11 +210,17 @@ def _parser() -> argparse.ArgumentParser:
         if job is not load:
             _add_tool(job, required=True)
         if job in (run, process):
-            job.add_argument("--partitions", type=int, default=DEFAULT_PARTITIONS)
+            job.add_argument("--partitions", type=int, help="per dataset; else one per 100 files")
     mode = run.add_mutually_exclusive_group()
     mode.add_argument("--trial", action="store_true", help="100 files, into fresh folders")
     mode.add_argument("--resume", action="store_true", help="skip the finished inputs")
 
+    configured = command(_run)
+    configured.add_argument("settings", help="a JSON file with a list of one object per dataset")
+    configured.add_argument("--store", default=BUCKET_SCHEME, help="where the buckets are")
+    _add_folders(configured)
+    _add_tool(configured, required=True)
+
     parse = command(_parse)
     parse.add_argument("files", help="the folder that holds them, at any depth")
     _add_folders(parse)

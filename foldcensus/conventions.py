@@ -14,6 +14,10 @@ BUCKET_SCHEME = "s3a://"
 INPUT_SUFFIX = ".pdb"
 OUTPUT_SUFFIXES = {"segment": "_segment.tsv", "search": "_search.tsv", "parsed": ".parsed"}
 
+# What a dataset's settings mean where they are silent.
+DEFAULT_PARTITIONS = 300
+SUMMARY_BUCKET = "cath-summary"
+
 # Names and headers of the published reports.
 REPORT_HEADER = "cath_id,count"
 SUMMARY_SUFFIX = "_cath_summary.csv"

@@ -7,8 +7,10 @@ sub-folders stay in the id and in the names of its outputs.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcensus.conventions import INPUT_SUFFIX
+from foldcensus.conventions import INPUT_SUFFIX, PROTEIN
 from foldcensus.functions.names import bucket_root, key_in_bucket, without_prefix, without_suffix
+from foldcensus.operators.joins import broadcast_if_small
+from foldcensus.runtime import checkpoint
 
 
 def structure_rows(files: DataFrame) -> DataFrame:
@@ -22,6 +24,27 @@ def bucket_inputs(files: DataFrame) -> DataFrame:
     return structure_rows(files).withColumn("protein_id", protein_id)
 
 
+def with_distinct_ids(inputs: DataFrame) -> DataFrame:
+    """Where a dataset has one id in several buckets, name each of those files by its whole path."""
+    shared = checkpoint(inputs.groupBy(*PROTEIN).count().where("count > 1"))
+    by_path = F.when(F.col("count") > 1, without_suffix(F.col("path"), INPUT_SUFFIX))
+    marked = inputs.join(broadcast_if_small(shared), list(PROTEIN), "left")
+    return marked.withColumn("protein_id", F.coalesce(by_path, "protein_id")).drop("count")
+
+
+def inputs_in_buckets(files: DataFrame, configs: DataFrame) -> DataFrame:
+    """The inputs in each dataset's input bucket. Datasets that share one each get its files."""
+    path, root = F.col("path"), F.col("input_root")
+    roots = configs.select("organism", bucket_root("input_bucket").alias("input_root"))
+    same_bucket = F.substring_index(path, "/", 3) == F.substring_index(root, "/", 3)
+    return (
+        structure_rows(files.drop("organism"))
+        .join(roots, same_bucket & path.startswith(root))
+        .withColumn("protein_id", without_suffix(without_prefix(path, root), INPUT_SUFFIX))
+        .drop("input_root")
+    )
+
+
 def listed_inputs(listing: DataFrame) -> DataFrame:
     """Inputs with their ``protein_id``, from a listing of input folders."""
     protein_id = without_suffix(F.col("key"), INPUT_SUFFIX)

@@ -4,15 +4,15 @@
 """
 
 import logging
-import math
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldcensus.conventions import PROTEIN
+from foldcensus.conventions import OUTPUT_SUFFIXES, PROTEIN
 from foldcensus.filesystem import DATASET_PLACEHOLDER, entries
 from foldcensus.operators.inventory import INPUT, has, presence
 from foldcensus.operators.joins import matching
@@ -20,15 +20,13 @@ from foldcensus.operators.proteins import protein_results
 from foldcensus.operators.sampling import first_files
 from foldcensus.plans.folders import Folders
 from foldcensus.plans.publish import publish_protein_files, publish_summaries
-from foldcensus.runtime import checkpoint, concurrently, parallelism
+from foldcensus.runtime import checkpoint, concurrently
 from foldcensus.sinks.reports import write_run_metric
 from foldcensus.tool.command import Tool
-from foldcensus.tool.runner import DEFAULT_PARTITIONS, FILE, FILES_PER_TASK, ToolRun, run_tool
+from foldcensus.tool.runner import FILE, ToolRun, run_in_waves
 
 CALL_LOG = "tool_calls"
 TRIAL_PARTITIONS = 12
-FILES_PER_WAVE = 100_000
-MAX_WAVES = 16
 
 _log = logging.getLogger(__name__)
 
@@ -63,32 +61,55 @@ def publish_files_of(run: ToolRun, results: DataFrame, folders: Folders) -> None
     publish_protein_files(run.search_lines, run.segment_lines, results, folders, FILE)
 
 
-def _waves(files: DataFrame, n_files: int) -> list[DataFrame]:
-    """Split a long run into parts that are each searched and published before the next starts.
-
-    A stop then loses one part's tool time. The parts are few, since each scans the input again.
-    """
-    fills_cluster = parallelism(files.sparkSession) * FILES_PER_TASK
-    n_waves = min(math.ceil(n_files / max(FILES_PER_WAVE, fills_cluster)), MAX_WAVES)
-    if n_waves <= 1:
-        return [files]
-    wave = F.pmod(F.xxhash64("path"), F.lit(n_waves))
-    return [files.where(wave == number) for number in range(n_waves)]
-
-
 def _per_file(run: ToolRun, results: DataFrame) -> DataFrame:
     joined = run.outcomes().join(results, list(FILE), "left").fillna({"n_hits": 0})
     return joined.select(*FILE, "status", "n_hits", "mean_plddt")
 
 
-def _combined(waves: list[tuple[ToolRun, DataFrame]]) -> tuple[ToolRun, DataFrame]:
-    calls = reduce(DataFrame.union, (run.calls for run, _ in waves))
-    return ToolRun(calls), reduce(DataFrame.union, (results for _, results in waves))
+def record_problems(run: ToolRun, folders: Folders, append: bool = False) -> None:
+    """Store ``failed_files`` and ``quarantined_lines``, and publish the failure metric."""
+    spark = run.calls.sparkSession
 
+    def store(name: str, rows: DataFrame) -> int:
+        table = folders.table(spark, name)
+        (table.append if append else table.replace)(rows)
+        return table.read().count()
+
+    n_failed, n_quarantined = concurrently(
+        spark,
+        lambda: store("failed_files", run.failures()),
+        lambda: store("quarantined_lines", run.quarantined()),
+    )
+    write_run_metric(n_failed, folders.metrics)
+    if n_quarantined:
+        _log.warning("%d lines of the tool's output are in quarantined_lines", n_quarantined)
 
-def _record_failures(run: ToolRun, folders: Folders) -> None:
-    failed = folders.table(run.calls.sparkSession, "failed_files").replace(run.failures())
-    write_run_metric(failed.count(), folders.metrics)
+
+def search_and_publish(
+    files: DataFrame,
+    folders: Folders,
+    tool: Tool,
+    partitions: int | None,
+    publish: Callable[[ToolRun, DataFrame], None],
+) -> tuple[ToolRun, DataFrame, Callable[[], None]]:
+    """Search wave after wave, and ``publish`` each one's calls and results before the next starts.
+
+    Returns all calls, all protein results, and the step that publishes the last wave. No tool time
+    is left to protect by then, so the caller may run that step beside its own.
+    """
+    log = folders.table(files.sparkSession, CALL_LOG)
+    before = log.version
+    write_run_metric(0, folders.metrics)
+    for number, (run, is_last) in enumerate(run_in_waves(files, tool, log, partitions)):
+        results = results_of(run)
+        if not is_last:
+            publish(run, results)
+            record_problems(run, folders, append=number > 0)
+    publish_rest = partial(publish, run, results)
+    if number > 0:
+        run = ToolRun.since(log, before)
+        results = results_of(run)
+    return run, results, publish_rest
 
 
 def annotate(
@@ -96,29 +117,21 @@ def annotate(
     datasets: DataFrame,
     folders: Folders,
     tool: Tool,
-    partitions: int = DEFAULT_PARTITIONS,
+    partitions: int | None = None,
     trial: bool = False,
 ) -> Annotation:
     """Search ``files`` and publish per-protein files, summaries, statistics and the failure metric.
 
-    Files that the tool gives up are saved in the ``failed_files`` table and stop nothing. Every
+    Each dataset is spread over ``partitions`` tasks, by default one per 100 files. Files that the
+    tool gives up and lines that cannot be used stop nothing; see :func:`record_problems`. Every
     output is replaced whole, so running again after a stop ends with the same outputs.
 
     A ``trial`` takes only the first 100 files and writes to fresh folders below ``folders.tables``.
     """
     if trial:
         return _trial(files, folders, tool)
-    spark = files.sparkSession
-    write_run_metric(0, folders.metrics)
-    searched = []
-    for wave in _waves(files, files.count()):
-        if searched:
-            publish_files_of(*searched[-1], folders)
-            _record_failures(_combined(searched)[0], folders)
-        run = run_tool(wave, tool, folders.table(spark, CALL_LOG), partitions)
-        searched.append((run, results_of(run)))
-
-    run, results = _combined(searched)
+    publish = partial(publish_files_of, folders=folders)
+    run, results, publish_rest = search_and_publish(files, folders, tool, partitions, publish)
     counted = (
         run.outcomes()
         .unionByName(datasets.select("organism"), allowMissingColumns=True)
@@ -128,12 +141,11 @@ def annotate(
             F.count_if(F.col("status") == "failed").alias("n_failed"),
         )
     )
-    # The last wave is published beside the summaries, as no tool time is left to protect.
     totals, *_ = concurrently(
-        spark,
+        files.sparkSession,
         lambda: publish_summaries(results, counted, folders),
-        lambda: publish_files_of(*searched[-1], folders),
-        lambda: _record_failures(run, folders),
+        lambda: record_problems(run, folders),
+        publish_rest,
     )
     return Annotation(totals, _per_file(run, results), folders)
 
@@ -147,12 +159,23 @@ def _trial(files: DataFrame, folders: Folders, tool: Tool) -> Annotation:
     return annotation
 
 
+def _outdated(searched: DataFrame, outputs: DataFrame) -> DataFrame:
+    """The search files and reports that remain from before an input lost its hits."""
+    suffixes = (F.when(has(kind), OUTPUT_SUFFIXES[kind]) for kind in ("search", "parsed"))
+    return (
+        searched.where("status = 'ok' AND n_hits = 0")
+        .join(outputs, list(PROTEIN))
+        .withColumn("suffix", F.explode(F.array_compact(F.array(*suffixes))))
+        .select("organism", F.concat("protein_id", "suffix").alias("object_key"))
+    )
+
+
 def resume(
     files: DataFrame,
     objects: DataFrame,
     folders: Folders,
     tool: Tool,
-    partitions: int = DEFAULT_PARTITIONS,
+    partitions: int | None = None,
     objects_are_current: bool = False,
 ) -> DataFrame:
     """Search and publish only the ``files``, with ``modified_at``, that are not finished yet.
@@ -161,6 +184,9 @@ def resume(
     neither of its other outputs. A stored listing lags behind, so unless ``objects_are_current``
     a file is also finished if an earlier resume published this version of it.
 
+    Problems are recorded as by :func:`annotate`. If a changed file has no hits any more, its old
+    search file and report are not removed, but added to the table ``outdated_outputs``.
+
     Returns each file's ``status`` (``skipped``, ``ok`` or ``failed``) and, if ``ok``, ``n_hits``.
     """
     spark = files.sparkSession
@@ -170,18 +196,23 @@ def resume(
     outputs = presence(objects.where(F.col("kind") != INPUT)).withColumnRenamed("id", "protein_id")
     is_finished = (F.col("segment_at") >= F.col("modified_at")) & (has("search") == has("parsed"))
     unlisted = versions.join(outputs, list(PROTEIN), "left").where(~is_finished.eqNullSafe(True))
-    unlisted = unlisted.select(*version)
-    pending = checkpoint(unlisted if objects_are_current else published.lacking(unlisted, version))
-
-    is_ok, searched = F.col("status") == "ok", []
-    for wave in _waves(pending, pending.count()):
-        to_run = matching(files, wave, "path")
-        run = run_tool(to_run, tool, folders.table(spark, CALL_LOG), partitions)
-        searched.append((run, results_of(run)))
-        publish_files_of(*searched[-1], folders)
-        published.append(wave.join(run.outcomes().where(is_ok), list(FILE), "left_semi"))
+    due = checkpoint(unlisted if objects_are_current else published.lacking(unlisted, version))
+    pending = due.select(*version)
+
+    is_ok = F.col("status") == "ok"
+
+    def publish(run: ToolRun, results: DataFrame) -> None:
+        outdated = folders.table(spark, "outdated_outputs")
+        found = _outdated(_per_file(run, results), due)
+        outdated.append(outdated.lacking(found, found.columns))
+        publish_files_of(run, results, folders)
+        published.append(pending.join(run.outcomes().where(is_ok), list(FILE), "left_semi"))
+
+    to_run = matching(files, pending, "path")
+    run, results, publish_rest = search_and_publish(to_run, folders, tool, partitions, publish)
+    concurrently(spark, publish_rest, lambda: record_problems(run, folders))
     return (
-        versions.join(_per_file(*_combined(searched)), list(FILE), "left")
+        versions.join(_per_file(run, results), list(FILE), "left")
         .fillna({"status": "skipped"})
         .select(*FILE, "status", F.when(is_ok, F.col("n_hits")).alias("n_hits"))
     )

@@ -10,11 +10,10 @@ from foldcensus.plans.validate import validate_folders
 from foldcensus.runtime import checkpoint
 from foldcensus.sources.files import list_files
 from foldcensus.tool.command import Tool
-from foldcensus.tool.runner import DEFAULT_PARTITIONS
 
 
 def process_archives(
-    archives: DataFrame, folders: Folders, tool: Tool, partitions: int = DEFAULT_PARTITIONS
+    archives: DataFrame, folders: Folders, tool: Tool, partitions: int | None = None
 ) -> DataFrame:
     """Load, annotate and validate, and return one row per dataset.
 

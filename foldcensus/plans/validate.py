@@ -18,6 +18,10 @@ from foldcensus.sources.files import list_files
 from foldcensus.tool.command import Tool
 from foldcensus.tool.runner import FILE, run_tool
 
+_RECHECK_SCHEMA = (
+    "organism string, draw_no int, n_candidates bigint, path string, n_hits bigint, ok boolean"
+)
+
 _log = logging.getLogger(__name__)
 
 
@@ -75,8 +79,11 @@ def validate(
     def conclude() -> Validation:
         verdicts = checkpoint(inventory.verdicts(present, datasets))
         doubtful = verdicts.where(F.col("verdict") == "needs_recheck").select("organism")
-        their_files = matching(files, doubtful, "organism")
-        draws = recheck(their_files, present, folders, tool)
+        if doubtful.isEmpty():
+            draws = spark.createDataFrame([], _RECHECK_SCHEMA)
+        else:
+            theirs = (matching(rows, doubtful, "organism") for rows in (files, present))
+            draws = recheck(*theirs, folders, tool)
         rechecks = folders.table(spark, "rechecks").replace(draws)
         if n_unconfirmed := rechecks.where(~F.col("ok")).count():
             _log.warning("%d rechecked files fail, or have hits but no search file", n_unconfirmed)

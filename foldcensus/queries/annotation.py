@@ -1,25 +1,34 @@
 """Loading structures and running the search tool over them.
 
 Unless another ``tool`` is passed, these jobs run the stand-in program of
-:meth:`foldcensus.tool.command.Tool.stand_in`.
+:meth:`foldcensus.tool.command.Tool.stand_in`. Unless a number of ``partitions`` per dataset is
+passed, they run one task per 100 files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldcensus.operators.inputs import bucket_inputs, configured_inputs
+from foldcensus.operators.calls import effort_by_dataset, failures_by_worker
+from foldcensus.operators.inputs import (
+    bucket_inputs,
+    configured_inputs,
+    inputs_in_buckets,
+    with_distinct_ids,
+)
 from foldcensus.operators.inventory import objects_in_buckets
 from foldcensus.plans.annotate import CALL_LOG, annotate, resume
+from foldcensus.plans.configured import run_datasets
 from foldcensus.plans.end_to_end import process_archives
 from foldcensus.plans.folders import Folders
 from foldcensus.plans.load import load_archives
 from foldcensus.runtime import concurrently
+from foldcensus.sinks.reports import write_worker_metrics
 from foldcensus.sinks.statistics import start_statistics
 from foldcensus.sources.archives import MEMBER, read_members
 from foldcensus.sources.tables import read_table
 from foldcensus.sources.tsv import SEGMENT_COLUMNS, whole_rows
 from foldcensus.tool.command import STAND_IN, Tool
-from foldcensus.tool.runner import DEFAULT_PARTITIONS, ToolRun, run_tool
+from foldcensus.tool.runner import ToolRun, run_tool
 
 
 def load_dataset_archives(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
@@ -44,7 +53,11 @@ def archive_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annotate_dataset(
-    spark: SparkSession, data_dir: str, out: str | None = None, tool: Tool = STAND_IN
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    tool: Tool = STAND_IN,
+    partitions: int | None = None,
 ) -> DataFrame:
     """The main job: search all configured datasets and publish everything that is found.
 
@@ -53,9 +66,8 @@ def annotate_dataset(
     """
     folders, configs = Folders.of_run(spark, out), read_table(spark, data_dir, "dataset_configs")
     start_statistics(read_table(spark, data_dir, "prior_stats"), folders.summaries)
-    [partitions] = configs.agg(F.sum(F.coalesce("n_partitions", F.lit(DEFAULT_PARTITIONS)))).first()
     files = configured_inputs(read_table(spark, data_dir, "structure_files"), configs)
-    return annotate(files, configs, folders, tool, partitions or DEFAULT_PARTITIONS).totals
+    return annotate(files, configs, folders, tool, partitions).totals
 
 
 def annotate_dataset_trial(
@@ -72,7 +84,11 @@ def annotate_dataset_trial(
 
 
 def resume_annotation(
-    spark: SparkSession, data_dir: str, out: str | None = None, tool: Tool = STAND_IN
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    tool: Tool = STAND_IN,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Pick up an interrupted run without spending tool time on work that is already published.
 
@@ -81,12 +97,17 @@ def resume_annotation(
     configs = read_table(spark, data_dir, "dataset_configs")
     files = configured_inputs(read_table(spark, data_dir, "structure_files"), configs)
     objects = objects_in_buckets(read_table(spark, data_dir, "bucket_objects"), configs)
-    resumed = resume(files.where("in_input_bucket"), objects, Folders.of_run(spark, out), tool)
+    folders = Folders.of_run(spark, out)
+    resumed = resume(files.where("in_input_bucket"), objects, folders, tool, partitions)
     return resumed.select("path", "organism", "status", "n_hits")
 
 
 def load_annotate_validate(
-    spark: SparkSession, data_dir: str, out: str | None = None, tool: Tool = STAND_IN
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    tool: Tool = STAND_IN,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Extract, annotate and check new datasets in one go.
 
@@ -94,35 +115,89 @@ def load_annotate_validate(
     written.
     """
     archives = read_table(spark, data_dir, "source_archives")
-    return process_archives(archives, Folders.of_run(spark, out), tool)
+    return process_archives(archives, Folders.of_run(spark, out), tool, partitions)
 
 
-def _run_on_all_files(spark: SparkSession, data_dir: str, folders: Folders, tool: Tool) -> ToolRun:
-    files = bucket_inputs(read_table(spark, data_dir, "structure_files"))
-    return run_tool(files, tool, folders.table(spark, CALL_LOG))
+def run_configured_datasets(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    tool: Tool = STAND_IN,
+    store: str | None = None,
+) -> DataFrame:
+    """Search each dataset's input bucket with its own partitions, and publish to its own buckets.
+
+    The buckets lie in ``store``, by default a folder below ``out``. Returns every object that is
+    found there afterwards, with its kind and its number of records.
+    """
+    folders, configs = Folders.of_run(spark, out), read_table(spark, data_dir, "dataset_configs")
+    files = inputs_in_buckets(read_table(spark, data_dir, "structure_files"), configs)
+    return run_datasets(files, configs, store or f"{folders.tables}/buckets", folders, tool)
+
+
+def _run_on_all_files(
+    spark: SparkSession, data_dir: str, folders: Folders, tool: Tool, partitions: int | None
+) -> ToolRun:
+    files = with_distinct_ids(bucket_inputs(read_table(spark, data_dir, "structure_files")))
+    return run_tool(files, tool, folders.table(spark, CALL_LOG), partitions)
+
+
+def log_tool_run(
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    tool: Tool = STAND_IN,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Search all structures only to record the calls, and write each worker's failure metric.
+
+    The stored ``tool_calls`` table can then be analysed or published like any recorded log. Returns
+    each dataset's files, hits, batches and calls, with how many failed, as counted from that table.
+    """
+    folders = Folders.of_run(spark, out)
+    run = _run_on_all_files(spark, data_dir, folders, tool, partitions)
+    write_worker_metrics(failures_by_worker(run.calls), folders.metrics)
+    hits = run.hits().groupBy("organism").count()
+    return (
+        effort_by_dataset(run.calls)
+        .join(hits, "organism", "left")
+        .select(
+            *("organism", "n_files", "n_failed", F.zeroifnull("count").alias("n_hits")),
+            *("n_batches", "n_failed_batches", "n_retried", "n_calls"),
+        )
+    )
 
 
 def run_tool_batches(
-    spark: SparkSession, data_dir: str, out: str | None = None, tool: Tool = STAND_IN
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    tool: Tool = STAND_IN,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Search all structures and keep the tool's output as tables, publishing no files.
 
     Returns one row per hit. Use it to try a tool, or to analyse hits without per-protein reports.
     """
     folders = Folders.of_run(spark, out)
-    run = _run_on_all_files(spark, data_dir, folders, tool)
+    run = _run_on_all_files(spark, data_dir, folders, tool, partitions)
     segments = whole_rows(run.segment_lines, SEGMENT_COLUMNS)
-    hits, _ = concurrently(
+    hits, *_ = concurrently(
         spark,
         lambda: folders.table(spark, "tool_hits").replace(run.hits()),
         lambda: folders.table(spark, "tool_segments").replace(segments),
+        lambda: folders.table(spark, "quarantined_lines").replace(run.quarantined()),
     )
     hit_no, family = F.col("domain_no").alias("hit_no"), F.col("cath_id").alias("family")
     return hits.select("path", hit_no, "organism", family, "dom_plddt")
 
 
 def isolate_tool_failures(
-    spark: SparkSession, data_dir: str, out: str | None = None, tool: Tool = STAND_IN
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    tool: Tool = STAND_IN,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Search all structures and tell, for each, whether the tool could handle it.
 
@@ -130,6 +205,6 @@ def isolate_tool_failures(
     own are also saved, with their exit code and the end of the tool's log.
     """
     folders = Folders.of_run(spark, out)
-    run = _run_on_all_files(spark, data_dir, folders, tool)
+    run = _run_on_all_files(spark, data_dir, folders, tool, partitions)
     folders.table(spark, "failed_files").replace(run.failures())
     return run.outcomes().select("path", "organism", "status", "batch_key", "n_calls")

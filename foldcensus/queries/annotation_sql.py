@@ -51,3 +51,23 @@ RESUME_ANNOTATION = f"""
     FROM {FILES} JOIN dataset_configs USING (organism) LEFT JOIN outputs USING (organism, path)
     WHERE starts_with(path, 's3a://' || input_bucket || '/')
 """
+
+RUN_CONFIGURED_DATASETS = f"""
+    WITH inputs AS (
+        SELECT configs.organism, path, 's3a://' || output_bucket || '/'
+               || left(path, -4)[length('s3a://' || input_bucket || '/') + 1:] AS stem
+        FROM dataset_configs AS configs
+        JOIN {FILES} ON is_whole AND starts_with(path, 's3a://' || input_bucket || '/')
+    ), hits AS (
+        SELECT inputs.organism, stem, family FROM inputs JOIN ({RUN_TOOL_BATCHES}) USING (path)
+    )
+    SELECT organism, stem || '_segment.tsv' AS path, 'segment' AS kind, 1::BIGINT AS n_records
+    FROM inputs
+    UNION ALL SELECT organism, stem || '_search.tsv', 'search', count(*) FROM hits GROUP BY ALL
+    UNION ALL
+    SELECT organism, stem || '.parsed', 'parsed', count(DISTINCT family) FROM hits GROUP BY ALL
+    UNION ALL
+    SELECT organism, 's3a://cath-summary/' || organism || '_cath_summary.csv', 'summary',
+           count(DISTINCT family)
+    FROM dataset_configs LEFT JOIN hits USING (organism) GROUP BY ALL
+"""

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldcensus.conventions import DEFAULT_PARTITIONS
 from foldcensus.operators import inventory
 from foldcensus.operators.inputs import configured_inputs
 from foldcensus.operators.sampling import spot_sample
@@ -12,7 +13,7 @@ from foldcensus.runtime import checkpoint
 from foldcensus.sinks.reports import write_missing_reports
 from foldcensus.sources.tables import read_table
 from foldcensus.tool.command import STAND_IN, Tool
-from foldcensus.tool.runner import DEFAULT_PARTITIONS, FILES_PER_TASK
+from foldcensus.tool.runner import FILES_PER_TASK
 
 
 def _configs(spark: SparkSession, data_dir: str) -> DataFrame:

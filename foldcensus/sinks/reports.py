@@ -1,6 +1,6 @@
 """The dataset-level files: family summaries, missing-id reports and metric lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.conventions import FAILURE_METRIC, OUTPUT_SUFFIXES, SUMMARY_HEADER, SUMMARY_SUFFIX
@@ -12,12 +12,15 @@ MISSING_IDS_FILE = "ids.csv"
 RUN_METRIC_FILE = "annotation.prom"
 
 
-def write_family_summaries(summary: DataFrame, datasets: DataFrame, folder: str) -> None:
-    """Write ``{organism}_cath_summary.csv`` from ``organism, cath_code, count`` rows.
+def write_family_summaries(
+    summary: DataFrame, datasets: DataFrame, folder: str, name: Column | None = None
+) -> None:
+    """Write ``{organism}_cath_summary.csv``, or ``name``, from ``organism, cath_code, count`` rows.
 
     Families go in order of their code. Each of ``datasets`` without any gets the header alone.
     """
-    name = F.concat("organism", F.lit(SUMMARY_SUFFIX)).alias("object_key")
+    name = F.concat("organism", F.lit(SUMMARY_SUFFIX)) if name is None else name
+    name = name.alias("object_key")
     line = csv_line(F.col("cath_code"), F.col("count"))
     lines = summary.select(name, F.col("cath_code").alias("position"), line.alias("line"))
     write_line_files(lines, datasets.select(name), folder, SUMMARY_HEADER, final_newline=False)

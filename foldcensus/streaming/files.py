@@ -12,19 +12,21 @@ from foldcensus.sinks.reports import write_family_summaries
 from foldcensus.streaming.job import BATCH_NO, RunningTotals, StreamJob, append_batch, each_batch
 from foldcensus.streaming.revisions import revisions, tracked_sums
 from foldcensus.tool.command import Tool
-from foldcensus.tool.runner import DEFAULT_PARTITIONS, run_tool
+from foldcensus.tool.runner import run_tool
 
 
 def annotation_job(
-    files: DataFrame, folders: Folders, tool: Tool, partitions: int = DEFAULT_PARTITIONS
+    files: DataFrame, folders: Folders, tool: Tool, partitions: int | None = None
 ) -> StreamJob:
     """Search arriving files, publish their outputs, and keep the family summaries current.
 
-    Files that are given up go to ``given_up_files``. A batch's tool calls are stored first, so a
-    batch that is replayed after a stop is published from them without starting the tool again.
+    Files that are given up go to ``given_up_files``, and unusable lines to ``given_up_lines``. A
+    batch's tool calls are stored first, so a batch that is replayed after a stop is published from
+    them without starting the tool again.
     """
     spark = files.sparkSession
     calls, given_up = folders.table(spark, "streamed_calls"), folders.table(spark, "given_up_files")
+    unusable = folders.table(spark, "given_up_lines")
     totals = RunningTotals(folders.table(spark, "family_totals"), ["organism", "cath_code"])
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
@@ -42,6 +44,7 @@ def annotation_job(
             spark,
             lambda: publish_files_of(run, results, folders),
             lambda: append_batch(given_up, run.failures(), batch_id),
+            lambda: append_batch(unusable, run.quarantined(), batch_id),
             update_summaries,
         )
 

@@ -5,94 +5,32 @@ them again after losing an executor. The log is stored before anything reads it,
 further action would otherwise start the tool anew.
 """
 
-import hashlib
-import json
-import math
-import socket
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import UTC, datetime
 from functools import cached_property, partial
-from itertools import batched
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from foldcensus.conventions import DOMAIN_SEPARATOR, NAME_COLUMNS, PROTEIN
-from foldcensus.filesystem import Retry, read_bytes
+from foldcensus.conventions import DOMAIN_SEPARATOR, NAME_COLUMNS
 from foldcensus.functions.delimited import tsv_cell
-from foldcensus.operators.hits import valid_hits
-from foldcensus.runtime import map_rows, parallelism
+from foldcensus.operators.hits import labelled_hits, valid_hits
+from foldcensus.operators.joins import MAX_BROADCAST_KEYS
+from foldcensus.runtime import checkpoint, map_rows, materialize, parallelism
 from foldcensus.sinks.table import Table
 from foldcensus.sources.tsv import (
+    RAGGED,
     SEARCH_COLUMNS,
+    is_ragged,
     position_of,
     split_lines,
-    well_formed,
     whole_rows,
     with_cells,
 )
-from foldcensus.tool.command import STAGED_STEM, Tool
+from foldcensus.tool.batches import CALL_SCHEMA, FILE, calls_of_task, first_call_id
+from foldcensus.tool.command import Tool
 
-FILE = (*PROTEIN, "path")
-DEFAULT_PARTITIONS = 300
 FILES_PER_TASK = 100
-_FEW_TASKS = 12
-
-_CALL_SCHEMA = (
-    "batch_key string, attempt int, is_last boolean, instance string, started_at timestamp, "
-    "ended_at timestamp, inputs array<struct<organism: string, protein_id: string, path: string>>, "
-    "exit_code int, search_tsv string, segment_tsv string, log_tail string"
-)
-
-
-def _content(file: dict) -> bytes:
-    return file["content"] if "content" in file else Retry().call(read_bytes, file["path"])
-
-
-def _logged_call(tool: Tool, inputs: list[dict], contents: list[bytes], attempt: int) -> dict:
-    started_at = datetime.now(UTC)
-    result = tool.call(contents)
-    return {
-        "attempt": attempt,
-        "is_last": result.exit_code == 0 or attempt == tool.retries,
-        "instance": socket.gethostname(),
-        "started_at": started_at,
-        "ended_at": datetime.now(UTC),
-        "inputs": inputs,
-        **result._asdict(),
-    }
-
-
-def _calls_of_batch(tool: Tool, inputs: list[dict], contents: list[bytes]) -> Iterator[dict]:
-    """Try the files together. If that fails, try each alone, so a bad file costs only itself."""
-    together = _logged_call(tool, inputs, contents, 0)
-    yield together
-    if together["is_last"]:
-        return
-    for file, content in zip(inputs, contents):
-        for attempt in range(1, tool.retries + 1):
-            alone = _logged_call(tool, [file], [content], attempt)
-            yield alone
-            if alone["is_last"]:
-                break
-
-
-def _calls_of_partition(tool: Tool, files: Iterator[dict]) -> Iterator[dict]:
-    for batch in batched(files, tool.batch_size):
-        inputs = [{name: file[name] for name in FILE} for file in batch]
-        batch_key = hashlib.md5(json.dumps(inputs).encode()).hexdigest()
-        for call in _calls_of_batch(tool, inputs, list(map(_content, batch))):
-            yield {"batch_key": batch_key, **call}
-
-
-def task_count(n_files: int, partitions: int, cores: int) -> int:
-    """The number of tasks: ``partitions``, unless many tasks would then be nearly empty.
-
-    A dozen tasks, or one per core, are always worth having; more only for 100 files each.
-    """
-    worthwhile = max(_FEW_TASKS, cores, math.ceil(n_files / FILES_PER_TASK))
-    return max(min(partitions, worthwhile, n_files), 1)
 
 
 @dataclass(frozen=True)
@@ -101,6 +39,11 @@ class ToolRun:
 
     calls: DataFrame
 
+    @classmethod
+    def since(cls, log: Table, version: int) -> "ToolRun":
+        """The calls that were added to ``log`` after it had this version."""
+        return cls(log.read().where(F.col("call_id") >= first_call_id(version)))
+
     def outcomes(self) -> DataFrame:
         """Per file: ``status``, ``batch_key``, ``n_calls``, and its last exit code and log."""
         return self.calls.where("is_last").select(
@@ -119,12 +62,12 @@ class ToolRun:
     @cached_property
     def search_lines(self) -> DataFrame:
         """The well-formed lines of the search output, by file and under the protein's own name."""
-        return self._lines("search")
+        return self._placed_lines("search")
 
     @cached_property
     def segment_lines(self) -> DataFrame:
         """The same for the segment output."""
-        return self._lines("segment")
+        return self._placed_lines("segment")
 
     def hits(self) -> DataFrame:
         """The valid hits by file, with their family and ``domain_no``."""
@@ -132,40 +75,109 @@ class ToolRun:
         hits = valid_hits(whole_rows(self.search_lines, SEARCH_COLUMNS))
         return hits.withColumn("domain_no", number)
 
+    def quarantined(self) -> DataFrame:
+        """Every output line that is neither one of the hits nor a segment line, with the reason."""
+        problem = F.when(is_ragged(), RAGGED).when(F.col("file").isNull(), "unknown_input")
+        search = labelled_hits(with_cells(self._lines("search"), ["query", "metadata"]))
+        search = search.withColumn("reject_reason", problem.otherwise(F.col("reject_reason")))
+        segment = self._lines("segment").withColumn("reject_reason", problem)
+        columns = ("call_id", "organism", "line_no", "line", "reject_reason", "kind")
+        lines = search.select(*columns).union(segment.select(*columns))
+        return lines.where("reject_reason IS NOT NULL")
+
     def _lines(self, kind: str) -> DataFrame:
-        name, staged = NAME_COLUMNS[kind], rf"\A{STAGED_STEM}([0-9]{{1,9}})(.*)"
-        file = F.get("inputs", F.regexp_extract(name, staged, 1).try_cast("int"))
-        own_name = tsv_cell(F.concat("protein_id", F.regexp_extract(name, staged, 2)))
+        """Each line of one kind of output, with the input ``file`` that it names, if any."""
+        owners = F.transform(f"{kind}_owners", lambda owner: F.get("inputs", owner))
+        texts = self.calls.select("call_id", "organism", owners.alias("file"), f"{kind}_tsv")
+        return split_lines(texts, f"{kind}_tsv").withColumns(
+            {"file": F.get("file", F.col("line_no") - 1), "kind": F.lit(kind)}
+        )
+
+    def _placed_lines(self, kind: str) -> DataFrame:
+        name = NAME_COLUMNS[kind]
+        # The logged text cannot hold an id's tabs and line feeds, so they are restored here.
+        own_name = tsv_cell(F.overlay(name, "protein_id", 1))
         renamed = F.transform(
             "cells", lambda cell, n: F.when(n == position_of(name), own_name).otherwise(cell)
         )
-        lines = split_lines(self.calls.select("inputs", f"{kind}_tsv"), f"{kind}_tsv")
-        return (
-            with_cells(well_formed(lines), [name])
-            .select("*", F.inline(F.array(file)))
-            .where("path IS NOT NULL")
-            .withColumn("cells", renamed)
-            .drop("inputs", name)
-        )
+        placed = self._lines(kind).where("file IS NOT NULL")
+        lines = placed.select("header", "line_no", "line", "cells", "file.*")
+        return with_cells(lines, [name]).withColumn("cells", renamed).drop(name)
+
+
+def deal_files(files: DataFrame, partitions: int | None = None) -> tuple[DataFrame, int]:
+    """Give each file a ``task``, and count the tasks. The tool's cost is per file, not per byte.
+
+    A dataset gets the number of tasks in its files' ``n_partitions`` column, or else
+    ``partitions``, though never more than it has files. Without either it gets one task per
+    ``FILES_PER_TASK`` files, or more if cores would be idle, and small datasets share a task.
+    """
+    asked = F.lit(partitions).cast("int")
+    if "n_partitions" in files.columns:
+        asked = F.coalesce(F.max("n_partitions"), asked)
+    n_files, everything = F.col("n_files"), Window.orderBy()
+    per_core = F.sum(n_files).over(everything) / parallelism(files.sparkSession)
+    wanted = F.coalesce("asked", n_files / F.least(per_core, F.lit(FILES_PER_TASK)))
+    layout = checkpoint(
+        files.groupBy("organism")
+        .agg(F.count("*").alias("n_files"), F.when(asked > 0, asked).alias("asked"))
+        .select("organism", F.least(wanted, n_files).alias("width"))
+        .withColumn("end", F.sum("width").over(Window.orderBy("organism")))
+    )
+    n_datasets, total = layout.agg(F.count("*"), F.max("end")).first()
+    n_tasks = max(round(total or 0), 1)
+    lot = F.xxhash64("path") / 2.0**64 + 0.5
+    task = F.least(F.floor(F.col("end") - lot * F.col("width")), F.lit(n_tasks - 1))
+    content = [F.col("content").cast("binary")] if "content" in files.columns else []
+    layout = F.broadcast(layout) if n_datasets <= MAX_BROADCAST_KEYS else layout
+    placed = files.select(*FILE, *content).join(layout, "organism")
+    return placed.withColumn("task", task.cast("int")).drop("width", "end"), n_tasks
+
+
+def _run_tasks(
+    dealt: DataFrame, n_tasks: int, tool: Tool, log: Table, batch_id: int | None = None
+) -> ToolRun:
+    spread = dealt.repartitionById(n_tasks, "task").sortWithinPartitions("organism", "path")
+    calls = map_rows(spread, partial(calls_of_task, tool, log.version), CALL_SCHEMA)
+    return ToolRun(log.append(calls, batch_id))
 
 
 def run_tool(
     files: DataFrame,
     tool: Tool,
     log: Table,
-    partitions: int = DEFAULT_PARTITIONS,
+    partitions: int | None = None,
     batch_id: int | None = None,
 ) -> ToolRun:
     """Run the tool on ``organism, protein_id, path`` rows and append its calls to ``log``.
 
     Files are taken from a ``content`` column or, if there is none, read from ``path`` by the task
-    that runs them. They are spread by number, since the tool's cost is per file and not per byte.
-    A ``batch_id`` that the log already holds is not run again.
+    that runs them. They are spread by :func:`deal_files`. A ``batch_id`` that the log already
+    holds is not run again.
     """
     if batch_id is not None and log.holds(batch_id):
         return ToolRun(log.read_newest())
-    tasks = task_count(files.count(), partitions, parallelism(files.sparkSession))
-    content = [F.col("content").cast("binary")] if "content" in files.columns else []
-    spread = files.select(*FILE, *content).repartition(tasks, "path")
-    calls = map_rows(spread, partial(_calls_of_partition, tool), _CALL_SCHEMA)
-    return ToolRun(log.append(calls, batch_id))
+    return _run_tasks(*deal_files(files, partitions), tool, log, batch_id)
+
+
+def tasks_per_wave(spark: SparkSession) -> int:
+    """Enough tasks that waiting for the last ones of a wave costs little."""
+    return max(1000, 4 * parallelism(spark))
+
+
+def run_in_waves(
+    files: DataFrame, tool: Tool, log: Table, partitions: int | None = None
+) -> Iterator[tuple[ToolRun, bool]]:
+    """:func:`run_tool` in parts; yield each part's calls, and whether it is the last part.
+
+    A part can be published before the next starts, so a stop loses a bounded amount of tool time.
+    The files are copied once into a folder per part, and no part reads another's.
+    """
+    dealt, n_tasks = deal_files(files, partitions)
+    step, wave = tasks_per_wave(files.sparkSession), F.col("wave")
+    dealt = dealt.withColumn("wave", F.floor(F.col("task") / step))
+    if n_tasks > step:
+        dealt = materialize(dealt.hint("rebalance", "wave"), partition_by=["wave"])
+    for number, first in enumerate(range(0, n_tasks, step)):
+        due = dealt.where(wave == number).withColumn("task", F.col("task") - first)
+        yield _run_tasks(due, min(step, n_tasks - first), tool, log), first + step >= n_tasks

@@ -1,10 +1,13 @@
 """Annotating, resuming and validating, as functions and from the command line."""
 
+import json
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from foldcensus.cli import main
+from foldcensus.conventions import OUTPUT_SUFFIXES
 from foldcensus.operators.inputs import listed_inputs
 from foldcensus.operators.inventory import outputs_in_folders
 from foldcensus.plans import annotate, end_to_end
@@ -13,6 +16,7 @@ from foldcensus.plans.validate import has_failed, validate_folders
 from foldcensus.queries.annotation import resume_annotation
 from foldcensus.sources.files import list_files, named_datasets
 from foldcensus.sources.tables import read_table
+from foldcensus.tool import runner
 from foldcensus.tool.command import STAND_IN, Tool
 from tests.builders import (
     gz,
@@ -63,11 +67,10 @@ def test_batches_partitions_and_waves_change_no_output(spark, tmp_path, monkeypa
     )
     assert outputs["outputs/a/no hits_segment.tsv"] == "filename\tnres\tndom\nno hits\t0\t0\n"
     assert outputs["summaries/a_cath_summary.csv"] == "cath_code,count\nALA,3\nGLY,1\nVAL,2"
-    assert outputs["summaries/plDDT_means.csv"].endswith("\na,75.0,12.2474487139\nempty,,\n")
+    assert outputs["summaries/plDDT_means.csv"].endswith("\na,75.0,12.24744871391589\nempty,,\n")
     assert outputs["metrics/annotation.prom"] == "merizo_search_failed 1\n"
 
-    monkeypatch.setattr(annotate, "FILES_PER_WAVE", 1)
-    monkeypatch.setattr(annotate, "FILES_PER_TASK", 1)
+    monkeypatch.setattr(runner, "tasks_per_wave", lambda spark: 1)
     in_pairs = Tool.stand_in(batch_size=2)
     annotate.annotate(files, datasets, Folders.under(f"{tmp_path}/two"), in_pairs, 2)
     assert published(tmp_path / "two") == outputs
@@ -77,11 +80,10 @@ def test_a_stopped_run_keeps_its_finished_waves(spark, folders, tmp_path, monkey
     write_tree(tmp_path / "inputs/a", {f"{n}.pdb": structure(("ALA", n)) for n in range(40)})
     datasets = named_datasets(spark, ["a"])
     files = listed_inputs(list_files(datasets, folders.inputs))
-    only_once = iter([annotate.run_tool])
+    only_once = iter([annotate.results_of])
     with monkeypatch.context() as patch, pytest.raises(StopIteration):
-        patch.setattr(annotate, "FILES_PER_WAVE", 20)
-        patch.setattr(annotate, "FILES_PER_TASK", 1)
-        patch.setattr(annotate, "run_tool", lambda *arguments: next(only_once)(*arguments))
+        patch.setattr(runner, "tasks_per_wave", lambda spark: 2)
+        patch.setattr(annotate, "results_of", lambda run: next(only_once)(run))
         annotate.annotate(files, datasets, folders, STAND_IN)
     finished = {path: path.stat().st_ino for path in (tmp_path / "outputs/a").iterdir()}
     assert 0 < len(finished) < 3 * 40
@@ -93,6 +95,61 @@ def test_a_stopped_run_keeps_its_finished_waves(spark, folders, tmp_path, monkey
     assert finished == {path: path.stat().st_ino for path in finished}
 
 
+def test_the_input_is_read_once_however_many_waves_there_are(spark, folders, monkeypatch):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda content: reads.add(1) or content)
+    files = input_files(spark, {str(n): structure() for n in range(40)})
+    monkeypatch.setattr(runner, "tasks_per_wave", lambda spark: 1)
+    log = folders.table(spark, "calls")
+    waves = runner.run_in_waves(files.withColumn("content", counted("content")), STAND_IN, log, 20)
+    assert [is_last for _, is_last in waves] == [False] * 19 + [True]
+    assert reads.value == runner.ToolRun(log.read()).outcomes().count() == 40
+
+
+def test_each_dataset_is_published_where_its_settings_say(run_command, tmp_path):
+    write_tree(tmp_path / "store/in", {"sub/p.pdb": structure(("ALA", 50))})
+    own = {"summary_bucket": "own", "summary_key": "x/counts.csv", "statistics_key": "x/means.csv"}
+    settings = [
+        {"organism": "a", "input_bucket": "in", "output_bucket": "out-a", "n_partitions": 2},
+        {"organism": "b", "input_bucket": "in", "output_bucket": "out-b", **own},
+    ]
+    (tmp_path / "settings.json").write_text(json.dumps(settings))
+    options = f"--store {tmp_path}/store --tool stand-in"
+    assert run_command(f"run {tmp_path}/settings.json {options}") == 0
+    stored = read_tree(tmp_path / "store")
+    assert stored["own/x/means.csv"] == "organism,mean plddt,plddt std\nb,50.0,0.0\n"
+    assert set(stored) == {
+        *("in/sub/p.pdb", "own/x/counts.csv", "own/x/means.csv"),
+        *("cath-summary/a_cath_summary.csv", "cath-summary/plDDT_means.csv"),
+        *(f"out-{d}/sub/p{end}" for d in "ab" for end in OUTPUT_SUFFIXES.values()),
+    }
+
+
+def test_a_resume_records_failures_and_outdated_outputs(spark, run_command, folders, tmp_path):
+    write_tree(tmp_path / "outputs/coli", {"changed.parsed": "", "changed_search.tsv": ""})
+    write_tree(tmp_path / "inputs/coli", {"changed.pdb": structure(), "cut.pdb": ""})
+    for _ in range(2):
+        assert run_command("annotate --tool stand-in --resume") == 0
+    assert read_tree(tmp_path / "metrics") == {"annotation.prom": "merizo_search_failed 1\n"}
+    assert rows_of(folders.table(spark, "failed_files").read(), "protein_id") == [("cut",)]
+    assert rows_of(folders.table(spark, "outdated_outputs").read()) == [
+        ("coli", "changed.parsed"),
+        ("coli", "changed_search.tsv"),
+    ]
+
+
+def test_very_long_ids_and_clashing_names_end_complete(spark, run_command, folders, tmp_path):
+    ids = ["y" * 245, "é" * 300, "p", "p.pdb/q", "p.parsed/q"]
+    (tmp_path / "downloads").mkdir()
+    members = [(f"{name}.pdb.gz", gz(structure(("ALA", 50)))) for name in ids]
+    (tmp_path / "downloads/all.tar").write_bytes(tar(members))
+    assert run_command(f"process coli --archives {tmp_path}/downloads --tool stand-in") == 0
+    verdicts = folders.table(spark, "verdicts").read()
+    assert rows_of(verdicts, "n_inputs", "verdict") == [(5, "complete")]
+    inputs = list_files(named_datasets(spark, ["coli"]), folders.inputs)
+    assert {row.key for row in inputs.collect()} == {f"{name}.pdb" for name in ids}
+
+
 def test_a_second_restart_runs_only_the_failed_files(spark, awkward_tables, tmp_path):
     first, second = (
         dict(rows_of(resume_annotation(spark, awkward_tables, str(tmp_path)), "path", "status"))

@@ -8,13 +8,16 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
-from foldcensus.queries.annotation import isolate_tool_failures
-from foldcensus.queries.annotation_sql import FILES
+from foldcensus.conventions import DOMAIN_SEPARATOR
+from foldcensus.queries import calls
+from foldcensus.queries.annotation import isolate_tool_failures, log_tool_run
+from foldcensus.queries.annotation_sql import FILES, RUN_TOOL_BATCHES
 from foldcensus.tool.command import STAND_IN, Tool
-from foldcensus.tool.runner import run_tool, task_count
-from tests.builders import input_files, logging_tool, rows_of, structure
-from tests.comparison import run_sql
+from foldcensus.tool.runner import deal_files, run_tool
+from tests.builders import input_files, logging_tool, read_tree, rows_of, structure, write_tables
+from tests.comparison import assert_same_rows, run_sql
 
 # Writes a segment row for each file, then exits with the next code from a list in a file.
 SCRIPTED_PROGRAM = """
@@ -106,10 +109,85 @@ def test_a_missing_program_fails_the_job_and_not_the_files(spark, folders):
 
 @pytest.mark.parametrize(
     ("n_files", "partitions", "expected"),
-    [(0, 300, 1), (3, 300, 3), (100, 12, 12), (4400, 300, 44), (10**6, 300, 300)],
+    [
+        *((0, 300, 1), (3, 300, 3), (100, 12, 12), (4400, 300, 300)),
+        *((90, None, 4), (10**6, None, 10**4)),
+    ],
 )
-def test_task_count(n_files, partitions, expected):
-    assert task_count(n_files, partitions, cores=4) == expected
+def test_tasks_follow_the_request_or_else_the_files(spark, n_files, partitions, expected):
+    files = spark.range(n_files).selectExpr("'a' organism", "id protein_id", "string(id) path")
+    dealt, n_tasks = deal_files(files, partitions)
+    assert n_tasks == expected
+    loads = dict(dealt.groupBy("task").count().collect())
+    assert set(loads) <= set(range(n_tasks))
+    assert all(load <= 2 * n_files / n_tasks + 5 for load in loads.values())
+
+
+def test_each_dataset_can_have_its_own_tasks(spark):
+    files = spark.range(3000).selectExpr(
+        "string(id % 3) organism",
+        "id protein_id",
+        "string(id) path",
+        "int(id % 3 * 7) n_partitions",
+    )
+    dealt, n_tasks = deal_files(files)
+    tasks = dealt.groupBy("organism").agg(F.count_distinct("task"))
+    assert (rows_of(tasks), n_tasks) == ([("0", 10), ("1", 7), ("2", 14)], 31)
+
+
+def printing_tool(lines: str) -> Tool:
+    """A tool whose search output is these lines, in which ``%s`` is the path of its one input."""
+    script = 'printf "query\\tmetadata\\n$0" | sed "s|PATH|$2|" > "$1_search.tsv"'
+    return Tool(["sh", "-c", script, lines.replace("%s", "PATH"), "{prefix}", "{files}"])
+
+
+def test_every_line_is_kept_or_quarantined_also_under_full_paths(spark, folders):
+    good = '{"cath": "1.10"}'
+    tool = printing_tool(
+        f"%s_merizo_1\t{good}\nragged\ninput7_merizo_1\t{good}\ninput0_merizo_2\t{{}}\n\t{good}\n"
+    )
+    run = run_tool(input_files(spark, {'sub/a\t"b': ""}), tool, folders.table(spark, "calls"))
+    assert rows_of(run.hits(), "query", "cath_id") == [('sub/a\t"b_merizo_1', "1.10")]
+    assert rows_of(run.quarantined(), "line_no", "reject_reason") == [
+        (2, "ragged"),
+        (3, "unknown_input"),
+        (4, "no_cath"),
+        (5, "unknown_input"),
+    ]
+
+
+def test_output_that_names_no_input_fails_the_job(spark, folders):
+    log = folders.table(spark, "calls")
+    with pytest.raises(PythonException, match="names none of its inputs"):
+        run_tool(input_files(spark, {"p": ""}), printing_tool("other_merizo_1\t{}\n"), log)
+
+
+def test_the_stored_log_can_be_analysed_and_published(spark, awkward_tables, folders, tmp_path):
+    totals = log_tool_run(spark, awkward_tables, str(tmp_path))
+    expected = run_sql(
+        awkward_tables,
+        f"""SELECT organism, count(DISTINCT path) AS n_files,
+                   count(*) FILTER (NOT is_whole) AS n_failed, count(hit_no) AS n_hits
+            FROM {FILES} LEFT JOIN ({RUN_TOOL_BATCHES}) USING (path, organism) GROUP BY ALL""",
+    )
+    assert_same_rows(totals.select(expected.column_names), expected)
+    assert totals.where("n_calls != n_batches + n_retried + 2 * n_failed").isEmpty()
+
+    log = folders.table(spark, "tool_calls").read()
+    data = write_tables(tmp_path / "data", prior_stats=[])
+    assert log.select("call_id").distinct().count() == log.count()
+    log.write.parquet(f"{data}/tool_calls.parquet")
+    n_files, n_failed = (sum(column.to_pylist()) for column in expected.columns[1:3])
+    assert list(read_tree(tmp_path / "metrics").values()) == [f"merizo_search_failed {n_failed}\n"]
+    assert calls.failure_counts(spark, data).first().n_failed == n_failed
+    statuses = calls.file_outcomes(spark, data).groupBy("status").count()
+    assert rows_of(statuses) == [("failed", n_failed), ("ok", n_files - n_failed)]
+    done = calls.worker_throughput(spark, data).agg(F.sum("n_files_done"))
+    assert done.first()[0] == n_files - n_failed
+    # Publishing from a log goes by domain name, which is ambiguous if an id holds the separator.
+    named = f"SELECT * FROM ({RUN_TOOL_BATCHES}) WHERE NOT contains(path, '{DOMAIN_SEPARATOR}')"
+    n_hits = run_sql(awkward_tables, named).num_rows
+    assert calls.publish_tool_results(spark, data).agg(F.sum("n_hits")).first()[0] == n_hits
 
 
 @pytest.mark.parametrize("batch_size", [8, 3])
