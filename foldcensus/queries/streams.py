@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from foldcensus.conventions import FAILURE_METRIC, MEMORY_GAUGES
 from foldcensus.operators.rates import is_counter
 from foldcensus.plans.folders import Folders
-from foldcensus.runtime import spread
 from foldcensus.sources.tables import read_table
 from foldcensus.streaming import files, metrics, results
 from foldcensus.streaming.sources import replay_samples, stream_table
@@ -15,14 +14,18 @@ from foldcensus.vectors.exact import Library
 
 
 def stream_annotate_files(
-    spark: SparkSession, data_dir: str, out: str | None = None, tool: Tool = STAND_IN
+    spark: SparkSession,
+    data_dir: str,
+    out: str | None = None,
+    tool: Tool = STAND_IN,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Search and publish structures in the order that they arrive, instead of in one run.
 
     Returns the hits and files per dataset and family so far.
     """
     arriving = stream_table(spark, data_dir, "structure_files")
-    return files.annotation_job(arriving, Folders.of_run(spark, out), tool).catch_up()
+    return files.annotation_job(arriving, Folders.of_run(spark, out), tool, partitions).catch_up()
 
 
 def stream_output_completeness(
@@ -81,7 +84,7 @@ def stream_counter_rates(spark: SparkSession, data_dir: str, out: str | None = N
 
     Samples more than ten minutes late are counted and otherwise ignored.
     """
-    samples = spread(read_table(spark, data_dir, "metric_samples").where(is_counter()))
+    samples = read_table(spark, data_dir, "metric_samples").where(is_counter())
     return replay_samples(samples, Folders.of_run(spark, out), metrics.counter_rates_job)
 
 

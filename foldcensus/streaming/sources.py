@@ -1,23 +1,23 @@
 """Reading stored tables as streams, to follow them as they grow or to replay their history."""
 
 import math
+import time
+import uuid
 from collections.abc import Callable
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldcensus.filesystem import entries, exists
+from foldcensus.filesystem import entries
 from foldcensus.plans.folders import Folders
-from foldcensus.runtime import parallelism
+from foldcensus.runtime import materialize, parallelism
 from foldcensus.sources.tables import SCHEMAS
 from foldcensus.streaming.job import StreamJob
 
 _BATCH_BYTES_PER_TASK = 256 << 20
 # Structures go to the tool, which takes seconds per file, so their batches are much smaller.
 _TOOL_BYTES_PER_TASK = 16 << 20
-_SLICE_ROWS_PER_TASK = 2_000_000
-_SLICE_PREFIX = "until_"
+_SAMPLES_PER_FILE = 2_000_000
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,10 +29,36 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return bounded.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
-def _delivered_until(inbox: str) -> int | None:
-    """The last ``received_at``, in microseconds, up to which the inbox is complete."""
-    complete = (item.name for item in entries(inbox) if exists(f"{inbox}/{item.name}/_SUCCESS"))
-    return max((int(name.removeprefix(_SLICE_PREFIX)) for name in complete), default=None)
+def _undelivered(samples: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The samples that the inbox lacks, received no earlier than the last one in it.
+
+    A sample may be stored after others that were received later. For the job it arrives only now,
+    and is on time or too late by the job's usual rule.
+    """
+    [clock] = delivered.agg(F.unix_micros(F.max("received_at"))).first()
+    known = delivered.withColumn("received_at", F.col("first_received_at"))
+    now = F.greatest("received_at", F.timestamp_micros(F.lit(clock).cast("long")))
+    return samples.exceptAll(known).withColumn("received_at", now)
+
+
+def _deliver(samples: DataFrame, n_files: int, inbox: str) -> None:
+    """Write the samples in one pass, as files whose times of change rise with ``received_at``.
+
+    That is the order in which a stream takes them. They enter the inbox in the same order, so a
+    stop leaves it complete up to some instant.
+    """
+    spark, staging = samples.sparkSession, f"{inbox}-staging/{uuid.uuid4().hex}"
+    samples.repartitionByRange(n_files, "received_at", "instance").write.parquet(staging)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    system = path(inbox).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    system.mkdirs(path(inbox))
+    newest = max((entry.modified_micros // 1000 for entry in entries(inbox)), default=0)
+    names = (entry.name for entry in entries(staging) if entry.name.startswith("part-"))
+    in_order = sorted(names, key=lambda name: int(name.split("-")[1]))
+    for millis, name in enumerate(in_order, max(newest + 1, time.time_ns() // 10**6)):
+        system.setTimes(path(staging, name), millis, -1)
+        if not system.rename(path(staging, name), path(inbox, name)):
+            raise OSError(f"cannot deliver {name} to {inbox}")
 
 
 def replay_samples(
@@ -44,30 +70,17 @@ def replay_samples(
     """Feed stored samples to a job in the order in which they were received; return its result.
 
     A table's files have no order, but a job that forgets old state needs one. The samples are
-    therefore delivered to the job's inbox in consecutive slices of ``received_at``, one batch
-    each. A later run goes on after the last slice that was delivered.
+    therefore delivered to the job's inbox as consecutive files of equal size, and one run of the
+    job takes them a slice at a time. A later replay delivers only what the inbox lacks.
     """
     spark, inbox = samples.sparkSession, f"{folders.tables}/inboxes/{build_job.__name__}"
-    received = F.col("received_at")
-
-    def instant(micros: int) -> Column:
-        return F.timestamp_micros(F.lit(micros))
-
-    if (delivered := _delivered_until(inbox)) is not None:
-        samples = samples.where(received > instant(delivered))
-    extent = F.unix_micros(F.min(received)), F.unix_micros(F.max(received))
-    n_rows, first, last = samples.agg(F.count("*"), *extent).first()
-    arrivals = spark.readStream.schema(samples.schema).parquet(f"{inbox}/{_SLICE_PREFIX}*")
-    job = build_job(arrivals, folders)
-    if not n_rows:
-        # An empty batch gives a job that has never run its tables.
-        samples.write.parquet(f"{inbox}/{_SLICE_PREFIX}{delivered or 0}", mode="append")
-        return job.catch_up()
-
-    n_slices = max(min_slices, math.ceil(n_rows / (_SLICE_ROWS_PER_TASK * parallelism(spark))))
-    bounds = {first - 1 + (last - first + 1) * n // n_slices for n in range(n_slices + 1)}
-    for after, until in pairwise(sorted(bounds)):
-        due = samples.where((received > instant(after)) & (received <= instant(until)))
-        due.write.parquet(f"{inbox}/{_SLICE_PREFIX}{until}", mode="append")
-        result = job.catch_up()
-    return result
+    due = samples.withColumn("first_received_at", F.col("received_at"))
+    is_first = not any(entries(inbox))
+    if not is_first:
+        due = materialize(_undelivered(due, spark.read.schema(due.schema).parquet(inbox)))
+    n_rows, per_slice = due.count(), parallelism(spark)
+    # Even an empty batch gives a job that has never run its tables.
+    if n_rows or is_first:
+        _deliver(due, max(min_slices * per_slice, math.ceil(n_rows / _SAMPLES_PER_FILE)), inbox)
+    arrivals = spark.readStream.schema(samples.schema).option("maxFilesPerTrigger", per_slice)
+    return build_job(arrivals.parquet(inbox), folders).catch_up()

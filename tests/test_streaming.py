@@ -10,17 +10,19 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from foldcensus.operators.rates import RateWindows, is_counter, windowed_rates
-from foldcensus.queries import streams_sql
+from foldcensus.queries import streams, streams_sql
 from foldcensus.session import SQL_DEFAULTS
 from foldcensus.sinks.statistics import read_statistics
 from foldcensus.sinks.table import Table
 from foldcensus.sources.tables import read_table
+from foldcensus.streaming import metrics
 from foldcensus.streaming.catalog import STREAM_JOBS
 from foldcensus.streaming.metrics import counter_rates_job, scrape_gaps_job
 from foldcensus.streaming.sources import replay_samples
-from tests.builders import at, logging_tool, read_tree, rows_of, settings
+from tests.builders import at, hit, logging_tool, read_tree, rows_of, settings, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
 N_DELIVERIES = 4
@@ -152,7 +154,64 @@ def test_a_replay_goes_on_where_it_stopped(spark, awkward_tables, folders):
     for stored in (samples.limit(0), early, samples, samples):
         gaps = replay_samples(stored, folders, scrape_gaps_job, min_slices=3)
     assert_same_rows(gaps, run_sql(awkward_tables, streams_sql.STREAM_SCRAPE_GAPS))
-    assert spark.read.parquet(f"{folders.tables}/inboxes/*/*").count() == samples.count()
+    assert spark.read.parquet(f"{folders.tables}/inboxes/*_job").count() == samples.count()
+
+
+@pytest.mark.parametrize("name", ["counter_rates", "failure_rate", "memory_usage", "scrape_gaps"])
+def test_ten_slices_need_one_start_and_no_more_scans(
+    spark, awkward_tables, folders, tmp_path, monkeypatch, name
+):
+    start, starts, reads = DataStreamWriter.start, [], spark.sparkContext.accumulator(0)
+
+    def counted_start(writer, **options):
+        starts.append(options)
+        return start(writer, **options)
+
+    def counted_scan(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr(DataStreamWriter, "start", counted_start)
+    stored = read_table(spark, awkward_tables, "metric_samples")
+    samples = stored.mapInArrow(counted_scan, stored.schema)
+    result = replay_samples(samples, folders, getattr(metrics, f"{name}_job"), min_slices=10)
+    statement = getattr(streams_sql, f"STREAM_{name.upper()}")
+    assert_same_rows(result, run_sql(awkward_tables, statement))
+    assert len(starts) == len(list(tmp_path.glob("tables/checkpoints/*/commits/9")))
+    # One scan counts the samples, one finds the slices' bounds, and one writes them.
+    assert reads.value <= 3 * stored.count()
+
+
+def gauge(metric: str, second: int, value: float, delay: int = 0) -> dict:
+    series = {"metric": metric, "instance": "w1", "label_text": ""}
+    return {**series, "ts": at(second), "value": value, "received_at": at(second + delay)}
+
+
+def test_samples_stored_after_a_replay_are_used_or_counted_as_late(spark, folders, tmp_path):
+    first = [gauge("c_total", 1000, 1.0), gauge("c_total", 1030, 7.0)]
+    later = [gauge("c_total", 1015, 4.0), gauge("c_total", 0, 0.0)]
+    for number, samples in enumerate([first, first + later, first + later]):
+        tables = write_tables(tmp_path / str(number), metric_samples=samples)
+        rates = streams.stream_counter_rates(spark, tables, str(tmp_path))
+    assert rates.agg(F.max("n_samples")).first()[0] == 3
+    assert_same_rows(folders.table(spark, "counter_rates").read(), rates)
+    assert rows_of(folders.table(spark, "late_samples").read(), "n_late") == [(1,)]
+
+
+def test_a_repeated_sample_stores_no_second_reading(spark, tmp_path):
+    free, total = "node_memory_MemAvailable_bytes", "node_memory_MemTotal_bytes"
+    samples = [gauge(free, 0, 1.0), gauge(total, 0, 4.0), gauge(free, 0, 1.0, delay=30)]
+    for n_stored in (2, 3):
+        tables = write_tables(tmp_path / str(n_stored), metric_samples=samples[:n_stored])
+        usage = streams.stream_memory_usage(spark, tables, str(tmp_path))
+    assert rows_of(spark.read.parquet(*usage.inputFiles()), "pct") == [(75.0,)]
+
+
+def test_a_tiny_deviation_is_not_rounded_away(spark, tmp_path):
+    hits = [hit(0, "p", dom_plddt=90.0), hit(1, "q", dom_plddt=90.00005)]
+    statistics = streams.stream_dataset_stats(spark, write_tables(tmp_path, search_hits=hits))
+    assert statistics.first().plddt_std == pytest.approx((90.00005 - 90) / 2, rel=1e-12, abs=0)
 
 
 def test_a_followed_job_takes_files_as_they_land(spark, awkward_tables, folders, tmp_path):
