@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldcensus.operators import comparisons, domains, families
 from foldcensus.operators.hits import classified_hits, valid_hits
 from foldcensus.plans.folders import Folders
+from foldcensus.plans.reach import add_to_sketches
 from foldcensus.runtime import checkpoint
 from foldcensus.sinks.reports import write_family_summaries
 from foldcensus.sources.tables import read_table
@@ -63,11 +64,11 @@ def library_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_family_reach(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Estimate each family's distinct proteins from sketches that are saved per day.
 
-    Sketches of later days can be added without reading the old hits again.
+    A later load into the same ``out`` is merged in, without reading the old hits again. Hits that
+    were loaded before are passed over.
     """
-    table = Folders.of_run(spark, out).table(spark, "daily_family_sketches")
-    sketches = table.replace(families.daily_reach_sketches(_classified(spark, data_dir)))
-    return families.reach_from_sketches(sketches)
+    hits = read_table(spark, data_dir, "search_hits")
+    return families.reach_from_sketches(add_to_sketches(hits, Folders.of_run(spark, out)))
 
 
 def family_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
