@@ -25,7 +25,6 @@ from foldcensus.vectors.embeddings import (
     vector_frame,
 )
 
-MAX_CLASSES = 10_000
 _RIDGE = 1e-3
 
 
@@ -63,10 +62,8 @@ class ClassModel:
     def fit(cls, examples: DataFrame) -> "ClassModel":
         """Fit to the rows of ``examples`` whose split is ``train``."""
         training = examples.where(F.col("split") == "train").select("true_class", "embedding")
-        names = training.select("true_class").distinct().sort("true_class").limit(MAX_CLASSES + 1)
+        names = training.select("true_class").distinct().sort("true_class")
         classes = names.toArrow()[0].combine_chunks()
-        if len(classes) > MAX_CLASSES:
-            raise ValueError(f"more than {MAX_CLASSES} classes; are the families dotted codes?")
 
         def measure(batch: pa.RecordBatch) -> np.ndarray:
             vectors, labels = unit_vectors(batch), pc.index_in(batch["true_class"], classes)

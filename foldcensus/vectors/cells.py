@@ -14,27 +14,54 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from foldcensus.operators.joins import compare_tiles, splits_for, tiles
+from foldcensus.operators.joins import broadcast_if_small, compare_tiles, splits_for, tiles
 from foldcensus.runtime import checkpoint
-from foldcensus.vectors.embeddings import row_slices, seed_sample, unit_vectors
+from foldcensus.vectors.embeddings import as_matrix, lot_of, row_slices, seed_sample, unit_vectors
 from foldcensus.vectors.kmeans import starting_centres
 
-MAX_CELLS = 16_384
 TILE_SIDE = 32_768
-TUNING_QUERIES = 1000
+CELLS_PER_REGION = 512
+
 _SEEDS_PER_CELL = 24
 _MIN_PROBES = 3
-_TELLING_QUERIES = 100
+_FIRST_TUNING_QUERIES, _TUNING_QUERIES_AT_ONCE = 1000, 16_000
+_TELLING_MATCHES = 100
 
 
-def fit_cells(targets: DataFrame, n_targets: int, identity: str, seed: int) -> np.ndarray:
-    """Unit centres of about ``sqrt(n_targets)`` cells. Dense regions get more of them."""
-    n_cells = min(math.isqrt(n_targets) + 1, MAX_CELLS)
-    sample = seed_sample(targets, n_targets, identity, _SEEDS_PER_CELL * n_cells, seed)
-    centres = starting_centres(unit_vectors(sample), n_cells, iterations=8)
+def _unit_centres(sample: pa.Table, n_centres: int) -> np.ndarray:
+    centres = starting_centres(unit_vectors(sample), n_centres, iterations=8)
     return centres / np.linalg.norm(centres, axis=1, keepdims=True).clip(min=1e-12)
 
 
+def fit_cells(
+    targets: DataFrame,
+    n_targets: int,
+    identity: str,
+    seed: int,
+    cells_per_region: int = CELLS_PER_REGION,
+) -> np.ndarray:
+    """Unit centres of about ``sqrt(n_targets)`` cells. Dense regions get more of them.
+
+    A few coarse centres divide a sample into regions, and tasks fit the cells of each region.
+    """
+    n_cells = math.isqrt(n_targets) + 1
+    n_seeds = min(_SEEDS_PER_CELL * n_cells, max(n_targets, 1))
+    sample = targets.select(lot_of(identity, seed).alias("lot"), "embedding")
+    sample = sample.where(F.col("lot") <= n_seeds / max(n_targets, 1))
+    if (n_regions := math.ceil(n_cells / cells_per_region)) > 1:
+        seeds = seed_sample(targets, n_targets, identity, _SEEDS_PER_CELL * n_regions, seed)
+        sample = with_cells(sample, _unit_centres(seeds, n_regions), 1)
+    else:
+        sample = sample.withColumn("cells", F.lit([0]))
+
+    def fit_region(rows: pa.Table) -> pa.Table:
+        centres = _unit_centres(rows.sort_by("lot"), math.ceil(rows.num_rows * n_cells / n_seeds))
+        return pa.table({"centre": pa.array(list(centres), pa.list_(pa.float64()))})
+
+    fitted = sample.groupBy("cells").applyInArrow(fit_region, "centre array<double>").toArrow()
+    return np.unique(as_matrix(fitted["centre"]), axis=0)
+
+
 def nearest_cells(vectors: np.ndarray, centres: np.ndarray, n: int) -> np.ndarray:
     """Each vector's ``n`` nearest cells, nearest first."""
     n, found = min(n, len(centres)), []
@@ -66,66 +93,87 @@ def shared_codes(left: pa.ChunkedArray, right: pa.ChunkedArray) -> tuple[np.ndar
     return pc.index_in(left, values).to_numpy(), pc.index_in(right, values).fill_null(-1).to_numpy()
 
 
-def _best_score_by_probe(
-    sample: pa.Table, targets: DataFrame, centres: np.ndarray, floor: float, apart: str | None
+def _good_cells(
+    sample: pa.Table,
+    targets: DataFrame,
+    centres: np.ndarray,
+    min_score: float,
+    tolerance: float,
+    apart: str | None,
 ) -> DataFrame:
-    """``query, probe, score``: each sample query's best exact score in its n-th nearest cell."""
+    """The cells in which a sample ``query`` may come within ``tolerance`` of its best ``score``."""
     shared = targets.sparkSession.sparkContext.broadcast((sample, centres))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sample, centres = shared.value
         queries = unit_vectors(sample)
-        best = np.full((len(centres), len(queries)), -np.inf, np.float32)
-        for batch in batches:
-            vectors = unit_vectors(batch)
-            cells = nearest_cells(vectors, centres, 1)[:, 0]
-            scores = vectors.astype(np.float32) @ queries.astype(np.float32).T
-            rows, columns = np.divmod(np.flatnonzero(scores >= floor), len(queries))
+        rough, best = queries.astype(np.float32).T, np.full(len(queries), min_score, np.float32)
+        for rows in (b[part] for b in batches for part in row_slices(len(b), len(queries))):
+            vectors = unit_vectors(rows)
+            scores = vectors.astype(np.float32) @ rough
             if apart:
-                query_codes, target_codes = shared_codes(sample[apart], batch[apart])
-                allowed = target_codes[rows] != query_codes[columns]
-                rows, columns = rows[allowed], columns[allowed]
-            np.maximum.at(best, (cells[rows], columns), scores[rows, columns])
-        by_probe = np.take_along_axis(best.T, nearest_cells(queries, centres, len(centres)), axis=1)
-        is_record = (by_probe >= floor) & (by_probe == np.maximum.accumulate(by_probe, axis=1))
-        query, probe = np.nonzero(is_record)
-        yield pa.record_batch({"query": query, "probe": probe + 1, "score": by_probe[is_record]})
-
-    partial_bests = targets.mapInArrow(score, "query bigint, probe bigint, score float")
-    return partial_bests.groupBy("query", "probe").agg(F.max("score").alias("score"))
+                query_codes, target_codes = shared_codes(sample[apart], rows[apart])
+                scores[np.equal.outer(target_codes, query_codes)] = -np.inf
+            best = np.maximum(best, scores.max(axis=0))
+            row, query = np.divmod(np.flatnonzero(scores >= best - tolerance), len(queries))
+            cell = nearest_cells(vectors, centres, 1)[row, 0]
+            pairs = pa.table({"query": query, "cell": cell, "score": scores[row, query]})
+            found = pairs.group_by(["query", "cell"]).aggregate([("score", "max")])
+            query, cell, top = (found[name].to_numpy() for name in ("query", "cell", "score_max"))
+            nearness = np.einsum("ij,ij->i", queries[query], centres[cell])
+            yield pa.record_batch({"query": query, "nearness": nearness, "score": top})
+
+    found = targets.mapInArrow(score, "query bigint, nearness double, score float")
+    return found.groupBy("query", "nearness").agg(F.max("score").alias("score"))
+
+
+def _probes_of_matches(
+    sample: pa.Table,
+    targets: DataFrame,
+    centres: np.ndarray,
+    min_score: float,
+    tolerance: float,
+    apart: str | None,
+) -> list[int]:
+    """For each sample query that has a match, how many cells it must probe to come close to it."""
+    best = F.col("best")
+    nearest = (
+        _good_cells(sample, targets, centres, min_score, tolerance, apart)
+        .withColumn("best", F.max("score").over(Window.partitionBy("query")))
+        .where((best >= min_score) & (F.col("score") >= best - tolerance))
+        .groupBy("query")
+        .agg(F.max("nearness").alias("nearness"))
+        .toArrow()
+    )
+    queries = unit_vectors(sample)[nearest["query"].to_numpy()]
+    bars = nearest["nearness"].to_numpy() - 1e-12
+    return [int((centres @ query >= bar).sum()) for query, bar in zip(queries, bars)]
 
 
 def probes_needed(
-    sample: pa.Table,
+    queries: DataFrame,
     targets: DataFrame,
     centres: np.ndarray,
     min_score: float,
     tolerance: float,
     recall: float,
+    seed: int,
     apart: str | None = None,
 ) -> int:
-    """How many cells a query must probe, going by an exact search for a ``sample`` of queries.
+    """How many cells a query must probe, going by an exact search for a sample of ``queries``.
 
     Of those whose best score reaches ``min_score``, the share ``recall`` must come within
-    ``tolerance`` of it. Rows that are equal in the column ``apart`` do not match.
+    ``tolerance`` of it. Rows that are equal in the column ``apart`` do not match. The sample grows
+    until it holds enough matches to tell, or all queries.
     """
-    if not sample.num_rows or not len(centres):
-        return _MIN_PROBES
-    best = F.col("best")
-    needed = (
-        _best_score_by_probe(sample, targets, centres, min_score - tolerance, apart)
-        .withColumn("best", F.max("score").over(Window.partitionBy("query")))
-        .where((best >= min_score) & (F.col("score") >= best - tolerance))
-        .groupBy("query")
-        .agg(F.min("probe"))
-        .toArrow()[1]
-        .to_numpy()
-    )
-    # If few of a full sample have a match, they say little about the others, so probe widely.
-    is_uncertain = sample.num_rows == TUNING_QUERIES and len(needed) < _TELLING_QUERIES
-    at_least = max(_MIN_PROBES, 3 * math.isqrt(len(centres)) if is_uncertain else 0)
-    measured = np.quantile(needed, recall, method="higher") if len(needed) else 0
-    return max(int(measured), at_least)
+    lot, n_queries = lot_of("domain_id", seed), queries.count()
+    needed, n_tried, size = [], 0, _FIRST_TUNING_QUERIES
+    while len(centres) and len(needed) < _TELLING_MATCHES and n_tried < n_queries:
+        is_next = (lot >= n_tried / n_queries) & (lot < (n_tried + size) / n_queries)
+        if (sample := queries.where(is_next).toArrow()).num_rows:
+            needed += _probes_of_matches(sample, targets, centres, min_score, tolerance, apart)
+        n_tried, size = n_tried + size, min(4 * size, _TUNING_QUERIES_AT_ONCE)
+    return max(int(np.quantile(needed or [0], recall, method="higher")), _MIN_PROBES)
 
 
 def compare_in_cells(
@@ -144,12 +192,11 @@ def compare_in_cells(
     def splits(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(splits_for(F.count("*"), tile_side).alias(name))
 
-    # One row per cell, so no more than MAX_CELLS and a landmark cell.
     both_sides = splits(queries, "left_splits").join(splits(targets, "right_splits"), "cell")
-    layout = checkpoint(both_sides)
+    layout = broadcast_if_small(checkpoint(both_sides))
     sides = tiles(
-        queries.join(F.broadcast(layout), "cell"),
-        targets.join(F.broadcast(layout), "cell"),
+        queries.join(layout, "cell"),
+        targets.join(layout, "cell"),
         ids,
         (F.col("left_splits"), F.col("right_splits")),
     )

@@ -75,9 +75,14 @@ def row_slices(n_rows: int, row_width: int) -> list[slice]:
     return [slice(start, start + step) for start in range(0, max(n_rows, 1), step)]
 
 
+def lot_of(identity: str, seed: int) -> Column:
+    """A repeatable random number from 0 to 1 for each row."""
+    return F.xxhash64(F.lit(seed), identity) / 2.0**64 + 0.5
+
+
 def seed_sample(rows: DataFrame, n_rows: int, identity: str, size: int, seed: int) -> pa.Table:
     """Fetch a repeatable sample of at most ``size`` rows, to start or tune a distributed step."""
-    lot = F.xxhash64(F.lit(seed), identity) / 2.0**64 + 0.5
+    lot = lot_of(identity, seed)
     likely = rows.where(lot <= 1.5 * size / max(n_rows, 1))
     return likely.orderBy(lot, identity).limit(size).toArrow()
 

@@ -21,8 +21,8 @@ from foldcensus.vectors.embeddings import (
 MIN_SCORE = 0.7
 MAX_BROADCAST_ENTRIES = 200_000
 
-# More than single precision can be off in the cosine of two unit vectors.
-_ROUNDING_MARGIN = 2e-5
+# More than single and double precision can be off in the cosine of two unit vectors.
+_SINGLE_MARGIN, _DOUBLE_MARGIN = 2e-5, 1e-13
 _MATCH_COLUMNS = "rank int, target_id string, cath string, score double"
 
 
@@ -33,38 +33,47 @@ def exact_cosines(
 
     A matrix product, or scaling the vectors first, would let rounding decide between equal scores.
     """
-    products = [
-        (queries[rows[part]] * targets[columns[part]]).sum(axis=1)
-        for part in row_slices(len(rows), 16 * DIMENSIONS)
-    ]
-    query_squares, target_squares = ((side**2).sum(axis=1) for side in (queries, targets))
-    return np.concatenate(products) / np.sqrt(query_squares[rows] * target_squares[columns])
+    cosines = []
+    for part in row_slices(len(rows), 16 * DIMENSIONS):
+        a, b = queries[rows[part]], targets[columns[part]]
+        cosines.append((a * b).sum(axis=1) / np.sqrt((a**2).sum(axis=1) * (b**2).sum(axis=1)))
+    return np.concatenate(cosines)
 
 
-def shortlist(
+def _near_the_top(scores: np.ndarray, k: int, min_score: float, margin: float) -> np.ndarray:
+    bar = np.full(len(scores), min_score, scores.dtype)
+    if k < scores.shape[1]:
+        kth_best = scores.max(axis=1) if k == 1 else np.partition(scores, -k, axis=1)[:, -k]
+        bar = np.maximum(bar, kth_best)
+    return scores >= (bar - margin)[:, None]
+
+
+def shortlists(
     queries: np.ndarray,
     targets: np.ndarray,
     k: int,
     min_score: float,
     groups: tuple[np.ndarray, np.ndarray] | None = None,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Row and column of the pairs that may be a query's best ``k``, going by single precision.
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one slice of queries after another, row and column of the pairs that may be the best.
 
-    With ``groups``, a query and a target of the same group are no pair.
+    They are chosen in single precision. With ``groups``, a query and a target of the same group
+    are no pair.
     """
-    found = [np.empty(0, np.int64)]
     rough_targets = to_unit_length(targets).astype(np.float32).T
     for part in row_slices(len(queries), len(targets)):
-        scores = to_unit_length(queries[part]).astype(np.float32) @ rough_targets
+        unit_queries = to_unit_length(queries[part])
+        scores = unit_queries.astype(np.float32) @ rough_targets
         if groups is not None:
             scores[np.equal.outer(groups[0][part], groups[1])] = -np.inf
-        bar = np.full(len(scores), min_score, np.float32)
-        if k < len(targets):
-            kth_best = scores.max(axis=1) if k == 1 else np.partition(scores, -k, axis=1)[:, -k]
-            bar = np.maximum(bar, kth_best)
-        passing = np.flatnonzero(scores >= (bar - _ROUNDING_MARGIN)[:, None])
-        found.append(passing + part.start * len(targets))
-    return np.divmod(np.concatenate(found), max(len(targets), 1))
+        passing = _near_the_top(scores, k, min_score, _SINGLE_MARGIN)
+        # Among near copies single precision leaves most pairs in, and a second product is cheaper
+        # than scoring them one by one.
+        if np.count_nonzero(passing) > 8 * k * len(scores):
+            scores = np.where(passing, unit_queries @ to_unit_length(targets).T, -np.inf)
+            passing = _near_the_top(scores, k, min_score, _DOUBLE_MARGIN)
+        rows, columns = np.divmod(np.flatnonzero(passing), max(len(targets), 1))
+        yield rows + part.start, columns
 
 
 def top_matches(
@@ -73,15 +82,17 @@ def top_matches(
     k: int = 1,
     min_score: float = -2.0,
     groups: tuple[np.ndarray, np.ndarray] | None = None,
-) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+) -> tuple[np.ndarray, ...]:
     """Row, column, score and rank of each query's best targets; earlier targets win ties."""
-    rows, columns = shortlist(queries, targets, k, min_score, groups)
-    scores = exact_cosines(queries, targets, rows, columns)
-    order = np.lexsort((-scores, rows))
-    rows, columns, scores = rows[order], columns[order], scores[order]
-    ranks = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
-    kept = (ranks <= k) & (scores >= min_score)
-    return rows[kept], columns[kept], scores[kept], ranks[kept]
+    found = []
+    for rows, columns in shortlists(queries, targets, k, min_score, groups):
+        scores = exact_cosines(queries, targets, rows, columns)
+        order = np.lexsort((-scores, rows))
+        rows, columns, scores = rows[order], columns[order], scores[order]
+        ranks = np.arange(len(rows)) - np.searchsorted(rows, rows) + 1
+        kept = (ranks <= k) & (scores >= min_score)
+        found.append((rows[kept], columns[kept], scores[kept], ranks[kept]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def _prepared(entries: pa.Table) -> tuple[pa.Table, np.ndarray]:

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from foldcensus.runtime import checkpoint, for_many_passes
 from foldcensus.sinks.table import Table
 from foldcensus.vectors.cells import (
-    TUNING_QUERIES,
     compare_in_cells,
     fit_cells,
     nearest_cells,
     probes_needed,
     with_cells,
 )
-from foldcensus.vectors.embeddings import as_matrix, raw_vectors, seed_sample, usable, vector_frame
+from foldcensus.vectors.embeddings import as_matrix, raw_vectors, usable, vector_frame
 from foldcensus.vectors.exact import MAX_BROADCAST_ENTRIES, MIN_SCORE, top_matches
 
 _RESULT_SCHEMA = "domain_id bigint, target_id string, score double, n_compared bigint"
@@ -77,8 +76,9 @@ class LibraryIndex:
         if not self.n_entries:
             nothing = domains.sparkSession.createDataFrame([], _RESULT_SCHEMA)
             return domains.select("domain_id").unionByName(nothing, allowMissingColumns=True)
-        sample = seed_sample(domains, domains.count(), "domain_id", TUNING_QUERIES, seed)
-        n_probes = probes_needed(sample, self._entries, self._centres, MIN_SCORE, 1e-6, recall)
+        n_probes = probes_needed(
+            domains, self._entries, self._centres, MIN_SCORE, 1e-6, recall, seed
+        )
         if self.n_entries <= max_broadcast_entries:
             return self._search_in_place(domains, n_probes)
         return self._search_by_shuffle(domains, n_probes)

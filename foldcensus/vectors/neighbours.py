@@ -12,14 +12,13 @@ from foldcensus.operators.components import connected_components, smallest_reach
 from foldcensus.runtime import checkpoint, for_many_passes
 from foldcensus.vectors.cells import (
     TILE_SIDE,
-    TUNING_QUERIES,
     compare_in_cells,
     fit_cells,
     probes_needed,
     shared_codes,
     with_cells,
 )
-from foldcensus.vectors.embeddings import raw_vectors, row_slices, seed_sample, unit_vectors, usable
+from foldcensus.vectors.embeddings import raw_vectors, row_slices, unit_vectors, usable
 from foldcensus.vectors.exact import Library, top_matches
 
 COUNTERPART_SCORE = 0.8
@@ -34,8 +33,9 @@ def _located(
 ) -> DataFrame:
     """Store the domains with as many nearest ``cells`` as it takes to find their neighbours."""
     centres = fit_cells(domains, n_domains, "domain_id", seed)
-    sample = seed_sample(domains, n_domains, "domain_id", TUNING_QUERIES, seed + 1)
-    n_probes = probes_needed(sample, domains, centres, min_score, _GOOD_ENOUGH, recall, apart)
+    n_probes = probes_needed(
+        domains, domains, centres, min_score, _GOOD_ENOUGH, recall, seed + 1, apart
+    )
     return checkpoint(with_cells(domains, centres, n_probes))
 
 
