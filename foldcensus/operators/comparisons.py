@@ -59,7 +59,7 @@ def enrichment(hits: DataFrame, tile_side: int = 512) -> DataFrame:
 
 
 def _profile_matrix(summary: pa.Table, families: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    organisms = pc.unique(summary["organism"])
+    organisms = pc.unique(summary["organism"]).sort()
     matrix = np.zeros((len(organisms), len(families)))
     rows = pc.index_in(summary["organism"], organisms).to_numpy()
     matrix[rows, pc.index_in(summary["cath_code"], families).to_numpy()] = summary["count"]
@@ -74,14 +74,15 @@ def _compare_profiles(left: pa.Table, right: pa.Table) -> pa.Table:
     shared = has_a @ has_b.T
     either = np.add.outer(has_a.sum(axis=1), has_b.sum(axis=1)) - shared
     lengths = np.outer(np.linalg.norm(counts_a, axis=1), np.linalg.norm(counts_b, axis=1))
-    a, b = np.indices(shared.shape)
+    wanted = np.ones(shared.shape, bool)
+    a, b = np.nonzero(np.triu(wanted, 1) if names_a.equals(names_b) else wanted)
     return pa.table(
         {
-            "organism_a": names_a.take(a.ravel()),
-            "organism_b": names_b.take(b.ravel()),
-            "n_shared": shared.ravel().astype(np.int64),
-            "jaccard": (shared / either).ravel(),
-            "cosine": (counts_a @ counts_b.T / lengths).ravel(),
+            "organism_a": names_a.take(a),
+            "organism_b": names_b.take(b),
+            "n_shared": shared[a, b].astype(np.int64),
+            "jaccard": (shared / either)[a, b],
+            "cosine": (counts_a @ counts_b.T / lengths)[a, b],
         }
     )
 
@@ -95,5 +96,8 @@ def similarity(summary: DataFrame, tile_side: int = 256) -> DataFrame:
     summary = checkpoint(summary)
     splits = splits_for(summary.select("organism").distinct().count(), tile_side)
     sides = tiles(summary, summary, ("organism", "organism"), (splits, splits))
-    pairs = compare_tiles(sides, _compare_profiles, _SIMILARITY_SCHEMA)
-    return pairs.where(F.col("organism_a") < F.col("organism_b"))
+    # The result is symmetric, so the tiles on one side of the diagonal are enough.
+    upper = tuple(side.where(F.col(TILE[0]) <= F.col(TILE[1])) for side in sides)
+    names = ("organism_a", "organism_b")
+    pairs = compare_tiles(upper, _compare_profiles, _SIMILARITY_SCHEMA)
+    return pairs.withColumns(dict(zip(names, (F.least(*names), F.greatest(*names)))))

@@ -17,7 +17,7 @@ from foldcensus.conventions import PROTEIN
 from foldcensus.functions.names import protein_of
 from foldcensus.functions.numbers import finite
 from foldcensus.operators.joins import skew_join
-from foldcensus.runtime import checkpoint, materialize, parallelism
+from foldcensus.runtime import checkpoint, materialize, tasks_for
 
 STRONG_TM_SCORE = 0.7
 MAX_EDGES_IN_ONE_TASK = 1_000_000
@@ -101,7 +101,8 @@ def connected_components(
     left, one task joins them up, which saves the remaining shuffles.
     """
     edges = materialize(_pointing_down(edges, *edges.columns))
-    in_ranges = edges.repartitionByRange(parallelism(edges.sparkSession), "node", "component")
+    tasks = tasks_for(edges.sparkSession, edges.count(), MAX_EDGES_IN_ONE_TASK)
+    in_ranges = edges.repartitionByRange(tasks, "node", "component")
     edges = materialize(_contracted(in_ranges, MAX_EDGES_IN_ONE_TASK))
     while edges.count() > max_edges_in_one_task:
         if _is_settled(edges):

@@ -14,8 +14,9 @@ from foldcensus.functions.names import protein_of
 from foldcensus.functions.numbers import finite
 from foldcensus.operators.hits import with_ranges
 from foldcensus.operators.joins import MAX_BROADCAST_KEYS, skew_join
-from foldcensus.runtime import checkpoint, parallelism
+from foldcensus.runtime import checkpoint, tasks_for
 
+_MEMBERS_PER_TASK = 2_000_000
 _FAMILY = ("organism", "cath_code")
 
 
@@ -135,8 +136,9 @@ def shared_abundance(
     merged beforehand and the iterations never touch the hits again. If the estimates are counted
     to be few, they are broadcast and the candidate sets stay where they are.
     """
-    by_set = _candidate_sets(hits).repartition(parallelism(hits.sparkSession), "set_id")
-    members = by_set.sortWithinPartitions("set_id").persist()
+    sets = checkpoint(_candidate_sets(hits))
+    tasks = tasks_for(hits.sparkSession, sets.count(), _MEMBERS_PER_TASK)
+    members = sets.repartition(tasks, "set_id").sortWithinPartitions("set_id").persist()
     try:
         estimate = _reshared(members.withColumn("abundance", F.lit(1.0)))
         is_small = estimate.count() <= max_broadcast_families
