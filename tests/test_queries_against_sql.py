@@ -4,6 +4,7 @@ import importlib
 import importlib.util
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from foldcensus.queries.catalog import all_queries
 from tests.comparison import assert_same_rows, run_sql
@@ -21,6 +22,18 @@ def statement_of(query) -> str | None:
 STATED = {name: query for name, query in all_queries().items() if statement_of(query)}
 
 
+@pytest.fixture
+def explain_stored_steps(monkeypatch):
+    """Print the plan of whatever is checkpointed or written, since later plans show only a scan."""
+
+    def explaining(action):
+        return lambda rows: rows.explain() or action(rows)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", explaining(DataFrame.checkpoint))
+    monkeypatch.setattr(DataFrame, "write", property(explaining(DataFrame.write.fget)))
+
+
+@pytest.mark.usefixtures("explain_stored_steps")
 @pytest.mark.parametrize("name", STATED)
 def test_query_equals_its_statement(spark, data_dir, capsys, name):
     query = STATED[name]
