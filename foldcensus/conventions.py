@@ -6,6 +6,12 @@ DOMAIN_SEPARATOR = "_merizo_"
 # The column that says which protein a line is about, in each of the tool's two outputs.
 NAME_COLUMNS = {"search": "query", "segment": "filename"}
 
+# The columns of those two outputs that are kept in tables.
+TOOL_COLUMNS = {
+    "search": "query chopping dom_plddt emb_rank target_id emb_score max_tm metadata".split(),
+    "segment": "filename nres nres_dom ndom chopping runtime_s".split(),
+}
+
 # The family reported for a hit on a library entry that has no label.
 UNLABELLED_FAMILY = "None"
 

@@ -12,10 +12,14 @@ _SHORTEST_ATOM_LINE = 66
 _RANGE = r"[0-9]{1,9}-[0-9]{1,9}"
 
 
+def is_atom(line: Column) -> Column:
+    """Whether a line is the complete record of an atom."""
+    return line.startswith("ATOM") & (F.length(line) >= _SHORTEST_ATOM_LINE)
+
+
 def is_residue(line: Column) -> Column:
-    """Whether a line is the complete record of an alpha carbon, of which a residue has one."""
-    is_alpha_carbon = F.trim(F.substring(line, *_ATOM_NAME)) == "CA"
-    return line.startswith("ATOM") & is_alpha_carbon & (F.length(line) >= _SHORTEST_ATOM_LINE)
+    """Whether a line is the record of an alpha carbon, of which a residue has one."""
+    return (F.trim(F.substring(line, *_ATOM_NAME)) == "CA") & is_atom(line)
 
 
 def residue_number(line: Column) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from foldcensus.conventions import OUTPUT_SUFFIXES, PROTEIN, REPORT_HEADER
+from foldcensus.conventions import OUTPUT_SUFFIXES, PROTEIN, REPORT_HEADER, TOOL_COLUMNS
 from foldcensus.functions.delimited import tsv_cell, unquoted
 
 
@@ -13,10 +13,22 @@ def _object_key(kind: str) -> Column:
     return F.concat("protein_id", F.lit(OUTPUT_SUFFIXES[kind])).alias("object_key")
 
 
+def lines_of_rows(rows: DataFrame, kind: str) -> DataFrame:
+    """Stored hits or segments as the tool would write them, in their order of loading."""
+    texts = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in TOOL_COLUMNS[kind])
+    cells = (tsv_cell(F.regexp_replace(text, r"[\t\n]", " ")) for text in texts)
+    return rows.select(
+        *PROTEIN,
+        F.lit(TOOL_COLUMNS[kind]).alias("header"),
+        F.col("hit_id" if kind == "search" else "segment_id").alias("line_no"),
+        F.array(*cells).alias("cells"),
+    )
+
+
 def tsv_files(lines: DataFrame, kind: str, key: Sequence[str] = PROTEIN) -> DataFrame:
     """One TSV per protein: the header, then its lines in their order, with all their columns.
 
-    A protein's lines all come from one call, so a group is never larger than the row it came from.
+    A group is one result file, which one call of the tool once wrote.
     """
     header = F.array_join(F.transform("header", tsv_cell), "\t")
     requoted = F.array_join(F.transform("cells", lambda cell: tsv_cell(unquoted(cell))), "\t")
@@ -34,6 +46,12 @@ def tsv_files(lines: DataFrame, kind: str, key: Sequence[str] = PROTEIN) -> Data
     )
 
 
+def report_body() -> Column:
+    """The table of a protein result's ``families``."""
+    rows = F.transform("families", lambda one: F.concat_ws(",", one["cath_id"], one["count"]))
+    return F.concat_ws("\n", F.lit(REPORT_HEADER), rows)
+
+
 def parsed_reports(results: DataFrame) -> DataFrame:
     """One report per protein result, also split into its ``header`` line and its ``body``."""
     mean = F.col("mean_plddt")
@@ -41,11 +59,10 @@ def parsed_reports(results: DataFrame) -> DataFrame:
     verdict = F.when(mean == 0, " Results.mean plddt: 0").otherwise(
         F.concat(F.lit(" Results. mean plddt: "), F.coalesce(mean.cast("string"), F.lit("nan")))
     )
-    rows = F.transform("families", lambda one: F.concat_ws(",", one["cath_id"], one["count"]))
     return results.select(
         "organism",
         _object_key("parsed"),
         "mean_plddt",
         F.concat(F.lit("#"), "protein_id", verdict).alias("header"),
-        F.concat_ws("\n", F.lit(REPORT_HEADER), rows).alias("body"),
+        report_body().alias("body"),
     ).withColumn("content", F.concat_ws("\n", "header", "body"))

@@ -85,6 +85,18 @@ def classified_hits(hits: DataFrame) -> DataFrame:
     return _with_family(hits, None).where(F.col("cath_id").isNotNull())
 
 
+def metadata_with_family(family: Column) -> Column:
+    """A valid hit's ``metadata`` with another family, and all its other keys as they are written.
+
+    Unusual metadata gets the key once more at its end, where it overrides the earlier one.
+    """
+    entry = F.to_json(F.struct(family.alias("cath")), {"ignoreNullFields": "false"})
+    after_family = F.regexp_replace("metadata", rf'\A\{{"cath": ?"{_PLAIN}"', "")
+    in_place = F.concat(F.left(entry, F.length(entry) - 1), after_family)
+    appended = F.concat(F.regexp_replace("metadata", r"\}\s*\z", ", "), F.substr(entry, F.lit(2)))
+    return F.when(F.col("metadata").rlike(_USUAL_METADATA), in_place).otherwise(appended)
+
+
 def first_families(hits: DataFrame) -> DataFrame:
     """Each domain's ``cath_id`` according to its earliest hit."""
     return hits.groupBy(*DOMAIN).agg(F.min_by("cath_id", "hit_id").alias("cath_id"))

@@ -63,6 +63,28 @@ def _listed_state() -> Column:
     return F.struct("modified_at", "size_bytes")
 
 
+def lost_outputs(objects: DataFrame) -> DataFrame:
+    """The inputs, with their time ``input_at``, of which kinds of output are ``lost``.
+
+    An output is lost if it is unlisted or empty. ``lists_hits`` tells whether a search file or a
+    report is listed at all.
+    """
+
+    def current(kind: str) -> Column:
+        return F.max(F.when(F.col("kind") == kind, _listed_state()))
+
+    lost = (F.when(F.zeroifnull(current(kind)["size_bytes"]) == 0, kind) for kind in OUTPUT_KINDS)
+    return (
+        objects.groupBy("organism", F.col("id").alias("protein_id"))
+        .agg(
+            current(INPUT)["modified_at"].alias("input_at"),
+            F.array_compact(F.array(*lost)).alias("lost"),
+            F.bool_or(F.col("kind").isin("search", "parsed")).alias("lists_hits"),
+        )
+        .where("input_at IS NOT NULL AND size(lost) > 0")
+    )
+
+
 def manifest(objects: DataFrame) -> DataFrame:
     """The current row of every output."""
     return (

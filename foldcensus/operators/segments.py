@@ -1,5 +1,7 @@
 """Setting the tool's segmentation output beside its hits."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,13 +11,13 @@ from foldcensus.functions.numbers import sum_or_zero
 from foldcensus.operators.hits import with_ranges
 
 
-def current_segments(segments: DataFrame) -> DataFrame:
-    """Each protein's ``nres`` and ``ndom`` from the most recent time it was segmented."""
-    latest = F.max(F.struct("written_at", "segment_id", "nres", "ndom"))
+def current_segments(segments: DataFrame, columns: Sequence[str] = ("nres", "ndom")) -> DataFrame:
+    """Each protein's ``columns`` from the most recent time it was segmented."""
+    latest = F.max(F.struct("written_at", "segment_id", *columns))
     return (
         segments.groupBy("organism", F.col("filename").alias("protein_id"))
         .agg(latest.alias("latest"))
-        .select(*PROTEIN, "latest.nres", "latest.ndom")
+        .select(*PROTEIN, *(f"latest.{name}" for name in columns))
     )
 
 

@@ -1,14 +1,23 @@
-"""Checks that read the per-residue confidence in the structure files themselves."""
+"""Reading the structure files themselves: their confidence, and the atoms of each domain."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.conventions import DOMAIN, INPUT_SUFFIX, PROTEIN
+from foldcensus.functions.evaluation import once
 from foldcensus.functions.names import protein_of, without_suffix
 from foldcensus.functions.numbers import decimal_number, finite
-from foldcensus.functions.structures import is_residue, plddt_text, residue_number
+from foldcensus.functions.structures import (
+    is_atom,
+    is_range_list,
+    is_residue,
+    plddt_text,
+    range_list,
+    residue_number,
+)
 from foldcensus.operators.hits import with_ranges
-from foldcensus.operators.joins import skew_join
+from foldcensus.operators.joins import broadcast_if_small, skew_join
+from foldcensus.runtime import checkpoint
 
 CONFIDENT_PLDDT = 70.0
 SUSPECT_DIFFERENCE = 5.0
@@ -35,6 +44,14 @@ def confidence(files: DataFrame) -> DataFrame:
     )
 
 
+def _base_name() -> Column:
+    return without_suffix(F.substring_index("path", "/", -1), INPUT_SUFFIX)
+
+
+def _in_ranges(number: Column) -> Column:
+    return F.exists("ranges", lambda span: number.between(span["first"], span["last"]))
+
+
 def _residues(files: DataFrame) -> DataFrame:
     """Shrink each file to an array of ``(number, plddt)``, so that no text is shuffled."""
     numbers = F.transform("lines", residue_number).alias("number")
@@ -42,7 +59,7 @@ def _residues(files: DataFrame) -> DataFrame:
     return files.withColumn("lines", F.filter(F.split("content", "\n"), is_residue)).select(
         "path",
         "organism",
-        without_suffix(F.substring_index("path", "/", -1), INPUT_SUFFIX).alias("protein_id"),
+        _base_name().alias("protein_id"),
         F.arrays_zip(numbers, scores).alias("residues"),
     )
 
@@ -56,9 +73,7 @@ def domain_audit(hits: DataFrame, files: DataFrame) -> DataFrame:
     )
 
     def counts(residue: Column) -> Column:
-        number = residue["number"]
-        is_inside = F.exists("ranges", lambda span: number.between(span["first"], span["last"]))
-        return is_inside & residue["plddt"].isNotNull()
+        return _in_ranges(residue["number"]) & residue["plddt"].isNotNull()
 
     total = F.aggregate("scores", F.lit(0.0), lambda so_far, score: so_far + score)
     difference = F.round(F.abs(F.col("measured_plddt") - F.col("reported_plddt")), 6)
@@ -76,3 +91,34 @@ def domain_audit(hits: DataFrame, files: DataFrame) -> DataFrame:
         )
         .withColumn("suspect", F.coalesce(difference > SUSPECT_DIFFERENCE, F.lit(False)))
     )
+
+
+def domain_pieces(files: DataFrame, choppings: DataFrame) -> DataFrame:
+    """Cut each file along its protein's ``chopping``, which has one piece per domain.
+
+    A piece gets the ``object_key`` and ``content`` of its own file, or a ``reject_reason``. The
+    key holds a hash of the path, since base names may repeat.
+    """
+    named = files.select("path", "organism", _base_name().alias("protein_id"), "content")
+    wanted = broadcast_if_small(checkpoint(choppings.join(named, list(PROTEIN), "left_semi")))
+    piece, number, n_atoms = F.col("piece"), F.col("index") + 1, F.size("atoms").cast("long")
+    is_usable = F.forall("ranges", lambda span: span["first"] <= span["last"]).eqNullSafe(True)
+    problem = F.when(~is_usable, "bad_ranges").when(n_atoms == 0, "no_atoms")
+    name = F.concat_ws("_", _base_name(), F.left(F.md5("path"), F.lit(16)), number)
+    return (
+        named.join(wanted, list(PROTEIN))
+        .withColumn("atoms", once(F.filter(F.split("content", "\n"), is_atom)))
+        .select("*", F.posexplode(F.split("chopping", ",")).alias("index", "piece"))
+        .withColumn("ranges", once(F.when(is_range_list(piece), range_list(piece))))
+        .withColumn("atoms", once(F.filter("atoms", lambda line: _in_ranges(residue_number(line)))))
+        .select(
+            "path",
+            number.alias("domain_no"),
+            "organism",
+            piece.alias("chopping"),
+            n_atoms.alias("n_atoms"),
+            F.concat(name, F.lit(INPUT_SUFFIX)).alias("object_key"),
+            F.concat_ws("\n", "atoms", F.lit("END\n")).alias("content"),
+            problem.alias("reject_reason"),
+        )
+    )

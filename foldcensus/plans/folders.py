@@ -12,11 +12,12 @@ from foldcensus.sinks.table import Table
 
 @dataclass(frozen=True)
 class Folders:
-    """The locations of a job. ``{organism}`` in ``inputs`` and ``outputs`` stands for a dataset.
+    """The locations of a job. ``{organism}`` in the first three stands for a dataset.
 
     Attributes:
         inputs: structure files.
         outputs: per-protein files.
+        domains: structures of single domains.
         summaries: family summaries and the statistics file.
         reports: missing-id reports.
         metrics: metric text files.
@@ -25,6 +26,7 @@ class Folders:
 
     inputs: str
     outputs: str
+    domains: str
     summaries: str
     reports: str
     metrics: str
@@ -36,6 +38,7 @@ class Folders:
         defaults = {
             "inputs": f"{root}/inputs/{DATASET_PLACEHOLDER}",
             "outputs": f"{root}/outputs/{DATASET_PLACEHOLDER}",
+            "domains": f"{root}/domains/{DATASET_PLACEHOLDER}",
             **{name: f"{root}/{name}" for name in ("summaries", "reports", "metrics", "tables")},
         }
         chosen = defaults | {name: place for name, place in elsewhere.items() if place}

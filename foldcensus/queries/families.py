@@ -5,9 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from foldcensus.operators import comparisons, domains, families
 from foldcensus.operators.hits import classified_hits, valid_hits
 from foldcensus.plans.folders import Folders
+from foldcensus.plans.hit_tables import start_hit_table
+from foldcensus.plans.library_update import update_hits
 from foldcensus.plans.reach import add_to_sketches
 from foldcensus.runtime import checkpoint
 from foldcensus.sinks.reports import write_family_summaries
+from foldcensus.sinks.statistics import start_statistics
 from foldcensus.sources.tables import read_table
 
 
@@ -61,6 +64,17 @@ def library_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return families.label_drift(_classified(spark, data_dir), library)
 
 
+def apply_library_update(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Bring the stored hits and published files in line with today's library, without a search.
+
+    Returns each protein whose hits were relabelled or dropped, with its new mean and family table.
+    """
+    folders = Folders.of_run(spark, out)
+    start_statistics(read_table(spark, data_dir, "prior_stats"), folders.summaries)
+    table = start_hit_table(read_table(spark, data_dir, "search_hits"), folders)
+    return update_hits(table, read_table(spark, data_dir, "domain_library"), folders)
+
+
 def approx_family_reach(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Estimate each family's distinct proteins from sketches that are saved per day.
 

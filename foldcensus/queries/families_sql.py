@@ -131,3 +131,27 @@ RESOLVE_AMBIGUOUS_FAMILIES = f"""
     FROM estimates JOIN candidates USING (organism, cath_id)
     WHERE iteration = 10 GROUP BY ALL
 """
+
+APPLY_LIBRARY_UPDATE = f"""
+    WITH hits AS (
+        SELECT stored.*, CASE WHEN stored.target_id IS NULL THEN cath_id
+                              WHEN entry.target_id IS NOT NULL THEN coalesce(entry.cath, 'None')
+                         END AS family
+        FROM {VALID_HITS} AS stored
+        LEFT JOIN domain_library AS entry ON stored.target_id = entry.target_id
+    ), bodies AS (
+        SELECT organism, protein_id,
+               'cath_id,count' || string_agg(chr(10) || family || ',' || n, '' ORDER BY earliest)
+                   AS body
+        FROM (
+            SELECT organism, protein_id, family, count(*) AS n, min(hit_id) AS earliest
+            FROM hits WHERE family IS NOT NULL GROUP BY ALL
+        ) GROUP BY ALL
+    )
+    SELECT * FROM (
+        SELECT organism, protein_id, count(*) FILTER (family <> cath_id) AS n_relabelled,
+               count(*) - count(family) AS n_dropped, count(family) AS n_hits,
+               avg(plddt) FILTER (family IS NOT NULL) AS mean_plddt
+        FROM hits GROUP BY ALL HAVING n_relabelled + n_dropped > 0
+    ) LEFT JOIN bodies USING (organism, protein_id)
+"""

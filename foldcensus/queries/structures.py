@@ -7,8 +7,9 @@ from foldcensus.conventions import BUCKET_SCHEME
 from foldcensus.functions.names import is_hidden, without_prefix
 from foldcensus.operators import structures
 from foldcensus.operators.inputs import structure_rows
+from foldcensus.operators.segments import current_segments
 from foldcensus.plans.folders import Folders
-from foldcensus.runtime import spread
+from foldcensus.runtime import concurrently, materialize, spread
 from foldcensus.sinks.objects import write_objects
 from foldcensus.sources.files import list_files, named_datasets, with_content
 from foldcensus.sources.tables import read_table
@@ -64,3 +65,24 @@ def audit_domain_plddt(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     hits = read_table(spark, data_dir, "search_hits")
     return structures.domain_audit(hits, structure_rows(_files(spark, data_dir)))
+
+
+def extract_domain_structures(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
+    """Write each domain of a segmented structure as a file of its own, to view, align or catalogue.
+
+    Returns each file's ranges, atoms and checksum. Pieces that are malformed or hold no atom are
+    saved in ``rejected_pieces``.
+    """
+    folders, files = Folders.of_run(spark, out), structure_rows(_files(spark, data_dir))
+    choppings = current_segments(read_table(spark, data_dir, "segment_rows"), ["chopping"])
+    pieces = materialize(structures.domain_pieces(files, choppings))
+    piece, is_good = ("path", "domain_no", "organism", "chopping"), F.col("reject_reason").isNull()
+    rejects = pieces.where(~is_good).select(*piece, "reject_reason")
+    concurrently(
+        spark,
+        lambda: write_objects(pieces.where(is_good), folders.domains),
+        lambda: folders.table(spark, "rejected_pieces").replace(rejects),
+    )
+    return pieces.where(is_good).select(*piece, "n_atoms", F.md5("content").alias("content_md5"))

@@ -45,3 +45,37 @@ AUDIT_DOMAIN_PLDDT = f"""
            coalesce(round(abs(measured_plddt - reported_plddt), 6) > 5, false) AS suspect
     FROM reported LEFT JOIN measured USING (path, query, chopping)
 """
+
+EXTRACT_DOMAIN_STRUCTURES = """
+    WITH pieces AS (
+        SELECT organism, filename, unnest(parts) AS chopping,
+               generate_subscripts(parts, 1)::INT AS domain_no
+        FROM (
+            SELECT *, string_split(chopping, ',') AS parts FROM segment_rows
+            QUALIFY row_number() OVER (
+                PARTITION BY organism, filename ORDER BY written_at DESC, segment_id DESC
+            ) = 1
+        )
+    ), spans AS (
+        SELECT *, TRY_CAST(split_part(span, '-', 1) AS INT) AS low,
+               TRY_CAST(split_part(span, '-', 2) AS INT) AS high
+        FROM (SELECT *, unnest(string_split(chopping, '_')) AS span FROM pieces)
+        QUALIFY bool_and(regexp_full_match(span, '[0-9]{1,9}-[0-9]{1,9}') AND low <= high)
+            OVER (PARTITION BY chopping)
+    ), atoms AS (
+        SELECT *, CASE WHEN regexp_full_match(substr(line, 23, 4), ' *[+-]?[0-9]+ *')
+                       THEN substr(line, 23, 4)::INT END AS number
+        FROM (
+            SELECT path, organism, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no
+            FROM (SELECT *, string_split(content, chr(10)) AS lines FROM structure_files)
+        ) WHERE line LIKE 'ATOM%' AND len(line) >= 66
+    )
+    SELECT path, domain_no, organism, chopping, count(*) AS n_atoms,
+           md5(string_agg(line, chr(10) ORDER BY line_no) || chr(10) || 'END' || chr(10))
+               AS content_md5
+    FROM (
+        SELECT DISTINCT path, domain_no, atoms.organism, chopping, line_no, line
+        FROM atoms JOIN spans ON atoms.organism = spans.organism
+            AND string_split(path, '/')[-1] = filename || '.pdb' AND number BETWEEN low AND high
+    ) GROUP BY ALL
+"""

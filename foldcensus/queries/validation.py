@@ -8,6 +8,7 @@ from foldcensus.operators import inventory
 from foldcensus.operators.inputs import configured_inputs
 from foldcensus.operators.sampling import spot_sample
 from foldcensus.plans.folders import Folders
+from foldcensus.plans.repair import repair
 from foldcensus.plans.validate import recheck, validate
 from foldcensus.runtime import checkpoint
 from foldcensus.sinks.reports import write_missing_reports
@@ -109,3 +110,14 @@ def partition_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     objects, configs = _objects(spark, data_dir), _configs(spark, data_dir)
     return inventory.partition_advice(objects, configs, DEFAULT_PARTITIONS, FILES_PER_TASK)
+
+
+def repair_published_outputs(
+    spark: SparkSession, data_dir: str, out: str | None = None
+) -> DataFrame:
+    """Restore missing or empty per-protein files from the stored hits and segments.
+
+    Returns every lost file as ``rebuilt``, or as ``rerun`` if only the tool can restore it.
+    """
+    stored = (read_table(spark, data_dir, name) for name in ("search_hits", "segment_rows"))
+    return repair(_objects(spark, data_dir), *stored, Folders.of_run(spark, out))

@@ -1,5 +1,7 @@
 """The results of :mod:`foldcensus.queries.validation`, stated in DuckDB's SQL."""
 
+from foldcensus.queries.shared_sql import HITS, labelled
+
 OBJECTS = """(
     SELECT organism, kind, size_bytes, modified_at,
            substr(path, len(root) + 1, len(path) - len(root) - len(suffix)) AS id
@@ -75,3 +77,29 @@ PARTITION_ADVICE = f"""
         FROM dataset_configs LEFT JOIN {OBJECTS} USING (organism) GROUP BY ALL
     )
 """
+
+REPAIR_PUBLISHED_OUTPUTS = f"""
+    {_INPUTS_AND_OUTPUTS}, counted AS (
+        SELECT inputs.organism, id, count(hit_id) AS n_search, count(cath_id) AS n_parsed,
+               any_value(modified_at) AS input_at
+        FROM inputs LEFT JOIN {labelled(HITS)} AS hits
+            ON hits.organism = inputs.organism AND protein_id = id AND written_at >= modified_at
+        GROUP BY ALL
+    ), expected AS (
+        SELECT organism, id, n_search, unnest(['segment', 'search', 'parsed']) AS kind,
+               unnest([n_segment, n_search, n_parsed]) AS n_sources
+        FROM (
+            SELECT *, (
+                SELECT least(count(*), 1) FROM segment_rows
+                WHERE organism = counted.organism AND filename = id AND written_at >= input_at
+            ) AS n_segment FROM counted
+        )
+    )
+    SELECT organism, id, kind, n_sources, if(n_sources > 0, 'rebuilt', 'rerun') AS action
+    FROM expected LEFT JOIN outputs USING (organism, id, kind)
+    WHERE coalesce(size_bytes, 0) = 0 AND (kind = 'segment' OR n_search > 0 OR EXISTS (
+        FROM outputs AS other
+        WHERE other.organism = expected.organism AND other.id = expected.id
+          AND other.kind <> 'segment'
+    ))
+"""

@@ -112,7 +112,7 @@ def _segments(random: Random) -> list[tuple]:
             random.choice([None, -1, 0, 1, 18, 65, 300]),
             None,
             random.choice([None, -1, 0, 1, 3]),
-            None,
+            CHOPPINGS[segment_id % len(CHOPPINGS)],
             random.choice([None, math.nan, -1.0, 0.0, 0.5, 2.0, 900.0]),
             at(random.randrange(3)),
         )
