@@ -51,7 +51,7 @@ class HashFamily:
 
     @classmethod
     def sized_for(cls, n_vectors: int, min_cosine: float, recall: float) -> "HashFamily":
-        """Leave about one unrelated vector in a bucket, and find ``recall`` of the weakest links."""
+        """Leave about one stranger in a bucket, and find ``recall`` of the weakest links."""
         distance = max(math.sqrt(2 - 2 * min_cosine), 1e-3)
         width = _INTERVAL_IN_DISTANCES * distance
         unrelated = _collision_chance(math.sqrt(2), width)

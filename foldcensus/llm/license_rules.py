@@ -377,8 +377,8 @@ all-rights-reserved  diritti      tutti i diritti (?:sono )?riservati
 all-rights-reserved  voorbehouden  alle rechten voorbehouden
 some-rights-reserved  reserved    some rights reserved
 proprietary          proprietary  proprietary and confidential|confidential and proprietary
-proprietary          prohibited   unauthori[sz]ed (?:copying|reproduction|distribution)(?: [^ ]+){0,10}
-                     prohibited
+proprietary          prohibited   unauthori[sz]ed
+                     (?:copying|reproduction|distribution)(?: [^ ]+){0,10} prohibited
 proprietary          reproduced   no part of this [^ ]+ may be reproduced
 proprietary          redistributed  may not be published broadcast rewritten or redistributed
 eula                 agreement    end user {lic} agreement

@@ -111,7 +111,7 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``doc_id``, ``n_words``, ``detections``, ``labels`` and ``score`` for each row.
 
     A detection has its span in words, counted from 0, and the number, label and kind of evidence
-    of its rule. It is ``suppressed`` by an overlapping one of higher priority, or by one of the same
+    of its rule. It is ``suppressed`` by an overlapping one of higher priority, or by one of equal
     priority that contains it; of equal spans, the earlier rule wins. ``labels`` are those of the
     surviving detections, distinct and sorted, and ``score`` is their highest confidence, or 0.
 

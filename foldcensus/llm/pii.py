@@ -21,7 +21,7 @@ def _any_of(formats: Sequence[Format]) -> str:
 
 
 def _replacement(value: Column, formats: Sequence[Format], key: str, inverse: bool) -> Column:
-    """A match's ``kind`` and ``pseudonym``; if it is not valid, a null kind and the match itself."""
+    """A match's ``kind`` and ``pseudonym``; if it is not valid, null and the match itself."""
 
     def reading(number: int, form: Format) -> Column:
         found = F.struct(F.lit(number).alias("format"), form.read(value).alias("numeral"))
@@ -64,7 +64,8 @@ def pseudonymize(
     key, pattern = hashlib.sha256(secret.encode()).hexdigest(), _any_of(formats)
     # Every value holds a digit or an at sign, and looking for those is much cheaper.
     searched = F.when(document_text().rlike("[0-9@]"), document_text()).otherwise("")
-    found = F.transform(matches(searched, pattern), lambda v: _replacement(v, formats, key, inverse))
+    values = matches(searched, pattern)
+    found = F.transform(values, lambda value: _replacement(value, formats, key, inverse))
     rows = docs.select(F.struct("*").alias("row"), once(found).alias("found"))
     text, found = F.col("row.text").cast("string"), F.col("found")
     replaced = F.when(F.size(found) > 0, refilled(text, pattern, found["pseudonym"]))

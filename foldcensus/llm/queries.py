@@ -137,3 +137,17 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "quality", "objections"),
     )
+
+
+QUERIES = (
+    toxicity_scores,
+    source_mix,
+    deduplicated_lines,
+    license_report,
+    simhash_groups,
+    pseudonymized_documents,
+    packed_sequences,
+    archived_pages,
+    embedding_groups,
+    quality_report,
+)

@@ -53,7 +53,7 @@ def test_odd_vectors_link_with_nothing(spark):
     rows = [(100 + i, vector, 1) for i, vector in enumerate(unusable)]
     rows += [(1, [1.0, 2.0], None), (2, [1.0, 2.0], None), (3, [1.0, 2.0, 0.0], 1)]
     alone = [(row[0], 0, row[0], True) for row in rows]
-    rows += [(4, [1.0, 2.0], 1), (4, [1.0, 2.0], 1), (None, [1e30, 2e30], 1), (5, [1e-30, 2e-30], 1)]
+    rows += [(4, [1.0, 2.0], 1)] * 2 + [(None, [1e30, 2e30], 1), (5, [1e-30, 2e-30], 1)]
     together = [(4, 3, 4, True), (4, 3, 4, True), (None, 3, 4, False), (5, 3, 4, False)]
     result = near_duplicate_vectors(embeddings(spark, rows), within="label")
     assert in_any_order(result.collect()) == in_any_order(alone + together)

@@ -37,7 +37,8 @@ def by_trying_every_rule(text: str | None, rules=RULES) -> tuple[int, list[tuple
 
     def suppressed(span: set, number: int, priority: int) -> bool:
         return any(
-            (p > priority and s & span) or (p == priority and (s > span or s == span and n < number))
+            (p > priority and s & span)
+            or (p == priority and (s > span or s == span and n < number))
             for s, n, p in found
         )
 

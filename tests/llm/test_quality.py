@@ -57,7 +57,8 @@ def test_counts_equal_a_plain_recount(spark, stored_plans):
 
 def test_junk_goes_but_one_objection_is_no_veto(spark):
     unpunctuated = (500, GOOD[7][1].replace(".", ""))
-    rows = {r.doc_id: r for r in score_quality(documents(spark, [*GOOD, *JUNK, unpunctuated])).collect()}
+    scored = score_quality(documents(spark, [*GOOD, *JUNK, unpunctuated]))
+    rows = {row.doc_id: row for row in scored.collect()}
     assert {i for i, row in rows.items() if row.kept} == {500, *dict(GOOD)}
     assert rows[500].objections == "sentence_ends"
 

@@ -8,24 +8,13 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from foldcensus.llm import queries, queries_sql
+from foldcensus.llm.__main__ import main
 from foldcensus.runtime import materialize
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose
 
 TABLES = ("documents", "labels", "pages", "embeddings")
-QUERIES = [
-    queries.toxicity_scores,
-    queries.source_mix,
-    queries.deduplicated_lines,
-    queries.license_report,
-    queries.simhash_groups,
-    queries.pseudonymized_documents,
-    queries.packed_sequences,
-    queries.archived_pages,
-    queries.embedding_groups,
-    queries.quality_report,
-    corpus_pipeline.run,
-]
+QUERIES = [*queries.QUERIES, corpus_pipeline.run]
 STATEMENTS = {
     queries.source_mix: queries_sql.SOURCE_SIZES,
     queries.license_report: queries_sql.LICENSE_MENTIONS,
@@ -75,6 +64,12 @@ def test_the_trial_secret_is_announced(spark, sample_tables):
         queries.pseudonymized_documents(spark, sample_tables)
 
 
+def test_a_query_from_the_command_line(spark, sample_tables, tmp_path, monkeypatch):
+    monkeypatch.setattr("foldcensus.llm.__main__.session", lambda: spark)
+    main(["license_report", "--data", sample_tables, "--save", f"{tmp_path}/report"])
+    assert spark.read.parquet(f"{tmp_path}/report").where("labels = 'gpl,gpl-3.0'").count()
+
+
 def test_every_stage_takes_effect(spark, sample_tables):
     docs, labels = (queries.read_corpus_table(spark, sample_tables, n) for n in TABLES[:2])
     # Other line breaks hide this copy from line dedup, but not from SimHash.
