@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from foldcensus.llm.columns import WORD, digest, document_text, let, matches, share
 from foldcensus.llm.steps import stored
-from foldcensus.operators.joins import broadcast_if_small
+from foldcensus.operators.joins import broadcast_if_small, skew_join
 from foldcensus.operators.ranking import with_running_total
 
 MIN_QUALITY = 1e-6
@@ -104,7 +104,7 @@ def plan_mix(
     # Bands of equal width on a logarithmic scale split a source whatever the scale of its weights.
     band = F.floor(F.log("draw") * F.sqrt("n_docs") / 2)
     ranked = with_running_total(
-        rows.join(broadcast_if_small(targets), "source_key"),
+        skew_join(rows, broadcast_if_small(targets), ["source_key"]),
         keys=["source_key"],
         order=["draw", "row_key"],
         bucket=band,
