@@ -5,7 +5,7 @@ again. Here a score is a fixed-point integer in two halves, and the halves and t
 summed as decimals. Any order, and any history of additions and removals, gives the same digits.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _UNIT = 2.0**-52
@@ -31,24 +31,26 @@ def moment_terms(value: Column, sign: Column | int = 1) -> dict[str, Column]:
     return {name: (sign * term).cast("decimal(38, 0)") for name, term in terms.items()}
 
 
-def exact_statistics() -> tuple[Column, Column]:
-    """Mean and population deviation from summed :func:`moment_terms`.
+def with_exact_statistics(sums: DataFrame) -> DataFrame:
+    """Add ``exact_mean`` and the population's ``exact_deviation`` to summed :func:`moment_terms`.
 
-    Both are null without values, and if a value lies beyond the fixed-point range.
+    Both are null without values, and if a value lies beyond the fixed-point range. The sums are
+    centred on integers near the halves' means, which keeps the subtractions exact.
     """
-    n = F.when((F.col("n_beyond") == 0) & (F.col("n_fixed") > 0), F.col("n_fixed"))
-    # Centring on integers near the halves' means keeps the subtraction exact.
-    centre = {half: (F.col(half).cast("double") / n).cast("long") for half in ("high", "low")}
-    excess = {half: F.col(half) - n * centre[half] for half in centre}
-
-    def centred(a: str, b: str) -> Column:
-        return (F.col(f"{a}_{b}") - centre[a] * F.col(b) - centre[b] * excess[a]).cast("double")
-
-    squares = (
-        centred("high", "high") * float(_HALF**2)
-        + centred("high", "low") * float(2 * _HALF)
-        + centred("low", "low")
+    return (
+        sums.selectExpr("*", "if(n_beyond = 0 AND n_fixed > 0, bigint(n_fixed), NULL) AS n")
+        .selectExpr("*", "high div n AS mid_high", "low div n AS mid_low")
+        .selectExpr("*", "high % n AS rest_high", "low % n AS rest_low")
+        .selectExpr(
+            "*",
+            f"double(rest_high * {_HALF} + rest_low) / n AS rest",
+            f"""double(high_high - mid_high * (high + rest_high)) * {_HALF**2}D
+                + double(high_low - mid_high * low - mid_low * rest_high) * {2 * _HALF}D
+                + double(low_low - mid_low * (low + rest_low)) AS squares""",
+        )
+        .selectExpr(
+            "*",
+            f"(mid_high * {_HALF} + mid_low + rest) * {_UNIT} AS exact_mean",
+            f"sqrt(abs(squares / n - rest * rest)) * {_UNIT} AS exact_deviation",
+        )
     )
-    offset = (excess["high"] * _HALF + excess["low"]).cast("double") / n
-    mean = (centre["high"] * _HALF + centre["low"]) + offset
-    return mean * _UNIT, F.sqrt(F.abs(squares / n - offset * offset)) * _UNIT

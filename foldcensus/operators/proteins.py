@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.conventions import PROTEIN
-from foldcensus.functions.moments import exact_statistics, moment_terms
+from foldcensus.functions.moments import moment_terms, with_exact_statistics
 from foldcensus.functions.numbers import finite, summable_parts
 
 BIN_WIDTH = 10
@@ -65,7 +65,7 @@ def dataset_stats(proteins: DataFrame) -> DataFrame:
 
     For means in the range of confidence scores, no digit depends on the order of the rows.
     """
-    score, (mean, deviation) = F.col("mean_plddt"), exact_statistics()
+    score = F.col("mean_plddt")
     sums = proteins.groupBy("organism").agg(
         F.count("*").alias("n_proteins"),
         F.count(score).alias("n_scored"),
@@ -73,12 +73,12 @@ def dataset_stats(proteins: DataFrame) -> DataFrame:
         F.stddev_pop(score).alias("rounded_deviation"),
         *(F.sum(term).alias(name) for name, term in moment_terms(score).items()),
     )
-    return sums.select(
+    return with_exact_statistics(sums).select(
         "organism",
         "n_proteins",
         "n_scored",
-        F.coalesce(mean, "rounded_mean").alias("mean_plddt"),
-        F.coalesce(deviation, "rounded_deviation").alias("plddt_std"),
+        F.coalesce("exact_mean", "rounded_mean").alias("mean_plddt"),
+        F.coalesce("exact_deviation", "rounded_deviation").alias("plddt_std"),
     )
 
 

@@ -7,7 +7,7 @@ names. An empty input must not escape validation, so tasks do the listing and re
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
@@ -78,9 +78,10 @@ def list_files(datasets: DataFrame, folder: str) -> DataFrame:
     while n_folders or not levels:
         tasks = min(tasks_for(datasets.sparkSession, n_folders, _FOLDERS_PER_TASK), n_folders or 1)
         found = map_rows(folders.repartition(tasks), list_children, _WALK_SCHEMA, 4096)
-        levels.append(materialize(found))
+        counted = Observation()
+        levels.append(materialize(found.observe(counted, F.count_if("is_folder").alias("folders"))))
         folders = levels[-1].where("is_folder").select("organism", "path")
-        n_folders = folders.count()
+        n_folders = counted.get["folders"]
     modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
     files = reduce(DataFrame.union, levels).where(~F.col("is_folder"))
     return files.select("organism", "path", "key", "size_bytes", modified_at)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.conventions import PROTEIN
-from foldcensus.functions.moments import exact_statistics, moment_terms
+from foldcensus.functions.moments import moment_terms, with_exact_statistics
 from foldcensus.functions.numbers import finite
 from foldcensus.operators.calls import current_lines, quarantined_lines, searched_proteins
 from foldcensus.operators.hits import rejected_hits, valid_hits
@@ -50,14 +50,13 @@ def family_summary_job(hits: DataFrame, folders: Folders) -> StreamJob:
 
 
 def _statistics(moments: DataFrame) -> DataFrame:
-    mean, deviation = exact_statistics()
     rounded_mean = F.try_divide("sum_of_means", "n_means")
     rounded_variance = F.try_divide("sum_of_squares", "n_means") - rounded_mean * rounded_mean
-    return moments.select(
+    return with_exact_statistics(moments).select(
         "organism",
         "n_proteins",
-        F.coalesce(mean, rounded_mean).alias("mean_plddt"),
-        F.coalesce(deviation, F.sqrt(F.abs(rounded_variance))).alias("plddt_std"),
+        F.coalesce("exact_mean", rounded_mean).alias("mean_plddt"),
+        F.coalesce("exact_deviation", F.sqrt(F.abs(rounded_variance))).alias("plddt_std"),
     )
 
 
