@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BYTES_AT_ONCE = 2 << 20
+BYTES_AT_ONCE = 1 << 20
 
 _WORD_BYTES = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
