@@ -8,6 +8,7 @@ probability, so one unreliable rule cannot veto it.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,11 @@ le la les de et un une du que qui pour sur par au avec
 el los las y en del se por con para es su una
 """.split()
 
+# Variety is measured per stretch of words, which makes it independent of a text's length.
+_STRETCH_WORDS = 50
+# The rest of a word from its first digit, symbol or inner capital.
+_ODD_WORD = r"""[^a-z .,;:!?'"’“”()\-\s\p{Ll}\p{Lo}\p{M}](?<!(?<!\p{L})\p{Lu})\S*+"""
+
 # Every rule starts with this many imagined votes at these accuracies, which steadies small corpora.
 _PRIOR_VOTES = 10
 _PRIOR_ON_GOOD, _PRIOR_ON_BAD, _PRIOR_GOOD_SHARE = 0.95, 0.5, 0.8
@@ -80,7 +86,7 @@ RULES = (
 )
 
 
-def _repeated_words(words: Column) -> Column:
+def _repeated_words(word_hashes: Column) -> Column:
     """How many words lie in a window that the text holds more than once."""
 
     def starts_of_repeats(ordered: Column) -> Column:
@@ -99,39 +105,43 @@ def _repeated_words(words: Column) -> Column:
         repeats = let(let(F.sort_array(windows), starts_of_repeats), covered)
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), repeats).otherwise(0)
 
-    starts = one_to(F.size(words) - WINDOW_WORDS + 1)
-    return let(F.transform(starts, lambda i: F.xxhash64(F.slice(words, i, WINDOW_WORDS))), count)
+    def window_hash(start: Column) -> Column:
+        shifted = (F.shiftleft(word_hashes[start + (i - 1)], i) for i in range(WINDOW_WORDS))
+        return reduce(lambda a, b: a.bitwiseXOR(b), shifted)
+
+    return let(F.transform(one_to(F.size(word_hashes) - WINDOW_WORDS + 1), window_hash), count)
 
 
-def _counts(text: Column, words: Column, lines: Column) -> dict[str, Column]:
+def _counts(text: Column, words: Column, hashes: Column, lines: Column) -> dict[str, Column]:
     def occurrences(pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern))
 
     def equal_to_word_before(distance: int) -> Column:
-        return F.size(F.filter(words, lambda word, i: word == F.get(words, i - distance)))
+        return F.size(F.filter(hashes, lambda word, i: word == F.get(hashes, i - distance)))
 
-    # Counting distinct words per stretch of fifty makes variety independent of a text's length.
-    stretches = one_to(F.ceil(F.size(words) / 50).cast("int"))
-    new = F.transform(stretches, lambda i: F.size(F.array_distinct(F.slice(words, 50 * i - 49, 50))))
-    plain = r"^\p{P}?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+(?:[\p{Pe}\p{Pf}\"]?[.,;:!?]?[\p{Pe}\p{Pf}\"]?)$"
+    def distinct_in_stretch(number: Column) -> Column:
+        stretch = F.slice(hashes, (number - 1) * _STRETCH_WORDS + 1, _STRETCH_WORDS)
+        return F.size(F.array_distinct(stretch))
+
+    stretches = one_to(F.ceil(F.size(words) / _STRETCH_WORDS).cast("int"))
     return {
         "n_words": F.size(words),
         "word_chars": F.length(F.array_join(words, "")),
         "n_symbols": occurrences("[#*$%&|<>]"),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_repeat_words": _repeated_words(words),
+        "n_repeat_words": _repeated_words(hashes),
         "n_lines": F.size(lines),
         "n_closed_lines": F.size(
             F.filter(lines, lambda line: F.right(line, F.lit(4)).rlike(r"[.!?。:]\p{P}?\s*$"))
         ),
-        "n_non_letters": occurrences(r"[^\p{L}\p{M}\s]"),
+        "n_non_letters": occurrences(r"[^a-z \p{L}\p{M}\s]"),
         "n_capitals": occurrences(r"\p{Lu}"),
         "n_mark_runs": occurrences(r"(\p{Punct})\1++"),
-        "n_odd_words": F.size(F.filter(words, lambda word: ~word.rlike(plain))),
+        "n_odd_words": occurrences(_ODD_WORD),
         "n_stop_words": F.size(F.filter(words, lambda word: word.isin(STOP_WORDS))),
         "n_stutters": equal_to_word_before(1),
         "n_echoes": equal_to_word_before(2),
-        "n_locally_new": array_sum(new),
+        "n_locally_new": array_sum(F.transform(stretches, distinct_in_stretch)),
     }
 
 
@@ -139,11 +149,14 @@ def measure(docs: DataFrame, carried: Column) -> DataFrame:
     """The counts that the rules vote on, for each whole text, beside the column ``carried``."""
     text = F.col("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    parts = F.struct(matches(text, WORD).alias("words"), lines.alias("lines"))
-    texts = docs.select(carried.alias("carried"), document_text().alias("text"))
-    counts = _counts(text, F.col("parts.words"), F.col("parts.lines"))
+    split = (
+        docs.select(carried.alias("carried"), document_text().alias("text"))
+        .withColumn("words", once(matches(text, WORD)))
+        .withColumn("hashes", once(F.transform("words", lambda word: F.xxhash64(word))))
+        .withColumn("lines", once(lines))
+    )
+    counts = _counts(text, *map(F.col, ("words", "hashes", "lines")))
     fields = (count.cast("long").alias(name) for name, count in counts.items())
-    split = texts.withColumn("parts", once(parts))
     return split.select("carried", F.inline(F.array(F.struct(*fields))))
 
 
@@ -209,7 +222,7 @@ def fit_label_model(measured: DataFrame, rules: Sequence[Rule] = RULES) -> Label
     """Estimate the rules' accuracies from all measured documents.
 
     Documents with equal counts are taken once, so that a large group of copies cannot pose as a
-    class. Only the frequency of each pattern of votes is gathered: ``3 ** len(rules)`` rows at most.
+    class. Only a count per pattern of votes is gathered: ``3 ** len(rules)`` rows at most.
     """
     pattern = sum((rule.vote() + 1).cast("long") * 3**i for i, rule in enumerate(rules))
     patterns = measured.drop("carried").distinct().groupBy(pattern).count()
