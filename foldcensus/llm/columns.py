@@ -19,6 +19,11 @@ def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 
 
+def split_words(text: Column) -> Column:
+    """Every match of ``WORD``. Splitting at one character is cheaper than matching each word."""
+    return F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z only, so that no result depends on a Unicode version."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

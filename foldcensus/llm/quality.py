@@ -8,14 +8,13 @@ probability, so one unreliable rule cannot veto it.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.functions.evaluation import once
-from foldcensus.llm.columns import WORD, array_sum, document_text, let, matches, one_to, share
+from foldcensus.llm.columns import WORD, array_sum, document_text, let, one_to, share, split_words
 from foldcensus.llm.steps import stored
 
 WINDOW_WORDS = 8
@@ -32,8 +31,13 @@ el los las y en del se por con para es su una
 
 # Variety is measured per stretch of words, which makes it independent of a text's length.
 _STRETCH_WORDS = 50
+# Testing a long character class is slow, so these patterns rule out the commonest characters first.
+_NON_LETTER = r"(?![a-z])(?! )[^\p{L}\p{M}\s]"
 # The rest of a word from its first digit, symbol or inner capital.
-_ODD_WORD = r"""[^a-z .,;:!?'"’“”()\-\s\p{Ll}\p{Lo}\p{M}](?<!(?<!\p{L})\p{Lu})\S*+"""
+_ODD_WORD = (
+    r"(?![a-z])(?![ .,])"
+    r"""[^;:!?'"’“”()\-\s\p{Ll}\p{Lo}\p{M}](?<!(?<!\p{L})\p{Lu})\S*+"""
+)
 
 # Every rule starts with this many imagined votes at these accuracies, which steadies small corpora.
 _PRIOR_VOTES = 10
@@ -86,6 +90,20 @@ RULES = (
 )
 
 
+def _window_hashes(word_hashes: Column, width: int) -> Column:
+    """A hash of every ``width`` consecutive words, a power of two, from those of both halves."""
+    if width == 1:
+        return word_hashes
+    half = width // 2
+
+    def joined(halves: Column) -> Column:
+        n_windows = F.greatest(F.size(halves) - half, F.lit(0))
+        left, right = (F.slice(halves, start, n_windows) for start in (1, half + 1))
+        return F.zip_with(left, right, lambda a, b: a.bitwiseXOR(F.shiftleft(b, half)))
+
+    return let(_window_hashes(word_hashes, half), joined)
+
+
 def _repeated_words(word_hashes: Column) -> Column:
     """How many words lie in a window that the text holds more than once."""
 
@@ -105,11 +123,7 @@ def _repeated_words(word_hashes: Column) -> Column:
         repeats = let(let(F.sort_array(windows), starts_of_repeats), covered)
         return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), repeats).otherwise(0)
 
-    def window_hash(start: Column) -> Column:
-        shifted = (F.shiftleft(word_hashes[start + (i - 1)], i) for i in range(WINDOW_WORDS))
-        return reduce(lambda a, b: a.bitwiseXOR(b), shifted)
-
-    return let(F.transform(one_to(F.size(word_hashes) - WINDOW_WORDS + 1), window_hash), count)
+    return let(_window_hashes(word_hashes, WINDOW_WORDS), count)
 
 
 def _counts(text: Column, words: Column, hashes: Column, lines: Column) -> dict[str, Column]:
@@ -134,7 +148,7 @@ def _counts(text: Column, words: Column, hashes: Column, lines: Column) -> dict[
         "n_closed_lines": F.size(
             F.filter(lines, lambda line: F.right(line, F.lit(4)).rlike(r"[.!?。:]\p{P}?\s*$"))
         ),
-        "n_non_letters": occurrences(r"[^a-z \p{L}\p{M}\s]"),
+        "n_non_letters": occurrences(_NON_LETTER),
         "n_capitals": occurrences(r"\p{Lu}"),
         "n_mark_runs": occurrences(r"(\p{Punct})\1++"),
         "n_odd_words": occurrences(_ODD_WORD),
@@ -151,7 +165,7 @@ def measure(docs: DataFrame, carried: Column) -> DataFrame:
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
     split = (
         docs.select(carried.alias("carried"), document_text().alias("text"))
-        .withColumn("words", once(matches(text, WORD)))
+        .withColumn("words", once(split_words(text)))
         .withColumn("hashes", once(F.transform("words", lambda word: F.xxhash64(word))))
         .withColumn("lines", once(lines))
     )

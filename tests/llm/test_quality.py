@@ -55,6 +55,13 @@ def test_counts_equal_a_plain_recount(spark, stored_plans):
     assert_native([*stored_plans, plan_of(scored)])
 
 
+def test_marks_and_odd_words_of_a_worked_example(spark):
+    text = " Élan, naïve\tcamelCase\x0bb4 (ok) wait...\r\nno\u00a0break $$ "
+    row = score_quality(documents(spark, [(1, text)])).first()
+    assert (row.n_words, row.n_capitals, row.n_mark_runs) == (8, 2, 2)
+    assert (row.n_non_letters, row.n_odd_words) == (10, 4)
+
+
 def test_junk_goes_but_one_objection_is_no_veto(spark):
     unpunctuated = (500, GOOD[7][1].replace(".", ""))
     scored = score_quality(documents(spark, [*GOOD, *JUNK, unpunctuated]))
