@@ -8,9 +8,10 @@ spent.
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from foldcensus.functions.numbers import sum_or_zero
 from foldcensus.llm.columns import WORD, digest, document_text, let, matches, share
 from foldcensus.llm.steps import stored
 from foldcensus.operators.joins import broadcast_if_small, skew_join
@@ -27,8 +28,7 @@ def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> C
 
 def cyclic_weights(*weights: float) -> Column:
     """Deal the weights out, again and again, to the sources in code-point order, null last."""
-    rank = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
-    return F.lit([float(weight) for weight in weights])[rank % len(weights)]
+    return F.lit([float(weight) for weight in weights])[F.col("source_no") % len(weights)]
 
 
 def prose_weight(text: Column) -> Column:
@@ -38,22 +38,35 @@ def prose_weight(text: Column) -> Column:
     return share(prose, F.length(text)) ** 4 * F.least(2 * variety, F.lit(1.0))
 
 
+def _numbered(sources: DataFrame) -> DataFrame:
+    """Add ``source_no``, from 0 in code-point order with null last. A task sorts only one range."""
+    order = ["unnamed", "source"]
+    in_ranges = sources.withColumn("unnamed", F.col("source").isNull()).repartitionByRange(*order)
+    ranges = stored(in_ranges.withColumn("range", F.spark_partition_id()))
+    counted = with_running_total(ranges, [], order, bucket=F.col("range"), weight=F.lit(1))
+    return counted.select(*sources.columns, (F.col("running") - 1).alias("source_no"))
+
+
 def source_targets(sources: DataFrame, budget: float | None, max_epochs: int) -> DataFrame:
-    """Add ``target`` to one row per source with its ``source_size`` and ``weight``.
+    """Add ``target`` to one stored row per source with its ``source_size`` and ``weight``.
 
-    Sharing the excess of full sources again and again ends at a common level of words per unit of
-    weight. If the sources are ordered by how soon they fill up, that level is the highest one
-    found by letting the first few be full and the others share the rest.
+    Sources that are not full get a common level of words per unit of weight. Each pass shares out
+    what the full ones leave, which raises the level, until no further source fills up. A pass is
+    one aggregation, so there may be as many sources as documents.
     """
-    capacity, weight = max_epochs * F.col("source_size"), F.col("weight")
-    by_fullness = Window.orderBy(F.try_divide(capacity, weight).asc_nulls_last(), "source")
-    earlier, everything = by_fullness.rowsBetween(Window.unboundedPreceding, -1), Window.orderBy()
-    words = F.sum("source_size").over(everything) if budget is None else F.lit(budget)
-    words_left = words - F.zeroifnull(F.sum(capacity).over(earlier))
-    weight_left = F.sum(weight).over(everything) - F.zeroifnull(F.sum(weight).over(earlier))
-    levels = sources.withColumn("level", F.when(weight > 0, F.try_divide(words_left, weight_left)))
-    level = F.zeroifnull(F.max("level").over(everything))
-    return levels.withColumn("target", F.least(capacity.cast("double"), weight * level))
+    capacity, weight, level = max_epochs * F.col("source_size"), F.col("weight"), 0.0
+    while True:
+        is_full = capacity <= weight * level
+        # Unlike a sum of doubles, a decimal one does not depend on the order of its terms.
+        all_words, full_words, open_weight = sources.agg(
+            sum_or_zero("source_size"),
+            sum_or_zero(F.when(is_full, capacity)),
+            F.sum(F.when(~is_full, weight.cast("decimal(38, 18)"))).cast("double"),
+        ).first()
+        words_left = (all_words if budget is None else budget) - full_words
+        if not open_weight or words_left / open_weight <= level:
+            return sources.withColumn("target", F.least(capacity.cast("double"), weight * level))
+        level = words_left / open_weight
 
 
 def _row_key() -> Column:
@@ -76,9 +89,10 @@ def plan_mix(
     """Decide how many ``copies`` of each row of ``doc_id, source, text`` the mix takes.
 
     The sources share ``budget`` words, by default as many as there are, in proportion to
-    ``weights`` (see :func:`named_weights`). None is repeated more than ``max_epochs`` times.
-    ``quality`` is an expression over ``docs``, by default :func:`prose_weight`. Documents are
-    taken whole, so a source misses its target by at most half of one document.
+    ``weights``, an expression over ``source``, ``source_no`` and ``source_size`` such as
+    :func:`named_weights`. None is repeated more than ``max_epochs`` times. ``quality`` is an
+    expression over ``docs``, by default :func:`prose_weight`. Documents are taken whole, so a
+    source misses its target by at most half of one document.
 
     There is one result row per input row, also for repeated rows and null ids. The null source is
     a source of its own. A text without words is never taken. A null, NaN or non-positive quality
@@ -95,12 +109,11 @@ def plan_mix(
             _sampling_key(quality, seed).alias("draw"),
         )
     )
-    sources = (
-        rows.groupBy("source_key", "source")
-        .agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
-        .withColumn("weight", F.greatest(weights, F.lit(0.0)))
+    sources = rows.groupBy("source_key", "source").agg(
+        F.sum("size").alias("source_size"), F.count("*").alias("n_docs")
     )
-    targets = stored(source_targets(sources, budget, max_epochs).drop("source"))
+    weighted = _numbered(sources).withColumn("weight", F.greatest(weights, F.lit(0.0)))
+    targets = source_targets(stored(weighted.drop("source", "source_no")), budget, max_epochs)
     # Bands of equal width on a logarithmic scale split a source whatever the scale of its weights.
     band = F.floor(F.log("draw") * F.sqrt("n_docs") / 2)
     ranked = with_running_total(

@@ -38,6 +38,21 @@ def test_targets_equal_resharing_step_by_step(plan):
     assert {row.source: row.target for row in plan} == pytest.approx(reshared_targets(sizes))
 
 
+def test_many_sources_are_numbered_and_filled_in_several_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sizes = {f"host{i}.example": 1 + 5000 // (i + 1) for i in range(3000)} | {None: 7}
+    rows = [(i, "word " * size, source) for i, (source, size) in enumerate(sizes.items())]
+    plan = plan_mix(documents(session, rows), cyclic_weights(5, 2, 1)).collect()
+    assert {row.source: row.target for row in plan} == pytest.approx(reshared_targets(sizes))
+
+
+def test_a_budget_beyond_all_sources_takes_every_allowed_epoch(spark):
+    plan = plan_mix(documents(spark, ROWS), named_weights({"a": 0}, others=0.1), budget=1e12)
+    taken = {(row.source == "a", row.copies) for row in plan.where("size > 0").collect()}
+    assert taken == {(True, 0), (False, 3)}
+
+
 def test_complete_epochs_come_first_and_the_target_is_met(plan):
     for source in {row.source for row in plan}:
         rows = [row for row in plan if row.source == source and row.size]
