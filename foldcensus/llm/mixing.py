@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldcensus.functions.numbers import sum_or_zero
-from foldcensus.llm.columns import WORD, digest, document_text, let, matches, share
+from foldcensus.llm.columns import digest, document_text, let, share, split_words
 from foldcensus.llm.steps import stored
 from foldcensus.operators.joins import broadcast_if_small, skew_join
 from foldcensus.operators.ranking import with_running_total
 
 MIN_QUALITY = 1e-6
 
+# The commonest characters are ruled out before the slow test of their Unicode class.
+_NOT_PROSE = r"(?![a-z])(?! )[^ \p{Ll}\p{Lo}\p{M}]+"
+
 
 def named_weights(weights: Mapping[str | None, float], others: float = 0.0) -> Column:
     """A weight for each named source, and ``others`` for the rest."""
@@ -33,8 +36,8 @@ def cyclic_weights(*weights: float) -> Column:
 
 def prose_weight(text: Column) -> Column:
     """A cheap quality weight from 0 to 1, which symbols, shouting and repeated words lower."""
-    prose = F.length(F.regexp_replace(text, r"[^ \p{Ll}\p{Lo}\p{M}]+", ""))
-    variety = let(matches(text, WORD), lambda w: share(F.size(F.array_distinct(w)), F.size(w)))
+    prose = F.length(F.regexp_replace(text, _NOT_PROSE, ""))
+    variety = let(split_words(text), lambda w: share(F.size(F.array_distinct(w)), F.size(w)))
     return share(prose, F.length(text)) ** 4 * F.least(2 * variety, F.lit(1.0))
 
 
@@ -105,7 +108,7 @@ def plan_mix(
             "source",
             digest("source").alias("source_key"),
             _row_key().alias("row_key"),
-            F.size(matches(document_text(), WORD)).cast("long").alias("size"),
+            F.size(split_words(document_text())).cast("long").alias("size"),
             _sampling_key(quality, seed).alias("draw"),
         )
     )
