@@ -26,6 +26,8 @@ from foldcensus.runtime import map_rows, materialize, tasks_for
 
 _FOLDERS_PER_TASK = 100
 _FILES_PER_TASK = 5000
+# An object store answers one listing request with this many names.
+_ENTRIES_PER_REQUEST = 1000
 _WALK_SCHEMA = (
     "organism string, path string, key string, is_folder boolean, size_bytes bigint, "
     "modified_micros bigint"
@@ -64,16 +66,37 @@ def _children(template: str, folders: Iterable[dict]) -> Iterator[dict]:
             yield {**folder, "path": path, "key": key_of(path[len(root) + 1 :]), **entry._asdict()}
 
 
+def _walk(template: str, n_requests: float, folders: Iterable[dict]) -> Iterator[dict]:
+    """List all ``folders``, and those below them while ``n_requests`` last; yield the rest too."""
+    unlisted = []
+
+    def due() -> Iterator[dict]:
+        nonlocal n_requests
+        yield from folders
+        while unlisted and n_requests > 0:
+            n_requests -= 1
+            yield unlisted.pop()
+
+    for row in _children(template, due()):
+        n_requests -= 1 / _ENTRIES_PER_REQUEST
+        if row["is_folder"] and len(unlisted) < n_requests:
+            unlisted.append(row)
+        else:
+            yield row
+    yield from unlisted
+
+
 def list_files(datasets: DataFrame, folder: str) -> DataFrame:
     """List each dataset's folder at any depth; ``{organism}`` in ``folder`` stands for its label.
 
     Returns ``organism, path, key, size_bytes, modified_at``, where ``key`` is relative to the
-    folder. The folders of each depth are spread over tasks anew.
+    folder. A task descends for a bounded number of requests, and the folders that it has not
+    reached by then are spread over tasks anew.
 
     The listing is stored, so it stays the same while files land, and Spark does not take it to be
     as small as the list of datasets and broadcast it.
     """
-    list_children, levels = partial(_children, qualified(folder)), []
+    list_children, levels = partial(_walk, qualified(folder), _FOLDERS_PER_TASK), []
     folders, n_folders = datasets.select("organism"), datasets.count()
     while n_folders or not levels:
         tasks = min(tasks_for(datasets.sparkSession, n_folders, _FOLDERS_PER_TASK), n_folders or 1)

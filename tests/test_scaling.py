@@ -70,6 +70,15 @@ def test_a_listing_is_joined_by_its_real_size(spark, tmp_path, plan_of):
         assert "Broadcast" not in plan_of(joined)
 
 
+@pytest.mark.parametrize(("n_folders", "is_spread"), [(3, False), (400, True)])
+def test_only_a_large_tree_is_listed_by_several_tasks(spark, tmp_path, n_folders, is_spread):
+    keys = ["top.pdb", *(f"all/{n}/deep/{n}.pdb" for n in range(n_folders))]
+    write_tree(tmp_path, dict.fromkeys(keys, ""))
+    listing = list_files(named_datasets(spark, ["a"]), str(tmp_path))
+    assert sorted(row.key for row in listing.collect()) == sorted(keys)
+    assert (len(listing.inputFiles()) > 1) == is_spread
+
+
 def test_scans_read_only_what_is_needed(spark, sample_tables, plan_of):
     stats = plan_of(proteins.dataset_plddt_stats(spark, sample_tables), "formatted")
     assert "struct<organism:string,query:string,dom_plddt:double,metadata:string>" in stats
