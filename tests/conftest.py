@@ -14,6 +14,8 @@ def spark() -> Iterator[SparkSession]:
     session = (
         # A failed task gets a second attempt, as on a cluster.
         SparkSession.builder.master("local[4,2]")
+        # Recovery tests lose shuffle files far more often than a cluster would.
+        .config("spark.stage.maxConsecutiveAttempts", "50")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
