@@ -21,6 +21,26 @@ STATEMENTS = {
     "Neither the name of Example Inc. nor the names of its contributors may be used to endorse or "
     "promote products": "bsd-3-clause",
     "Copyright (c) 2021 Somebody. Tous droits réservés.": "all-rights-reserved,copyright",
+    "/* SPDX-License-Identifier: MIT-0 */": "mit-0",
+    "# SPDX-License-Identifier: BSD-2-Clause": "bsd-2-clause",
+    "SPDX-License-Identifier: LicenseRef-Example": "custom",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+    "of this software and associated documentation files": "mit",
+    "Permission is hereby granted, free of charge, to any person or organization\n"
+    "obtaining a copy of the software": "bsl-1.0",
+    "Permission to use, copy, modify, and/or distribute this software for any purpose\n"
+    "with or without fee is hereby granted, provided that": "isc",
+    "This Source Code Form is subject to the terms of the Mozilla Public\n"
+    " * License, v. 2.0.": "mpl-2.0",
+    "1. The origin of this software must not be misrepresented;": "zlib",
+    "This is free and unencumbered software released into the public domain.": "unlicense",
+    "You may use it under the same terms as Perl itself.": "artistic",
+    "http://www.apache.org/licenses/LICENSE-2.0": "apache-2.0",
+    "<https://www.gnu.org/licenses/old-licenses/lgpl-2.1.html>": "lgpl-2.1",
+    "https://creativecommons.org/publicdomain/zero/1.0/": "cc0",
+    "Eclipse Public License - v 2.0": "epl-2.0",
+    "GPLv2 with the Classpath Exception": "classpath,gpl-2.0",
+    "It is no longer distributed under the GNU General Public License.": "denied",
     "Submit license plates, the apache helicopter, MIT licenses, the general public": "",
     "Ich komme mit dem Zug": "",
 }
