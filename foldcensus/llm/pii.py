@@ -49,10 +49,14 @@ def pseudonymize(
 ) -> DataFrame:
     """Replace the personal data in ``text``, and list each ``kind, pseudonym`` in ``findings``.
 
-    Card numbers, IBANs, social security numbers, IPv4 addresses, phone numbers, dates and e-mail
+    Card numbers, IBANs, social security numbers, phone numbers, dates and IP, hardware and e-mail
     addresses become other valid values in the same layout. Equal values get equal pseudonyms in
-    every document, and different values different ones, without a lookup table or a shuffle. A
-    look-alike that fails validation stays. With ``inverse``, the same secret restores the text.
+    every document, and different values different ones, without a lookup table or a shuffle. That
+    holds across layouts too, except for dates such as 25/12/2020 and for IPv6 addresses, which
+    stay linked within one layout. A look-alike that fails validation stays.
+
+    With ``inverse``, the same secret restores the text. A date whose pseudonym does not show its
+    style, as "May" is both a short and a full name, comes back as the same day in the other style.
 
     Whoever can read the job's query plans can read the key derived from ``secret``.
 

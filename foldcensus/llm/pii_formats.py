@@ -6,7 +6,7 @@ values into the old layout and recomputes check digits, so a pseudonym is valid
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from typing import Protocol
 
 from pyspark.sql import Column
@@ -40,11 +40,6 @@ def _base36(character: Column) -> Column:
     return F.conv(character, 36, 10).cast("int")
 
 
-def _read_characters(text: Column) -> Column:
-    """A place per character, in which a digit stays a digit and a letter a letter."""
-    return F.transform(matches(text, _ALPHANUMERIC), lambda c: place(_base36(c), (0, 10, 36)))
-
-
 def _write_characters(text: Column, numbers: Column) -> Column:
     def in_old_case(old: Column, number: Column) -> Column:
         new = F.conv(number.cast("string"), 10, 36)
@@ -56,14 +51,19 @@ def _write_characters(text: Column, numbers: Column) -> Column:
 
 @dataclass(frozen=True)
 class Characters:
-    """The letters and digits of the second of three groups in ``parts`` change."""
+    """The letters and digits of the second of three groups in ``parts`` change.
+
+    A digit stays a digit, and a letter stays a letter that numerals of this ``radix`` use.
+    """
 
     kind: str
     pattern: str
     parts: str
+    radix: int = 36
 
     def read(self, value: Column) -> Column:
-        return _read_characters(F.regexp_extract(value, self.parts, 2))
+        characters = matches(F.regexp_extract(value, self.parts, 2), _ALPHANUMERIC)
+        return F.transform(characters, lambda c: place(_base36(c), (0, 10, self.radix)))
 
     def write(self, value: Column, numbers: Column) -> Column:
         head, body, tail = (F.regexp_extract(value, self.parts, group) for group in (1, 2, 3))
@@ -162,8 +162,69 @@ class Date:
         return F.date_format(day, self.layout)
 
 
+# The days above 12 of a common year, and then the leap day.
+_COMMON_YEAR = (_FIRST_DAY + timedelta(days) for days in range(365))
+_LATE_DAYS = [*(f"{day:%d/%m/}" for day in _COMMON_YEAR if day.day > 12), "29/02/"]
+_LEAP_DAY = len(_LATE_DAYS) - 1
+
+
+class DayFirstDate:
+    """A date such as 25/12/2020. Its day stays above 12, so it is never read month first."""
+
+    kind = "date"
+    pattern = r"(?:1[3-9]|[23]\d)/\d\d/(?:19|20)\d\d"
+
+    def read(self, value: Column) -> Column:
+        day = F.array_position(F.lit(_LATE_DAYS), F.substring(value, 1, 6)) - 1
+        year = F.year(F.try_to_date(value, "dd/MM/yyyy")) - _FIRST_DAY.year
+        years = F.when(day == _LEAP_DAY, place(year / 4, (1, 50))).otherwise(place(year, (0, 200)))
+        return F.when(year.isNotNull(), F.array(place(day, (0, _LEAP_DAY, _LEAP_DAY + 1)), years))
+
+    def write(self, value: Column, numbers: Column) -> Column:
+        year = _FIRST_DAY.year + numbers[1] * F.when(numbers[0] == _LEAP_DAY, 4).otherwise(1)
+        return F.concat(F.lit(_LATE_DAYS)[numbers[0]], year.cast("string"))
+
+
+# The countries of the IBAN registry, by the number of characters in their account numbers.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Only its country tells where a number in groups of four ends and the next word begins."""
+
+    def grouped(length: int, countries: str) -> str:
+        groups = (rf" [A-Z\d]{{{min(4, length - start)}}}" for start in range(4, length, 4))
+        return rf"(?:{countries.replace(' ', '|')})\d\d{''.join(groups)}"
+
+    registered = "|".join(grouped(*entry) for entry in _IBAN_COUNTRIES.items())
+    others = r"[A-Z\d]{15,34}|[A-Z\d]{4}(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?"
+    return rf"(?=[A-Z]{{2}}(?!0[01]|99)\d\d)(?:{registered}|{others})"
+
+
+_HEX = r"[\dA-Fa-f]"
+_GROUP = f"(?::{_HEX}{{1,4}})"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_SHORT_MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 
 # Where two formats match at the same position, the earlier one wins.
 FORMATS: tuple[Format, ...] = (
@@ -172,14 +233,11 @@ FORMATS: tuple[Format, ...] = (
         r"[A-Za-z0-9][\w.%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}+\.){1,8}[A-Za-z]{2,24}",
         parts=r"()(.*)(\.\w+)$",
     ),
-    Iban(
-        "iban",
-        r"[A-Z]{2}(?!0[01]|99)\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)",
-        parts="(....)(.*)()",
-    ),
+    Iban("iban", _iban_pattern(), parts="(....)(.*)()"),
     PaymentCard(
         "card",
-        r"(?:2[2-7]|[3-6]\d)\d\d(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+        r"(?:2[2-7]|[3-6]\d)\d\d(?:\d{9,15}|(?: \d{4}){3}|(?:-\d{4}){3}|[ -]\d{6}[ -]\d{4,5})"
+        r"|[7-9]\d{15}",
         parts="(..)(.*)(.)",
     ),
     Numbers(
@@ -189,6 +247,20 @@ FORMATS: tuple[Format, ...] = (
         bounds=[(1, 666, 667, 900), (1, 100), (1, 10_000)],
     ),
     Numbers("ipv4", rf"{_OCTET}(?:\.{_OCTET}){{3}}", field=r"\d+", bounds=[(0, 10, 100, 256)] * 4),
+    # Global and link-local addresses, whose first group names only a registry or a scope.
+    Characters(
+        "ipv6",
+        rf"(?:[23]{_HEX}{{3}}(?!::)|(?i:fe80))"
+        rf"(?:{_GROUP}{{7}}|(?!(?::?{_GROUP}){{7}}){_GROUP}{{0,5}}:{_GROUP}{{1,6}})",
+        parts="(....)(.*)()",
+        radix=16,
+    ),
+    Characters(
+        "mac",
+        rf"(?=..[:-])(?=\D{{0,16}}\d){_HEX}{{2}}(?:(?::{_HEX}{{2}}){{5}}|(?:-{_HEX}{{2}}){{5}})",
+        parts="()(.*)()",
+        radix=16,
+    ),
     Numbers(
         "phone",
         r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}"
@@ -200,7 +272,14 @@ FORMATS: tuple[Format, ...] = (
     Date(r"\d{4}-\d\d-\d\d", "yyyy-MM-dd"),
     Date(r"\d{4}/\d\d/\d\d", "yyyy/MM/dd"),
     Date(r"(?:0\d|1[0-2])/\d\d/\d{4}", "MM/dd/yyyy"),
+    Date(r"(?:[1-9]|1[0-2])/[1-9]\d?/\d{4}", "M/d/yyyy"),
+    DayFirstDate(),
     Date(r"\d\d\.\d\d\.\d{4}", "dd.MM.yyyy"),
-    Date(rf"{_MONTH} [1-9]\d?, \d{{4}}", "MMMM d, yyyy"),
-    Date(rf"[1-9]\d? {_MONTH} \d{{4}}", "d MMMM yyyy"),
+    Date(r"[1-9]\d?\.[1-9]\d?\.\d{4}", "d.M.yyyy"),
+    *(
+        Date(order.format(month, day, r"\d{4}"), order.format(month_layout, day_layout, "yyyy"))
+        for order in ("{0} {1}, {2}", "{1} {0} {2}")
+        for month, month_layout in ((_MONTH, "MMMM"), (_SHORT_MONTH, "MMM"))
+        for day, day_layout in ((r"[1-9]\d?", "d"), (r"0\d", "dd"))
+    ),
 )

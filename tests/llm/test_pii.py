@@ -2,7 +2,7 @@
 
 import ipaddress
 import re
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +34,15 @@ VALID = {
     "3782-822463-10005": ("card", passes_luhn),
     "GB82WEST12345698765432": ("iban", passes_mod_97),
     "DE89 3704 0044 0532 0130 00": ("iban", passes_mod_97),
+    "NO93 8601 1117 947": ("iban", passes_mod_97),
+    "BE68 5390 0754 7034": ("iban", passes_mod_97),
+    "MT84 MALT 0110 0001 2345 MTLC AST0 01S": ("iban", passes_mod_97),
+    "9792000000000003": ("card", passes_luhn),
+    "2001:db8:85a3::8a2e:370:7334": ("ipv6", ipaddress.ip_address),
+    "2001:0DB8:0000:0000:0000:FF00:0042:8329": ("ipv6", ipaddress.ip_address),
+    "fe80::1ff:fe23:4567:890a": ("ipv6", lambda value: ipaddress.ip_address(value).is_link_local),
+    "00:00:5E:00:53:AF": ("mac", lambda value: bytes.fromhex(value.replace(":", ""))),
+    "00-00-5e-00-53-af": ("mac", lambda value: bytes.fromhex(value.replace("-", ""))),
     "078-05-1120": ("ssn", lambda value: "001" <= value[:3] <= "665"),
     "192.0.2.44": ("ipv4", ipaddress.ip_address),
     "+1 (866) 555-0627": ("phone", lambda value: value.startswith("+1 (")),
@@ -44,11 +53,13 @@ VALID = {
     "2020/02/29": ("date", lambda value: datetime.strptime(value, "%Y/%m/%d")),
     "02/29/2020": ("date", lambda value: datetime.strptime(value, "%m/%d/%Y")),
     "29.02.2020": ("date", lambda value: datetime.strptime(value, "%d.%m.%Y")),
+    "25/12/2020": ("date", lambda value: datetime.strptime(value, "%d/%m/%Y")),
 }
 SPELLED_DATES = {"February 29, 2020": "%B %d, %Y", "29 February 2020": "%d %B %Y"}
 LOOK_ALIKES = (
     "4111111111111112 GB83WEST12345698765432 666-05-1120 078-00-1120 256.1.1.1 1.2.3.4.5 "
-    "2021-02-29 1492-10-12 x4111111111111111 version 2.0 12345 a@b @home 1700000000000"
+    "2021-02-29 1492-10-12 x4111111111111111 version 2.0 12345 a@b @home 1700000000000 "
+    "31/04/2020 29/02/1900 25/13/2020 face::add items[2000::2] 12:30:45 ff:ff:ff:ff:ff:ff 1"
 )
 EVERYTHING = f"{LOOK_ALIKES} (é {', '.join([*VALID, *SPELLED_DATES])}). 2020-02-29T10:00:00Z"
 
@@ -82,6 +93,46 @@ def test_equal_values_stay_linked_across_documents_and_layouts(results):
     assert results[EVERYTHING].text == f"{LOOK_ALIKES} (é {replaced}). {day}T10:00:00Z"
 
 
+def replaced_texts(spark, texts, inverse: bool = False) -> list[str]:
+    rows = pseudonymize(documents(spark, list(enumerate(texts))), SECRET, inverse=inverse)
+    return [text for _, text in sorted(rows.select("doc_id", "text").collect())]
+
+
+def test_an_account_number_ends_before_the_next_word(spark, results):
+    account, endings = "BE68 5390 0754 7034", [" BANK", " 2024", " 50 EUR"]
+    found = replaced_texts(spark, [account + ending for ending in endings])
+    assert found == [results[account].text + ending for ending in endings]
+
+
+def test_a_day_stays_linked_and_recoverable_in_every_style(spark):
+    layouts = {
+        "2021-03-07": "%Y-%m-%d",
+        "3/7/2021": "%m/%d/%Y",
+        "7.3.2021": "%d.%m.%Y",
+        "Mar 7, 2021": "%b %d, %Y",
+        "March 07, 2021": "%b %d, %Y",
+        "07 Mar 2021": "%d %b %Y",
+    }
+
+    def days(texts: list[str]) -> set[datetime]:
+        shortened = (re.sub("([A-Z]..)[a-z]*", r"\1", text) for text in texts)
+        return set(map(datetime.strptime, shortened, layouts.values()))
+
+    hidden = replaced_texts(spark, layouts)
+    (pseudonym,) = days(hidden)
+    assert pseudonym != datetime(2021, 3, 7)
+    assert days(replaced_texts(spark, hidden, inverse=True)) == {datetime(2021, 3, 7)}
+
+
+def test_day_first_dates_stay_unambiguous_and_are_restored(spark):
+    days = [date(1999, 1, 1) + timedelta(n) for n in range(731)] + [date(2096, 2, 29)]
+    texts = [f"{day:%d/%m/%Y}" for day in days if day.day > 12]
+    hidden = replaced_texts(spark, texts)
+    assert all(datetime.strptime(text, "%d/%m/%Y").day > 12 for text in hidden)
+    assert sum(old == new for old, new in zip(texts, hidden)) <= 1
+    assert replaced_texts(spark, hidden, inverse=True) == texts
+
+
 def test_look_alikes_stay(results):
     assert (results[LOOK_ALIKES].text, results[LOOK_ALIKES].findings) == (LOOK_ALIKES, [])
 
