@@ -124,6 +124,8 @@ bsd            redistribution  redistribution and use in source and binary forms
                modification are permitted
 bsd-3-clause   endorse  neither the name of(?: [^ ]+){1,12} may be used to endorse or promote
                products
+bsd-3-clause   endorse  the names? of(?: [^ ]+){1,12} may not be used to endorse or promote products
+bsd-2-clause   materials  other materials provided with the distribution this software is provided
 bsd-4-clause   advertising  all advertising materials mentioning features or use of this software
                must display
 apache-2.0     compliance  apache {lic} {v}2 0 the {lic} you may not use this file except in
@@ -152,6 +154,8 @@ json           evil  the software shall be used for good not evil
 blessing       blessing  in place of a legal notice here is a blessing
 openssl        openssl  this product includes software developed by the openssl project
 artistic       perl  under the same terms as perl(?: 5)? itself
+artistic       semblance  the copyright holder maintains some semblance of artistic control
+cnri-python    cnri,cnri’s  cnri(?: s|’s)? python 1 6(?: 1)? {lic}
 ruby           ruby  under the same terms as ruby(?: itself)?
 psf            psf  this license agreement is between the python software foundation psf
 ms-pl          governs  this license governs use of the accompanying software

@@ -20,6 +20,11 @@ STATEMENTS = {
     "Creative Commons Attribution-ShareAlike 3.0": "cc-by-sa",
     "Neither the name of Example Inc. nor the names of its contributors may be used to endorse or "
     "promote products": "bsd-3-clause",
+    "The name of the author may not be used to endorse or promote products": "bsd-3-clause",
+    "and/or other materials provided with the distribution.\n\n"
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS": "bsd-2-clause",
+    "such that the Copyright Holder maintains some semblance of artistic control": "artistic",
+    "It can be redistributed under CNRI's Python 1.6 license.": "cnri-python",
     "Copyright (c) 2021 Somebody. Tous droits réservés.": "all-rights-reserved,copyright",
     "/* SPDX-License-Identifier: MIT-0 */": "mit-0",
     "# SPDX-License-Identifier: BSD-2-Clause": "bsd-2-clause",
