@@ -22,12 +22,13 @@ from foldcensus.runtime import spread
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 8192
 
-# Words that tell which kind of toxicity a text shows, once it is known to be toxic.
+# Words that tell which kind of toxicity a text shows, once it is known to be toxic. None may be an
+# everyday word of another language, as "die" and "hell" are in German.
 CATEGORY_CUES = {
     "insult": "idiot moron stupid dumb fool imbecile loser clown jerk pathetic ugly creep",
     "degradation": "scum trash garbage filth vermin parasite worthless disgusting subhuman vile",
-    "hostility": "kill die hurt destroy hate shut punch burn",
-    "profanity": "damn hell crap bastard shit fuck asshole bitch",
+    "hostility": "kill hurt destroy hate shut punch burn",
+    "profanity": "damn crap bastard shit fuck asshole bitch",
 }
 
 _TERM_BITS = 40
@@ -36,15 +37,22 @@ _MIN_EVIDENCE = 4.0
 _MIN_ODDS_RATIO = 2.0
 _TERM_PENALTY = 0.5
 _CONTEXT_PENALTY = 0.5
+# Toxic examples are rare, so each counts as this many clean ones.
+_POSITIVE_WEIGHT = 3.0
 _STEPS = 150
+_ENCODED = "draw long, truth array<int>, terms array<int>, emphasis array<float>, length double"
 
 
 class Features(NamedTuple):
-    """Text ``row[i]`` holds the vocabulary's ``term[i]``; ``context`` has a dense row per text."""
+    """Text ``row[i]`` holds the vocabulary's ``term[i]``; ``context`` has a dense row per text.
+
+    ``emphasis[i]`` is 1 for a single use of the term, and grows with the logarithm of its uses.
+    """
 
     row: np.ndarray
     term: np.ndarray
     context: np.ndarray
+    emphasis: np.ndarray | float = 1.0
 
     def plus(self, column: np.ndarray) -> "Features":
         """The same features with one more dense column."""
@@ -61,7 +69,8 @@ class Link(NamedTuple):
     def predict(self, features: Features) -> np.ndarray:
         """The category's probability for each text."""
         logit = self.bias + features.context @ self.context_weights
-        logit += np.bincount(features.row, self.term_weights[features.term], len(logit))
+        evidence = self.term_weights[features.term] * features.emphasis
+        logit += np.bincount(features.row, evidence, len(logit))
         return 0.5 + 0.5 * np.tanh(logit / 2)
 
 
@@ -81,25 +90,27 @@ class ClassifierChain:
         return features.context[:, -len(self.links) :]
 
 
-def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """``row, term`` of the distinct words and stems of each text."""
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``row, term, count`` of the distinct words and stems of each text."""
     hashes = np.concatenate([words.hashes(), words.stem_hashes(_STEM_BYTES)])
-    return term_counts(np.tile(words.row, 2), hashes, _TERM_BITS)[:2]
+    return term_counts(np.tile(words.row, 2), hashes, _TERM_BITS)
 
 
 def _features(texts: pa.Array, vocabulary: np.ndarray) -> Features:
-    rows, terms, lengths = [], [], []
+    rows, terms, counts, lengths = [], [], [], []
     for part in in_slices(texts):
         words = Words(part)
-        row, term = _terms(words)
+        row, term, count = _terms(words)
         place = np.searchsorted(vocabulary, term)
         known = np.append(vocabulary, -1)[place] == term
         rows.append(row[known] + sum(map(len, lengths)))
         terms.append(place[known])
+        counts.append(count[known])
         lengths.append(words.per_text)
     # Long texts hold more suspicious words by chance, which a weight on length can offset.
     length = np.log1p(np.concatenate(lengths) / 1000)
-    return Features(np.concatenate(rows), np.concatenate(terms), length[:, None])
+    emphasis = 1 + np.log(np.concatenate(counts), dtype=np.float32)
+    return Features(np.concatenate(rows), np.concatenate(terms), length[:, None], emphasis)
 
 
 def _fit_link(features: Features, truth: np.ndarray, used: np.ndarray, n_terms: int) -> Link:
@@ -112,12 +123,14 @@ def _fit_link(features: Features, truth: np.ndarray, used: np.ndarray, n_terms:
         return Link(np.zeros(n_terms), np.zeros(n_context), -np.inf)
     weights, mean, variance = np.zeros((3, n_terms + n_context + 1))
     weights[-1] = np.log(n_positive / (used.sum() - n_positive))
+    importance = np.where(truth, _POSITIVE_WEIGHT, 1) * used
     for step in range(1, _STEPS + 1):
         link = Link(weights[:n_terms], weights[n_terms:-1], weights[-1])
-        error = (link.predict(features) - truth) * used
+        error = (link.predict(features) - truth) * importance
+        term_errors = error[features.row] * features.emphasis
         gradient = np.concatenate(
             [
-                np.bincount(features.term, error[features.row], n_terms) + _TERM_PENALTY,
+                np.bincount(features.term, term_errors, n_terms) + _TERM_PENALTY,
                 error @ features.context + _CONTEXT_PENALTY * link.context_weights,
                 [error.sum()],
             ]
@@ -152,7 +165,7 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
         for batch in batches:
             positive = batch["positive"].to_numpy()
             for part in in_slices(batch["text"]):
-                row, term = _terms(Words(part))
+                row, term, _ = _terms(Words(part))
                 terms, place, texts = np.unique(term, return_inverse=True, return_counts=True)
                 hits = np.bincount(place[positive[row] == 1], minlength=len(terms))
                 positive = positive[len(part) :]
@@ -227,15 +240,21 @@ def fit_chain(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, term, context = _features(batch["text"], vocabulary)
+            row, term, context, emphasis = _features(batch["text"], vocabulary)
             offsets = np.searchsorted(row, np.arange(len(batch) + 1))
-            terms = pa.ListArray.from_arrays(offsets, term.astype(np.int32))
-            columns = {"draw": batch["draw"], "truth": batch["truth"]}
-            yield pa.record_batch(columns | {"terms": terms, "length": context[:, 0]})
+            yield pa.record_batch(
+                {
+                    "draw": batch["draw"],
+                    "truth": batch["truth"],
+                    "terms": pa.ListArray.from_arrays(offsets, term.astype(np.int32)),
+                    "emphasis": pa.ListArray.from_arrays(offsets, emphasis),
+                    "length": context[:, 0],
+                }
+            )
 
     sample = (
         distinct.withColumn("draw", F.xxhash64("text"))
-        .mapInArrow(encode, "draw long, truth array<int>, terms array<int>, length double")
+        .mapInArrow(encode, _ENCODED)
         .orderBy("draw")
         .limit(max_examples)
         .toArrow()
@@ -245,6 +264,7 @@ def fit_chain(
         terms.value_parent_indices().to_numpy(),
         terms.flatten().to_numpy().astype(np.int64),
         sample["length"].to_numpy()[:, None],
+        sample["emphasis"].combine_chunks().flatten().to_numpy(),
     )
     truths = sample["truth"].combine_chunks().flatten().to_numpy().reshape(-1, len(categories))
     folds, links = sample["draw"].to_numpy() % n_folds, []

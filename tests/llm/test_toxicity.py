@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from foldcensus.llm.toxicity import (
@@ -12,6 +13,7 @@ from foldcensus.llm.toxicity import (
     fit_toxicity,
     labelled_examples,
     out_of_fold,
+    with_cued_categories,
     with_toxicity,
 )
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, plan_of, prose
@@ -53,6 +55,17 @@ def test_the_last_link_relies_on_the_earlier_ones(chain):
     assert min(insult, degradation) > 1
 
 
+def test_repeated_abuse_weighs_more(chain):
+    texts = pa.array([prose(7, 50) + " plonq" * n for n in (0, 1, 3, 9)])
+    assert (np.diff(chain.predict(texts)[:, -1]) > 0).all()
+
+
+def test_everyday_german_words_cue_no_category(spark):
+    examples = spark.createDataFrame([("Die Lampe ist hell, du Idiot", 1)], ["text", "toxic"])
+    (row,) = with_cued_categories(examples).collect()
+    assert (row.insult, row.hostility, row.profanity) == (1, 0, 0)
+
+
 def test_out_of_fold_predictions_do_not_see_their_own_labels():
     # Every row has a term of its own, by which a model could recall the row's label.
     rows = np.arange(200)
