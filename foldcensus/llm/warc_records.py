@@ -9,7 +9,10 @@ from foldcensus.llm.zip_directory import DamagedArchive
 
 PAGE_ID_FIELD = "Page-ID"
 
+_END_OF_LINE = re.compile(rb"\r?\n")
 _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
+_SENT_IN_CHUNKS = re.compile(rb"\ntransfer-encoding:[^\n]*\bchunked[ \t]*\r?\n", re.IGNORECASE)
+_CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
 
 
 class _Pieces(io.RawIOBase):
@@ -58,9 +61,25 @@ def decode_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
         yield fields, block
 
 
+def _joined_chunks(body: bytes) -> bytes:
+    """Some crawlers join the chunks but keep the header, so a body that is not chunked stays."""
+    chunks, at = [], 0
+    while size := _CHUNK_SIZE.match(body, at):
+        start, end = size.end(), size.end() + int(size[1], 16)
+        if start == end:
+            return b"".join(chunks)
+        if not (line_end := _END_OF_LINE.match(body, end)):
+            break
+        chunks.append(body[start:end])
+        at = line_end.end()
+    return body
+
+
 def payload_of(fields: Mapping[str, str], block: bytes) -> bytes:
-    """The block without its HTTP head, if it has one. Content encodings are left as they are."""
+    """The block without its HTTP head and chunk framing. Content encodings are left as they are."""
     if not fields.get("content-type", "").startswith("application/http"):
         return block
-    end = _END_OF_HEAD.search(block)
-    return block[end.end() :] if end else b""
+    if not (head := _END_OF_HEAD.search(block)):
+        return b""
+    body = block[head.end() :]
+    return _joined_chunks(body) if _SENT_IN_CHUNKS.search(block, 0, head.end()) else body

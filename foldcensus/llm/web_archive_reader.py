@@ -8,7 +8,6 @@ extracted.
 
 import json
 from collections.abc import Iterator
-from contextlib import contextmanager
 from posixpath import basename
 
 import pyarrow as pa
@@ -27,20 +26,22 @@ STRIPE_BYTES = 2 << 20
 
 _STRIPES_PER_TASK = 64
 _PACKAGES_PER_TASK = 16
-_INDEX = "location string, member string, offset long, length long, url string"
+_INDEX = "location string, member string, offset long, length long, url string, damage string"
 _RECORDS = (
     "location string, record_id string, record_type string, url string, captured_at string, "
-    "page_id long, refers_to_record string, payload binary"
+    "page_id long, refers_to_record string, payload binary, damage string"
 )
 
 
-@contextmanager
-def _opened(location: str) -> Iterator[pa.NativeFile]:
+def _until_damage(location: str, rows: Iterator[dict], strict: bool) -> Iterator[dict]:
+    """The rows with their ``location``. Damage is raised, or else described in a last row."""
     try:
-        with open_file(location) as file:
-            yield file
+        for row in rows:
+            yield row | {"location": location}
     except (ValueError, KeyError) as error:
-        raise DamagedArchive(f"{location}: {error}") from error
+        if strict:
+            raise DamagedArchive(f"{location}: {error}") from error
+        yield {"location": location, "damage": str(error)}
 
 
 def _index_lines(file: pa.NativeFile, index: Member) -> Iterator[dict]:
@@ -71,17 +72,19 @@ def _ranges(file: pa.NativeFile) -> Iterator[dict]:
         yield {"member": member.name, "offset": member.offset, "length": member.length}
 
 
-def read_index(packages: DataFrame) -> DataFrame:
+def read_index(packages: DataFrame, strict: bool = True) -> DataFrame:
     """For each package's ``location``: the ``member, offset, length, url`` of its indexed records.
 
     A WARC member that no index mentions is a single range with a null ``url``. Null locations are
-    skipped and repeated ones read once. A damaged package fails the job with its name.
+    skipped and repeated ones read once. A damaged package fails the job with its name; without
+    ``strict``, it gives the ranges found so far and one row that describes the ``damage``. A file
+    that cannot be opened always fails the task, because the store may answer its next attempt.
     """
 
     def read(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            with _opened(row["location"]) as file:
-                yield from (row | entry for entry in _ranges(file))
+            with open_file(row["location"]) as file:
+                yield from _until_damage(row["location"], _ranges(file), strict)
 
     locations = stored(packages.select("location").dropna().distinct())
     n_tasks = tasks_for(packages.sparkSession, locations.count(), _PACKAGES_PER_TASK)
@@ -101,7 +104,9 @@ def _described(fields: dict[str, str], block: bytes) -> dict:
     }
 
 
-def _stripe_records(file: pa.NativeFile, ranges: list[dict], stripe_bytes: int) -> Iterator[dict]:
+def _records_by_range(
+    file: pa.NativeFile, ranges: list[dict], stripe_bytes: int
+) -> Iterator[Iterator[dict]]:
     """Fetch a stripe with one read; only a range that runs far beyond it is streamed."""
     first, end = ranges[0]["offset"], max(entry["offset"] + entry["length"] for entry in ranges)
     fetched = file.read_at(min(end - first, 2 * stripe_bytes), first)
@@ -112,28 +117,32 @@ def _stripe_records(file: pa.NativeFile, ranges: list[dict], stripe_bytes: int)
         else:
             pieces = byte_range(file, entry["offset"], length)
         stream = as_stream(inflated(pieces, GZIP) if entry["gzipped"] else pieces)
-        yield from (_described(*record) for record in decode_records(stream))
+        yield (_described(*record) for record in decode_records(stream))
 
 
-def read_records(index: DataFrame, stripe_bytes: int = STRIPE_BYTES) -> DataFrame:
+def read_records(
+    index: DataFrame, stripe_bytes: int = STRIPE_BYTES, strict: bool = True
+) -> DataFrame:
     """The records in the given rows of :func:`read_index`, each with its ``payload``.
 
     Ranges that begin in the same ``stripe_bytes`` of a package are fetched together. A range that
-    is listed twice is read once.
+    is listed twice is read once. A damaged record fails the job; without ``strict``, it costs only
+    the rest of its range and gives a row with its ``damage``. Such rows of the index are passed on.
     """
 
     def read(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
-            with _opened(row["location"]) as file:
-                for record in _stripe_records(file, row["ranges"], stripe_bytes):
-                    yield record | {"location": row["location"]}
+            if row["damage"] is not None:
+                yield row
+                continue
+            with open_file(row["location"]) as file:
+                for records in _records_by_range(file, row["ranges"], stripe_bytes):
+                    yield from _until_damage(row["location"], records, strict)
 
     entry = F.struct("offset", "length", F.col("member").endswith(".gz").alias("gzipped"))
-    stripes = stored(
-        index.groupBy("location", F.floor(F.col("offset") / stripe_bytes).alias("stripe")).agg(
-            F.sort_array(F.collect_set(entry)).alias("ranges")
-        )
-    )
+    stripe = F.floor(F.col("offset") / stripe_bytes).alias("stripe")
+    ranges = F.sort_array(F.collect_set(entry)).alias("ranges")
+    stripes = stored(index.groupBy("location", "damage", stripe).agg(ranges))
     n_tasks = tasks_for(index.sparkSession, stripes.count(), _STRIPES_PER_TASK)
     return map_rows(stripes.repartition(n_tasks), read, _RECORDS)
 

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from foldcensus.llm import zip_directory
+from foldcensus.llm.warc_records import encode_record, payload_of
 from foldcensus.llm.web_archive_reader import read_index, read_records, resolve_revisits
 from foldcensus.llm.web_archive_writer import write_packages
 from foldcensus.llm.zip_directory import GZIP, DamagedArchive, inflated
@@ -62,6 +63,45 @@ def test_more_members_than_the_short_directory_can_count():
     assert unzipped(zipped({})) == {}
 
 
+def test_a_member_beyond_four_gigabytes(tmp_path):
+    with open(tmp_path / "sparse.wacz", "wb") as sparse:
+        sparse.seek(2**32)
+        with zipfile.ZipFile(sparse, "w") as archive:
+            archive.writestr("far.warc", b"far away")
+    with pa.OSFile(sparse.name) as file:
+        (member,) = zip_directory.members(file)
+        assert member.offset > 2**32
+        assert b"".join(zip_directory.content(file, member)) == b"far away"
+
+
+@pytest.mark.parametrize(
+    "header, body, payload",
+    [
+        (b"Transfer-Encoding: chunked", b"3;x=y\r\na\r\n\r\n1\r\nb\r\n0\r\n\r\n", b"a\r\nb"),
+        (b"transfer-encoding:CHUNKED", b"A\n0123456789\n0\nTrailer: x\n\n", b"0123456789"),
+        (b"Transfer-Encoding: chunked", b"face\r\njoined before", b"face\r\njoined before"),
+        (b"X-Transfer-Encoding: chunked", b"0\r\n\r\n", b"0\r\n\r\n"),
+    ],
+)
+def test_chunk_framing_is_no_part_of_a_payload(header, body, payload):
+    block = b"HTTP/1.1 200 OK\r\n" + header + b"\r\n\r\n" + body
+    assert payload_of({"content-type": "application/http"}, block) == payload
+
+
+def test_damage_can_cost_only_its_own_record_or_package(spark, tmp_path):
+    good = gzip.compress(encode_record({"WARC-Type": "resource"}, b"whole"))
+    entries = ({"offset": i * len(good), "length": len(good)} for i in range(3))
+    index = "\n".join(f"key 2024 {json.dumps(e | {'filename': 'a.warc.gz'})}" for e in entries)
+    package = zipped({"index.cdx": index.encode(), "a.warc.gz": good + bytes(len(good)) + good})
+    contents = {tmp_path / "scratched.wacz": package, tmp_path / "cut.wacz": package[:-9]}
+    for path, content in contents.items():
+        path.write_bytes(content)
+    packages = spark.createDataFrame([(str(path),) for path in contents], "location string")
+    rows = read_records(read_index(packages, strict=False), strict=False).collect()
+    assert [row.payload for row in rows if not row.damage] == [b"whole"] * 2
+    assert sorted(row.location for row in rows if row.damage) == sorted(map(str, contents))
+
+
 @pytest.mark.parametrize("damage", [lambda a: b"", lambda a: a[:-5], lambda a: a[40:]])
 def test_a_damaged_zip_is_reported(damage):
     with pytest.raises(DamagedArchive):
