@@ -5,6 +5,7 @@ default file system. It is taken literally: nothing is percent-decoded or expand
 """
 
 import getpass
+import math
 import os
 import posixpath
 import re
@@ -16,7 +17,7 @@ from typing import Any, NamedTuple
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 
 from foldcensus.keys import key_of, second_name, stored_step
 from foldcensus.stores import DEFAULT_STORE_SETTING, Stores
@@ -49,12 +50,12 @@ class Retry:
 
 
 class Entry(NamedTuple):
-    """A direct child of a folder."""
+    """A direct child of a folder. Size and time are None until they are looked up."""
 
     name: str
     is_folder: bool
-    size_bytes: int
-    modified_micros: int
+    size_bytes: int | None = None
+    modified_micros: int | None = None
 
 
 def qualified(location: str | os.PathLike) -> str:
@@ -102,16 +103,33 @@ def exists(location: str) -> bool:
     return system.get_file_info(path).type != FileType.NotFound
 
 
-def entries(folder: str) -> Iterator[Entry]:
-    """Yield the direct children of ``folder``; an absent folder has none."""
+def _entry(info: FileInfo) -> Entry:
+    is_folder = info.type == FileType.Directory
+    return Entry(info.base_name, is_folder, info.size or 0, (info.mtime_ns or 0) // 1000)
+
+
+def look_up(location: str) -> Entry | None:
+    """Describe what is stored at ``location``, if anything."""
+    system, path = _locate(location)
+    info = system.get_file_info(path)
+    return None if info.type == FileType.NotFound else _entry(info)
+
+
+def entries(folder: str, max_lookups: float = math.inf) -> Iterator[Entry]:
+    """Yield the direct children of ``folder``; an absent folder has none.
+
+    A mounted file system needs a request per child for its size and time. Children after the first
+    ``max_lookups`` come without these, for :func:`look_up` to fetch elsewhere.
+    """
     system, path = _locate(folder)
     if system.type_name != "local":
-        for info in system.get_file_info(FileSelector(path, allow_not_found=True)):
-            is_folder = info.type == FileType.Directory
-            yield Entry(info.base_name, is_folder, info.size or 0, (info.mtime_ns or 0) // 1000)
+        yield from map(_entry, system.get_file_info(FileSelector(path, allow_not_found=True)))
     elif exists(folder):
         with os.scandir(path) as children:
-            for item in children:
+            for number, item in enumerate(children):
+                if number >= max_lookups:
+                    yield Entry(item.name, item.is_dir())
+                    continue
                 # A concurrent writer may rename its draft between the two calls.
                 with suppress(FileNotFoundError):
                     status = item.stat()

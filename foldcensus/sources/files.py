@@ -17,6 +17,7 @@ from foldcensus.filesystem import (
     dataset_folder,
     dataset_of,
     entries,
+    look_up,
     qualified,
     read_bytes,
 )
@@ -24,6 +25,8 @@ from foldcensus.functions.names import is_hidden
 from foldcensus.keys import CONTINUED, key_of
 from foldcensus.runtime import map_rows, materialize, tasks_for
 
+LOOKUPS_PER_TASK = 50_000
+
 _FOLDERS_PER_TASK = 100
 _FILES_PER_TASK = 5000
 # An object store answers one listing request with this many names.
@@ -57,16 +60,18 @@ def stored_datasets(spark: SparkSession, folder: str) -> DataFrame:
     return named_datasets(spark, map(dataset_of, _dataset_paths(parent)))
 
 
-def _children(template: str, folders: Iterable[dict]) -> Iterator[dict]:
+def _children(template: str, max_lookups: int, folders: Iterable[dict]) -> Iterator[dict]:
     for folder in folders:
         root = dataset_folder(template, folder["organism"])
         parent = folder.get("path", root)
-        for entry in entries(f"{parent}/"):
+        for entry in entries(f"{parent}/", max_lookups):
             path = f"{parent}/{entry.name}"
             yield {**folder, "path": path, "key": key_of(path[len(root) + 1 :]), **entry._asdict()}
 
 
-def _walk(template: str, n_requests: float, folders: Iterable[dict]) -> Iterator[dict]:
+def _walk(
+    template: str, n_requests: float, max_lookups: int, folders: Iterable[dict]
+) -> Iterator[dict]:
     """List all ``folders``, and those below them while ``n_requests`` last; yield the rest too."""
     unlisted = []
 
@@ -77,7 +82,7 @@ def _walk(template: str, n_requests: float, folders: Iterable[dict]) -> Iterator
             n_requests -= 1
             yield unlisted.pop()
 
-    for row in _children(template, due()):
+    for row in _children(template, max_lookups, due()):
         n_requests -= 1 / _ENTRIES_PER_REQUEST
         if row["is_folder"] and len(unlisted) < n_requests:
             unlisted.append(row)
@@ -86,27 +91,43 @@ def _walk(template: str, n_requests: float, folders: Iterable[dict]) -> Iterator
     yield from unlisted
 
 
-def list_files(datasets: DataFrame, folder: str) -> DataFrame:
+def _looked_up(files: Iterable[dict]) -> Iterator[dict]:
+    """Add each file's size and time; one that has gone since it was named is left out."""
+    return (file | entry._asdict() for file in files if (entry := look_up(file["path"])))
+
+
+def list_files(
+    datasets: DataFrame, folder: str, lookups_per_task: int = LOOKUPS_PER_TASK
+) -> DataFrame:
     """List each dataset's folder at any depth; ``{organism}`` in ``folder`` stands for its label.
 
     Returns ``organism, path, key, size_bytes, modified_at``, where ``key`` is relative to the
     folder. A task descends for a bounded number of requests, and the folders that it has not
-    reached by then are spread over tasks anew.
+    reached by then are spread over tasks anew. In a mounted folder of more than
+    ``lookups_per_task`` files, one task streams the names and many look up their sizes and times.
 
     The listing is stored, so it stays the same while files land, and Spark does not take it to be
     as small as the list of datasets and broadcast it.
     """
-    list_children, levels = partial(_walk, qualified(folder), _FOLDERS_PER_TASK), []
+    list_children = partial(_walk, qualified(folder), _FOLDERS_PER_TASK, lookups_per_task)
+    is_bare = ~F.col("is_folder") & F.col("size_bytes").isNull()
+    counts = F.count_if("is_folder").alias("folders"), F.count_if(is_bare).alias("bare")
+    levels, n_bare = [], 0
     folders, n_folders = datasets.select("organism"), datasets.count()
     while n_folders or not levels:
         tasks = min(tasks_for(datasets.sparkSession, n_folders, _FOLDERS_PER_TASK), n_folders or 1)
         found = map_rows(folders.repartition(tasks), list_children, _WALK_SCHEMA, 4096)
         counted = Observation()
-        levels.append(materialize(found.observe(counted, F.count_if("is_folder").alias("folders"))))
+        levels.append(materialize(found.observe(counted, *counts)))
         folders = levels[-1].where("is_folder").select("organism", "path")
-        n_folders = counted.get["folders"]
-    modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
+        n_folders, n_bare = counted.get["folders"], n_bare + counted.get["bare"]
     files = reduce(DataFrame.union, levels).where(~F.col("is_folder"))
+    if n_bare:
+        tasks = tasks_for(datasets.sparkSession, n_bare, lookups_per_task)
+        bare = files.where(is_bare).repartition(tasks, "path")
+        completed = materialize(map_rows(bare, _looked_up, _WALK_SCHEMA, 4096))
+        files = files.where(~is_bare).union(completed)
+    modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
     return files.select("organism", "path", "key", "size_bytes", modified_at)
 
 

@@ -79,6 +79,16 @@ def test_only_a_large_tree_is_listed_by_several_tasks(spark, tmp_path, n_folders
     assert (len(listing.inputFiles()) > 1) == is_spread
 
 
+def test_many_tasks_look_up_the_files_of_a_large_flat_folder(spark, tmp_path):
+    contents = {f"{n}.pdb": "x" * n for n in range(200)} | {"below/é %.pdb": "x"}
+    write_tree(tmp_path, contents)
+    datasets = named_datasets(spark, ["a"])
+    alone, shared = (list_files(datasets, str(tmp_path), lookups) for lookups in (1000, 20))
+    assert sorted(shared.collect()) == sorted(alone.collect())
+    assert shared.count() == len(contents)
+    assert len(shared.inputFiles()) >= 10
+
+
 def test_scans_read_only_what_is_needed(spark, sample_tables, plan_of):
     stats = plan_of(proteins.dataset_plddt_stats(spark, sample_tables), "formatted")
     assert "struct<organism:string,query:string,dom_plddt:double,metadata:string>" in stats
