@@ -15,6 +15,7 @@ from foldcensus.runtime import map_rows
 
 UPLOAD_THREADS = 8
 _LINES_PER_BLOCK = 10_000
+_BYTES_AT_ONCE = 2 << 20
 
 
 def _for_each_partition(
@@ -27,6 +28,14 @@ def _for_each_partition(
     rows.mapInArrow(run, "done boolean").write.format("noop").mode("append").save()
 
 
+def _in_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """Rows as Python objects: a few megabytes of files at a time, but a file for every thread."""
+    for batch in batches:
+        step = max(_BYTES_AT_ONCE * batch.num_rows // (batch.nbytes + 1), UPLOAD_THREADS)
+        for start in range(0, batch.num_rows, step):
+            yield batch.slice(start, step).to_pylist()
+
+
 def write_objects(
     objects: DataFrame,
     folder: str,
@@ -48,8 +57,7 @@ def write_objects(
 
     def write(batches: Iterator[pa.RecordBatch]) -> None:
         with ThreadPoolExecutor(threads) as pool:
-            for batch in batches:
-                rows = batch.to_pylist()
+            for rows in _in_portions(batches):
                 list(pool.map(write_share, (rows[start::threads] for start in range(threads))))
 
     content = F.col("content").cast("binary")

@@ -1,5 +1,6 @@
 """Files and tables are replaced whole, and writes can be repeated."""
 
+import tracemalloc
 from types import SimpleNamespace
 
 import pytest
@@ -14,7 +15,7 @@ from foldcensus.keys import key_of
 from foldcensus.plans import hit_tables
 from foldcensus.plans.monitoring import load_scrapes, store_dashboard
 from foldcensus.queries import calls_sql, monitoring_sql
-from foldcensus.sinks.objects import in_blocks, write_line_files
+from foldcensus.sinks.objects import in_blocks, write_line_files, write_objects
 from foldcensus.sinks.table import Table
 from foldcensus.sources.files import read_files
 from foldcensus.sources.tables import read_table
@@ -249,3 +250,22 @@ def test_a_dashboard_rerun_replaces_points_and_keeps_the_others(spark, awkward_t
     for part in (outdated, samples, again):
         panels = store_dashboard(part, folders)
     assert_same_rows(panels.drop("day"), run_sql(awkward_tables, monitoring_sql.MONITOR_DASHBOARD))
+
+
+def test_writing_files_does_not_copy_a_whole_batch(spark, tmp_path, monkeypatch):
+    peaks = []
+
+    def in_this_process(rows, write):
+        batches = rows.toArrow().combine_chunks().to_batches()
+        tracemalloc.start()
+        try:
+            write(iter(batches))
+            peaks.append(tracemalloc.get_traced_memory()[1])
+        finally:
+            tracemalloc.stop()
+
+    monkeypatch.setattr("foldcensus.sinks.objects._for_each_partition", in_this_process)
+    columns = "'a' AS organism", "string(id) AS object_key", "repeat('x', 100000) AS content"
+    write_objects(spark.range(301).selectExpr(*columns), str(tmp_path))
+    assert [file.stat().st_size for file in tmp_path.iterdir()] == [100_000] * 301
+    assert peaks[0] < 10_000_000
