@@ -5,8 +5,6 @@
 ``s3a://`` for the object store that the session is set up for, or a folder that stands in for it.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,13 +110,14 @@ def run_datasets(
 
 
 def _stored_outputs(files: DataFrame, settings: DataFrame, store: str) -> DataFrame:
-    placed = files.join(settings, "organism")
-    names = [
-        placed.select("organism", "output_bucket", F.concat("protein_id", F.lit(end)), F.lit(kind))
+    names = (
+        F.struct(F.concat("protein_id", F.lit(end)).alias("key"), F.lit(kind).alias("kind"))
         for kind, end in OUTPUT_SUFFIXES.items()
-    ]
-    names.append(settings.select("organism", "summary_bucket", "summary_key", F.lit("summary")))
-    possible = reduce(DataFrame.union, names).toDF("organism", "bucket", "key", "kind")
+    )
+    placed = files.join(settings, "organism")
+    outputs = placed.select("organism", "output_bucket", F.inline(F.array(*names)))
+    summaries = settings.select("organism", "summary_bucket", "summary_key", F.lit("summary"))
+    possible = outputs.union(summaries).toDF("organism", "bucket", "key", "kind")
     listing = _list_buckets(settings, F.explode(F.array("output_bucket", "summary_bucket")), store)
     text = F.col("content").cast("string")
     # A report's first line is a comment, which comes before its header.

@@ -5,6 +5,7 @@ import json
 import re
 import socket
 from collections.abc import Iterator
+from contextlib import closing
 from datetime import UTC, datetime
 from itertools import batched, count, groupby
 from operator import itemgetter
@@ -13,7 +14,7 @@ from pyspark import TaskContext
 
 from foldcensus.conventions import INPUT_SUFFIX, NAME_COLUMNS, PROTEIN
 from foldcensus.filesystem import Retry, read_bytes
-from foldcensus.tool.command import STAGED_STEM, Tool
+from foldcensus.tool.command import STAGED_STEM, Tool, Workspace
 
 FILE = (*PROTEIN, "path")
 
@@ -27,13 +28,13 @@ CALL_SCHEMA = (
 )
 
 # A call's id holds the number of its run, of its task, and of the call within the task.
-_ID_BITS = 22
+ID_BITS = 22
 _STAGED_NAME = re.compile(rf"(?:.*/)?{STAGED_STEM}([0-9]+)(?:{re.escape(INPUT_SUFFIX)})?(.*)")
 
 
 def first_call_id(run_no: int, task: int = 0) -> int:
     """The lowest id of a run's task. All ids of later runs are higher."""
-    return (run_no << _ID_BITS | task) << _ID_BITS
+    return (run_no << ID_BITS | task) << ID_BITS
 
 
 def _cell_text(cell: str) -> str:
@@ -67,14 +68,14 @@ def with_own_names(tsv: str, column: str, ids: list[str]) -> tuple[str, list[int
     return "".join("\t".join(cells) + "\n" for cells in (header, *rows)), owners
 
 
-def _logged_call(tool: Tool, inputs: list[dict], contents: list[bytes], attempt: int) -> dict:
+def _logged_call(space: Workspace, inputs: list[dict], contents: list[bytes], attempt: int) -> dict:
     started_at = datetime.now(UTC)
-    result = tool.call(contents)
+    result = space.call(contents)
     ids = [file["protein_id"] for file in inputs]
     call = {
         "organism": inputs[0]["organism"],
         "attempt": attempt,
-        "is_last": result.exit_code == 0 or attempt == tool.retries,
+        "is_last": result.exit_code == 0 or attempt == space.tool.retries,
         "instance": socket.gethostname(),
         "started_at": started_at,
         "ended_at": datetime.now(UTC),
@@ -88,15 +89,15 @@ def _logged_call(tool: Tool, inputs: list[dict], contents: list[bytes], attempt:
     return call
 
 
-def _calls_of_batch(tool: Tool, inputs: list[dict], contents: list[bytes]) -> Iterator[dict]:
+def _calls_of_batch(space: Workspace, inputs: list[dict], contents: list[bytes]) -> Iterator[dict]:
     """Try the files together. If that fails, try each alone, so a bad file costs only itself."""
-    together = _logged_call(tool, inputs, contents, 0)
+    together = _logged_call(space, inputs, contents, 0)
     yield together
     if together["is_last"]:
         return
     for file, content in zip(inputs, contents):
-        for attempt in range(1, tool.retries + 1):
-            alone = _logged_call(tool, [file], [content], attempt)
+        for attempt in range(1, space.tool.retries + 1):
+            alone = _logged_call(space, [file], [content], attempt)
             yield alone
             if alone["is_last"]:
                 break
@@ -109,11 +110,13 @@ def _content(file: dict) -> bytes:
 def calls_of_task(tool: Tool, run_no: int, files: Iterator[dict]) -> Iterator[dict]:
     """Run the tool on files that are ordered by dataset; no batch mixes datasets."""
     call_ids = count(first_call_id(run_no, TaskContext.get().partitionId()))
-    for _, of_one_dataset in groupby(files, itemgetter("organism")):
-        for batch in batched(of_one_dataset, tool.batch_size):
+    datasets = groupby(files, itemgetter("organism"))
+    batches = (batch for _, dataset in datasets for batch in batched(dataset, tool.batch_size))
+    with closing(Workspace(tool)) as space:
+        for batch in batches:
             inputs = [{name: file[name] for name in FILE} for file in batch]
             identity = {"batch_key": hashlib.md5(json.dumps(inputs).encode()).hexdigest()}
-            calls = _calls_of_batch(tool, inputs, list(map(_content, batch)))
+            calls = _calls_of_batch(space, inputs, list(map(_content, batch)))
             for call, call_id in zip(calls, call_ids):
                 identity.setdefault("batch_id", call_id)
                 yield {"call_id": call_id, **identity, **call}

@@ -1,16 +1,15 @@
 """How to start a search program, and one call of it."""
 
 import os
+import select
 import shlex
 import signal
 import subprocess
 import tempfile
-import threading
 from collections.abc import Mapping, Sequence
-from contextlib import suppress
+from contextlib import closing, suppress
 from dataclasses import dataclass, field
 from importlib import resources
-from pathlib import Path
 from typing import NamedTuple
 
 from foldcensus.conventions import INPUT_SUFFIX, OUTPUT_SUFFIXES
@@ -83,54 +82,97 @@ class Tool:
         return arguments
 
     def call(self, contents: Sequence[bytes]) -> CallResult:
-        """Run the program once on these files, in a private folder that is gone afterwards.
+        """Run the program once on these files, in a private folder that is gone afterwards."""
+        with closing(Workspace(self)) as workspace:
+            return workspace.call(contents)
 
-        The folder lies in the executor's own scratch space, and nothing in it outlives the call.
-        """
-        scratch = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None
-        with tempfile.TemporaryDirectory(prefix="tool-call-", dir=scratch) as name:
-            folder = Path(name)
-            files = [folder / f"{STAGED_STEM}{n}{INPUT_SUFFIX}" for n in range(len(contents))]
+
+class Workspace:
+    """A private folder in the executor's own scratch space, for one call after the other.
+
+    The calls share the folder and their environment, which cost as much as a short call to set up.
+    """
+
+    def __init__(self, tool: Tool) -> None:
+        self.tool = tool
+        self._environment = {**os.environ, "OMP_NUM_THREADS": str(tool.threads), **tool.environment}
+        self._make_folder()
+
+    def close(self) -> None:
+        """Remove the folder."""
+        self._temporary.cleanup()
+
+    def call(self, contents: Sequence[bytes]) -> CallResult:
+        """Run the program once on these files. Nothing in the folder outlives the call."""
+        files = [f"{self._folder}/{STAGED_STEM}{n}{INPUT_SUFFIX}" for n in range(len(contents))]
+        prefix = f"{self._folder}/output"
+        try:
             for file, content in zip(files, contents):
-                file.write_bytes(content)
-            arguments = self.arguments(list(map(str, files)), str(folder / "output"))
-            exit_code, log_tail = self._execute(arguments, folder)
+                with open(file, "wb") as staged:
+                    staged.write(content)
+            exit_code, log_tail = self._execute(self.tool.arguments(files, prefix))
             if exit_code != 0:
                 return CallResult(exit_code, log_tail=log_tail)
-            outputs = (folder / f"output{OUTPUT_SUFFIXES[kind]}" for kind in ("search", "segment"))
+            outputs = (prefix + OUTPUT_SUFFIXES[kind] for kind in ("search", "segment"))
             return CallResult(0, *map(_text_if_present, outputs))
+        finally:
+            self._clear()
 
-    def _execute(self, arguments: list[str], folder: Path) -> tuple[int, str]:
-        with open(folder / "log", "w+b") as log:
+    def _make_folder(self) -> None:
+        scratch = os.environ.get("SPARK_LOCAL_DIRS", "").split(",")[0] or None
+        self._temporary = tempfile.TemporaryDirectory(prefix="tool-call-", dir=scratch)
+        self._folder = self._temporary.name
+
+    def _clear(self) -> None:
+        try:
+            for name in os.listdir(self._folder):
+                os.unlink(f"{self._folder}/{name}")
+        except OSError:
+            # The program has left more than plain files.
+            self.close()
+            self._make_folder()
+
+    def _execute(self, arguments: list[str]) -> tuple[int, str]:
+        with open(f"{self._folder}/log", "w+b", buffering=0) as log:
             process = subprocess.Popen(
                 arguments,
-                cwd=folder,
-                env={**os.environ, "OMP_NUM_THREADS": str(self.threads), **self.environment},
+                cwd=self._folder,
+                env=self._environment,
                 stdin=subprocess.DEVNULL,
                 stdout=log,
                 stderr=log,
                 start_new_session=True,
             )
-            alarm = threading.Timer(self.timeout_seconds, _kill_if_running, [process])
-            alarm.start()
             try:
-                process.wait()
+                _wait_at_most(process, self.tool.timeout_seconds)
             finally:
-                alarm.cancel()
                 _kill_if_running(process)
+                process.wait()
             log.seek(max(log.seek(0, os.SEEK_END) - _LOG_TAIL_BYTES, 0))
             return process.returncode, log.read().decode(errors="replace")
 
 
+def _wait_at_most(process: subprocess.Popen, seconds: float) -> None:
+    """Where the system can signal the end of a process, spare the sleeps of ``Popen.wait``."""
+    try:
+        with open(os.pidfd_open(process.pid), "rb", buffering=0) as ended:
+            select.select([ended], [], [], seconds)
+    except (AttributeError, OSError, OverflowError, ValueError):
+        with suppress(subprocess.TimeoutExpired):
+            process.wait(seconds)
+
+
 def _kill_if_running(process: subprocess.Popen) -> None:
     """End a call together with the processes that it started."""
-    if process.returncode is None:
+    if process.poll() is None:
         with suppress(ProcessLookupError):
             os.killpg(process.pid, signal.SIGKILL)
 
 
-def _text_if_present(file: Path) -> str | None:
-    return file.read_bytes().decode(errors="replace") if file.exists() else None
+def _text_if_present(file: str) -> str | None:
+    with suppress(FileNotFoundError), open(file, "rb", buffering=0) as output:
+        return output.read().decode(errors="replace")
+    return None
 
 
 STAND_IN = Tool.stand_in()

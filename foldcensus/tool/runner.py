@@ -27,11 +27,13 @@ from foldcensus.sources.tsv import (
     whole_rows,
     with_cells,
 )
-from foldcensus.tool.batches import CALL_SCHEMA, FILE, calls_of_task, first_call_id
+from foldcensus.tool.batches import CALL_SCHEMA, FILE, ID_BITS, calls_of_task, first_call_id
 from foldcensus.tool.command import Tool
 
 FILES_PER_TASK = 100
 
+_MAX_LOG_FILES_PER_CORE = 8
+
 
 @dataclass(frozen=True)
 class ToolRun:
@@ -137,8 +139,13 @@ def deal_files(files: DataFrame, partitions: int | None = None) -> tuple[DataFra
 def _run_tasks(
     dealt: DataFrame, n_tasks: int, tool: Tool, log: Table, batch_id: int | None = None
 ) -> ToolRun:
+    n_cores = dealt.sparkSession.sparkContext.defaultParallelism
     spread = dealt.repartitionById(n_tasks, "task").sortWithinPartitions("organism", "path")
     calls = map_rows(spread, partial(calls_of_task, tool, log.version), CALL_SCHEMA)
+    if n_tasks > _MAX_LOG_FILES_PER_CORE * n_cores:
+        # A small file per task is slow to write and slow for every reader. A task's calls stay
+        # together, so the log never mixes two attempts of a task that Spark had to repeat.
+        calls = calls.repartition(n_cores, F.shiftright("call_id", ID_BITS))
     return ToolRun(log.append(calls, batch_id))
 
 

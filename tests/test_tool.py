@@ -59,6 +59,36 @@ def test_a_call_that_hangs_is_killed():
     assert time.monotonic() - started < 30
 
 
+@pytest.mark.parametrize("leftover, n_folders", [("touch left", 1), ("mkdir -p left/over", 3)])
+def test_a_task_s_calls_share_a_folder_and_see_nothing_of_each_other(
+    spark, folders, leftover, n_folders
+):
+    tool = Tool(["sh", "-c", f"pwd; ls -A; {leftover}; exit 1", "{files}"], retries=1)
+    files = input_files(spark, {name: structure(("ALA", 1)) for name in "ab"})
+    run = run_tool(files, tool, folders.table(spark, "calls"), partitions=1)
+    logs = [call.log_tail.splitlines() for call in run.calls.orderBy("call_id").collect()]
+
+    together, alone = ["input0.pdb", "input1.pdb", "log"], ["input0.pdb", "log"]
+    assert [names for _, *names in logs] == [together, alone, alone]
+    assert len({folder for folder, *_ in logs}) == n_folders
+    assert not any(Path(folder).exists() for folder, *_ in logs)
+
+
+def test_a_hanging_call_is_killed_where_the_system_cannot_signal_its_end(monkeypatch):
+    monkeypatch.delattr("os.pidfd_open", raising=False)
+    assert STAND_IN.call([b"END"]).exit_code == 0
+    assert Tool(["sh", "-c", "sleep 60", "{files}"], timeout_seconds=0.2).call([b""])[0] == -9
+
+
+def test_many_tasks_leave_few_files_in_the_log(spark, folders):
+    files = input_files(spark, {f"p{n}": structure(("ALA", n)) for n in range(72)})
+    run = run_tool(files, STAND_IN, folders.table(spark, "calls"), partitions=40)
+
+    assert len(run.calls.inputFiles()) <= spark.sparkContext.defaultParallelism
+    assert rows_of(run.outcomes(), "protein_id") == sorted((f"p{n}",) for n in range(72))
+    assert run.calls.count() == run.calls.select("call_id").distinct().count() > 25
+
+
 def test_one_bad_file_costs_only_itself(spark, folders, tmp_path):
     tool, calls_made = logging_tool(tmp_path)
     contents = {f"sub{n}/same": structure(("ALA", n)) for n in range(7)}
